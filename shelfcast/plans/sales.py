@@ -207,7 +207,7 @@ SELECT g.line_id,
 FROM g LEFT JOIN cur_orders o ON o.id = g.order_id"""
 
 CATEGORY_CODES_SQL = f"""WITH {CATALOG}
-SELECT category, CAST(row_number() OVER (ORDER BY CAST(category AS BLOB)) - 1 AS INTEGER) AS code
+SELECT category, CAST(row_number() OVER (ORDER BY encode(category)) - 1 AS INTEGER) AS code
 FROM (SELECT DISTINCT category FROM catalog WHERE category IS NOT NULL)"""
 
 IDENTIFIER_CONFLICTS_SQL = f"""WITH {CATALOG},

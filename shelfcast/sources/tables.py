@@ -9,6 +9,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 RAW_TABLES = (
     "shop_products",
@@ -26,9 +28,22 @@ RAW_TABLES = (
 )
 
 
+def utc_timestamps(df: DataFrame) -> DataFrame:
+    """Zone-less timestamps as instants: the raw times are UTC wall-clock times.
+
+    With the session zone set to UTC the cast keeps every value as written.
+    """
+    fields = df.schema.fields
+    if not any(isinstance(f.dataType, TimestampNTZType) for f in fields):
+        return df
+    return df.select(*[
+        F.col(f"`{f.name}`").cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType)
+        else F.col(f"`{f.name}`") for f in fields])
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table named ``name`` from ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table named ``name`` from ``base_dir``, timestamps as UTC instants."""
+    return utc_timestamps(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
 
 
 class Tables:
