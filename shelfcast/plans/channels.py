@@ -129,3 +129,186 @@ def email_feature_panel(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
     ctx = Context(spark, data_dir)
     spine = ctx.spine().where(F.col("day") <= F.lit(as_of))
     return email.email_feature_panel(spine, ctx.t.email_events, ctx.t.email_campaigns)
+
+
+# Reference SQL: the same results stated in plain SQL over the raw tables.
+
+def _repair_sql(expr: str) -> str:
+    t = f"trim({expr})"
+    half = f"left({t}, length({t}) // 2)"
+    return f"""CASE
+  WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE)
+  WHEN length({t}) % 2 = 0 AND {half} = right({t}, length({t}) // 2) AND regexp_full_match({half}, '\\d+\\.\\d+')
+    THEN CAST({half} AS DOUBLE)
+  WHEN len(regexp_extract_all({t}, '\\d+(?:\\.\\d+)?')) > 0
+    THEN list_avg(list_transform(regexp_extract_all({t}, '\\d+(?:\\.\\d+)?'), lambda x: CAST(x AS DOUBLE)))
+END"""
+
+
+REPAIR_MARKETPLACE_AMOUNTS_SQL = f"""
+SELECT raw, {_repair_sql('raw')} AS amount
+FROM (SELECT DISTINCT lineitem_item_price_amount AS raw FROM marketplace_lines)"""
+
+MARKETPLACE_DAILY_SALES_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY lineitem_order_item_id
+      ORDER BY TRY_CAST(order_last_update_date AS TIMESTAMPTZ) DESC) AS rn
+    FROM marketplace_lines) WHERE rn = 1 AND coalesce(order_order_status, '') <> 'Canceled'
+)
+SELECT order_marketplace_id, lineitem_asin, trim(lineitem_seller_sku) AS lineitem_seller_sku,
+  CAST(TRY_CAST(order_purchase_date AS TIMESTAMPTZ) AS DATE) AS day,
+  sum(lineitem_quantity_ordered) AS units, count(*) AS items,
+  avg(coalesce({_repair_sql('lineitem_item_price_amount')}, 0)) AS mean_amount,
+  avg(CAST(coalesce(order_is_business_order, false) AS DOUBLE)) AS business_share,
+  avg(CAST(coalesce(order_is_prime, false) AS DOUBLE)) AS prime_share
+FROM latest GROUP BY ALL"""
+
+_AD_DAYS = """
+ad_days AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ad_id, date_start ORDER BY impressions DESC, fetched_at DESC) AS rn
+    FROM ad_insights) WHERE rn = 1
+)"""
+
+SOCIAL_ADS_DAILY_SQL = f"""WITH {_AD_DAYS}
+SELECT date_start AS day, sum(clicks) AS clicks, sum(impressions) AS impressions,
+  sum(inline_post_engagements) AS inline_post_engagements, coalesce(sum(link_clicks), 0) AS link_clicks,
+  sum(reach) AS reach, sum(unique_clicks) AS unique_clicks, sum(spend) AS spend, count(DISTINCT ad_id) AS ads,
+  sum(clicks) / count(DISTINCT ad_id) AS clicks_per_ad, sum(impressions) / count(DISTINCT ad_id) AS impressions_per_ad,
+  sum(inline_post_engagements) / count(DISTINCT ad_id) AS inline_post_engagements_per_ad,
+  coalesce(sum(link_clicks), 0) / count(DISTINCT ad_id) AS link_clicks_per_ad,
+  sum(reach) / count(DISTINCT ad_id) AS reach_per_ad, sum(unique_clicks) / count(DISTINCT ad_id) AS unique_clicks_per_ad,
+  sum(spend) / count(DISTINCT ad_id) AS spend_per_ad, avg(frequency) AS mean_frequency
+FROM ad_days GROUP BY date_start"""
+
+ACTIVE_AD_SPEND_SQL = f"""WITH {_AD_DAYS},
+daily AS (
+  SELECT adset_id, date_start AS day, sum(spend) AS spend, avg(adset_daily_budget) / 100.0 AS budget,
+    avg(CAST(effective_status = 'ACTIVE' AS DOUBLE)) AS share
+  FROM ad_days GROUP BY ALL
+),
+last AS (SELECT adset_id, arg_max(share, day) AS active_share FROM daily GROUP BY adset_id)
+SELECT d.adset_id, d.day, d.spend, d.budget, l.active_share, d.spend * l.active_share AS weighted_spend,
+  d.budget * l.active_share AS weighted_budget
+FROM daily d JOIN last l USING (adset_id)"""
+
+_SEARCH_ROWS = """
+search_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY segments_date, campaign_id, segments_product_item_id
+      ORDER BY metrics_impressions DESC, metrics_cost_micros DESC, metrics_clicks DESC) AS rn
+    FROM search_ad_stats) WHERE rn = 1
+)"""
+
+SEARCH_ADS_BY_CHANNEL_SQL = f"""WITH {_SEARCH_ROWS}
+SELECT segments_date AS day, campaign_advertising_channel_type AS channel_type,
+  sum(metrics_impressions) AS impressions, sum(metrics_clicks) AS clicks, sum(metrics_cost_micros) / 1e6 AS cost,
+  sum(metrics_conversions) AS conversions, sum(metrics_conversions_value) AS conversions_value,
+  coalesce(avg(metrics_ctr), 0) AS ctr, coalesce(avg(metrics_average_cpc), 0) AS average_cpc,
+  coalesce(sum(CASE WHEN campaign_advertising_channel_type IN ('DISPLAY', 'VIDEO') THEN metrics_video_views END), 0)
+    AS video_views
+FROM search_rows GROUP BY ALL"""
+
+SEARCH_ADS_BY_PRODUCT_SQL = """
+WITH r AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY segments_date, campaign_id, segments_product_item_id
+      ORDER BY metrics_impressions DESC, metrics_cost_micros DESC) AS rn
+    FROM search_ad_stats
+    WHERE segments_product_item_id IS NOT NULL
+      AND campaign_advertising_channel_type IN ('SHOPPING', 'PERFORMANCE_MAX')) WHERE rn = 1
+),
+g AS (
+  SELECT nullif(upper(regexp_replace(segments_product_item_id, '[^\\p{L}\\p{N}]', '', 'g')), '') AS item_key,
+    segments_date AS day, campaign_advertising_channel_type AS channel_type,
+    campaign_bidding_strategy_type AS bidding_strategy,
+    sum(metrics_impressions) AS impressions, sum(metrics_clicks) AS clicks, sum(metrics_cost_micros) / 1e6 AS cost,
+    sum(metrics_conversions) AS conversions, sum(metrics_conversions_value) AS conversions_value,
+    coalesce(avg(metrics_ctr), 0) AS ctr, coalesce(avg(metrics_average_cpc), 0) AS average_cpc
+  FROM r GROUP BY ALL
+)
+SELECT *, CASE WHEN cost <> 0 THEN conversions_value / cost ELSE 0 END AS roas FROM g"""
+
+ACTIVE_CAMPAIGN_COUNTS_SQL = """
+WITH r AS (SELECT * FROM search_ad_stats WHERE metrics_impressions > 0),
+grid AS (
+  SELECT d.day, g.dimension, g.value FROM (SELECT DISTINCT segments_date AS day FROM r) d CROSS JOIN (VALUES
+    ('channel', 'SHOPPING'), ('channel', 'PERFORMANCE_MAX'), ('channel', 'SEARCH'), ('channel', 'DISPLAY'),
+    ('channel', 'VIDEO'), ('bidding', 'MAXIMIZE_CONVERSION_VALUE'), ('bidding', 'MANUAL_CPC'),
+    ('bidding', 'TARGET_SPEND'), ('bidding', 'MAXIMIZE_CONVERSIONS'), ('bidding', 'TARGET_CPA'),
+    ('bidding', 'TARGET_ROAS')) g(dimension, value)
+),
+counts AS (
+  SELECT segments_date AS day, 'channel' AS dimension, campaign_advertising_channel_type AS value,
+    count(DISTINCT campaign_id) AS campaigns FROM r GROUP BY ALL
+  UNION ALL
+  SELECT segments_date, 'bidding', campaign_bidding_strategy_type, count(DISTINCT campaign_id) FROM r GROUP BY ALL
+)
+SELECT g.day, g.dimension, g.value, coalesce(c.campaigns, 0) AS campaigns
+FROM grid g LEFT JOIN counts c USING (day, dimension, value)"""
+
+MISSING_DAY_RUNS_SQL = """
+WITH cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2021-01-01', DATE '2024-07-01', INTERVAL 1 DAY) t(d)),
+missing AS (
+  SELECT day FROM cal WHERE day NOT IN (SELECT DISTINCT ga_date FROM web_traffic WHERE ga_productsku IS NULL)
+),
+g AS (SELECT day, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS grp FROM missing)
+SELECT min(day) AS start_day, max(day) AS end_day, CAST(count(*) AS INTEGER) AS days,
+  CASE WHEN min(day) = DATE '2021-01-01' THEN 'leading' WHEN max(day) = DATE '2024-06-30' THEN 'trailing'
+       ELSE 'inner' END AS kind
+FROM g GROUP BY grp"""
+
+SKU_EVENT_COUNTS_SQL = """
+WITH ev AS (
+  SELECT event_name, CAST(datetime AS DATE) AS day,
+    CAST(json_extract(event_properties, '$."$extra".line_items') AS JSON[]) AS items
+  FROM email_events
+  WHERE event_name IN ('Started Checkout', 'Placed Order', 'Cancelled Order', 'Refunded Order')
+    AND json_valid(event_properties)
+),
+li AS (SELECT event_name, day, trim(json_extract_string(unnest(items), '$.sku')) AS sku FROM ev)
+SELECT event_name, sku, day, count(*) AS line_items FROM li WHERE sku IS NOT NULL AND sku <> '' GROUP BY ALL"""
+
+ORDERED_PRODUCT_UNITS_SQL = """
+WITH ev AS (
+  SELECT CAST(datetime AS DATE) AS day, json_extract_string(event_properties, '$.SKU') AS sku,
+    TRY_CAST(json_extract(event_properties, '$.Quantity') AS DOUBLE) AS q
+  FROM email_events WHERE event_name = 'Ordered Product' AND json_valid(event_properties)
+)
+SELECT trim(sku) AS sku, day, CAST(sum(coalesce(q, 0)) AS BIGINT) AS units
+FROM ev WHERE sku IS NOT NULL AND trim(sku) <> '' GROUP BY ALL"""
+
+EMAIL_EVENT_PIVOT_SQL = """
+WITH ev AS (
+  SELECT CAST(datetime AS DATE) AS day,
+    coalesce(trim(campaign_id), '') <> '' AS c, coalesce(trim(flow_id), '') <> '' AS f, event_name
+  FROM email_events
+),
+counted AS (
+  SELECT day, CASE WHEN c THEN 'Campaign' WHEN f THEN 'Flow' ELSE 'Other' END AS origin, event_name
+  FROM ev WHERE NOT (c AND f)
+),
+grid AS (
+  SELECT d.day, o.origin, n.event_name FROM (SELECT DISTINCT day FROM counted) d
+  CROSS JOIN (VALUES ('Campaign'), ('Flow'), ('Other')) o(origin)
+  CROSS JOIN (VALUES ('Active on Site'), ('Bounced Email'), ('Cancelled Order'), ('Clicked Email'),
+    ('Marked Email as Spam'), ('Opened Email'), ('Ordered Product'), ('Placed Order'), ('Received Email'),
+    ('Refunded Order'), ('Started Checkout'), ('Subscribed to List'), ('Unsubscribed'), ('Viewed Product')) n(event_name)
+)
+SELECT g.day, g.origin, g.event_name, count(c.day) AS events
+FROM grid g LEFT JOIN counted c USING (day, origin, event_name) GROUP BY ALL"""
+
+PLANNED_RECIPIENTS_SQL = """
+WITH c AS (SELECT *, lower(trim(status)) AS s FROM email_campaigns),
+rows AS (
+  SELECT CAST(sent_at AS DATE) AS day, 1 AS sent, 0 AS planned, coalesce(num_recipients, 0) AS sr, 0 AS pr
+  FROM c WHERE s = 'sent'
+  UNION ALL
+  SELECT CAST(send_time AS DATE), 0, 1, 0,
+    coalesce(list_sum([coalesce(x.person_count, 0) FOR x IN coalesce(lists, [])]), 0)
+  FROM c WHERE s <> 'sent' AND s <> 'cancelled' AND send_time IS NOT NULL
+)
+SELECT day, sum(sent) AS sent_campaigns, sum(sr) AS sent_recipients, sum(planned) AS planned_campaigns,
+  sum(pr) AS planned_recipients
+FROM rows WHERE day IS NOT NULL GROUP BY day"""

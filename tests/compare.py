@@ -50,6 +50,17 @@ def _date_text(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+def _key_text(frame: pd.DataFrame, key) -> pd.Series:
+    """Row keys as text; a null differs from the text 'None'."""
+    def one(v):
+        if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
+            return "\x00null"
+        if isinstance(v, (float, np.floating)) and float(v).is_integer():
+            return str(int(v))
+        return str(v)
+    return frame[key].apply(lambda r: "|".join(one(v) for v in r), axis=1)
+
+
 def assert_same_rows(spark_df, con, sql: str, key, rel=1e-6, abs_=1e-6, columns=None):
     """Spark result and SQL result hold the same rows, matched by ``key``."""
     cols = list(columns or spark_df.columns)
@@ -63,9 +74,9 @@ def assert_same_rows(spark_df, con, sql: str, key, rel=1e-6, abs_=1e-6, columns=
         for c in key:
             if _is_dateish(frame[c]):
                 frame[c] = _date_text(frame[c])
-    kg = got[key].astype(str).agg("|".join, axis=1)
-    assert kg.is_unique, "duplicate keys in result"
-    ke = exp[key].astype(str).agg("|".join, axis=1)
+    kg = _key_text(got, key)
+    assert len(set(kg)) == len(kg), "duplicate keys in result"
+    ke = _key_text(exp, key)
     got = got.assign(_k=kg.values).sort_values("_k").reset_index(drop=True)
     exp = exp.assign(_k=ke.values).sort_values("_k").reset_index(drop=True)
     assert (got["_k"].values == exp["_k"].values).all(), "key sets differ: " + str(
