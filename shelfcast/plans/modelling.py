@@ -7,14 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import bundles, evaluation, forecast, plan, profiling, reports, segments
+from shelfcast.operators import bundles, evaluation, forecast, plan, profiling, quantile_model, reports, segments
 from shelfcast.operators import panel as pnl
 from shelfcast.operators.ads import dedupe_ad_days, attribute_ads_to_category, dedupe_search_rows
 from shelfcast.operators.email import EMAIL_FEATURES, email_feature_panel
 from shelfcast.functions.text import plain_key
-from shelfcast.plans.context import AS_OF, ORIGIN, Context, as_date
+from shelfcast.plans.context import AS_OF, ORIGIN, Context, as_date, materialize
 from shelfcast.session import work_dir
-from shelfcast.sources.sinks import SnapshotTable
+from shelfcast.sources.sinks import SnapshotTable, new_version
 
 WINDOW_START = dt.date(2023, 12, 2)
 BACKTEST_FIRST = dt.date(2022, 1, 1)
@@ -184,6 +184,30 @@ def naive_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFra
     return _naive(Context(spark, data_dir), as_date(origin))
 
 
+def quantile_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN, out: str | None = None) -> DataFrame:
+    """Seven demand quantiles for 90 days of every routed variant from one global model per segment.
+
+    Top sellers and the long tail are forecast by their segment's model
+    (fitted on days up to the origin only); naive series take the naive
+    forecast. Each fitted model is saved under its segment and origin, its
+    learnt numbers go to the model table, and the long forecast is written as
+    a snapshot table whose rows are returned.
+    """
+    ctx = Context(spark, data_dir)
+    origin = as_date(origin)
+    panel = ctx.panel(materialized=True)
+    routing = materialize(segments.series_routing(panel, origin))
+    naive = forecast.naive_forecast(panel, routing, origin)
+    fc, models = quantile_model.quantile_forecast(panel, routing, naive, origin, materialize)
+    root = (out or work_dir(spark, "tables")).rstrip("/")
+    version = new_version()
+    for m in models:
+        m.point.write().save(f"{root}/quantile_models/origin={origin}/segment={m.segment}/v={version}")
+    if models:
+        SnapshotTable(spark, f"{root}/quantile_model_weights").write(quantile_model.model_table(spark, models, origin))
+    return SnapshotTable(spark, f"{root}/quantile_forecast").write(fc)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive forecasts from every month start 2022-01 to 2024-03, with actuals, in one job."""
     ctx = Context(spark, data_dir)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A unique, time-ordered folder name for one write."""
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
@@ -48,7 +49,7 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current snapshot and return a reader of it."""
-        version = _new_version()
+        version = new_version()
         path = f"{self.root}/v={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
