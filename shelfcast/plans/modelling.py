@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import bundles, evaluation, forecast, plan, profiling, quantile_model, reports, segments
+from shelfcast.operators import bundles, decompose, evaluation, forecast, plan, profiling, quantile_model, reports, segments
 from shelfcast.operators import panel as pnl
 from shelfcast.operators.ads import dedupe_ad_days, attribute_ads_to_category, dedupe_search_rows
 from shelfcast.operators.email import EMAIL_FEATURES, email_feature_panel
@@ -103,6 +103,12 @@ def monthly_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.monthly_hierarchy_rollup(Context(spark, data_dir).panel())
 
 
+def stl_decompose(spark: SparkSession, data_dir: str, period: int = 30) -> DataFrame:
+    """STL trend, season and remainder of each variant's 7-day mean demand, each also a year earlier."""
+    panel = Context(spark, data_dir).panel()
+    return decompose.stl_decompose(panel.select("variant_id", "day", "mean_7"), "mean_7", period)
+
+
 def scale_by_series(spark: SparkSession, data_dir: str, end=ORIGIN) -> DataFrame:
     """Log demand scaled by its per-variant mean."""
     return segments.scale_by_series(Context(spark, data_dir).panel(), as_date(end))

@@ -6,8 +6,12 @@ without a zone and every "day" in this package is a UTC calendar day.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
+import shelfcast
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -37,9 +41,27 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    local_workers_import_package(spark)
     return spark
 
 
+def local_workers_import_package(spark: SparkSession) -> None:
+    """Let Python workers of a local session import this package from its source folder.
+
+    Jobs that run Python on the executors (pandas UDFs) need the package
+    there. On a cluster it is installed on the executors or shipped with
+    ``--py-files``; a local session only needs the folder on the workers'
+    path, whatever the driver's working directory is.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(shelfcast.__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
