@@ -61,7 +61,8 @@ def _band(step: Column) -> Column:
 
 
 def series_origins(rows: DataFrame, origin: dt.date, target: Column, history: int = HISTORY,
-                   horizon: int = HORIZON, stride: int = STRIDE, n_origins: int = N_ORIGINS) -> DataFrame:
+                   horizon: int = HORIZON, stride: int = STRIDE, n_origins: int = N_ORIGINS,
+                   last_day: dt.date | None = None) -> DataFrame:
     """One row per series and sample origin with its features and future arrays.
 
     ``rows`` are dense daily rows (variant_id, segment, day, net_units,
@@ -69,13 +70,14 @@ def series_origins(rows: DataFrame, origin: dt.date, target: Column, history: in
     ``origin - horizon - k * stride``; the forecast origin itself is flagged
     ``is_origin``. ``ly_target`` holds the 7-day mean 52 weeks before each of
     the ``horizon`` following days; ``future`` the next ``horizon`` targets
-    (training origins only).
+    (training origins only, unless ``last_day`` lets the origin's own
+    targets in: then the origin row is a validation sample).
     """
     last_train = origin - dt.timedelta(days=horizon)
     first_train = last_train - dt.timedelta(days=stride * (n_origins - 1))
     lo = first_train - dt.timedelta(days=history + YEAR_LAG)
     w = Window.partitionBy("variant_id").orderBy("day")
-    r = rows.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(origin)))
+    r = rows.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(last_day or origin)))
     r = r.select(
         "variant_id", "segment", "day", "mean_7", "mean_30",
         F.avg("net_units").over(w.rowsBetween(-89, 0)).alias("_m90"),
@@ -88,6 +90,8 @@ def series_origins(rows: DataFrame, origin: dt.date, target: Column, history: in
     is_train = (F.col("day") >= F.lit(first_train)) & (back >= 0) & (back % stride == 0)
     is_origin = F.col("day") == F.lit(origin)
     r = r.where(is_train | is_origin)
+    if last_day is not None:
+        r = r.where(F.size("future") == horizon)
     # scale: the 90-day mean, else the long mean, else 1 (a series that never sold)
     scale = F.coalesce(F.when(F.col("_m90") > 0, F.col("_m90")), F.when(F.col("_m380") > 0, F.col("_m380")),
                        F.lit(1.0))
@@ -163,35 +167,112 @@ def model_table(spark: SparkSession, models: Sequence[SegmentModel], origin: dt.
     return point.join(offsets, "segment")
 
 
+def _segment_rows(panel: DataFrame, routing: DataFrame, segments: Sequence[str]) -> DataFrame:
+    routed = routing.where(F.col("segment").isin(*segments)).select("variant_id", "segment")
+    return panel.select("variant_id", "day", "net_units", "mean_7", "mean_30").join(routed, "variant_id")
+
+
+# top sellers learn daily net units, the long tail its 7-day mean
+SEGMENT_TARGET = F.when(F.col("segment") == "top_seller", F.col("net_units")).otherwise(F.col("mean_7"))
+MODEL_SEGMENTS = ("top_seller", "long_tail")
+
+
+def fit_models(panel: DataFrame, routing: DataFrame, origin: dt.date, materialize, horizon: int = HORIZON,
+               history: int = HISTORY, segments: Sequence[str] = MODEL_SEGMENTS, reg: float = 0.01,
+               ) -> tuple[list[SegmentModel], DataFrame, DataFrame]:
+    """Fit one model per segment on samples up to ``origin``.
+
+    Returns the models, the (materialised) training samples and the scoring
+    rows at the origin.
+    """
+    rows = _segment_rows(panel, routing, segments)
+    origins = series_origins(rows, origin, SEGMENT_TARGET, history, horizon)
+    train = materialize(sample_rows(origins.where(~F.col("is_origin")), horizon))
+    score_rows = sample_rows(origins.where(F.col("is_origin")), horizon, with_target=False)
+    present = {r["segment"] for r in train.select("segment").distinct().collect()}
+    models = [fit_segment(train.where(F.col("segment") == seg), seg, reg=reg) for seg in segments if seg in present]
+    return models, train, score_rows
+
+
 def quantile_forecast(panel: DataFrame, routing: DataFrame, naive: DataFrame, origin: dt.date,
                       materialize, horizon: int = HORIZON, history: int = HISTORY,
-                      segments: Sequence[str] = ("top_seller", "long_tail")) -> tuple[DataFrame, list[SegmentModel]]:
+                      segments: Sequence[str] = MODEL_SEGMENTS) -> tuple[DataFrame, list[SegmentModel]]:
     """Forecast seven quantiles for ``horizon`` days of every routed series.
 
-    Top sellers learn daily net units, the long tail its 7-day mean; naive
-    series take the ``naive`` forecast rows. ``materialize`` cuts the lineage
-    of the sample table (it is read by the fit, the residual pass and the
-    scoring). Returns the long forecast and the fitted models.
+    Naive series take the ``naive`` forecast rows. ``materialize`` cuts the
+    lineage of the sample table (it is read by the fit and the residual
+    pass). Returns the long forecast and the fitted models.
     """
-    routed = routing.where(F.col("segment").isin(*segments)).select("variant_id", "segment")
-    target = F.when(F.col("segment") == "top_seller", F.col("net_units")).otherwise(F.col("mean_7"))
-    rows = panel.select("variant_id", "day", "net_units", "mean_7", "mean_30").join(routed, "variant_id")
-    origins = series_origins(rows, origin, target, history, horizon)
-    train = materialize(sample_rows(origins.where(~F.col("is_origin")), horizon))
-    score_rows = sample_rows(origins.where(F.col("is_origin")), horizon, with_target=False)
-    models, parts = [], []
-    for seg in segments:
-        seg_train = train.where(F.col("segment") == seg)
-        if seg_train.limit(1).count() == 0:
-            continue
-        m = fit_segment(seg_train, seg)
-        models.append(m)
-        fc = score_segment(m, score_rows.where(F.col("segment") == seg))
-        parts.append(fc.select("*", F.lit(seg).alias("model_type")))
+    models, _, score_rows = fit_models(panel, routing, origin, materialize, horizon, history, segments)
     cols = ["variant_id", "day", "quantile", "step", "value", "model_type"]
     out = naive.select(*cols)
-    for p in parts:
-        out = out.unionByName(p.select(*cols))
+    for m in models:
+        fc = score_segment(m, score_rows.where(F.col("segment") == m.segment))
+        out = out.unionByName(fc.select("*", F.lit(m.segment).alias("model_type")).select(*cols))
     return out.select(*cols, F.lit(origin + dt.timedelta(days=1)).alias("model_date")), models
 
 
+def training_runs(panel: DataFrame, routing: DataFrame, run_date: dt.date, materialize,
+                  regs: Sequence[float] = (0.001, 0.01, 0.1, 1.0), horizon: int = HORIZON,
+                  history: int = HISTORY, segments: Sequence[str] = MODEL_SEGMENTS,
+                  quantiles: Sequence[float] = QUANTILES) -> DataFrame:
+    """Fit each segment's model once per regularisation strength and score it on a held-out horizon.
+
+    The last ``horizon`` days up to ``run_date`` are held out: models learn
+    from samples whose targets end before them and are scored on the
+    forecast made at their start. One row per segment and run with the mean
+    quantile loss (in units) as ``val_loss`` and a run name carrying the run
+    date and the loss, the way checkpoint files are named.
+    """
+    cut = run_date - dt.timedelta(days=horizon)
+    rows = _segment_rows(panel, routing, segments)
+    origins = materialize(series_origins(rows, cut, SEGMENT_TARGET, history, horizon, last_day=run_date))
+    train = materialize(sample_rows(origins.where(~F.col("is_origin")), horizon))
+    valid = sample_rows(origins.where(F.col("is_origin")), horizon)
+    present = {r["segment"] for r in train.select("segment").distinct().collect()}
+    levels = F.array(*[F.lit(q) for q in quantiles])
+    out = []
+    for seg in [s for s in segments if s in present]:
+        for reg in regs:
+            m = fit_segment(train.where(F.col("segment") == seg), seg, reg=reg)
+            v = valid.where(F.col("segment") == seg)
+            fc = score_segment(m, v).join(v.select("variant_id", "day", (F.col("z") * F.col("scale")).alias("y")),
+                                          ["variant_id", "day"])
+            q = F.element_at(levels, F.col("quantile") + 1)
+            loss = q * F.greatest(F.col("y") - F.col("value"), F.lit(0.0)) + (1 - q) * F.greatest(
+                F.col("value") - F.col("y"), F.lit(0.0))
+            val = fc.agg(F.avg(loss)).first()[0]
+            out.append((run_date, seg, float(reg), None if val is None else float(val)))
+    spark = panel.sparkSession
+    runs = spark.createDataFrame(out, "run_date date, segment string, reg double, val_loss double")
+    name = F.concat_ws("_", F.date_format("run_date", "yyyy-MM-dd"), "segment",
+                       F.concat(F.lit("reg"), F.col("reg").cast("string")), F.lit("val_loss="),
+                       F.format_number("val_loss", 6))
+    return runs.select("run_date", "segment", "reg", "val_loss", F.regexp_replace(name, ",", "").alias("run_name"))
+
+
+# Day spans of the mean features, for their implied weight per past day.
+FEATURE_SPANS = {"x_m7": (1, 7), "x_m30": (1, 30), "x_m380": (1, HISTORY), "x_ly_origin": (YEAR_LAG + 1, YEAR_LAG + 1)}
+
+
+def importance_weights(train: DataFrame, models: Sequence[SegmentModel], model_date: dt.date) -> DataFrame:
+    """Variable and lag weights of each segment's point model, as absolute numbers.
+
+    A variable's weight is its coefficient times the feature's standard
+    deviation over the training rows. Lag weights spread the weight of each
+    trailing-mean feature evenly over the days it averages (day 0 is the
+    origin), so they show how far back the model looks.
+    """
+    spark = train.sparkSession
+    rows = []
+    for m in models:
+        sd = train.where(F.col("segment") == m.segment).agg(
+            *[F.stddev_samp(c).alias(c) for c in FEATURES]).first()
+        var = {f: abs(float(c)) * float(sd[f] or 0.0) for f, c in zip(FEATURES, m.point.coefficients)}
+        rows += [(m.segment, model_date, "variable", f, w) for f, w in var.items()]
+        lags: dict[int, float] = {}
+        for f, (a, b) in FEATURE_SPANS.items():
+            for d in range(a, b + 1):
+                lags[d - 1] = lags.get(d - 1, 0.0) + var[f] / (b - a + 1)
+        rows += [(m.segment, model_date, "lag", str(d), w) for d, w in sorted(lags.items())]
+    return spark.createDataFrame(rows, "model_type string, model_date date, kind string, name string, weight double")

@@ -7,14 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import bundles, decompose, evaluation, forecast, plan, profiling, quantile_model, reports, segments
+from shelfcast.operators import (bundles, decompose, evaluation, forecast, model_registry, plan, profiling,
+                                 quantile_model, reports, segments)
 from shelfcast.operators import panel as pnl
 from shelfcast.operators.ads import dedupe_ad_days, attribute_ads_to_category, dedupe_search_rows
 from shelfcast.operators.email import EMAIL_FEATURES, email_feature_panel
 from shelfcast.functions.text import plain_key
 from shelfcast.plans.context import AS_OF, ORIGIN, Context, as_date, materialize
 from shelfcast.session import work_dir
-from shelfcast.sources.sinks import SnapshotTable, new_version
+from shelfcast.sources.sinks import SnapshotTable, append_table, new_version
 
 WINDOW_START = dt.date(2023, 12, 2)
 BACKTEST_FIRST = dt.date(2022, 1, 1)
@@ -214,6 +215,36 @@ def quantile_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN, out: st
     return SnapshotTable(spark, f"{root}/quantile_forecast").write(fc)
 
 
+def select_best_model(spark: SparkSession, data_dir: str, run_date=ORIGIN, out: str | None = None) -> DataFrame:
+    """Train the day's runs per segment and pick the one with the lowest validation loss.
+
+    Each segment's model is trained once per regularisation strength on
+    samples ending before the last 90 days up to ``run_date`` and scored on
+    those days. The runs are appended to the run table; the best run of the
+    day per segment is returned.
+    """
+    ctx = Context(spark, data_dir)
+    run_date = as_date(run_date)
+    panel = ctx.panel(materialized=True)
+    routing = segments.series_routing(panel, run_date)
+    runs = quantile_model.training_runs(panel, routing, run_date, materialize)
+    path = (out or work_dir(spark, "tables")).rstrip("/") + "/training_runs"
+    append_table(runs, path)
+    best = model_registry.select_best_model(spark.read.parquet(path), run_date)
+    return best.select("segment", "run_name", "run_date", "reg", "val_loss")
+
+
+def normalize_importance(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
+    """Variable and lag weights of each segment's fitted model as percentages, with model type and date."""
+    ctx = Context(spark, data_dir)
+    origin = as_date(origin)
+    panel = ctx.panel(materialized=True)
+    routing = segments.series_routing(panel, origin)
+    models, train, _ = quantile_model.fit_models(panel, routing, origin, materialize)
+    weights = quantile_model.importance_weights(train, models, origin + dt.timedelta(days=1))
+    return model_registry.normalize_importance(weights)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive forecasts from every month start 2022-01 to 2024-03, with actuals, in one job."""
     ctx = Context(spark, data_dir)
