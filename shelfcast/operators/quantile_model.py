@@ -172,8 +172,11 @@ def _segment_rows(panel: DataFrame, routing: DataFrame, segments: Sequence[str])
     return panel.select("variant_id", "day", "net_units", "mean_7", "mean_30").join(routed, "variant_id")
 
 
-# top sellers learn daily net units, the long tail its 7-day mean
-SEGMENT_TARGET = F.when(F.col("segment") == "top_seller", F.col("net_units")).otherwise(F.col("mean_7"))
+def segment_target() -> Column:
+    """What a segment learns: top sellers their daily net units, the long tail its 7-day mean."""
+    return F.when(F.col("segment") == "top_seller", F.col("net_units")).otherwise(F.col("mean_7"))
+
+
 MODEL_SEGMENTS = ("top_seller", "long_tail")
 
 
@@ -186,7 +189,7 @@ def fit_models(panel: DataFrame, routing: DataFrame, origin: dt.date, materializ
     rows at the origin.
     """
     rows = _segment_rows(panel, routing, segments)
-    origins = series_origins(rows, origin, SEGMENT_TARGET, history, horizon)
+    origins = series_origins(rows, origin, segment_target(), history, horizon)
     train = materialize(sample_rows(origins.where(~F.col("is_origin")), horizon))
     score_rows = sample_rows(origins.where(F.col("is_origin")), horizon, with_target=False)
     present = {r["segment"] for r in train.select("segment").distinct().collect()}
@@ -226,7 +229,7 @@ def training_runs(panel: DataFrame, routing: DataFrame, run_date: dt.date, mater
     """
     cut = run_date - dt.timedelta(days=horizon)
     rows = _segment_rows(panel, routing, segments)
-    origins = materialize(series_origins(rows, cut, SEGMENT_TARGET, history, horizon, last_day=run_date))
+    origins = materialize(series_origins(rows, cut, segment_target(), history, horizon, last_day=run_date))
     train = materialize(sample_rows(origins.where(~F.col("is_origin")), horizon))
     valid = sample_rows(origins.where(F.col("is_origin")), horizon)
     present = {r["segment"] for r in train.select("segment").distinct().collect()}
