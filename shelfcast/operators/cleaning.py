@@ -247,3 +247,110 @@ def downcast_numerics(df: DataFrame, plan: DataFrame | None = None) -> DataFrame
     plan = plan if plan is not None else downcast_plan(df)
     chosen = {r["column"]: r["chosen_type"] for r in plan.collect()}
     return df.select(*[F.col(c).cast(chosen[c]).alias(c) if c in chosen else F.col(c) for c in df.columns])
+
+
+def derive_flags(df: DataFrame, rules: Sequence[tuple[str, str, str, object]]) -> DataFrame:
+    """Add boolean columns from rules ``(name, column, test, value)``.
+
+    Tests: ``eq`` (null-safe equality, so a null is never equal to a value),
+    ``present`` (not null), ``contains`` (substring; null text gives false)
+    and ``at_most`` (value at most the bound, or null - e.g. a first order
+    when the customer's order count is missing).
+    """
+    cols = []
+    for name, col, test, value in rules:
+        c = F.col(col)
+        if test == "eq":
+            flag = c.eqNullSafe(F.lit(value))
+        elif test == "present":
+            flag = c.isNotNull()
+        elif test == "contains":
+            flag = F.coalesce(c.contains(F.lit(value)), F.lit(False))
+        elif test == "at_most":
+            flag = F.coalesce(c <= F.lit(value), F.lit(True))
+        else:
+            raise ValueError(f"unknown test {test!r} in rule {name!r}")
+        cols.append(flag.alias(name))
+    return df.select("*", *cols)
+
+
+def select_features(df: DataFrame, registry: DataFrame, keys: Sequence[str] = (),
+                    name: str = "feature", keep: str = "keep") -> DataFrame:
+    """Keep ``keys`` and the columns that a feature registry marks as kept.
+
+    The registry is a small table with one row per feature name (collected:
+    its size is the number of columns, not rows). Kept names missing from
+    ``df`` are an error, so a renamed feature cannot vanish silently.
+    """
+    wanted = [r[name] for r in registry.where(F.col(keep)).select(name).collect()]
+    missing = [c for c in wanted if c not in df.columns]
+    if missing:
+        raise ValueError(f"registry keeps columns the table lacks: {missing}")
+    keys = [k for k in keys if k not in wanted]
+    return df.select(*[F.col(f"`{c}`") for c in keys], *[F.col(f"`{c}`") for c in df.columns if c in wanted])
+
+
+# Modelling roles: (prefix, type). Static or time-varying, known ahead or not, categorical or real.
+FEATURE_ROLES = {
+    "static_categorical": ("SC_", "string"),
+    "static_real": ("SR_", "double"),
+    "known_categorical": ("TVKC_", "string"),
+    "known_real": ("TVKR_", "double"),
+    "unknown_categorical": ("TVUC_", "string"),
+    "unknown_real": ("TVUR_", "double"),
+}
+
+
+def assign_feature_roles(df: DataFrame, roles: dict[str, str], keys: Sequence[str] = (),
+                         default: str = "unknown_real", groups: dict[str, Sequence[str]] | None = None,
+                         ) -> DataFrame:
+    """Cast every non-key column by its role and name it with the role's prefix.
+
+    ``roles`` maps column names to role names (see :data:`FEATURE_ROLES`);
+    other columns take ``default``. Dots in names become underscores. A real
+    column holding text that is not a number fails (``cast`` under ANSI
+    mode), as a mistyped feature should. ``groups`` bundle several columns
+    (e.g. the holiday flags) into one array column that the model treats as a
+    single variable; the group takes the role of its first member.
+    """
+    groups = groups or {}
+    grouped = {c for members in groups.values() for c in members}
+    unknown = {r for r in [*roles.values(), default] if r not in FEATURE_ROLES}
+    if unknown:
+        raise ValueError(f"unknown roles: {sorted(unknown)}")
+    cols = [F.col(f"`{k}`").alias(k.replace(".", "_")) for k in keys]
+    for c in df.columns:
+        if c in keys or c in grouped:
+            continue
+        prefix, dtype = FEATURE_ROLES[roles.get(c, default)]
+        cols.append(F.col(f"`{c}`").cast(dtype).alias(prefix + c.replace(".", "_")))
+    for gname, members in groups.items():
+        prefix, dtype = FEATURE_ROLES[roles.get(members[0], default)]
+        cols.append(F.array(*[F.col(f"`{m}`").cast(dtype) for m in members]).alias(prefix + gname))
+    return df.select(*cols)
+
+
+def log_demand(c: Column | str, eps: float = 1e-8) -> Column:
+    """``ln(x + eps)``; a result that is not finite (x + eps not above 0) becomes 0."""
+    x = F.col(c) if isinstance(c, str) else c
+    v = F.log(x + F.lit(eps))
+    return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), F.lit(0.0)).otherwise(v)
+
+
+def aggregate_by_suffix(df: DataFrame, keys: Sequence[str], sums: Sequence[str] = (),
+                        means: Sequence[str] = ()) -> DataFrame:
+    """Group by ``keys``; sum columns whose name ends with a suffix in ``sums``, average those in ``means``.
+
+    A column matching both lists is averaged. Columns matching neither are
+    dropped. A group with no values in a column gives 0. One aggregation,
+    computed partially before the shuffle.
+    """
+    aggs = []
+    for c in df.columns:
+        if c in keys:
+            continue
+        if any(c.endswith(s) for s in means):
+            aggs.append(F.coalesce(F.avg(F.col(f"`{c}`")), F.lit(0.0)).alias(c))
+        elif any(c.endswith(s) for s in sums):
+            aggs.append(F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0)).alias(c))
+    return df.groupBy(*keys).agg(*aggs)

@@ -225,3 +225,19 @@ def scale_by_series(panel: DataFrame, end: dt.date) -> DataFrame:
 
 def unscale(scaled: Column, scale: Column) -> Column:
     return F.expm1(scaled * scale)
+
+
+def recent_products(panel: DataFrame, keys: Sequence[str] = ("variant_id",), days: int = 60,
+                    target: str = "net_units", day: str = "day") -> DataFrame:
+    """Series first sold less than ``days`` days before the table's last day: (keys, first_sale).
+
+    The first sale is the first day with positive ``target`` over the whole
+    history; a series that never sold is not recent. The last day is one
+    global maximum (a single aggregate row), compared in a cross join with a
+    one-row side.
+    """
+    keys = list(keys)
+    last = panel.agg(F.max(day).alias("_last"))
+    first = panel.where(F.col(target) > 0).groupBy(*keys).agg(F.min(day).alias("first_sale"))
+    return first.crossJoin(F.broadcast(last)).where(
+        F.date_add(F.col("first_sale"), days) > F.col("_last")).select(*keys, "first_sale")

@@ -14,6 +14,7 @@ from shelfcast.operators.ads import dedupe_ad_days, attribute_ads_to_category, d
 from shelfcast.operators.email import EMAIL_FEATURES, email_feature_panel
 from shelfcast.functions.text import plain_key
 from shelfcast.plans.context import AS_OF, ORIGIN, Context, as_date, materialize
+from shelfcast.plans.sql_common import CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql
 from shelfcast.session import work_dir
 from shelfcast.sources.sinks import SnapshotTable, append_table, new_version
 
@@ -74,6 +75,11 @@ def series_routing(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFra
     return _routing(Context(spark, data_dir), as_date(origin))
 
 
+def recent_products(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 60) -> DataFrame:
+    """Variants first sold less than ``days`` days before the panel's last day, with that first day."""
+    return segments.recent_products(Context(spark, data_dir).panel(as_date(as_of)), days=days)
+
+
 def demand_statistics(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
     """Zero share, volatility, detrended volatility and weekly seasonality per variant."""
     return segments.demand_statistics(Context(spark, data_dir).panel(), as_date(origin))
@@ -365,3 +371,11 @@ def roas_timeline(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFram
         F.when(F.col("_budget") > 0, F.col("sales_target") / F.col("_budget")).alias("target_roas"),
         F.when(F.col("_budget") > 0, F.col("_cap_rev") / F.col("_budget")).alias("capacity_roas"))
     return reports.roas_timeline(revenue, spend, lines, origin)
+
+
+# Reference SQL: the same results stated in plain SQL over the raw tables.
+
+RECENT_PRODUCTS_SQL = f"""WITH {CURRENT_ORDERS}, {CATALOG}, {DAILY_SALES}, {panel_sql()},
+firsts AS (SELECT variant_id, min(day) AS first_sale FROM panel WHERE net_units > 0 GROUP BY variant_id)
+SELECT variant_id, first_sale FROM firsts
+WHERE first_sale + INTERVAL 60 DAY > (SELECT max(day) FROM panel)"""
