@@ -34,9 +34,11 @@ def forecast_frame(panel: DataFrame, future: DataFrame, origin: dt.date, history
         "variant_id", "day", "time_idx", "net_units")
     ahead = future.where((F.col("day") > F.lit(origin)) & (F.col("day") <= F.lit(hi))).select(
         "variant_id", "day", "time_idx", F.lit(0.0).alias("net_units"))
-    idx = [r["time_idx"] for r in past.where(F.col("day") == F.lit(origin)).select("time_idx").distinct().collect()]
-    if len(idx) != 1:
-        raise OriginIndexError(f"origin {origin} has time indexes {idx[:5]}")
+    # one aggregate row: the smallest and largest time index on the origin day
+    lo_idx, hi_idx = past.where(F.col("day") == F.lit(origin)).agg(F.min("time_idx"), F.max("time_idx")).first()
+    if lo_idx is None or lo_idx != hi_idx:
+        raise OriginIndexError(f"origin {origin} has time indexes from {lo_idx} to {hi_idx}")
+    idx = [lo_idx]
     part = F.when(F.col("day") <= F.lit(origin), F.lit("history")).otherwise(F.lit("horizon"))
     return past.unionByName(ahead).select(
         "variant_id", "day", part.alias("part"), "time_idx", F.lit(idx[0]).alias("origin_idx"), "net_units")

@@ -1,10 +1,10 @@
 """The dense product-by-day panel and its per-series window features.
 
-The spine is variants x days. The day list is small and its size is fixed by
-the date parameters (not by the data), so it is the broadcast side of the
-cross join. All per-series features share one window specification
-(partition by series, order by day), so Spark sorts the panel once for all of
-them; the partition size per series is bounded by the number of days.
+The spine is variants x days; each variant's days are generated in place
+from the date parameters, so the spine needs no join. All per-series
+features share one window specification (partition by series, order by day),
+so Spark sorts the panel once for all of them; the partition size per series
+is bounded by the number of days.
 """
 
 from __future__ import annotations
@@ -45,16 +45,27 @@ def product_day_spine(catalog: DataFrame, start: dt.date | str, as_of: dt.date |
                       days_ahead: int = 200) -> DataFrame:
     """Dense variant x day frame with catalogue attributes and a shared time index.
 
-    ``catalog`` has one row per variant already. The date list has a size fixed
-    by the parameters (checked in :func:`date_spine`), so it is broadcast and
-    the cross join never shuffles the catalogue.
+    ``catalog`` has one row per variant already. Each variant's days are
+    generated in place (``explode`` of a date ``sequence``), so the spine
+    needs no join and is written by the tasks that hold the catalogue rows.
+    Its length per variant is fixed by the date parameters and checked. The
+    output multiplies each catalogue row by the number of days, so the
+    catalogue is first spread over the cluster's shuffle partitions by
+    variant: a small catalogue would otherwise sit in one partition (AQE
+    merges small shuffles) and a single task would write the whole spine.
     """
     spark = catalog.sparkSession
-    days = date_spine(spark, start, as_of, days_ahead)
-    prods = catalog.select("variant_id", "product_id", "sku_key", "category", F.col("price").alias("list_price"))
-    return prods.crossJoin(F.broadcast(days)).select(
+    first, last = _d(start), _d(as_of) + dt.timedelta(days=days_ahead)
+    n_days = (last - first).days + 1
+    if n_days > MAX_SPINE_DAYS:
+        raise ValueError(f"date spine of {n_days} days is longer than {MAX_SPINE_DAYS}")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prods = catalog.select("variant_id", "product_id", "sku_key", "category", F.col("price").alias("list_price")
+                           ).repartition(parts, "variant_id")
+    day = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))).alias("day")
+    return prods.select("variant_id", "product_id", "sku_key", "category", day, "list_price").select(
         "variant_id", "product_id", "sku_key", "category", "day", "list_price",
-        time_index("day", start).alias("time_idx"),
+        time_index("day", first).alias("time_idx"),
     )
 
 

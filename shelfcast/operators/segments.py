@@ -146,10 +146,17 @@ def route(stats: DataFrame, importance: DataFrame, first_sale: DataFrame, origin
                     seg.alias("segment"))
 
 
-def series_routing(panel: DataFrame, origin: dt.date, days: int = STATS_DAYS) -> DataFrame:
-    """Route each variant to top_seller, long_tail, naive or dropped at ``origin``."""
+def series_routing(panel: DataFrame, origin: dt.date, days: int = STATS_DAYS, materialize=None) -> DataFrame:
+    """Route each variant to top_seller, long_tail, naive or dropped at ``origin``.
+
+    The statistics read the last ``days`` days of every series several
+    times; ``materialize`` (e.g. a reliable checkpoint) stores that narrow
+    slice once so the panel is not rebuilt for each read.
+    """
     rows = window_rows(panel, origin - dt.timedelta(days=days), origin).select(
         "variant_id", "day", "net_units", "list_price")
+    if materialize is not None:
+        rows = materialize(rows)
     stats = series_statistics(rows, seasonality=False)
     imp = importance_scores(rows)
     return route(stats, imp, first_sale_days(panel), F.lit(origin), ["variant_id"])

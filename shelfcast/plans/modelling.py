@@ -26,11 +26,14 @@ PANEL_REQUIRED = ("variant_id", "day", "time_idx", *pnl.PANEL_COLUMNS[2:])
 
 
 def _routing(ctx: Context, origin: dt.date) -> DataFrame:
-    return ctx._memo(("routing", origin), lambda: segments.series_routing(ctx.panel(), origin))
+    # the statistics read their window of the panel in several branches: store that slice once
+    return ctx._memo(("routing", origin), lambda: segments.series_routing(ctx.panel(), origin,
+                                                                          materialize=materialize))
 
 
 def _naive(ctx: Context, origin: dt.date) -> DataFrame:
-    return ctx._memo(("naive", origin), lambda: forecast.naive_forecast(ctx.panel(), _routing(ctx, origin), origin))
+    return ctx._memo(("naive", origin), lambda: forecast.naive_forecast(
+        ctx.panel(), _routing(ctx, origin), origin))
 
 
 def _pairs(ctx: Context, origin: dt.date) -> DataFrame:
