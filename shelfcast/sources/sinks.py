@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def new_version() -> str:
@@ -62,7 +63,11 @@ class SnapshotTable:
             .write.mode("append")
             .json(self._log)
         )
-        return self.spark.read.parquet(path)
+        # read back with the written schema: an empty frame leaves no data file to infer it from
+        parts = set(partition_by or [])
+        fields = [f for f in df.schema.fields if f.name not in parts] + [
+            f for f in df.schema.fields if f.name in parts]
+        return self.spark.read.schema(StructType(fields)).parquet(path)
 
     def read(self) -> DataFrame:
         version = self.current_version()
