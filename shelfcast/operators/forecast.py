@@ -113,18 +113,22 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def backtest_naive(panel: DataFrame, origins: Sequence[dt.date], horizon: int = HORIZON,
-                   days: int = seg.STATS_DAYS) -> DataFrame:
+                   days: int = seg.STATS_DAYS, materialize=None) -> DataFrame:
     """Routing and the naive forecast for many origins in one job.
 
     Each panel row is tagged with the origins whose statistics window holds it
     (a handful per row), so all origins are routed by one grouped pass keyed
-    by (origin, variant) instead of one job per origin.
+    by (origin, variant) instead of one job per origin. ``materialize`` (e.g.
+    a reliable checkpoint) stores the narrow slice of the panel that the
+    statistics, ranks and levels all read.
     """
     spark = panel.sparkSession
     origin_df = spark.createDataFrame([(o,) for o in origins], "origin date")
     lo, hi = min(origins) - dt.timedelta(days=days), max(origins)
     rows = panel.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi))).select(
         "variant_id", "day", "net_units", "list_price", "mean_7")
+    if materialize is not None:
+        rows = materialize(rows)
     # range join: an origin takes the rows of its window; the origin list is a fixed parameter
     tagged = rows.join(F.broadcast(origin_df), (F.col("day") <= F.col("origin"))
                        & (F.col("day") >= F.date_sub(F.col("origin"), days)))
@@ -135,7 +139,10 @@ def backtest_naive(panel: DataFrame, origins: Sequence[dt.date], horizon: int =
     naive = routed.where(F.col("segment") == "naive").select(*keys)
     level = tagged.where(F.col("day") == F.col("origin")).select(*keys, F.col("mean_7").alias("value"))
     base = naive.join(level, keys)
-    fc = expand_horizon(base, F.col("origin"), horizon)
+    # actuals join per forecast day, before the seven quantiles multiply the rows
+    steps = base.select(*keys, "value", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    steps = steps.select(*keys, "value", F.date_add(F.col("origin"), F.col("step")).alias("day"))
     actual = panel.select("variant_id", "day", F.col("net_units").alias("actual"))
-    return fc.join(actual, ["variant_id", "day"], "left").select(
-        "origin", "variant_id", "day", "quantile", "value", "actual")
+    with_actual = steps.join(actual, ["variant_id", "day"], "left")
+    qs = F.explode(F.sequence(F.lit(0), F.lit(len(QUANTILES) - 1))).alias("quantile")
+    return with_actual.select("origin", "variant_id", "day", qs, "value", "actual")

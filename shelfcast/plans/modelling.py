@@ -258,7 +258,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive forecasts from every month start 2022-01 to 2024-03, with actuals, in one job."""
     ctx = Context(spark, data_dir)
     origins = forecast.month_starts(BACKTEST_FIRST, BACKTEST_LAST)
-    return forecast.backtest_naive(ctx.panel(), origins)
+    return forecast.backtest_naive(ctx.panel(), origins, materialize=materialize)
 
 
 def forecast_evaluation(spark: SparkSession, data_dir: str, origin=ORIGIN, out: str | None = None) -> DataFrame:
