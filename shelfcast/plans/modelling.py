@@ -17,6 +17,7 @@ from shelfcast.plans.context import AS_OF, ORIGIN, Context, as_date, materialize
 from shelfcast.plans.sql_common import CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql
 from shelfcast.session import work_dir
 from shelfcast.sources.sinks import SnapshotTable, append_table, new_version
+from shelfcast.sources.tables import read_stored
 
 WINDOW_START = dt.date(2023, 12, 2)
 BACKTEST_FIRST = dt.date(2022, 1, 1)
@@ -47,12 +48,12 @@ def _pairs(ctx: Context, origin: dt.date) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, null and zero counts and shares per column of the order lines as stored."""
-    return profiling.profile_columns(Context(spark, data_dir).t.order_lines)
+    return profiling.profile_columns(read_stored(spark, data_dir, "order_lines"))
 
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the stored shop orders whose distinct count equals the row count."""
-    return profiling.candidate_keys(Context(spark, data_dir).t.shop_orders)
+    return profiling.candidate_keys(read_stored(spark, data_dir, "shop_orders"))
 
 
 def feature_coverage(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -382,3 +383,96 @@ RECENT_PRODUCTS_SQL = f"""WITH {CURRENT_ORDERS}, {CATALOG}, {DAILY_SALES}, {pane
 firsts AS (SELECT variant_id, min(day) AS first_sale FROM panel WHERE net_units > 0 GROUP BY variant_id)
 SELECT variant_id, first_sale FROM firsts
 WHERE first_sale + INTERVAL 60 DAY > (SELECT max(day) FROM panel)"""
+
+_PANEL = f"WITH {CURRENT_ORDERS}, {CATALOG}, {DAILY_SALES}, {panel_sql()}"
+
+CANDIDATE_KEYS_SQL = """
+WITH cells AS (
+  SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM shop_orders)
+  UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(*)))
+)
+SELECT "column", count(DISTINCT v) AS "distinct",
+  count(DISTINCT v) = count(*) AND count(v) = count(*) AS is_key
+FROM cells GROUP BY "column\""""
+
+PROFILE_COLUMNS_SQL = """
+WITH cells AS (
+  SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM order_lines)
+  UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(*)))
+),
+numeric_columns AS (
+  SELECT column_name FROM (DESCRIBE order_lines)
+  WHERE column_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE') OR column_type LIKE 'DECIMAL%'
+)
+SELECT c."column", count(*) AS "rows", count(*) - count(v) AS nulls,
+  100.0 * (count(*) - count(v)) / count(*) AS null_pct,
+  count(*) FILTER (WHERE n.column_name IS NOT NULL AND TRY_CAST(v AS DOUBLE) = 0) AS zeros,
+  100.0 * count(*) FILTER (WHERE n.column_name IS NOT NULL AND TRY_CAST(v AS DOUBLE) = 0) / count(*) AS zero_pct
+FROM cells c LEFT JOIN numeric_columns n ON n.column_name = c."column"
+GROUP BY c."column\""""
+
+VOLUME_TIERS_SQL = f"""{_PANEL}
+SELECT variant_id, sum(net_units) AS units,
+  CASE WHEN sum(net_units) >= 760 THEN 'top' WHEN sum(net_units) >= 190 THEN 'long_tail' ELSE 'naive' END AS tier
+FROM panel WHERE day > DATE '2024-03-31' - INTERVAL 380 DAY AND day <= DATE '2024-03-31'
+GROUP BY variant_id"""
+
+IMPORTANCE_RANK_SQL = f"""{_PANEL},
+totals AS (
+  SELECT variant_id, sum(net_units) AS units, sum(net_units) * any_value(list_price) AS revenue
+  FROM panel WHERE day BETWEEN DATE '2023-12-02' AND DATE '2024-03-31' GROUP BY variant_id
+),
+ranked AS (
+  SELECT *,
+    (rank() OVER (ORDER BY units) + (count(*) OVER (PARTITION BY units) - 1) / 2.0) / count(*) OVER () AS unit_rank,
+    (rank() OVER (ORDER BY revenue) + (count(*) OVER (PARTITION BY revenue) - 1) / 2.0) / count(*) OVER ()
+      AS revenue_rank
+  FROM totals
+)
+SELECT *, (unit_rank + revenue_rank) / 2 AS score, (unit_rank + revenue_rank) / 2 >= 0.8 AS important
+FROM ranked"""
+
+CATEGORY_PRODUCTIVITY_SQL = f"""{_PANEL},
+yearly AS (
+  SELECT category, CAST(year(day) AS INTEGER) AS year, sum(net_units) AS units,
+    count(DISTINCT variant_id) FILTER (WHERE net_units > 0) AS variants,
+    count(DISTINCT product_id) FILTER (WHERE net_units > 0) AS products
+  FROM panel WHERE year(day) BETWEEN 2021 AND 2024 GROUP BY category, year(day)
+)
+SELECT *, CASE WHEN variants > 0 THEN units / variants ELSE 0.0 END AS units_per_variant FROM yearly"""
+
+MONTHLY_HIERARCHY_ROLLUP_SQL = f"""{_PANEL}
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, 'variant' AS level, CAST(NULL AS VARCHAR) AS category,
+  CAST(NULL AS BIGINT) AS product_id, variant_id, sum(units) AS units, sum(net_units) AS net_units
+FROM panel GROUP BY 1, variant_id
+UNION ALL
+SELECT CAST(date_trunc('month', day) AS DATE), 'product', NULL, product_id, NULL, sum(units), sum(net_units)
+FROM panel GROUP BY 1, product_id
+UNION ALL
+SELECT CAST(date_trunc('month', day) AS DATE), 'category', category, NULL, NULL, sum(units), sum(net_units)
+FROM panel GROUP BY 1, category"""
+
+# The weekly plan spread to its days: a seventh of each figure, a third in ISO week 2020-53.
+_PLAN_DAYS = """
+plan_days AS (
+  SELECT lower(trim(p.category)) AS cat_key, CAST(p.week_start + CAST(t.i AS INTEGER) AS DATE) AS day,
+    CASE WHEN isoyear(p.week_start) = 2020 AND weekofyear(p.week_start) = 53 THEN 3.0 ELSE 7.0 END AS div,
+    p.social_budget, p.search_budget, p.email_budget, p.sales_target, p.campaign_count, p.reach
+  FROM (SELECT DISTINCT * FROM sales_plan) p CROSS JOIN range(7) t(i)
+)"""
+
+WEEKLY_PLAN_TO_DAILY_SQL = f"""WITH {CATALOG}, {_PLAN_DAYS}
+SELECT c.variant_id, d.day, d.social_budget / d.div AS social_budget, d.search_budget / d.div AS search_budget,
+  d.email_budget / d.div AS email_budget, d.sales_target / d.div AS sales_target,
+  d.campaign_count / d.div AS campaign_count, d.reach / d.div AS reach
+FROM catalog c JOIN plan_days d ON d.cat_key = lower(trim(c.category))
+WHERE d.day BETWEEN DATE '2021-01-01' AND DATE '2024-09-30'"""
+
+CATEGORY_SALES_VS_PLAN_SQL = f"""{_PANEL}, {_PLAN_DAYS},
+actual AS (
+  SELECT category, day, sum(net_units) AS units, sum(net_units * price) AS revenue, avg(price) AS mean_price
+  FROM panel GROUP BY category, day
+)
+SELECT a.*, d.sales_target / d.div AS target, d.sales_target / d.div * a.mean_price AS target_revenue
+FROM actual a LEFT JOIN plan_days d ON d.cat_key = lower(trim(a.category)) AND d.day = a.day
+  AND d.day BETWEEN DATE '2021-01-01' AND DATE '2024-09-30'"""

@@ -41,9 +41,14 @@ def utc_timestamps(df: DataFrame) -> DataFrame:
         else F.col(f"`{f.name}`") for f in fields])
 
 
+def read_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one Parquet table named ``name`` from ``base_dir`` with the types it was written with."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table named ``name`` from ``base_dir``, timestamps as UTC instants."""
-    return utc_timestamps(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+    return utc_timestamps(read_stored(spark, base_dir, name))
 
 
 class Tables:

@@ -53,7 +53,7 @@ def _date_text(s: pd.Series) -> pd.Series:
 def _key_text(frame: pd.DataFrame, key) -> pd.Series:
     """Row keys as text; a null differs from the text 'None'."""
     def one(v):
-        if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
+        if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
             return "\x00null"
         if isinstance(v, (float, np.floating)) and float(v).is_integer():
             return str(int(v))

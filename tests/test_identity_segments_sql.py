@@ -8,6 +8,17 @@ from tests.compare import assert_same_rows
 CASES = [
     ("channel_overlap", identity.channel_overlap, identity.CHANNEL_OVERLAP_SQL, ["id_set", "id"]),
     ("recent_products", modelling.recent_products, modelling.RECENT_PRODUCTS_SQL, ["variant_id"]),
+    ("candidate_keys", modelling.candidate_keys, modelling.CANDIDATE_KEYS_SQL, ["column"]),
+    ("volume_tiers", modelling.volume_tiers, modelling.VOLUME_TIERS_SQL, ["variant_id"]),
+    ("importance_rank", modelling.importance_rank, modelling.IMPORTANCE_RANK_SQL, ["variant_id"]),
+    ("category_productivity", modelling.category_productivity, modelling.CATEGORY_PRODUCTIVITY_SQL,
+     ["category", "year"]),
+    ("monthly_hierarchy_rollup", modelling.monthly_hierarchy_rollup, modelling.MONTHLY_HIERARCHY_ROLLUP_SQL,
+     ["month", "level", "category", "product_id", "variant_id"]),
+    ("weekly_plan_to_daily", modelling.weekly_plan_to_daily, modelling.WEEKLY_PLAN_TO_DAILY_SQL,
+     ["variant_id", "day"]),
+    ("category_sales_vs_plan", modelling.category_sales_vs_plan, modelling.CATEGORY_SALES_VS_PLAN_SQL,
+     ["category", "day"]),
 ]
 
 
@@ -19,3 +30,19 @@ def test_matches_sql(spark, sf_dir, duck, name, job, sql, key):
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql, key):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql, key)
+
+
+def test_profile_columns_match_sql(spark, sf_dir, duck):
+    """Counts and shares against SQL; the type is Spark's own name for the stored column type."""
+    df = modelling.profile_columns(spark, sf_dir)
+    cols = ["column", "rows", "nulls", "null_pct", "zeros", "zero_pct"]
+    assert_same_rows(df, duck, modelling.PROFILE_COLUMNS_SQL, ["column"], columns=cols)
+    stored = spark.read.parquet(f"{sf_dir}/order_lines.parquet").schema
+    types = {r["column"]: r["type"] for r in df.select("column", "type").collect()}
+    assert types == {f.name: f.dataType.simpleString() for f in stored.fields}
+
+
+def test_profile_columns_on_odd_rows(spark, odd_dir, duck_odd):
+    df = modelling.profile_columns(spark, odd_dir)
+    cols = ["column", "rows", "nulls", "null_pct", "zeros", "zero_pct"]
+    assert_same_rows(df, duck_odd, modelling.PROFILE_COLUMNS_SQL, ["column"], columns=cols)
