@@ -26,14 +26,17 @@ cur_orders AS (
     FROM shop_orders) WHERE rn = 1
 )"""
 
-CATALOG = f"""
-cur_variants AS (
+
+def catalog_sql(variants: str = "shop_variants", prefix: str = "") -> str:
+    """The current catalogue as CTEs ``{prefix}catalog`` and helpers, from the variant rows in ``variants``."""
+    return f"""
+{prefix}cur_variants AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id
       ORDER BY updated_at DESC, _airbyte_emitted_at DESC, _airbyte_variants_hashid DESC) AS rn
-    FROM shop_variants) WHERE rn = 1
+    FROM {variants}) WHERE rn = 1
 ),
-cur_products AS (
+{prefix}cur_products AS (
   SELECT id,
     first(title ORDER BY updated_at DESC, _airbyte_emitted_at DESC, _airbyte_products_hashid DESC)
       FILTER (WHERE title IS NOT NULL) AS title,
@@ -43,7 +46,7 @@ cur_products AS (
       FILTER (WHERE status IS NOT NULL) AS status
   FROM shop_products GROUP BY id
 ),
-catalog AS (
+{prefix}catalog AS (
   SELECT v.id AS variant_id, v.product_id,
     trim(split_part(v.sku, ',', 1)) AS sku,
     {sku_key_sql('v.sku')} AS sku_key,
@@ -56,10 +59,13 @@ catalog AS (
     coalesce(v.compare_at_price, v.price) AS compare_at_price,
     CASE WHEN v.inventory_quantity IS NOT NULL THEN greatest(v.inventory_quantity, 0) END AS stock,
     v.updated_at
-  FROM cur_variants v LEFT JOIN cur_products p ON p.id = v.product_id
+  FROM {prefix}cur_variants v LEFT JOIN {prefix}cur_products p ON p.id = v.product_id
   WHERE {sku_key_sql('v.sku')} IS NOT NULL
 )"""
 
+
+CATALOG = catalog_sql()
+
 DAILY_SALES = f"""
 sale_orders AS (
   SELECT _airbyte_orders_hashid, CAST(created_at AS DATE) AS day, cancelled_at IS NOT NULL AS cancelled
