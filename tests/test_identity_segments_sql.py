@@ -7,6 +7,9 @@ from tests.compare import assert_same_rows
 
 CASES = [
     ("channel_overlap", identity.channel_overlap, identity.CHANNEL_OVERLAP_SQL, ["id_set", "id"]),
+    ("match_products", identity.match_products, identity.MATCH_PRODUCTS_SQL, ["variant_id", "asin", "market_sku_key"]),
+    ("golden_record", identity.golden_record, identity.GOLDEN_RECORD_SQL, ["global_id"]),
+    ("merge_channel_panels", identity.merge_channel_panels, identity.MERGE_CHANNEL_PANELS_SQL, ["global_id", "day"]),
     ("recent_products", modelling.recent_products, modelling.RECENT_PRODUCTS_SQL, ["variant_id"]),
     ("candidate_keys", modelling.candidate_keys, modelling.CANDIDATE_KEYS_SQL, ["column"]),
     ("volume_tiers", modelling.volume_tiers, modelling.VOLUME_TIERS_SQL, ["variant_id"]),
