@@ -35,3 +35,24 @@ def average_rank(df: DataFrame, value: str, groups: Sequence[str] = (), out: str
         *groups, value,
         (F.col("_off") + F.col("_before") + F.lit(1) + (F.col("_cnt") - 1) / 2.0).alias(out))
     return df.join(ranks, [*groups, value], "left")
+
+
+def sorted_codes(values: DataFrame, column: str, start: int = 0, order=None,
+                 partitions: int | None = None) -> DataFrame:
+    """Consecutive integer codes from ``start`` for the distinct values of ``column`` in ascending ``order``.
+
+    ``values`` must already hold each value once. ``order`` is the sort
+    expression (default: the column itself). Same scheme as
+    :func:`average_rank`: range partitions sorted in parallel, plus a prefix
+    sum over one count per partition.
+    """
+    order = F.col(column) if order is None else order
+    n_parts = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = values.select(column, order.alias("_o")).repartitionByRange(n_parts, "_o").withColumn(
+        "_pid", F.spark_partition_id())
+    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy("_o")))
+    totals = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return local.join(offsets, "_pid").select(
+        column, (F.col("_off") + F.col("_pos") - 1 + F.lit(start)).cast("int").alias("code"))

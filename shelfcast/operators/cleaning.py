@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.ranking import sorted_codes
+
 
 def _cols(names: Iterable[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -182,12 +184,11 @@ def recode_values(c: Column | str, mapping: dict[str, str], default: str | None
 def category_codes(df: DataFrame, col: str, start: int = 0) -> DataFrame:
     """Code per distinct non-null value in binary sort order, from ``start``.
 
-    The distinct values are few compared with the rows, so the global ordering
-    runs over the already-deduplicated set.
+    The values are deduplicated first, then numbered in range partitions
+    sorted in parallel, so no single task sees every distinct value.
     """
     values = df.select(F.col(col)).where(F.col(col).isNotNull()).distinct()
-    w = Window.orderBy(F.col(col).cast("binary"))
-    return values.select(col, (F.row_number().over(w) - 1 + start).cast("int").alias("code"))
+    return sorted_codes(values, col, start=start, order=F.col(col).cast("binary"))
 
 
 def downcast_plan(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

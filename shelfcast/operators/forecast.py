@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.ranking import sorted_codes
 from shelfcast.operators import segments as seg
 
 # Quantile levels forecast for every series and day, by quantile index 0..6.
@@ -80,7 +81,7 @@ def training_windows(series: DataFrame, history: int = HISTORY, min_history: int
 def encode_labels(rows: DataFrame, column: str, train_mask, key: str = "variant_id") -> DataFrame:
     """Codes from 1 for the values seen in training rows (binary order); unseen and null get 0."""
     vocab = rows.where(train_mask & F.col(column).isNotNull()).select(column).distinct()
-    codes = vocab.select(column, F.row_number().over(Window.orderBy(F.col(column).cast("binary"))).alias("_c"))
+    codes = sorted_codes(vocab, column, start=1, order=F.col(column).cast("binary")).withColumnRenamed("code", "_c")
     return rows.join(codes, column, "left").select(key, column, F.coalesce("_c", F.lit(0)).cast("int").alias("code"))
 
 
