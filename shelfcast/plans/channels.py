@@ -312,3 +312,19 @@ rows AS (
 SELECT day, sum(sent) AS sent_campaigns, sum(sr) AS sent_recipients, sum(planned) AS planned_campaigns,
   sum(pr) AS planned_recipients
 FROM rows WHERE day IS NOT NULL GROUP BY day"""
+
+CAMPAIGN_LABELS_SQL = """
+WITH vals AS (
+  SELECT DISTINCT 'ga_campaign' AS "column", ga_campaign AS value FROM web_traffic WHERE ga_campaign IS NOT NULL
+  UNION
+  SELECT DISTINCT 'ga_channelgrouping', ga_channelgrouping FROM web_traffic WHERE ga_channelgrouping IS NOT NULL
+),
+words AS (
+  SELECT "column", value,
+    list_filter(regexp_split_to_array(regexp_replace(value, '["()]', '', 'g'), '\\s+'), lambda w: w <> '') AS ws
+  FROM vals
+)
+SELECT "column", value,
+  coalesce(lower(ws[1]), '') || array_to_string(list_transform(ws[2:], lambda w: upper(w[1]) || lower(w[2:])), '')
+    AS label
+FROM words"""

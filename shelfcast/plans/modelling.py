@@ -476,3 +476,32 @@ actual AS (
 SELECT a.*, d.sales_target / d.div AS target, d.sales_target / d.div * a.mean_price AS target_revenue
 FROM actual a LEFT JOIN plan_days d ON d.cat_key = lower(trim(a.category)) AND d.day = a.day
   AND d.day BETWEEN DATE '2021-01-01' AND DATE '2024-09-30'"""
+
+UNBUNDLE_SALES_SQL = f"""{_PANEL},
+bom AS (SELECT DISTINCT bundle_variant_id, component_variant_id, units FROM bundle_components),
+inside AS (
+  SELECT b.component_variant_id AS variant_id, p.day, sum(p.net_units * b.units) AS bundle_units
+  FROM bom b JOIN panel p ON p.variant_id = b.bundle_variant_id GROUP BY ALL
+)
+SELECT p.variant_id, p.day, p.net_units AS own, coalesce(i.bundle_units, 0) AS bundle_units,
+  p.net_units + coalesce(i.bundle_units, 0) AS total,
+  p.variant_id IN (SELECT bundle_variant_id FROM bom) AS is_bundle
+FROM panel p LEFT JOIN inside i ON i.variant_id = p.variant_id AND i.day = p.day"""
+
+SCALE_BY_SERIES_SQL = f"""{_PANEL},
+logs AS (
+  SELECT variant_id, day, ln(1 + net_units) AS y, avg(ln(1 + net_units)) OVER (PARTITION BY variant_id) AS scale
+  FROM panel WHERE day <= DATE '2024-03-31'
+)
+SELECT variant_id, day, scale, CASE WHEN scale <> 0 THEN y / scale ELSE 0 END AS scaled FROM logs"""
+
+IQR_FILTER_SQL = f"""{_PANEL},
+window_rows AS (
+  SELECT variant_id, day, net_units FROM panel WHERE day BETWEEN DATE '2023-12-02' AND DATE '2024-03-31'
+),
+quartiles AS (
+  SELECT variant_id, quantile_cont(net_units, 0.25) AS q1, quantile_cont(net_units, 0.75) AS q3
+  FROM window_rows GROUP BY variant_id
+)
+SELECT r.variant_id, r.day, r.net_units FROM window_rows r JOIN quartiles q USING (variant_id)
+WHERE r.net_units BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)"""

@@ -24,6 +24,7 @@ CASES = [
     ("email_event_pivot", channels.email_event_pivot, channels.EMAIL_EVENT_PIVOT_SQL,
      ["day", "origin", "event_name"]),
     ("planned_recipients", channels.planned_recipients, channels.PLANNED_RECIPIENTS_SQL, ["day"]),
+    ("campaign_labels", channels.campaign_labels, channels.CAMPAIGN_LABELS_SQL, ["column", "value"]),
 ]
 
 

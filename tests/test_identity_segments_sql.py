@@ -23,6 +23,9 @@ CASES = [
      ["variant_id", "day"]),
     ("category_sales_vs_plan", modelling.category_sales_vs_plan, modelling.CATEGORY_SALES_VS_PLAN_SQL,
      ["category", "day"]),
+    ("unbundle_sales", modelling.unbundle_sales, modelling.UNBUNDLE_SALES_SQL, ["variant_id", "day"]),
+    ("scale_by_series", modelling.scale_by_series, modelling.SCALE_BY_SERIES_SQL, ["variant_id", "day"]),
+    ("iqr_filter", modelling.iqr_filter, modelling.IQR_FILTER_SQL, ["variant_id", "day"]),
 ]
 
 
