@@ -505,3 +505,37 @@ quartiles AS (
 )
 SELECT r.variant_id, r.day, r.net_units FROM window_rows r JOIN quartiles q USING (variant_id)
 WHERE r.net_units BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)"""
+
+FORECAST_FRAME_SQL = f"""{_PANEL}
+SELECT s.variant_id, s.day, CASE WHEN s.day <= DATE '2024-03-31' THEN 'history' ELSE 'horizon' END AS part,
+  s.time_idx, (SELECT min(time_idx) FROM spine WHERE day = DATE '2024-03-31') AS origin_idx,
+  CASE WHEN s.day <= DATE '2024-03-31' THEN p.net_units ELSE 0.0 END AS net_units
+FROM spine s LEFT JOIN panel p ON p.variant_id = s.variant_id AND p.day = s.day
+WHERE s.day > DATE '2024-03-31' - INTERVAL 380 DAY AND s.day <= DATE '2024-03-31' + INTERVAL 90 DAY"""
+
+BUDGET_RATIO_SQL = f"""{_PANEL}, {_PLAN_DAYS},
+spend_days AS (
+  SELECT cat_key, day, (coalesce(social_budget, 0) + coalesce(search_budget, 0)) / div AS spend FROM plan_days
+),
+budgets AS (
+  SELECT cat_key,
+    sum(spend) FILTER (WHERE day BETWEEN DATE '2024-04-01' AND DATE '2024-06-29') AS budget,
+    sum(spend) FILTER (WHERE day BETWEEN DATE '2024-04-01' - INTERVAL 365 DAY
+                                     AND DATE '2024-06-29' - INTERVAL 365 DAY) AS last_budget
+  FROM spend_days GROUP BY cat_key
+),
+cats AS (SELECT category, count(*) AS variants FROM catalog WHERE category IS NOT NULL GROUP BY category),
+sold AS (
+  SELECT category, count(DISTINCT variant_id) AS n FROM panel
+  WHERE net_units > 0 AND day BETWEEN DATE '2024-04-01' - INTERVAL 365 DAY AND DATE '2024-06-29' - INTERVAL 365 DAY
+  GROUP BY category
+),
+joined AS (
+  SELECT c.category, b.budget, b.last_budget, c.variants,
+    CASE WHEN coalesce(s.n, 0) > 0 THEN s.n ELSE c.variants END AS last_variants
+  FROM cats c LEFT JOIN sold s USING (category) LEFT JOIN budgets b ON b.cat_key = lower(trim(c.category))
+)
+SELECT category, coalesce(budget, 0) AS budget, coalesce(last_budget, 0) AS last_budget, variants, last_variants,
+  CASE WHEN budget IS NULL OR last_budget IS NULL OR last_budget = 0 THEN 1.0
+       ELSE (budget / variants) / (last_budget / last_variants) END AS ratio
+FROM joined"""

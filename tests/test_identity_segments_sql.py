@@ -26,6 +26,8 @@ CASES = [
     ("unbundle_sales", modelling.unbundle_sales, modelling.UNBUNDLE_SALES_SQL, ["variant_id", "day"]),
     ("scale_by_series", modelling.scale_by_series, modelling.SCALE_BY_SERIES_SQL, ["variant_id", "day"]),
     ("iqr_filter", modelling.iqr_filter, modelling.IQR_FILTER_SQL, ["variant_id", "day"]),
+    ("forecast_frame", modelling.forecast_frame, modelling.FORECAST_FRAME_SQL, ["variant_id", "day"]),
+    ("budget_ratio", modelling.budget_ratio, modelling.BUDGET_RATIO_SQL, ["category"]),
 ]
 
 
