@@ -539,3 +539,64 @@ SELECT category, coalesce(budget, 0) AS budget, coalesce(last_budget, 0) AS last
   CASE WHEN budget IS NULL OR last_budget IS NULL OR last_budget = 0 THEN 1.0
        ELSE (budget / variants) / (last_budget / last_variants) END AS ratio
 FROM joined"""
+
+# Segment per variant from the 120 days up to the origin 2024-03-31 (2023-12-02 is 120 days earlier).
+_ROUTING = f"""{_PANEL},
+win AS (
+  SELECT variant_id, day, net_units, list_price FROM panel
+  WHERE day BETWEEN DATE '2023-12-02' AND DATE '2024-03-31'
+),
+trimmed AS (
+  SELECT * FROM win w
+  WHERE day >= (SELECT min(day) FROM win x WHERE x.variant_id = w.variant_id AND x.net_units > 0)
+),
+zeros AS (
+  SELECT variant_id, 100.0 * count(*) FILTER (WHERE net_units = 0) / count(*) AS zero_share
+  FROM trimmed GROUP BY variant_id
+),
+quartiles AS (
+  SELECT variant_id, quantile_cont(net_units, 0.25) AS q1, quantile_cont(net_units, 0.75) AS q3
+  FROM trimmed GROUP BY variant_id
+),
+vol AS (
+  SELECT t.variant_id,
+    CASE WHEN count(*) < 2 OR avg(t.net_units) = 0 THEN 0.0 ELSE 100 * stddev_samp(t.net_units) / avg(t.net_units) END
+      AS volatility
+  FROM trimmed t JOIN quartiles q USING (variant_id)
+  WHERE t.net_units BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)
+  GROUP BY t.variant_id
+),
+totals AS (
+  SELECT variant_id, sum(net_units) AS units, sum(net_units) * any_value(list_price) AS revenue
+  FROM win GROUP BY variant_id
+),
+importance AS (
+  SELECT variant_id,
+    ((rank() OVER (ORDER BY units) + (count(*) OVER (PARTITION BY units) - 1) / 2.0)
+     + (rank() OVER (ORDER BY revenue) + (count(*) OVER (PARTITION BY revenue) - 1) / 2.0))
+    / 2 / count(*) OVER () AS importance
+  FROM totals
+),
+first_sales AS (SELECT variant_id, min(day) AS first_sale FROM panel WHERE net_units > 0 GROUP BY variant_id),
+routing AS (
+  SELECT i.variant_id, coalesce(z.zero_share, 100.0) AS zero_share, coalesce(v.volatility, 0.0) AS volatility,
+    i.importance, coalesce(f.first_sale + INTERVAL 60 DAY > DATE '2024-03-31', false) AS recent
+  FROM importance i LEFT JOIN zeros z USING (variant_id) LEFT JOIN vol v USING (variant_id)
+  LEFT JOIN first_sales f USING (variant_id)
+),
+segments AS (
+  SELECT *, CASE WHEN zero_share = 100 THEN 'dropped'
+    WHEN zero_share > 90 OR volatility <= 30 OR importance < 0.8 OR recent THEN 'naive'
+    WHEN zero_share > 50 THEN 'long_tail' ELSE 'top_seller' END AS segment
+  FROM routing
+)"""
+
+SERIES_ROUTING_SQL = f"{_ROUTING} SELECT * FROM segments"
+
+NAIVE_FORECAST_SQL = f"""{_ROUTING}
+SELECT s.variant_id, CAST(DATE '2024-03-31' + CAST(h.step AS INTEGER) AS DATE) AS day,
+  CAST(q.quantile AS INTEGER) AS quantile, CAST(h.step AS INTEGER) AS step, p.mean_7 AS value,
+  'naive' AS model_type, DATE '2024-04-01' AS model_date
+FROM segments s JOIN panel p ON p.variant_id = s.variant_id AND p.day = DATE '2024-03-31'
+CROSS JOIN range(1, 91) h(step) CROSS JOIN range(7) q(quantile)
+WHERE s.segment = 'naive'"""

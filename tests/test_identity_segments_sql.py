@@ -28,6 +28,8 @@ CASES = [
     ("iqr_filter", modelling.iqr_filter, modelling.IQR_FILTER_SQL, ["variant_id", "day"]),
     ("forecast_frame", modelling.forecast_frame, modelling.FORECAST_FRAME_SQL, ["variant_id", "day"]),
     ("budget_ratio", modelling.budget_ratio, modelling.BUDGET_RATIO_SQL, ["category"]),
+    ("series_routing", modelling.series_routing, modelling.SERIES_ROUTING_SQL, ["variant_id"]),
+    ("naive_forecast", modelling.naive_forecast, modelling.NAIVE_FORECAST_SQL, ["variant_id", "day", "quantile"]),
 ]
 
 
