@@ -600,3 +600,56 @@ SELECT s.variant_id, CAST(DATE '2024-03-31' + CAST(h.step AS INTEGER) AS DATE) A
 FROM segments s JOIN panel p ON p.variant_id = s.variant_id AND p.day = DATE '2024-03-31'
 CROSS JOIN range(1, 91) h(step) CROSS JOIN range(7) q(quantile)
 WHERE s.segment = 'naive'"""
+
+# Naive forecast rows next to the actual demand of their day; q is the quantile level.
+_PAIRS = f"""{_ROUTING},
+forecast AS (
+  SELECT s.variant_id, CAST(DATE '2024-03-31' + CAST(h.step AS INTEGER) AS DATE) AS day,
+    CAST(q.quantile AS INTEGER) AS quantile, p.mean_7 AS value
+  FROM segments s JOIN panel p ON p.variant_id = s.variant_id AND p.day = DATE '2024-03-31'
+  CROSS JOIN range(1, 91) h(step) CROSS JOIN range(7) q(quantile)
+  WHERE s.segment = 'naive'
+),
+pairs AS (
+  SELECT f.variant_id, f.day, f.quantile, a.net_units AS y, f.value AS p, abs(a.net_units - f.value) AS e,
+    CASE WHEN a.net_units = 0 THEN 1e-5 ELSE a.net_units END AS y1,
+    [0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98][f.quantile + 1] AS q,
+    avg(a.net_units) OVER (PARTITION BY f.quantile) AS y_mean
+  FROM forecast f JOIN panel a ON a.variant_id = f.variant_id AND a.day = f.day
+)"""
+
+_METRICS = """
+  avg(e) AS mae, avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse,
+  100 * CASE WHEN bool_or(y = 0) THEN avg(least(abs((y1 - p) / y1), 1)) ELSE avg(abs((y1 - p) / y1)) END AS mape,
+  100 * avg(CASE WHEN abs(y) + abs(p) = 0 THEN 0 ELSE 2 * e / (abs(y) + abs(p)) END) AS smape,
+  100 * avg(2 * e / (greatest(y, 1) + abs(p))) AS wmsmape,
+  sum(e) / sum(abs(y1)) AS nd,
+  100 * (1 - avg(least(abs((y1 - p) / y1), 1))) AS accuracy,
+  2 * sum(q * greatest(y - p, 0) + (1 - q) * greatest(p - y, 0)) / sum(abs(y1)) AS quantile_loss"""
+
+FORECAST_EVALUATION_SQL = f"""{_PAIRS}
+SELECT variant_id, quantile, {_METRICS}
+FROM pairs GROUP BY variant_id, quantile"""
+
+FORECAST_ERROR_OVERALL_SQL = f"""{_PAIRS}
+SELECT quantile, {_METRICS},
+  CASE WHEN sum((y - y_mean) * (y - y_mean)) <> 0 THEN 1 - sum(e * e) / sum((y - y_mean) * (y - y_mean)) END AS r2
+FROM pairs GROUP BY quantile"""
+
+DIRECTIONAL_SYMMETRY_SQL = f"""{_PAIRS},
+moves AS (
+  SELECT variant_id, day, y, p, lag(y) OVER w AS y_prev, lag(p) OVER w AS p_prev
+  FROM pairs WHERE quantile = 3 WINDOW w AS (PARTITION BY variant_id ORDER BY day)
+),
+dirs AS (
+  SELECT variant_id, y_prev IS NOT NULL AS has_prev,
+    CASE WHEN y = y_prev AND y_prev = 0 THEN 'flat' WHEN abs(y - y_prev) < 0.01 * abs(y_prev) THEN 'flat'
+         WHEN y > y_prev THEN 'up' ELSE 'down' END AS dy,
+    CASE WHEN p = p_prev AND p_prev = 0 THEN 'flat' WHEN abs(p - p_prev) < 0.01 * abs(p_prev) THEN 'flat'
+         WHEN p > p_prev THEN 'up' ELSE 'down' END AS dp
+  FROM moves
+)
+SELECT variant_id, count(*) FILTER (WHERE has_prev) AS steps,
+  CASE WHEN count(*) FILTER (WHERE has_prev) > 0
+    THEN round(100.0 * count(*) FILTER (WHERE has_prev AND dy = dp) / count(*) FILTER (WHERE has_prev), 2) END AS score
+FROM dirs GROUP BY variant_id"""

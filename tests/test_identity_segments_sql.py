@@ -30,6 +30,10 @@ CASES = [
     ("budget_ratio", modelling.budget_ratio, modelling.BUDGET_RATIO_SQL, ["category"]),
     ("series_routing", modelling.series_routing, modelling.SERIES_ROUTING_SQL, ["variant_id"]),
     ("naive_forecast", modelling.naive_forecast, modelling.NAIVE_FORECAST_SQL, ["variant_id", "day", "quantile"]),
+    ("forecast_evaluation", modelling.forecast_evaluation, modelling.FORECAST_EVALUATION_SQL,
+     ["variant_id", "quantile"]),
+    ("forecast_error_overall", modelling.forecast_error_overall, modelling.FORECAST_ERROR_OVERALL_SQL, ["quantile"]),
+    ("directional_symmetry", modelling.directional_symmetry, modelling.DIRECTIONAL_SYMMETRY_SQL, ["variant_id"]),
 ]
 
 
