@@ -54,10 +54,21 @@ def unbundled_forecast(forecast: DataFrame, bom: DataFrame, catalog: DataFrame)
                     (o + b).alias("total"), F.coalesce("is_bundle", F.lit(False)).alias("is_bundle"), "stock")
 
 
+# Decimal places kept when testing remaining stock for a stock-out: a billionth of a unit.
+STOCK_PLACES = 9
+
+
 def stockout_projection(unbundled: DataFrame, quantile: int = 3) -> DataFrame:
-    """Remaining stock after the running median demand, and the first day it is negative."""
+    """Remaining stock after the running median demand, and the first day it is negative.
+
+    Stock used up exactly is not a stock-out. Demand values are often
+    repeating fractions (a 7-day mean is k/7), so a float running sum ends a
+    few ulps off zero; the sign test therefore looks at the remaining stock
+    rounded to :data:`STOCK_PLACES` decimals.
+    """
     rows = unbundled.where((F.col("quantile") == quantile) & F.col("stock").isNotNull())
     w = Window.partitionBy("variant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     r = rows.select("variant_id", "day", (F.col("stock") - F.sum("total").over(w)).alias("remaining"))
-    first = F.min(F.when(F.col("remaining") < 0, F.col("day"))).over(Window.partitionBy("variant_id"))
+    short = F.round(F.col("remaining"), STOCK_PLACES) < 0
+    first = F.min(F.when(short, F.col("day"))).over(Window.partitionBy("variant_id"))
     return r.select("variant_id", "day", "remaining", first.alias("stockout_day"))

@@ -653,3 +653,68 @@ SELECT variant_id, count(*) FILTER (WHERE has_prev) AS steps,
   CASE WHEN count(*) FILTER (WHERE has_prev) > 0
     THEN round(100.0 * count(*) FILTER (WHERE has_prev AND dy = dp) / count(*) FILTER (WHERE has_prev), 2) END AS score
 FROM dirs GROUP BY variant_id"""
+
+_FORECAST = f"""{_ROUTING},
+forecast AS (
+  SELECT s.variant_id, CAST(DATE '2024-03-31' + CAST(h.step AS INTEGER) AS DATE) AS day,
+    CAST(q.quantile AS INTEGER) AS quantile, p.mean_7 AS value
+  FROM segments s JOIN panel p ON p.variant_id = s.variant_id AND p.day = DATE '2024-03-31'
+  CROSS JOIN range(1, 91) h(step) CROSS JOIN range(7) q(quantile)
+  WHERE s.segment = 'naive'
+)"""
+
+_UNBUNDLED = f"""{_FORECAST},
+bom AS (SELECT DISTINCT bundle_variant_id, component_variant_id, units FROM bundle_components),
+inside AS (
+  SELECT b.component_variant_id AS variant_id, f.day, f.quantile, sum(f.value * b.units) AS bundle_demand
+  FROM bom b JOIN forecast f ON f.variant_id = b.bundle_variant_id GROUP BY ALL
+),
+own_and_inside AS (
+  SELECT coalesce(f.variant_id, i.variant_id) AS variant_id, coalesce(f.day, i.day) AS day,
+    coalesce(f.quantile, i.quantile) AS quantile, coalesce(f.value, 0) AS own,
+    coalesce(i.bundle_demand, 0) AS bundle_demand, coalesce(f.value, 0) + coalesce(i.bundle_demand, 0) AS total
+  FROM forecast f FULL JOIN inside i ON i.variant_id = f.variant_id AND i.day = f.day AND i.quantile = f.quantile
+),
+unbundled AS (
+  SELECT u.*, u.variant_id IN (SELECT bundle_variant_id FROM bom) AS is_bundle, c.stock
+  FROM own_and_inside u LEFT JOIN catalog c USING (variant_id)
+)"""
+
+UNBUNDLED_FORECAST_SQL = f"{_UNBUNDLED} SELECT * FROM unbundled"
+
+STOCKOUT_PROJECTION_SQL = f"""{_UNBUNDLED},
+runs AS (
+  SELECT variant_id, day, stock - sum(total) OVER (PARTITION BY variant_id ORDER BY day
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS remaining
+  FROM unbundled WHERE quantile = 3 AND stock IS NOT NULL
+)
+SELECT variant_id, day, remaining,
+  min(day) FILTER (WHERE round(remaining, 9) < 0) OVER (PARTITION BY variant_id) AS stockout_day
+FROM runs"""
+
+WEEKLY_CATEGORY_FORECAST_SQL = f"""{_FORECAST},
+priced AS (
+  SELECT c.category, CAST(date_trunc('week', f.day) AS DATE) AS week_start, f.quantile, f.value,
+    f.value * c.price AS revenue
+  FROM forecast f JOIN catalog c USING (variant_id)
+),
+weekly AS (
+  SELECT category, week_start,
+    sum(value) FILTER (WHERE quantile = 1) AS units_q1, sum(value) FILTER (WHERE quantile = 2) AS units_q2,
+    sum(value) FILTER (WHERE quantile = 3) AS units_q3, sum(value) FILTER (WHERE quantile = 4) AS units_q4,
+    sum(value) FILTER (WHERE quantile = 5) AS units_q5,
+    sum(revenue) FILTER (WHERE quantile = 1) AS revenue_q1, sum(revenue) FILTER (WHERE quantile = 2) AS revenue_q2,
+    sum(revenue) FILTER (WHERE quantile = 3) AS revenue_q3, sum(revenue) FILTER (WHERE quantile = 4) AS revenue_q4,
+    sum(revenue) FILTER (WHERE quantile = 5) AS revenue_q5,
+    count(*) FILTER (WHERE quantile = 1) / 7.0 AS variants
+  FROM priced GROUP BY category, week_start
+),
+weekly_plan AS (
+  SELECT DISTINCT lower(trim(category)) AS cat_key, week_start, social_budget, search_budget, email_budget
+  FROM sales_plan
+)
+SELECT w.*, p.social_budget, p.search_budget, p.email_budget,
+  CASE WHEN coalesce(p.social_budget, 0) = 0 THEN 0 ELSE w.revenue_q3 / p.social_budget END AS social_ratio,
+  CASE WHEN coalesce(p.search_budget, 0) = 0 THEN 0 ELSE w.revenue_q3 / p.search_budget END AS search_ratio,
+  CASE WHEN coalesce(p.email_budget, 0) = 0 THEN 0 ELSE w.revenue_q3 / p.email_budget END AS email_ratio
+FROM weekly w LEFT JOIN weekly_plan p ON p.cat_key = lower(trim(w.category)) AND p.week_start = w.week_start"""

@@ -34,6 +34,11 @@ CASES = [
      ["variant_id", "quantile"]),
     ("forecast_error_overall", modelling.forecast_error_overall, modelling.FORECAST_ERROR_OVERALL_SQL, ["quantile"]),
     ("directional_symmetry", modelling.directional_symmetry, modelling.DIRECTIONAL_SYMMETRY_SQL, ["variant_id"]),
+    ("unbundled_forecast", modelling.unbundled_forecast, modelling.UNBUNDLED_FORECAST_SQL,
+     ["variant_id", "day", "quantile"]),
+    ("stockout_projection", modelling.stockout_projection, modelling.STOCKOUT_PROJECTION_SQL, ["variant_id", "day"]),
+    ("weekly_category_forecast", modelling.weekly_category_forecast, modelling.WEEKLY_CATEGORY_FORECAST_SQL,
+     ["category", "week_start"]),
 ]
 
 
