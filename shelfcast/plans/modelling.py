@@ -718,3 +718,46 @@ SELECT w.*, p.social_budget, p.search_budget, p.email_budget,
   CASE WHEN coalesce(p.search_budget, 0) = 0 THEN 0 ELSE w.revenue_q3 / p.search_budget END AS search_ratio,
   CASE WHEN coalesce(p.email_budget, 0) = 0 THEN 0 ELSE w.revenue_q3 / p.email_budget END AS email_ratio
 FROM weekly w LEFT JOIN weekly_plan p ON p.cat_key = lower(trim(w.category)) AND p.week_start = w.week_start"""
+
+ENCODE_LABELS_SQL = f"""WITH {CATALOG},
+vocab AS (
+  SELECT category, row_number() OVER (ORDER BY category) AS code
+  FROM (SELECT DISTINCT category FROM catalog WHERE updated_at < TIMESTAMP '2024-01-01' AND category IS NOT NULL)
+)
+SELECT c.variant_id, c.category, CAST(coalesce(v.code, 0) AS INTEGER) AS code
+FROM catalog c LEFT JOIN vocab v ON v.category = c.category"""
+
+VALIDATE_PANEL_SQL = f"""{_PANEL},
+stats AS (
+  SELECT count(*) AS n, count(DISTINCT (variant_id, day)) AS keys,
+    sum(CAST(variant_id IS NULL AS BIGINT) + CAST(day IS NULL AS BIGINT) + CAST(time_idx IS NULL AS BIGINT)
+      + CAST(units IS NULL AS BIGINT) + CAST(net_units IS NULL AS BIGINT) + CAST(price IS NULL AS BIGINT)
+      + CAST(mean_7 IS NULL AS BIGINT) + CAST(mean_30 IS NULL AS BIGINT) + CAST(diff_7 IS NULL AS BIGINT)
+      + CAST(last_year IS NULL AS BIGINT)) AS nulls,
+    count(DISTINCT time_idx) FILTER (WHERE day = DATE '2024-03-31') AS origin_indexes
+  FROM panel
+)
+SELECT 'missing_columns' AS rule, CAST(0 AS BIGINT) AS violations, true AS ok FROM stats
+UNION ALL SELECT 'null_values', nulls, nulls = 0 FROM stats
+UNION ALL SELECT 'duplicate_keys', n - keys, n = keys FROM stats
+UNION ALL SELECT 'origin_index', abs(origin_indexes - 1), origin_indexes = 1 FROM stats"""
+
+FORECAST_WITH_HISTORY_SQL = f"""{_FORECAST},
+by_day AS (
+  SELECT variant_id, day,
+    sum(value) FILTER (WHERE quantile = 0) AS v0, sum(value) FILTER (WHERE quantile = 1) AS v1,
+    sum(value) FILTER (WHERE quantile = 2) AS v2, sum(value) FILTER (WHERE quantile = 3) AS v3,
+    sum(value) FILTER (WHERE quantile = 4) AS v4, sum(value) FILTER (WHERE quantile = 5) AS v5,
+    sum(value) FILTER (WHERE quantile = 6) AS v6
+  FROM forecast GROUP BY variant_id, day
+)
+SELECT p.variant_id, p.day, c.product_title, p.net_units, p.net_units * p.price AS actual_revenue,
+  coalesce(p.list_price * f.v0, 0) AS forecast_revenue_q0, coalesce(p.list_price * f.v1, 0) AS forecast_revenue_q1,
+  coalesce(p.list_price * f.v2, 0) AS forecast_revenue_q2, coalesce(p.list_price * f.v3, 0) AS forecast_revenue_q3,
+  coalesce(p.list_price * f.v4, 0) AS forecast_revenue_q4, coalesce(p.list_price * f.v5, 0) AS forecast_revenue_q5,
+  coalesce(p.list_price * f.v6, 0) AS forecast_revenue_q6
+FROM panel p
+JOIN (SELECT DISTINCT variant_id FROM forecast) n ON n.variant_id = p.variant_id
+LEFT JOIN by_day f ON f.variant_id = p.variant_id AND f.day = p.day
+LEFT JOIN catalog c ON c.variant_id = p.variant_id
+WHERE p.day <= DATE '2024-06-30'"""

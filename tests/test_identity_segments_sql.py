@@ -39,6 +39,10 @@ CASES = [
     ("stockout_projection", modelling.stockout_projection, modelling.STOCKOUT_PROJECTION_SQL, ["variant_id", "day"]),
     ("weekly_category_forecast", modelling.weekly_category_forecast, modelling.WEEKLY_CATEGORY_FORECAST_SQL,
      ["category", "week_start"]),
+    ("encode_labels", modelling.encode_labels, modelling.ENCODE_LABELS_SQL, ["variant_id"]),
+    ("validate_panel", modelling.validate_panel, modelling.VALIDATE_PANEL_SQL, ["rule"]),
+    ("forecast_with_history", modelling.forecast_with_history, modelling.FORECAST_WITH_HISTORY_SQL,
+     ["variant_id", "day"]),
 ]
 
 
