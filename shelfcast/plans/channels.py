@@ -328,3 +328,18 @@ SELECT "column", value,
   coalesce(lower(ws[1]), '') || array_to_string(list_transform(ws[2:], lambda w: upper(w[1]) || lower(w[2:])), '')
     AS label
 FROM words"""
+
+PROJECT_SPEND_SQL = f"""WITH {_AD_DAYS}, {_SEARCH_ROWS},
+social_days AS (
+  SELECT adset_id, date_start AS day, sum(spend) AS spend, avg(adset_daily_budget) / 100.0 AS budget
+  FROM ad_days WHERE date_start <= DATE '2024-03-31' GROUP BY ALL
+),
+last_day AS (SELECT * FROM social_days QUALIFY row_number() OVER (PARTITION BY adset_id ORDER BY day DESC) = 1)
+SELECT 'social' AS source, CAST(adset_id AS VARCHAR) AS entity_id,
+  CASE WHEN budget > spend THEN (budget + spend) / 2 ELSE spend END AS projected
+FROM last_day
+UNION ALL
+SELECT 'search', CAST(campaign_id AS VARCHAR),
+  sum(metrics_cost_micros / 1e6 * (datediff('day', DATE '2024-03-28', segments_date) + 1)) / 10.0
+FROM search_rows WHERE segments_date BETWEEN DATE '2024-03-28' AND DATE '2024-03-31'
+GROUP BY campaign_id"""

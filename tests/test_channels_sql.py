@@ -25,6 +25,7 @@ CASES = [
      ["day", "origin", "event_name"]),
     ("planned_recipients", channels.planned_recipients, channels.PLANNED_RECIPIENTS_SQL, ["day"]),
     ("campaign_labels", channels.campaign_labels, channels.CAMPAIGN_LABELS_SQL, ["column", "value"]),
+    ("project_spend", channels.project_spend, channels.PROJECT_SPEND_SQL, ["source", "entity_id"]),
 ]
 
 
