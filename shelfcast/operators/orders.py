@@ -23,14 +23,22 @@ def latest_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFr
     return latest_record(orders, ["id"], list(ORDER_ORDER), mode="row", columns=columns)
 
 
+# Copies of an order line share these two hashes (and every other column).
+LINE_COPY_KEY = ["_airbyte_orders_hashid", "_airbyte_line_items_hashid"]
+
+
 def current_lines(lines: DataFrame, current: DataFrame) -> DataFrame:
     """Lines of the current order versions, one per line hash id.
 
     ``current`` is :func:`latest_orders` output; the join is on the version
-    hash, which no order or line dominates, so it partitions evenly.
+    hash, which no order or line dominates, so it partitions evenly. Copies
+    of a line agree in every column, its order hash included, so they are
+    dropped per (order hash, line hash) after the join: a shuffle join has
+    already clustered the lines by order hash, and the order lines are not
+    shuffled a second time.
     """
     versions = current.select(F.col("_airbyte_orders_hashid"), F.col("id").alias("order_id"))
-    return lines.dropDuplicates(["_airbyte_line_items_hashid"]).join(versions, "_airbyte_orders_hashid")
+    return lines.join(versions, "_airbyte_orders_hashid").dropDuplicates(LINE_COPY_KEY)
 
 
 def denormalize_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -206,10 +214,11 @@ def shop_daily_sales(lines: DataFrame, orders: DataFrame, catalog: DataFrame) ->
         F.to_date("created_at").alias("day"),
         F.col("cancelled_at").isNotNull().cast("long").alias("_cancel"),
     )
-    ls = lines.dropDuplicates(["_airbyte_line_items_hashid"]).select(
-        "_airbyte_orders_hashid", sku_key("sku").alias("_own"),
+    ls = lines.select(
+        "_airbyte_orders_hashid", "_airbyte_line_items_hashid", sku_key("sku").alias("_own"),
         F.nullif(F.col("variant_id"), F.lit(0)).alias("_vid"), "quantity", "price", "total_discount")
-    j = ls.join(cur, "_airbyte_orders_hashid")
+    # copies dropped after the join, on the join's partitioning (see current_lines)
+    j = ls.join(cur, "_airbyte_orders_hashid").dropDuplicates(LINE_COPY_KEY)
     partial = j.groupBy("_own", F.when(F.col("_own").isNull(), F.col("_vid")).alias("_vid"), "day").agg(
         F.sum("quantity").alias("units"),
         F.count("*").alias("lines"),
