@@ -31,14 +31,21 @@ def current_lines(lines: DataFrame, current: DataFrame) -> DataFrame:
     """Lines of the current order versions, one per line hash id.
 
     ``current`` is :func:`latest_orders` output; the join is on the version
-    hash, which no order or line dominates, so it partitions evenly. Copies
-    of a line agree in every column, its order hash included, so they are
-    dropped per (order hash, line hash) after the join: a shuffle join has
-    already clustered the lines by order hash, and the order lines are not
-    shuffled a second time.
+    hash, which no order or line dominates, so it partitions evenly.
     """
     versions = current.select(F.col("_airbyte_orders_hashid"), F.col("id").alias("order_id"))
-    return lines.join(versions, "_airbyte_orders_hashid").dropDuplicates(LINE_COPY_KEY)
+    return unique_lines(lines).join(versions, "_airbyte_orders_hashid")
+
+
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """Order lines without copies, clustered by their order version hash.
+
+    Copies of a line agree in every column, its order hash included, so they
+    are dropped per (order hash, line hash) after one shuffle by order hash.
+    That shuffle also serves the join to the orders on the same hash, so the
+    order lines cross the network once.
+    """
+    return lines.repartition("_airbyte_orders_hashid").dropDuplicates(LINE_COPY_KEY)
 
 
 def denormalize_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -217,8 +224,7 @@ def shop_daily_sales(lines: DataFrame, orders: DataFrame, catalog: DataFrame) ->
     ls = lines.select(
         "_airbyte_orders_hashid", "_airbyte_line_items_hashid", sku_key("sku").alias("_own"),
         F.nullif(F.col("variant_id"), F.lit(0)).alias("_vid"), "quantity", "price", "total_discount")
-    # copies dropped after the join, on the join's partitioning (see current_lines)
-    j = ls.join(cur, "_airbyte_orders_hashid").dropDuplicates(LINE_COPY_KEY)
+    j = unique_lines(ls).join(cur, "_airbyte_orders_hashid")
     partial = j.groupBy("_own", F.when(F.col("_own").isNull(), F.col("_vid")).alias("_vid"), "day").agg(
         F.sum("quantity").alias("units"),
         F.count("*").alias("lines"),
