@@ -18,15 +18,20 @@ def plain_key_sql(expr: str) -> str:
     return f"nullif(upper(regexp_replace({expr}, '[^\\p{{L}}\\p{{N}}]', '', 'g')), '')"
 
 
-CURRENT_ORDERS = """
-cur_orders AS (
+def current_orders_sql(orders: str = "shop_orders", prefix: str = "") -> str:
+    """The latest version of every order as CTE ``{prefix}cur_orders``, from the rows in ``orders``."""
+    return f"""
+{prefix}cur_orders AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id
       ORDER BY updated_at DESC, _airbyte_emitted_at DESC, _airbyte_orders_hashid DESC) AS rn
-    FROM shop_orders) WHERE rn = 1
+    FROM {orders}) WHERE rn = 1
 )"""
 
 
+CURRENT_ORDERS = current_orders_sql()
+
+
 def catalog_sql(variants: str = "shop_variants", prefix: str = "") -> str:
     """The current catalogue as CTEs ``{prefix}catalog`` and helpers, from the variant rows in ``variants``."""
     return f"""
@@ -66,30 +71,35 @@ def catalog_sql(variants: str = "shop_variants", prefix: str = "") -> str:
 
 CATALOG = catalog_sql()
 
-DAILY_SALES = f"""
-sale_orders AS (
+def daily_sales_sql(prefix: str = "") -> str:
+    """Shop sales per SKU key and day as CTE ``{prefix}daily``, over ``{prefix}cur_orders`` and ``catalog``."""
+    return f"""
+{prefix}sale_orders AS (
   SELECT _airbyte_orders_hashid, CAST(created_at AS DATE) AS day, cancelled_at IS NOT NULL AS cancelled
-  FROM cur_orders WHERE NOT coalesce(test, false) AND created_at IS NOT NULL
+  FROM {prefix}cur_orders WHERE NOT coalesce(test, false) AND created_at IS NOT NULL
 ),
-sale_lines AS (
+{prefix}sale_lines AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY _airbyte_line_items_hashid) AS rn FROM order_lines) WHERE rn = 1
 ),
-keyed_lines AS (
+{prefix}keyed_lines AS (
   SELECT coalesce({sku_key_sql('l.sku')}, c.sku_key) AS sku_key, o.day, l.quantity, l.price,
     l.total_discount, o.cancelled
-  FROM sale_lines l JOIN sale_orders o USING (_airbyte_orders_hashid)
+  FROM {prefix}sale_lines l JOIN {prefix}sale_orders o USING (_airbyte_orders_hashid)
   LEFT JOIN catalog c ON c.variant_id = nullif(l.variant_id, 0)
 ),
-daily AS (
+{prefix}daily AS (
   SELECT sku_key, day, sum(quantity) AS units, count(*) AS lines,
     avg(CAST(cancelled AS DOUBLE)) AS cancelled_share,
     sum(quantity) * (1 - avg(CAST(cancelled AS DOUBLE))) AS net_units,
     avg(price) AS mean_price, avg(total_discount) AS mean_discount
-  FROM keyed_lines WHERE sku_key IS NOT NULL GROUP BY sku_key, day
+  FROM {prefix}keyed_lines WHERE sku_key IS NOT NULL GROUP BY sku_key, day
 )"""
 
 
+DAILY_SALES = daily_sales_sql()
+
+
 def spine_sql(as_of: str = "2024-06-30", ahead: int = 200) -> str:
     return f"""
 days AS (
