@@ -9,6 +9,7 @@ CASES = [
     ("channel_overlap", identity.channel_overlap, identity.CHANNEL_OVERLAP_SQL, ["id_set", "id"]),
     ("match_products", identity.match_products, identity.MATCH_PRODUCTS_SQL, ["variant_id", "asin", "market_sku_key"]),
     ("golden_record", identity.golden_record, identity.GOLDEN_RECORD_SQL, ["global_id"]),
+    ("detect_join_key", identity.detect_join_key, identity.DETECT_JOIN_KEY_SQL, ["candidate"]),
     ("resolve_global_id", identity.resolve_global_id, identity.RESOLVE_GLOBAL_ID_SQL, ["lineitem_order_item_id"]),
     ("merge_channel_panels", identity.merge_channel_panels, identity.MERGE_CHANNEL_PANELS_SQL, ["global_id", "day"]),
     ("recent_products", modelling.recent_products, modelling.RECENT_PRODUCTS_SQL, ["variant_id"]),
