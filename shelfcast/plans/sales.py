@@ -217,3 +217,27 @@ FROM r GROUP BY status, barcode HAVING count(DISTINCT sku_key) > 1
 UNION ALL
 SELECT status, 'sku' AS kind, sku_key AS identifier, count(DISTINCT barcode) AS n_other
 FROM r GROUP BY status, sku_key HAVING count(DISTINCT barcode) > 1"""
+
+DOWNCAST_NUMERICS_SQL = f"""{_PANEL},
+cells AS (
+  SELECT * FROM (
+    SELECT CAST(variant_id AS DOUBLE) AS variant_id, units, net_units, price, mean_7, mean_30, diff_7, last_year
+    FROM panel)
+  UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(*)))
+),
+ranges AS (
+  SELECT "column", min(v) AS min_value, max(v) AS max_value,
+    bool_and(v IS NULL OR v = floor(v)) AS integral,
+    bool_and(v IS NULL OR CAST(CAST(v AS FLOAT) AS DOUBLE) = v) AS float_safe
+  FROM cells GROUP BY "column"
+)
+SELECT "column", min_value, max_value,
+  CASE
+    WHEN integral AND min_value > -128 AND max_value < 127 THEN 'tinyint'
+    WHEN integral AND min_value > -32768 AND max_value < 32767 THEN 'smallint'
+    WHEN integral AND min_value > -2147483648 AND max_value < 2147483647 THEN 'int'
+    WHEN integral THEN 'bigint'
+    WHEN float_safe AND min_value > -3.4028234663852886e38 AND max_value < 3.4028234663852886e38 THEN 'float'
+    ELSE 'double'
+  END AS chosen_type
+FROM ranges"""

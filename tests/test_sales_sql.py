@@ -24,6 +24,7 @@ CASES = [
     ("category_codes", sales.category_codes_job, sales.CATEGORY_CODES_SQL, ["category"]),
     ("identifier_conflicts", sales.identifier_conflicts_job, sales.IDENTIFIER_CONFLICTS_SQL,
      ["status", "kind", "identifier"]),
+    ("downcast_numerics", sales.downcast_numerics, sales.DOWNCAST_NUMERICS_SQL, ["column"]),
 ]
 
 
