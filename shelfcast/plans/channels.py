@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import ads, email, marketplace, web
 from shelfcast.functions.text import camel_case_label
 from shelfcast.plans.context import AS_OF, Context
+from shelfcast.plans.sql_common import CATALOG, sku_key_sql, spine_sql
 from shelfcast.session import work_dir
 from shelfcast.sources.sinks import append_table
 
@@ -343,3 +344,32 @@ SELECT 'search', CAST(campaign_id AS VARCHAR),
   sum(metrics_cost_micros / 1e6 * (datediff('day', DATE '2024-03-28', segments_date) + 1)) / 10.0
 FROM search_rows WHERE segments_date BETWEEN DATE '2024-03-28' AND DATE '2024-03-31'
 GROUP BY campaign_id"""
+
+EMAIL_FEATURE_PANEL_SQL = f"""WITH {CATALOG}, {spine_sql()},
+events AS ({SKU_EVENT_COUNTS_SQL}),
+ordered AS ({ORDERED_PRODUCT_UNITS_SQL}),
+event_days AS (
+  SELECT {sku_key_sql('sku')} AS sku_key, day,
+    sum(line_items) FILTER (WHERE event_name = 'Started Checkout') AS checkout_lines,
+    sum(line_items) FILTER (WHERE event_name = 'Placed Order') AS order_lines,
+    sum(line_items) FILTER (WHERE event_name = 'Cancelled Order') AS cancel_lines,
+    sum(line_items) FILTER (WHERE event_name = 'Refunded Order') AS refund_lines
+  FROM events GROUP BY ALL
+),
+ordered_days AS (SELECT {sku_key_sql('sku')} AS sku_key, day, sum(units) AS ordered_units FROM ordered GROUP BY ALL),
+sends AS (
+  SELECT CAST(sent_at AS DATE) AS day, count(*) AS campaigns_sent, sum(num_recipients) AS recipients
+  FROM email_campaigns WHERE lower(trim(status)) = 'sent' AND sent_at IS NOT NULL GROUP BY 1
+)
+SELECT s.variant_id, s.day,
+  CAST(coalesce(e.checkout_lines, 0) AS BIGINT) AS checkout_lines,
+  CAST(coalesce(e.order_lines, 0) AS BIGINT) AS order_lines,
+  CAST(coalesce(e.cancel_lines, 0) AS BIGINT) AS cancel_lines,
+  CAST(coalesce(e.refund_lines, 0) AS BIGINT) AS refund_lines,
+  CAST(coalesce(o.ordered_units, 0) AS BIGINT) AS ordered_units,
+  coalesce(c.campaigns_sent, 0) AS campaigns_sent, CAST(coalesce(c.recipients, 0) AS BIGINT) AS recipients
+FROM spine s
+LEFT JOIN event_days e ON e.sku_key = s.sku_key AND e.day = s.day
+LEFT JOIN ordered_days o ON o.sku_key = s.sku_key AND o.day = s.day
+LEFT JOIN sends c ON c.day = s.day
+WHERE s.day <= DATE '2024-06-30'"""

@@ -26,6 +26,7 @@ CASES = [
     ("planned_recipients", channels.planned_recipients, channels.PLANNED_RECIPIENTS_SQL, ["day"]),
     ("campaign_labels", channels.campaign_labels, channels.CAMPAIGN_LABELS_SQL, ["column", "value"]),
     ("project_spend", channels.project_spend, channels.PROJECT_SPEND_SQL, ["source", "entity_id"]),
+    ("email_feature_panel", channels.email_feature_panel, channels.EMAIL_FEATURE_PANEL_SQL, ["variant_id", "day"]),
 ]
 
 
