@@ -373,3 +373,25 @@ LEFT JOIN event_days e ON e.sku_key = s.sku_key AND e.day = s.day
 LEFT JOIN ordered_days o ON o.sku_key = s.sku_key AND o.day = s.day
 LEFT JOIN sends c ON c.day = s.day
 WHERE s.day <= DATE '2024-06-30'"""
+
+ATTRIBUTE_ADS_TO_CATEGORY_SQL = f"""WITH {CATALOG},
+ads AS (
+  SELECT ad_id, campaign_name, adset_name, ad_name FROM ad_insights
+  QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY fetched_at DESC) = 1
+),
+categories AS (SELECT DISTINCT category FROM catalog WHERE category IS NOT NULL),
+names AS (
+  SELECT ad_id, 1 AS depth, 'campaign' AS level, campaign_name AS name FROM ads
+  UNION ALL SELECT ad_id, 2, 'adset', adset_name FROM ads
+  UNION ALL SELECT ad_id, 3, 'ad', ad_name FROM ads
+),
+hits AS (
+  SELECT n.ad_id, n.depth, n.level, c.category, strpos(n.name, c.category) AS pos
+  FROM names n JOIN categories c ON strpos(n.name, c.category) > 0
+),
+best AS (
+  SELECT * FROM hits
+  QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY depth, pos, length(category) DESC, category) = 1
+)
+SELECT a.ad_id, coalesce(b.category, 'Rest') AS category, coalesce(b.level, 'none') AS level
+FROM ads a LEFT JOIN best b ON b.ad_id = a.ad_id"""

@@ -27,6 +27,8 @@ CASES = [
     ("campaign_labels", channels.campaign_labels, channels.CAMPAIGN_LABELS_SQL, ["column", "value"]),
     ("project_spend", channels.project_spend, channels.PROJECT_SPEND_SQL, ["source", "entity_id"]),
     ("email_feature_panel", channels.email_feature_panel, channels.EMAIL_FEATURE_PANEL_SQL, ["variant_id", "day"]),
+    ("attribute_ads_to_category", channels.attribute_ads_to_category, channels.ATTRIBUTE_ADS_TO_CATEGORY_SQL,
+     ["ad_id"]),
 ]
 
 
