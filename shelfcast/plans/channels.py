@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import ads, email, marketplace, web
 from shelfcast.functions.text import camel_case_label
 from shelfcast.plans.context import AS_OF, Context
-from shelfcast.plans.sql_common import CATALOG, sku_key_sql, spine_sql
+from shelfcast.plans.sql_common import CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql, sku_key_sql, spine_sql
 from shelfcast.session import work_dir
 from shelfcast.sources.sinks import append_table
 
@@ -374,7 +374,8 @@ LEFT JOIN ordered_days o ON o.sku_key = s.sku_key AND o.day = s.day
 LEFT JOIN sends c ON c.day = s.day
 WHERE s.day <= DATE '2024-06-30'"""
 
-ATTRIBUTE_ADS_TO_CATEGORY_SQL = f"""WITH {CATALOG},
+# Category per social ad (CTE attribution), after the catalogue CTEs.
+_ATTRIBUTION = """
 ads AS (
   SELECT ad_id, campaign_name, adset_name, ad_name FROM ad_insights
   QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY fetched_at DESC) = 1
@@ -392,6 +393,31 @@ hits AS (
 best AS (
   SELECT * FROM hits
   QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY depth, pos, length(category) DESC, category) = 1
+),
+attribution AS (
+  SELECT a.ad_id, coalesce(b.category, 'Rest') AS category, coalesce(b.level, 'none') AS level
+  FROM ads a LEFT JOIN best b ON b.ad_id = a.ad_id
+)"""
+
+ATTRIBUTE_ADS_TO_CATEGORY_SQL = f"WITH {CATALOG}, {_ATTRIBUTION} SELECT * FROM attribution"
+
+ALLOCATE_SHARED_SPEND_SQL = f"""WITH {CURRENT_ORDERS}, {CATALOG}, {DAILY_SALES}, {panel_sql()}, {_ATTRIBUTION}, {_AD_DAYS},
+ad_spend AS (
+  SELECT coalesce(a.category, 'Rest') AS category, d.date_start AS day, d.spend
+  FROM ad_days d LEFT JOIN attribution a ON a.ad_id = d.ad_id
+),
+by_category AS (SELECT category, day, sum(spend) AS spend FROM ad_spend GROUP BY ALL),
+direct AS (SELECT category, day, spend AS direct FROM by_category WHERE category <> 'Rest'),
+rest AS (SELECT day, spend AS rest FROM by_category WHERE category = 'Rest'),
+demand AS (SELECT category, day, sum(mean_7) AS demand FROM panel WHERE category IS NOT NULL GROUP BY ALL),
+allocation AS (
+  SELECT d.category, d.day,
+    CASE WHEN sum(d.demand) OVER w <> 0 THEN r.rest * d.demand / sum(d.demand) OVER w
+         ELSE r.rest / count(*) OVER w END AS allocated
+  FROM demand d JOIN rest r ON r.day = d.day
+  WINDOW w AS (PARTITION BY d.day)
 )
-SELECT a.ad_id, coalesce(b.category, 'Rest') AS category, coalesce(b.level, 'none') AS level
-FROM ads a LEFT JOIN best b ON b.ad_id = a.ad_id"""
+SELECT coalesce(x.category, y.category) AS category, coalesce(x.day, y.day) AS day,
+  coalesce(x.direct, 0) AS direct, coalesce(y.allocated, 0) AS allocated,
+  coalesce(x.direct, 0) + coalesce(y.allocated, 0) AS total
+FROM direct x FULL JOIN allocation y ON x.category = y.category AND x.day = y.day"""

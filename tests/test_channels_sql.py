@@ -29,6 +29,8 @@ CASES = [
     ("email_feature_panel", channels.email_feature_panel, channels.EMAIL_FEATURE_PANEL_SQL, ["variant_id", "day"]),
     ("attribute_ads_to_category", channels.attribute_ads_to_category, channels.ATTRIBUTE_ADS_TO_CATEGORY_SQL,
      ["ad_id"]),
+    ("allocate_shared_spend", channels.allocate_shared_spend, channels.ALLOCATE_SHARED_SPEND_SQL,
+     ["category", "day"]),
 ]
 
 
