@@ -13,6 +13,7 @@ from shelfcast.operators import panel as pnl
 from shelfcast.operators.ads import dedupe_ad_days, attribute_ads_to_category, dedupe_search_rows
 from shelfcast.operators.email import EMAIL_FEATURES, email_feature_panel
 from shelfcast.functions.text import plain_key
+from shelfcast.plans.channels import EMAIL_FEATURE_PANEL_SQL
 from shelfcast.plans.context import AS_OF, ORIGIN, Context, as_date, materialize
 from shelfcast.plans.sql_common import CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql
 from shelfcast.session import work_dir
@@ -761,3 +762,24 @@ JOIN (SELECT DISTINCT variant_id FROM forecast) n ON n.variant_id = p.variant_id
 LEFT JOIN by_day f ON f.variant_id = p.variant_id AND f.day = p.day
 LEFT JOIN catalog c ON c.variant_id = p.variant_id
 WHERE p.day <= DATE '2024-06-30'"""
+
+FEATURE_COVERAGE_SQL = f"""{_PANEL},
+email AS ({EMAIL_FEATURE_PANEL_SQL}),
+cells AS (
+  SELECT day, feature, v FROM (SELECT day, units, net_units, price, mean_7, mean_30, diff_7, last_year FROM panel)
+  UNPIVOT INCLUDE NULLS (v FOR feature IN (units, net_units, price, mean_7, mean_30, diff_7, last_year))
+  UNION ALL
+  SELECT day, feature, v FROM (
+    SELECT day, CAST(checkout_lines AS DOUBLE) AS checkout_lines, CAST(order_lines AS DOUBLE) AS order_lines,
+      CAST(cancel_lines AS DOUBLE) AS cancel_lines, CAST(refund_lines AS DOUBLE) AS refund_lines,
+      CAST(ordered_units AS DOUBLE) AS ordered_units, CAST(campaigns_sent AS DOUBLE) AS campaigns_sent,
+      CAST(recipients AS DOUBLE) AS recipients
+    FROM email)
+  UNPIVOT INCLUDE NULLS (v FOR feature IN (checkout_lines, order_lines, cancel_lines, refund_lines, ordered_units,
+    campaigns_sent, recipients))
+),
+spans AS (
+  SELECT feature, min(day) FILTER (WHERE v <> 0) AS first_day, max(day) FILTER (WHERE v <> 0) AS last_day
+  FROM cells GROUP BY feature
+)
+SELECT *, count(*) OVER (PARTITION BY first_day, last_day) AS group_size FROM spans"""
