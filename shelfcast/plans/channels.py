@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.operators import ads, email, marketplace, web
 from shelfcast.functions.text import camel_case_label
 from shelfcast.plans.context import AS_OF, Context
-from shelfcast.plans.sql_common import CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql, sku_key_sql, spine_sql
+from shelfcast.plans.sql_common import (CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql, plain_key_sql, sku_key_sql,
+                                        spine_sql)
 from shelfcast.session import work_dir
 from shelfcast.sources.sinks import append_table
 
@@ -421,3 +422,74 @@ SELECT coalesce(x.category, y.category) AS category, coalesce(x.day, y.day) AS d
   coalesce(x.direct, 0) AS direct, coalesce(y.allocated, 0) AS allocated,
   coalesce(x.direct, 0) + coalesce(y.allocated, 0) AS total
 FROM direct x FULL JOIN allocation y ON x.category = y.category AND x.day = y.day"""
+
+def _web_nodes(where: str) -> str:
+    """Distinct web-report rows matching ``where`` with channel, sub-channel and paid type (CTE nodes)."""
+    return f"""
+site AS (SELECT DISTINCT * FROM web_traffic WHERE {where}),
+classified AS (
+  SELECT *, lower(coalesce(ga_source, '')) AS src,
+    CASE
+      WHEN (length(coalesce(ga_source, '')) = 17 AND starts_with(coalesce(ga_source, ''), '23'))
+        OR starts_with(coalesce(ga_source, ''), 'ig_campaign_id') THEN 'Social'
+      WHEN ga_channelgrouping = '(Other)' THEN CASE
+        WHEN regexp_matches(lower(coalesce(ga_source, '')), 'facebook|instagram|pinterest|tiktok|youtube|snapchat')
+          THEN 'Social'
+        WHEN regexp_matches(lower(coalesce(ga_source, '')), 'google|bing') AND lower(coalesce(ga_medium, '')) = 'cpc'
+          THEN 'Paid Search'
+        WHEN regexp_matches(lower(coalesce(ga_source, '')), 'newsletter|klaviyo') THEN 'Email'
+        ELSE 'Referral' END
+      ELSE ga_channelgrouping
+    END AS channel,
+    lower(regexp_replace(coalesce(ga_campaign, ''), '\\s+', '', 'g')) AS compact_campaign
+  FROM site
+),
+nodes AS (
+  SELECT *,
+    CASE channel
+      WHEN 'Social' THEN coalesce(
+        list_filter(['instagram', 'facebook', 'pinterest', 'youtube', 'snapchat', 'tiktok'],
+                    lambda n: contains(src, n))[1],
+        CASE src WHEN 'ig' THEN 'instagram' WHEN 'fb' THEN 'facebook' ELSE 'rest' END)
+      WHEN 'Paid Search' THEN coalesce(
+        list_filter(['smartshopping', 'discovery', 'pmax', 'display', 'search'],
+                    lambda k: contains(compact_campaign, k))[1],
+        'rest')
+    END AS sub_channel,
+    CASE WHEN channel = 'Social' THEN CASE WHEN ga_campaign = '(not set)' THEN 'organic' ELSE 'paid' END END
+      AS paid_type
+  FROM classified
+)"""
+
+
+_SITE_SUMS = """sum(ga_users) AS users, sum(ga_newusers) AS new_users, sum(ga_sessions) AS sessions,
+  avg(ga_bouncerate) AS bounce_rate, avg(ga_avgsessionduration) AS session_duration"""
+
+SITE_TRAFFIC_DAILY_SQL = f"""WITH {_web_nodes("ga_productsku IS NULL")}
+SELECT ga_date AS day, channel, CAST(NULL AS VARCHAR) AS sub_channel, CAST(NULL AS VARCHAR) AS paid_type, {_SITE_SUMS}
+FROM nodes GROUP BY ga_date, channel
+UNION ALL
+SELECT ga_date, channel, sub_channel, NULL, {_SITE_SUMS}
+FROM nodes WHERE sub_channel IS NOT NULL GROUP BY ga_date, channel, sub_channel
+UNION ALL
+SELECT ga_date, channel, sub_channel, paid_type, {_SITE_SUMS}
+FROM nodes WHERE paid_type IS NOT NULL GROUP BY ga_date, channel, sub_channel, paid_type"""
+
+_FUNNEL_SUMS = """sum(ga_productdetailviews) AS detail_views, sum(ga_productaddstocart) AS adds_to_cart,
+  sum(ga_productcheckouts) AS checkouts, sum(ga_uniquepurchases) AS purchases, sum(ga_itemrevenue) AS item_revenue"""
+
+PRODUCT_FUNNEL_DAILY_SQL = f"""WITH {_web_nodes("ga_productsku IS NOT NULL")},
+keyed AS (SELECT *, {plain_key_sql('ga_productsku')} AS sku_key FROM nodes),
+rolled AS (
+  SELECT sku_key, ga_date AS day, channel, CAST(NULL AS VARCHAR) AS sub_channel, CAST(NULL AS VARCHAR) AS paid_type,
+    {_FUNNEL_SUMS}
+  FROM keyed GROUP BY sku_key, ga_date, channel
+  UNION ALL
+  SELECT sku_key, ga_date, channel, sub_channel, NULL, {_FUNNEL_SUMS}
+  FROM keyed WHERE sub_channel IS NOT NULL GROUP BY sku_key, ga_date, channel, sub_channel
+  UNION ALL
+  SELECT sku_key, ga_date, channel, sub_channel, paid_type, {_FUNNEL_SUMS}
+  FROM keyed WHERE paid_type IS NOT NULL GROUP BY sku_key, ga_date, channel, sub_channel, paid_type
+)
+SELECT *, coalesce(CASE WHEN detail_views <> 0 THEN item_revenue / detail_views END, 0) AS mean_revenue_per_view
+FROM rolled"""

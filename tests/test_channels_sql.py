@@ -31,6 +31,10 @@ CASES = [
      ["ad_id"]),
     ("allocate_shared_spend", channels.allocate_shared_spend, channels.ALLOCATE_SHARED_SPEND_SQL,
      ["category", "day"]),
+    ("site_traffic_daily", channels.site_traffic_daily, channels.SITE_TRAFFIC_DAILY_SQL,
+     ["day", "channel", "sub_channel", "paid_type"]),
+    ("product_funnel_daily", channels.product_funnel_daily, channels.PRODUCT_FUNNEL_DAILY_SQL,
+     ["sku_key", "day", "channel", "sub_channel", "paid_type"]),
 ]
 
 
