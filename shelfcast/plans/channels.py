@@ -493,3 +493,23 @@ rolled AS (
 )
 SELECT *, coalesce(CASE WHEN detail_views <> 0 THEN item_revenue / detail_views END, 0) AS mean_revenue_per_view
 FROM rolled"""
+
+RECONCILE_HIERARCHY_SQL = f"""WITH traffic AS ({SITE_TRAFFIC_DAILY_SQL}),
+nodes AS (
+  SELECT day, channel, sessions,
+    1 + CAST(sub_channel IS NOT NULL AS INTEGER) + CAST(paid_type IS NOT NULL AS INTEGER) AS depth
+  FROM traffic
+),
+deepest AS (SELECT *, max(depth) OVER (PARTITION BY day, channel) AS max_depth FROM nodes),
+levels AS (SELECT * FROM (VALUES (1, 'channel'), (2, 'sub_channel'), (3, 'paid_type')) l(d, level)),
+rolled AS (
+  SELECT n.day, l.level, sum(n.sessions) AS rolled
+  FROM deepest n JOIN levels l ON n.depth = least(l.d, n.max_depth) GROUP BY ALL
+),
+raw AS (
+  SELECT ga_date AS day, sum(ga_sessions) AS raw
+  FROM (SELECT DISTINCT * FROM web_traffic WHERE ga_productsku IS NULL) GROUP BY ga_date
+)
+SELECT coalesce(r.day, w.day) AS day, r.level, CAST(coalesce(r.rolled, 0) AS BIGINT) AS rolled,
+  CAST(coalesce(w.raw, 0) AS BIGINT) AS raw, coalesce(r.rolled, 0) = coalesce(w.raw, 0) AS ok
+FROM rolled r FULL JOIN raw w ON w.day = r.day"""

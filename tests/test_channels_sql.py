@@ -35,6 +35,7 @@ CASES = [
      ["day", "channel", "sub_channel", "paid_type"]),
     ("product_funnel_daily", channels.product_funnel_daily, channels.PRODUCT_FUNNEL_DAILY_SQL,
      ["sku_key", "day", "channel", "sub_channel", "paid_type"]),
+    ("reconcile_hierarchy", channels.reconcile_hierarchy, channels.RECONCILE_HIERARCHY_SQL, ["day", "level"]),
 ]
 
 
