@@ -783,3 +783,18 @@ spans AS (
   FROM cells GROUP BY feature
 )
 SELECT *, count(*) OVER (PARTITION BY first_day, last_day) AS group_size FROM spans"""
+
+# Samples step back from the validation target start (the last 90 days up to 2024-03-31) by 7 days.
+TRAINING_WINDOWS_SQL = f"""{_ROUTING},
+series AS (
+  SELECT p.variant_id, list(p.net_units ORDER BY p.day) AS v, list(p.day ORDER BY p.day) AS d, count(*) AS n
+  FROM panel p JOIN segments s ON s.variant_id = p.variant_id AND s.segment IN ('top_seller', 'long_tail')
+  WHERE p.day <= DATE '2024-03-31'
+  GROUP BY p.variant_id HAVING count(*) >= 190 + 90
+),
+steps AS (SELECT *, unnest(range(0, (n - 190 - 90) // 7 + 1)) AS k FROM series),
+starts AS (SELECT *, n - 90 - 7 * k AS t0, least(380, n - 90 - 7 * k) AS len FROM steps)
+SELECT variant_id, d[t0 + 1] AS target_start, CAST(len AS INTEGER) AS history_days,
+  v[t0 - len + 1 : t0] AS history, v[t0 + 1 : t0 + 90] AS target,
+  CASE WHEN k = 0 THEN 'validation' ELSE 'train' END AS split
+FROM starts WHERE (k = 0 OR t0 + 90 <= n - 90) AND len >= 190"""

@@ -43,6 +43,7 @@ CASES = [
     ("encode_labels", modelling.encode_labels, modelling.ENCODE_LABELS_SQL, ["variant_id"]),
     ("validate_panel", modelling.validate_panel, modelling.VALIDATE_PANEL_SQL, ["rule"]),
     ("feature_coverage", modelling.feature_coverage, modelling.FEATURE_COVERAGE_SQL, ["feature"]),
+    ("training_windows", modelling.training_windows, modelling.TRAINING_WINDOWS_SQL, ["variant_id", "target_start"]),
     ("forecast_with_history", modelling.forecast_with_history, modelling.FORECAST_WITH_HISTORY_SQL,
      ["variant_id", "day"]),
 ]
