@@ -798,3 +798,20 @@ SELECT variant_id, d[t0 + 1] AS target_start, CAST(len AS INTEGER) AS history_da
   v[t0 - len + 1 : t0] AS history, v[t0 + 1 : t0 + 90] AS target,
   CASE WHEN k = 0 THEN 'validation' ELSE 'train' END AS split
 FROM starts WHERE (k = 0 OR t0 + 90 <= n - 90) AND len >= 190"""
+
+SEGMENT_SNAPSHOTS_SQL = f"""{_ROUTING},
+snapshot_rows AS (
+  SELECT s.variant_id, s.day, CASE WHEN s.day <= DATE '2024-06-30' THEN p.net_units ELSE 0.0 END AS net_units
+  FROM spine s LEFT JOIN panel p ON p.variant_id = s.variant_id AND p.day = s.day
+  WHERE s.day <= DATE '2024-03-31' + INTERVAL 200 DAY
+)
+,
+routed_rows AS (
+  SELECT g.segment, r.variant_id, r.day, r.net_units, r.day >= fs.first_sale AS trimmed
+  FROM snapshot_rows r
+  JOIN segments g ON g.variant_id = r.variant_id AND g.segment <> 'dropped'
+  LEFT JOIN first_sales fs ON fs.variant_id = r.variant_id
+)
+SELECT DATE '2024-03-31' AS run_date, segment, 'full' AS form, variant_id, day, net_units FROM routed_rows
+UNION ALL
+SELECT DATE '2024-03-31', segment, 'trimmed', variant_id, day, net_units FROM routed_rows WHERE trimmed"""

@@ -73,3 +73,9 @@ def test_profile_columns_on_odd_rows(spark, odd_dir, duck_odd):
     df = modelling.profile_columns(spark, odd_dir)
     cols = ["column", "rows", "nulls", "null_pct", "zeros", "zero_pct"]
     assert_same_rows(df, duck_odd, modelling.PROFILE_COLUMNS_SQL, ["column"], columns=cols)
+
+
+def test_segment_snapshots_read_back_match_sql(spark, sf_dir, duck, tmp_path):
+    """The rows written per run date and segment, read back from the snapshot table, against SQL."""
+    written = modelling.segment_snapshots(spark, sf_dir, out=str(tmp_path / "snapshots"))
+    assert_same_rows(written, duck, modelling.SEGMENT_SNAPSHOTS_SQL, ["form", "variant_id", "day"])
