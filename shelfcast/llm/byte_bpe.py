@@ -31,10 +31,10 @@ _LATIN_PATTERN = re.compile(PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{_SPACE}{_LE
                             .replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]"))
 _BEYOND_LATIN = re.compile("[^\\x00-\u024f]")
 #: pieces remembered by a worker, and the longest one worth remembering
-KEPT_PIECES = 120_000
+KEPT_PIECES = 80_000
 KEPT_LENGTH = 48
 #: rows are encoded in groups of about so many characters
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
