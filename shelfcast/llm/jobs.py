@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_bpe, chat_format, decontaminate, quality, secret_scan, sharding, simhash
+from shelfcast.llm import byte_bpe, chat_format, decontaminate, nearest, quality, secret_scan, sharding, simhash
 from shelfcast.sources.tables import read_stored
 
 #: documents with at least this score count as good ones
@@ -101,3 +101,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = quality.fit_quality(docs, read_stored(spark, data_dir, "labels"), held_out=held_out_fifth())
     scored = docs.select("doc_id", held_out_fifth().alias("held_out"), quality.scorer(weights)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEPT_SCORE).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    return nearest.nearest_vectors(read_stored(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
