@@ -24,11 +24,11 @@ from shelfcast.llm.skew import deal_anew
 #: projected dimensions (even), and the chance that the stopping test keeps a true neighbour
 DIMENSIONS, CONFIDENCE = 8, 0.9
 #: vectors that the tree is built on at most, and vectors wanted in a leaf
-SAMPLE, LEAF = 16384, 2048
+SAMPLE, LEAF = 16384, 4096
 #: queries that one task takes into a leaf at most, about
 QUERIES = 16384
 #: vectors verified between two stopping tests
-STEP = 256
+STEP = 512
 
 FOUND = "query bigint, score double, ids array<bigint>"
 
@@ -107,8 +107,25 @@ def _leaves(tree: Tree, k: int, query: bool):
     return F.arrow_udf(leaves, "array<int>")
 
 
+def _verified(x: np.ndarray, vector: np.ndarray, apart: np.ndarray, whole: float, bound: float, limit: float,
+              k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and places of the best ``k`` vectors that are no farther than ``bound``, in order of projected distance."""
+    order = np.flatnonzero(apart <= limit * bound)
+    order = order[np.argsort(apart[order])]
+    least = (whole - bound) / 2 - 1e-9 * whole  # the score of a vector at the bound, and room for rounding
+    scores, best, done = np.zeros(0), bound, 0
+    while done < len(order) and apart[order[done]] <= limit * best:
+        scores = np.append(scores, x[order[done: done + STEP]] @ vector)
+        done += STEP
+        if len(scores) >= k:
+            last = np.partition(scores, -k)[-k]
+            least, best = max(least, last), min(best, whole - 2 * last)
+    top = np.flatnonzero(scores >= least)
+    return scores[top], order[top]
+
+
 def _verify(tree: Tree, k: int):
-    """Within one leaf, the best ``k`` distinct vectors of each query."""
+    """Within one leaf, the distinct vectors that may be among the best ``k`` of each query."""
     limit = chi_square_limit(CONFIDENCE, DIMENSIONS)
 
     def verify(candidates: pa.Table, queries: pa.Table) -> pa.Table:
@@ -117,22 +134,14 @@ def _verify(tree: Tree, k: int):
             x, q = _matrix(candidates["vector"]), _matrix(queries["sought"])
             flat, asked = tree.project(x), tree.project(q, query=True)
             base = tree.length ** 2 + (q ** 2).sum(axis=1)  # squared distance = base - 2 * inner product
-            for vector, point, whole, query, best in zip(
-                    q, asked, base, queries["query"].to_pylist(), queries["bound"].to_pylist()):
-                near = ((flat - point) ** 2).sum(axis=1)
-                order = np.flatnonzero(near <= limit * best)
-                order = order[np.argsort(near[order])]
-                scores, done = np.zeros(0), 0
-                while done < len(order) and near[order[done]] <= limit * best:
-                    more = order[done: done + STEP]
-                    scores = np.append(scores, (x[more] * vector).sum(axis=1))
-                    done += STEP
-                    if len(scores) >= k:
-                        best = min(best, whole - 2 * np.partition(scores, -k)[-k])
-                if len(scores):
-                    last = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-                    top = np.flatnonzero(scores >= last)
-                    rows += zip([query] * len(top), scores[top].tolist(), order[top].tolist())
+            bounds = queries["bound"].to_numpy()
+            for at in range(0, len(q), 256):
+                some = slice(at, at + 256)
+                near = (flat ** 2).sum(axis=1) + (asked[some] ** 2).sum(axis=1)[:, None] - 2 * asked[some] @ flat.T
+                for vector, apart, whole, query, bound in zip(
+                        q[some], near, base[some], queries["query"][some].to_pylist(), bounds[some].tolist()):
+                    scores, order = _verified(x, vector, apart, whole, bound, limit, k)
+                    rows += zip([query] * len(order), scores.tolist(), order.tolist())
         query, score, place = zip(*rows) if rows else ((), (), ())
         return pa.table([pa.array(query, pa.int64()), pa.array(score, pa.float64()),
                          candidates["ids"].combine_chunks().take(pa.array(place, pa.int64())).cast(pa.list_(pa.int64()))], ["query", "score", "ids"])
