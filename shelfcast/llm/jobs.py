@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_bpe, chat_format, decontaminate, nearest, quality, secret_scan, sharding, simhash
+from shelfcast.llm import byte_bpe, chat_format, decontaminate, nearest, quality, repeats, secret_scan, sharding, simhash
 from shelfcast.sources.tables import read_stored
 
 #: documents with at least this score count as good ones
@@ -106,3 +106,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     return nearest.nearest_vectors(read_stored(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 20 words and more that occur earlier in the corpus."""
+    kept = repeats.drop_repeats(read_stored(spark, data_dir, "documents"), 20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
