@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.skew import deal_anew
 from shelfcast.llm.words import SPACED, Words, find_words, hash_windows, ramp, row_slices
 
 #: bins for each shuffle partition of the session
@@ -68,12 +69,12 @@ def _send(find: Callable, bins: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids = batch.column("id").to_numpy()
+            ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
             for a, b, data, bounds in row_slices(batch.column("text"), SLICE):
                 words = find_words(data, bounds, SPACED)
                 settled, hashes, at, more = find(words, ids[a:b], batch.slice(a, b - a))
                 rows = [(-1 - number % bins, number, words.first.astype("<i8").tobytes()
-                         + ids[a:b].astype("<i8").tobytes() + settled.astype("<u4").tobytes(), b - a)]
+                         + keys[a:b].astype("<i8").tobytes() + settled.astype("<u4").tobytes(), b - a)]
                 bin_ = (hashes >> np.uint64(40)) % np.uint64(bins)
                 order = np.argsort(bin_.astype(np.uint16 if bins < 1 << 16 else np.int64), kind="stable")
                 cuts = np.flatnonzero(np.diff(bin_[order], prepend=bins, append=bins))
@@ -196,13 +197,13 @@ def _collect(back: int, ahead: int):
             else:
                 hits.append(np.frombuffer(payload, dtype="<u4"))
         n = int.from_bytes(own[:8], "little")
-        first, ids = np.frombuffer(own, "<i8", n + 1, 8), np.frombuffer(own, "<i8", n, 8 * (n + 2))
+        first, keys = np.frombuffer(own, "<i8", n + 1, 8), np.frombuffer(own, "<i8", n, 8 * (n + 2))
         at = np.unique(np.concatenate([*hits, np.frombuffer(own, "<u4", -1, 8 * (2 * n + 2))])).astype(np.int64)
         row, begin, end = merge_runs(at, back, ahead, first)
         runs = np.stack([begin, end], axis=1).astype("<i4")
         rows, cuts = np.unique(row, return_index=True)
-        return pa.table([pa.array(ids[rows]), pa.array([r.tobytes() for r in np.split(runs, cuts[1:])] if len(rows) else [],
-                                                       pa.binary())], ["id", "runs"])
+        return pa.table([pa.array(keys[rows]), pa.array([r.tobytes() for r in np.split(runs, cuts[1:])] if len(rows) else [],
+                                                       pa.binary())], ["key", "runs"])
 
     return collect
 
@@ -210,8 +211,8 @@ def _collect(back: int, ahead: int):
 def _runs(docs: DataFrame, find, bins: int, back: int, ahead: int) -> DataFrame:
     sent = docs.mapInArrow(_send(find, bins), PACKED)
     matched = sent.groupBy("bin").applyInArrow(_match(find), PACKED)
-    found = matched.groupBy("slice").applyInArrow(_collect(back, ahead), "id bigint, runs binary")
-    return found.groupBy("id").agg(F.max("runs").alias("runs"))  # repeated rows have equal runs
+    found = matched.groupBy("slice").applyInArrow(_collect(back, ahead), "key bigint, runs binary")
+    return found.groupBy("key").agg(F.max("runs").alias("runs"))  # repeated rows have equal runs
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,13 +236,14 @@ def drop_repeats(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: s
     Earlier means in a document with a smaller id, or before in the same one;
     windows are judged on the texts as given. Returns the id, ``n_words``,
     ``n_removed`` and ``kept``, the words left, joined by one space. A null text
-    has no words. Rows repeated as a whole count as one document, and so do all
-    rows with a null id, which come last.
+    has no words. Rows with one id count as one document, and so do all rows with
+    a null id, which come last; each of them is returned.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.coalesce(F.col(id_col), F.lit(int(LAST))).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col), F.lit(int(LAST))).cast("long").alias("id"), F.col(text_col).alias("text"),
+                        F.xxhash64(id_col, text_col).alias("key"))
     bins = BINS_PER_PARTITION * partitions
     near = _runs(texts, Anchors(size), bins, back=size - (size + 1) // 2, ahead=1)
-    again = _runs(texts.join(near, "id"), Windows(size), bins, back=0, ahead=size)
-    kept = texts.join(again, "id", "left").mapInArrow(_keep, "id bigint, n_words bigint, n_removed bigint, kept string")
+    again = _runs(texts.join(deal_anew(near, "key"), "key"), Windows(size), bins, back=0, ahead=size)
+    kept = texts.join(deal_anew(again, "key"), "key", "left").mapInArrow(_keep, "id bigint, n_words bigint, n_removed bigint, kept string")
     return kept.select(F.when(F.col("id") != int(LAST), F.col("id")).alias(id_col), "n_words", "n_removed", "kept")
