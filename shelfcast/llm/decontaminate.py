@@ -161,6 +161,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, size: int, text_col: st
     """The documents in which no benchmark passage occurs, as they are."""
     benchmark = Benchmark(items, size)
     searched = docs.withColumn("_found", benchmark.search(text_col)["found"])
-    suspects = benchmark.confirm(searched.where(F.size("_found") > 0), "_found")
+    suspects = searched.where(F.size("_found") > 0).select(F.struct(*docs.columns).alias("doc"), "_found")
     return searched.where(F.size("_found") == 0).select(docs.columns).unionByName(
-        suspects.where("n_hit = 0").select(docs.columns))
+        benchmark.confirm(suspects, "_found").where("n_hit = 0").select("doc.*"))

@@ -108,6 +108,7 @@ def mask(text: Column | str, secrets: Column | str) -> Column:
 def mask_secrets(docs: DataFrame, repository: str, owner: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the secrets in its texts masked; texts without candidates, and nulls, pass as they are."""
     found = docs.withColumn("_found", candidates(text_col))
-    hit = judge(found.where(F.size("_found") > 0), F.col(repository), F.col(owner), "_found")
-    masked = hit.withColumn(text_col, mask(text_col, "secrets")).select(docs.columns)
+    suspects = found.where(F.size("_found") > 0).select(F.struct(*docs.columns).alias("doc"), "_found")
+    hit = judge(suspects, F.col(f"doc.{repository}"), F.col(f"doc.{owner}"), "_found")
+    masked = hit.select(F.col("doc").withField(text_col, mask(f"doc.{text_col}", "secrets")).alias("doc")).select("doc.*")
     return found.where(F.size("_found") == 0).select(docs.columns).unionByName(masked)
