@@ -1,8 +1,9 @@
 """Exact ranks over a whole table without moving it into one task.
 
 A window ordered over the whole table (no partition) runs in a single task.
-Here the distinct values are range-partitioned and sorted across the cluster,
-each partition counts its rows, and a prefix sum over the per-partition
+Here the distinct values are range-partitioned across the cluster and stored
+with their partition's number (range bounds are sampled, so a second pass could
+draw others). Each partition is sorted and counts its rows, and a prefix sum over the per-partition
 totals (one small row per partition and group) gives every value its global
 position. The offsets table is small; adaptive execution broadcasts it once
 its measured size is under the broadcast threshold.
@@ -25,7 +26,7 @@ def average_rank(df: DataFrame, value: str, groups: Sequence[str] = (), out: str
     groups = list(groups)
     counts = df.groupBy(*groups, value).agg(F.count("*").alias("_cnt"))
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, *groups, value).withColumn("_pid", F.spark_partition_id())
+    ranged = counts.repartitionByRange(n_parts, *groups, value).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
     totals = ranged.groupBy("_pid", *groups).agg(F.sum("_cnt").alias("_tot"))
@@ -49,7 +50,7 @@ def sorted_codes(values: DataFrame, column: str, start: int = 0, order=None,
     order = F.col(column) if order is None else order
     n_parts = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = values.select(column, order.alias("_o")).repartitionByRange(n_parts, "_o").withColumn(
-        "_pid", F.spark_partition_id())
+        "_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy("_o")))
     totals = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

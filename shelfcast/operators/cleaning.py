@@ -297,6 +297,7 @@ FEATURE_ROLES = {
     "static_real": ("SR_", "double"),
     "known_categorical": ("TVKC_", "string"),
     "known_real": ("TVKR_", "double"),
+    "known_index": ("TVKR_", "int"),
     "unknown_categorical": ("TVUC_", "string"),
     "unknown_real": ("TVUR_", "double"),
 }

@@ -154,3 +154,20 @@ def weather_by_city(payloads: DataFrame, days: DataFrame, cities: Sequence[str]
     wide = long.groupBy(day).pivot(city, list(cities)).agg(
         *[F.first(name).alias(name) for _, name in WEATHER_FIELDS])
     return days.select(day).distinct().join(wide, day, "left")
+
+
+def weather_from_fetches(fetches: DataFrame, days: DataFrame, cities: Sequence[str], city: str = "city", day: str = "day") -> DataFrame:
+    """Weather per city and day from typed timelines fetched one after the other; a later fetch corrects a day's values.
+
+    ``fetches`` has ``fetched_at`` and a list ``days`` of daily records. Gaps keep
+    the latest earlier value; before the first one it is 0.
+    """
+    fields = [name for _, name in WEATHER_FIELDS]
+    rows = fetches.where(F.col(city).isin(*cities)).select(city, "fetched_at", F.explode("days").alias("record"))
+    latest = rows.groupBy(city, F.to_date("record.day").alias(day)).agg(
+        F.max_by("record", F.struct("fetched_at", "record")).alias("record")).select(city, day, *[f"record.{f}" for f in fields])
+    wide = days.select(day).join(_pivot_wide(latest, city, cities, fields, day), day, "left")
+    # one row per day, as in the other fills over the day table
+    before = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+    return wide.select(day, *[F.coalesce(F.last(c, ignorenulls=True).over(before), F.lit(0.0)).alias(c)
+                              for c in wide.columns if c != day])

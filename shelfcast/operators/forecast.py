@@ -114,29 +114,29 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def backtest_naive(panel: DataFrame, origins: Sequence[dt.date], horizon: int = HORIZON,
-                   days: int = seg.STATS_DAYS, materialize=None) -> DataFrame:
+                   days: int = seg.STATS_DAYS, materialize=None, first_sale: DataFrame | None = None) -> DataFrame:
     """Routing and the naive forecast for many origins in one job.
 
     Each panel row is tagged with the origins whose statistics window holds it
     (a handful per row), so all origins are routed by one grouped pass keyed
     by (origin, variant) instead of one job per origin. ``materialize`` (e.g.
     a reliable checkpoint) stores the narrow slice of the panel that the
-    statistics, ranks and levels all read.
+    statistics, ranks and levels all read. ``first_sale`` (variant_id,
+    first_sale) spares reading the whole panel for it.
     """
-    spark = panel.sparkSession
-    origin_df = spark.createDataFrame([(o,) for o in origins], "origin date")
     lo, hi = min(origins) - dt.timedelta(days=days), max(origins)
     rows = panel.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi))).select(
         "variant_id", "day", "net_units", "list_price", "mean_7")
     if materialize is not None:
         rows = materialize(rows)
-    # range join: an origin takes the rows of its window; the origin list is a fixed parameter
-    tagged = rows.join(F.broadcast(origin_df), (F.col("day") <= F.col("origin"))
-                       & (F.col("day") >= F.date_sub(F.col("origin"), days)))
+    # each row names the origins whose window holds it; the origin list is a fixed parameter
+    holding = F.filter(F.array(*map(F.lit, origins)), lambda o: (F.col("day") <= o) & (F.col("day") >= F.date_sub(o, days)))
+    tagged = rows.select("*", F.explode(holding).alias("origin"))
     keys = ["origin", "variant_id"]
     stats = seg.series_statistics(tagged, keys=keys, seasonality=False)
     imp = seg.importance_scores(tagged, keys=["variant_id"], groups=["origin"])
-    routed = seg.route(stats, imp, seg.first_sale_days(panel), F.col("origin"), keys)
+    first = seg.first_sale_days(panel) if first_sale is None else first_sale
+    routed = seg.route(stats, imp, first, F.col("origin"), keys)
     naive = routed.where(F.col("segment") == "naive").select(*keys)
     level = tagged.where(F.col("day") == F.col("origin")).select(*keys, F.col("mean_7").alias("value"))
     base = naive.join(level, keys)

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 PANEL_START = dt.date(2020, 1, 1)
 
-# Longest spine this package will broadcast: 30 years of days (~11k rows).
-MAX_SPINE_DAYS = 366 * 30
-
 
 def _d(x: dt.date | str) -> dt.date:
     return x if isinstance(x, dt.date) else dt.date.fromisoformat(x)
@@ -28,9 +25,6 @@ def _d(x: dt.date | str) -> dt.date:
 def date_spine(spark: SparkSession, start: dt.date | str, as_of: dt.date | str, days_ahead: int = 0) -> DataFrame:
     """Every day from ``start`` to ``as_of + days_ahead`` inclusive, as column ``day``."""
     start, end = _d(start), _d(as_of) + dt.timedelta(days=days_ahead)
-    n_days = (end - start).days + 1
-    if n_days > MAX_SPINE_DAYS:
-        raise ValueError(f"date spine of {n_days} days is longer than {MAX_SPINE_DAYS}")
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("day"))
 
@@ -48,17 +42,13 @@ def product_day_spine(catalog: DataFrame, start: dt.date | str, as_of: dt.date |
     ``catalog`` has one row per variant already. Each variant's days are
     generated in place (``explode`` of a date ``sequence``), so the spine
     needs no join and is written by the tasks that hold the catalogue rows.
-    Its length per variant is fixed by the date parameters and checked. The
-    output multiplies each catalogue row by the number of days, so the
+    Its length per variant is fixed by the date parameters. The output multiplies each catalogue row by the number of days, so the
     catalogue is first spread over the cluster's shuffle partitions by
     variant: a small catalogue would otherwise sit in one partition (AQE
     merges small shuffles) and a single task would write the whole spine.
     """
     spark = catalog.sparkSession
     first, last = _d(start), _d(as_of) + dt.timedelta(days=days_ahead)
-    n_days = (last - first).days + 1
-    if n_days > MAX_SPINE_DAYS:
-        raise ValueError(f"date spine of {n_days} days is longer than {MAX_SPINE_DAYS}")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prods = catalog.select("variant_id", "product_id", "sku_key", "category", F.col("price").alias("list_price")
                            ).repartition(parts, "variant_id")

@@ -32,10 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.forecast import HISTORY, HORIZON, QUANTILES
+from shelfcast.operators.panel import PANEL_START
 
-# Days between one training origin and the next, and how many there are.
+# Days between one training origin and the next; they go back to the first one with a full history.
 STRIDE = 7
-N_ORIGINS = 26
 # Last-year lag in days: 52 whole weeks, so the weekday lines up.
 YEAR_LAG = 364
 # Upper step of each horizon band that gets its own residual quantiles.
@@ -61,20 +61,21 @@ def _band(step: Column) -> Column:
 
 
 def series_origins(rows: DataFrame, origin: dt.date, target: Column, history: int = HISTORY,
-                   horizon: int = HORIZON, stride: int = STRIDE, n_origins: int = N_ORIGINS,
+                   horizon: int = HORIZON, stride: int = STRIDE, start: dt.date = PANEL_START,
                    last_day: dt.date | None = None) -> DataFrame:
     """One row per series and sample origin with its features and future arrays.
 
     ``rows`` are dense daily rows (variant_id, segment, day, net_units,
     mean_7, mean_30) up to ``origin``. Training origins are
-    ``origin - horizon - k * stride``; the forecast origin itself is flagged
+    ``origin - horizon - k * stride`` back to ``history`` days after ``start``; the forecast origin itself is flagged
     ``is_origin``. ``ly_target`` holds the 7-day mean 52 weeks before each of
     the ``horizon`` following days; ``future`` the next ``horizon`` targets
     (training origins only, unless ``last_day`` lets the origin's own
     targets in: then the origin row is a validation sample).
     """
     last_train = origin - dt.timedelta(days=horizon)
-    first_train = last_train - dt.timedelta(days=stride * (n_origins - 1))
+    whole = (last_train - start).days - history
+    first_train = last_train - dt.timedelta(days=max(0, whole // stride) * stride)
     lo = first_train - dt.timedelta(days=history + YEAR_LAG)
     w = Window.partitionBy("variant_id").orderBy("day")
     r = rows.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(last_day or origin)))

@@ -85,13 +85,13 @@ def roas_timeline(revenue: DataFrame, spend: DataFrame, plan_daily: DataFrame, a
     ``revenue`` holds (category, day, revenue) with actual revenue up to
     ``as_of`` and forecast median revenue after it; ``spend`` holds
     (category, day, spend) with actual then projected spend; ``plan_daily``
-    holds (category, day, target, capacity) from the plan. The threshold is
-    the break-even return of 1.
+    holds (category, day, target_roas, capacity_roas) from the plan. Returns are in
+    percent, 0 without spend; the threshold for a campaign to pay off is 200.
     """
     j = revenue.join(spend, ["category", "day"], "full").join(plan_daily, ["category", "day"], "left")
-    roas = F.when(F.col("spend") > 0, F.col("revenue") / F.col("spend"))
+    roas = F.when(F.col("spend") > 0, 100.0 * F.coalesce("revenue", F.lit(0.0)) / F.col("spend")).otherwise(0.0)
     return j.select(
         "category", "day",
         F.when(F.col("day") <= F.lit(as_of), F.lit("history")).otherwise(F.lit("forecast")).alias("part"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"), F.coalesce("spend", F.lit(0.0)).alias("spend"),
-        roas.alias("roas"), "target_roas", "capacity_roas", F.lit(1.0).alias("threshold_roas"))
+        roas.alias("roas"), "target_roas", "capacity_roas", F.lit(200.0).alias("threshold_roas"))

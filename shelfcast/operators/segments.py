@@ -77,15 +77,16 @@ def series_statistics(rows: DataFrame, keys: Sequence[str] = ("variant_id",), va
         F.coalesce("volatility", F.lit(0.0)).alias("volatility"),
         F.coalesce("detrended_volatility", F.lit(0.0)).alias("detrended_volatility"))
     if seasonality:
-        out = out.join(weekly_seasonality(f, keys), keys, "left").withColumn(
+        whole = t.select(*keys, F.col(value).alias("_y"), pos.alias("_x"))
+        out = out.join(weekly_seasonality(whole, keys), keys, "left").withColumn(
             "seasonality", F.coalesce("seasonality", F.lit(-1.0)))
     return out
 
 
 def weekly_seasonality(f: DataFrame, keys: list[str], period: int = SEASON_PERIOD) -> DataFrame:
-    """Median of the classical additive seasonal component of each filtered series.
+    """Median of the classical additive seasonal component of each series.
 
-    ``f`` has the filtered values ``_y`` at positions ``_x`` (0-based). The
+    ``f`` has the values ``_y`` at positions ``_x`` (0-based). The
     trend is the centred moving average of ``period`` values (odd period), the
     seasonal figure of a phase is the mean detrended value at that phase, the
     figures are centred to mean 0 and repeated over the series. Series with
@@ -146,12 +147,14 @@ def route(stats: DataFrame, importance: DataFrame, first_sale: DataFrame, origin
                     seg.alias("segment"))
 
 
-def series_routing(panel: DataFrame, origin: dt.date, days: int = STATS_DAYS, materialize=None) -> DataFrame:
+def series_routing(panel: DataFrame, origin: dt.date, days: int = STATS_DAYS, materialize=None,
+                   first_sale: DataFrame | None = None) -> DataFrame:
     """Route each variant to top_seller, long_tail, naive or dropped at ``origin``.
 
     The statistics read the last ``days`` days of every series several
     times; ``materialize`` (e.g. a reliable checkpoint) stores that narrow
-    slice once so the panel is not rebuilt for each read.
+    slice once so the panel is not rebuilt for each read. ``first_sale``
+    (variant_id, first_sale) spares reading the whole panel for it.
     """
     rows = window_rows(panel, origin - dt.timedelta(days=days), origin).select(
         "variant_id", "day", "net_units", "list_price")
@@ -159,7 +162,7 @@ def series_routing(panel: DataFrame, origin: dt.date, days: int = STATS_DAYS, ma
         rows = materialize(rows)
     stats = series_statistics(rows, seasonality=False)
     imp = importance_scores(rows)
-    return route(stats, imp, first_sale_days(panel), F.lit(origin), ["variant_id"])
+    return route(stats, imp, first_sale_days(panel) if first_sale is None else first_sale, F.lit(origin), ["variant_id"])
 
 
 def demand_statistics(panel: DataFrame, origin: dt.date, days: int = STATS_DAYS) -> DataFrame:

@@ -66,11 +66,30 @@ class Context:
     def panel(self, as_of=AS_OF, materialized: bool = False) -> DataFrame:
         """The shop sales panel up to ``as_of`` (all spine columns plus features)."""
         as_of = as_date(as_of)
-        df = self._memo(("panel", as_of), lambda: pnl.shop_sales_panel(self.spine(), self.daily_sales(), as_of))
+        df = self._memo(("panel", as_of), lambda: pnl.shop_sales_panel(
+            self.spine(), self._cache.get("stored_sales") or self.daily_sales(), as_of))
         if materialized:
             return self._memo(("panel_m", as_of), lambda: materialize(df))
         return df
 
+    def stored_sales(self) -> DataFrame:
+        """Daily sales written once, for jobs that read them several times; a panel built later uses them too."""
+        return self._memo("stored_sales", lambda: materialize(self.daily_sales()))
+
+    def panel_days(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Demand, list price and 7-day mean of some days of the panel, without building the others."""
+        last = min(last, AS_OF)
+        start = max(pnl.PANEL_START, first - dt.timedelta(days=6))
+        spine = pnl.product_day_spine(self.catalog(), start, last, 0)
+        rows = pnl.shop_sales_panel(spine, self.stored_sales(), last)
+        return window(rows, first, last).select("variant_id", "day", "list_price", "net_units", "mean_7")
+
+    def first_sales(self) -> DataFrame:
+        """First panel day with demand of each variant that has one, from the daily sales alone."""
+        sold = window(self.stored_sales(), pnl.PANEL_START, AS_OF).where(F.col("net_units") > 0)
+        first = sold.groupBy("sku_key").agg(F.min("day").alias("first_sale"))
+        return self.catalog().select("variant_id", "sku_key").join(first, "sku_key").select("variant_id", "first_sale")
+
     def denormalized_lines(self) -> DataFrame:
         return self._memo("denorm", lambda: ords.denormalize_order_lines(self.t.order_lines, self.t.shop_orders))
 

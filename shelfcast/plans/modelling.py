@@ -3,44 +3,59 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import (bundles, decompose, evaluation, forecast, model_registry, plan, profiling,
                                  quantile_model, reports, segments)
 from shelfcast.operators import panel as pnl
-from shelfcast.operators.ads import dedupe_ad_days, attribute_ads_to_category, dedupe_search_rows
+from shelfcast.operators.ads import allocate_shared_spend, attribute_ads_to_category, dedupe_search_rows
 from shelfcast.operators.email import EMAIL_FEATURES, email_feature_panel
 from shelfcast.functions.text import plain_key
 from shelfcast.plans.channels import EMAIL_FEATURE_PANEL_SQL
 from shelfcast.plans.context import AS_OF, ORIGIN, Context, as_date, materialize
 from shelfcast.plans.sql_common import CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql
 from shelfcast.session import work_dir
-from shelfcast.sources.sinks import SnapshotTable, append_table, new_version
+from shelfcast.sources.sinks import RunTable, SnapshotTable, new_version
 from shelfcast.sources.tables import read_stored
 
 WINDOW_START = dt.date(2023, 12, 2)
 BACKTEST_FIRST = dt.date(2022, 1, 1)
 BACKTEST_LAST = dt.date(2024, 3, 1)
 ENCODE_CUT = dt.date(2024, 1, 1)
+# Share of the top-quantile revenue that stock and staff can serve.
+CAPACITY = 0.7
 PANEL_REQUIRED = ("variant_id", "day", "time_idx", *pnl.PANEL_COLUMNS[2:])
 
 
+def _recent(ctx: Context, origin: dt.date) -> DataFrame:
+    """The days that routing and the naive forecast look at, stored once for all that read them."""
+    return ctx._memo(("recent", origin), lambda: materialize(
+        ctx.panel_days(origin - dt.timedelta(days=segments.STATS_DAYS), origin)))
+
+
 def _routing(ctx: Context, origin: dt.date) -> DataFrame:
-    # the statistics read their window of the panel in several branches: store that slice once
-    return ctx._memo(("routing", origin), lambda: segments.series_routing(ctx.panel(), origin,
-                                                                          materialize=materialize))
+    return ctx._memo(("routing", origin), lambda: segments.series_routing(
+        _recent(ctx, origin), origin, first_sale=ctx.first_sales()))
+
+
+def routed_segments(ctx: Context, origin: dt.date) -> DataFrame:
+    """(variant_id, segment) of all variants that are not dropped."""
+    return _routing(ctx, origin).where(F.col("segment") != "dropped").select("variant_id", "segment")
 
 
 def _naive(ctx: Context, origin: dt.date) -> DataFrame:
     return ctx._memo(("naive", origin), lambda: forecast.naive_forecast(
-        ctx.panel(), _routing(ctx, origin), origin))
+        _recent(ctx, origin), _routing(ctx, origin), origin))
 
 
 def _pairs(ctx: Context, origin: dt.date) -> DataFrame:
     """Naive forecast rows with the actual net units of their day (y) and the forecast (p)."""
-    y = ctx.panel().select("variant_id", "day", F.col("net_units").alias("y"))
+    ahead = ctx.panel_days(origin + dt.timedelta(days=1), origin + dt.timedelta(days=forecast.HORIZON))
+    y = ahead.select("variant_id", "day", F.col("net_units").alias("y"))
     return _naive(ctx, origin).join(y, ["variant_id", "day"]).select(
         "variant_id", "day", "quantile", "y", F.col("value").alias("p"))
 
@@ -155,26 +170,39 @@ def segment_snapshots(spark: SparkSession, data_dir: str, origin=ORIGIN, out: st
     """
     ctx = Context(spark, data_dir)
     origin = as_date(origin)
-    routed = _routing(ctx, origin).where(F.col("segment") != "dropped").select("variant_id", "segment")
+    routed = routed_segments(ctx, origin)
     end = origin + dt.timedelta(days=200)
     future = ctx.spine().where((F.col("day") > F.lit(AS_OF)) & (F.col("day") <= F.lit(end))).select(
         "variant_id", "day", F.lit(0.0).alias("net_units"))
     rows = ctx.panel().where(F.col("day") <= F.lit(end)).select("variant_id", "day", "net_units").unionByName(future)
     rows = rows.join(routed, "variant_id")
-    first = segments.first_sale_days(ctx.panel())
-    rows = rows.join(first, "variant_id", "left").withColumn(
+    rows = rows.join(ctx.first_sales(), "variant_id", "left").withColumn(
         "trimmed", F.coalesce(F.col("day") >= F.col("first_sale"), F.lit(False)))
     forms = F.explode(F.when(F.col("trimmed"), F.array(F.lit("full"), F.lit("trimmed"))).otherwise(
         F.array(F.lit("full")))).alias("form")
     snap = rows.select(F.lit(origin).alias("run_date"), "segment", forms, "variant_id", "day", "net_units")
     root = out or work_dir(spark, "tables", "segment_snapshots")
-    table = SnapshotTable(spark, root)
-    written = table.write(snap, partition_by=["run_date", "segment"])
+    written = RunTable(spark, root, "run_date").store(snap, ["segment"]).where(F.col("run_date") == F.lit(origin))
     combined = written.where(F.col("segment").isin("top_seller", "long_tail"))
-    SnapshotTable(spark, root + "_combined").write(combined.drop("run_date"), partition_by=["form"])
+    RunTable(spark, root + "_combined", "run_date").store(combined, ["form"])
     return written.select("run_date", "segment", "form", "variant_id", "day", "net_units")
 
 
+def segment_changes(spark: SparkSession, data_dir: str, first=dt.date(2023, 12, 31), second=ORIGIN, out: str | None = None) -> DataFrame:
+    """Each variant's segment in two dated exports, read back by their run dates, and whether it changed."""
+    root = out or work_dir(spark, "tables", "segment_exports", uuid.uuid4().hex)
+    for origin in (first, second):
+        segment_snapshots(spark, data_dir, origin, root)
+    exports = RunTable(spark, root, "run_date").read()
+
+    def exported(origin, name: str) -> DataFrame:
+        rows = exports.where((F.col("run_date") == F.lit(as_date(origin))) & (F.col("form") == "full"))
+        return rows.groupBy("variant_id").agg(F.first("segment").alias(name))
+
+    both = exported(first, "first_segment").join(exported(second, "second_segment"), "variant_id", "full")
+    return both.select("*", (~F.col("first_segment").eqNullSafe(F.col("second_segment"))).alias("changed"))
+
+
 # plan
 
 def weekly_plan_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +250,7 @@ def quantile_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN, out: st
     for m in models:
         m.point.write().save(f"{root}/quantile_models/origin={origin}/segment={m.segment}/v={version}")
     if models:
-        SnapshotTable(spark, f"{root}/quantile_model_weights").write(quantile_model.model_table(spark, models, origin))
+        RunTable(spark, f"{root}/quantile_model_weights", "origin").store(quantile_model.model_table(spark, models, origin))
     return SnapshotTable(spark, f"{root}/quantile_forecast").write(fc)
 
 
@@ -231,17 +259,17 @@ def select_best_model(spark: SparkSession, data_dir: str, run_date=ORIGIN, out:
 
     Each segment's model is trained once per regularisation strength on
     samples ending before the last 90 days up to ``run_date`` and scored on
-    those days. The runs are appended to the run table; the best run of the
-    day per segment is returned.
+    those days. The runs are kept under their date, one table per data
+    folder; the best run of the day per segment is returned.
     """
     ctx = Context(spark, data_dir)
     run_date = as_date(run_date)
     panel = ctx.panel(materialized=True)
     routing = segments.series_routing(panel, run_date)
     runs = quantile_model.training_runs(panel, routing, run_date, materialize)
-    path = (out or work_dir(spark, "tables")).rstrip("/") + "/training_runs"
-    append_table(runs, path)
-    best = model_registry.select_best_model(spark.read.parquet(path), run_date)
+    slot = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    path = (out or work_dir(spark, "tables")).rstrip("/") + f"/training_runs/{slot}"
+    best = model_registry.select_best_model(RunTable(spark, path, "run_date").store(runs), run_date)
     return best.select("segment", "run_name", "run_date", "reg", "val_loss")
 
 
@@ -260,7 +288,24 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive forecasts from every month start 2022-01 to 2024-03, with actuals, in one job."""
     ctx = Context(spark, data_dir)
     origins = forecast.month_starts(BACKTEST_FIRST, BACKTEST_LAST)
-    return forecast.backtest_naive(ctx.panel(), origins, materialize=materialize)
+    rows = materialize(ctx.panel_days(min(origins) - dt.timedelta(days=segments.STATS_DAYS),
+                                      max(origins) + dt.timedelta(days=forecast.HORIZON)))
+    return forecast.backtest_naive(rows, origins, first_sale=ctx.first_sales())
+
+
+def forecast_run_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Error metrics of every stored backtest run, so that runs from different origins can be compared.
+
+    Runs are stored under their origin and read back. A variant's day counts
+    where its actual is known and its median forecast is above 0.
+    """
+    root = (out or work_dir(spark, "tables")).rstrip("/")
+    runs = RunTable(spark, f"{root}/forecast_runs", "origin").store(forecast_backtest(spark, data_dir))
+    median = F.max(F.when(F.col("quantile") == 3, F.col("value"))).over(Window.partitionBy("origin", "variant_id", "day"))
+    rows = runs.where("actual is not null").withColumn("_median", median).where("_median > 0")
+    metrics = ["rows", "mae", "mse", "mape", "smape", "nd", "accuracy", "quantile_loss"]
+    scores = evaluation.score(rows, ["origin", "quantile"], metrics, y="actual", p="value").withColumnRenamed("rows", "scored_rows")
+    return SnapshotTable(spark, f"{root}/forecast_run_scores").write(scores)
 
 
 def forecast_evaluation(spark: SparkSession, data_dir: str, origin=ORIGIN, out: str | None = None) -> DataFrame:
@@ -315,34 +360,40 @@ def weekly_category_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN)
 def forecast_with_history(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
     """Panel with actual and per-quantile forecast revenue side by side."""
     ctx = Context(spark, data_dir)
-    return reports.forecast_with_history(ctx.panel(), _naive(ctx, as_date(origin)), ctx.catalog(), AS_OF)
+    naive = _naive(ctx, as_date(origin))  # first, so that the panel uses the stored sales
+    return reports.forecast_with_history(ctx.panel(), naive, ctx.catalog(), AS_OF)
 
 
 def adjusted_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
     """Naive forecast scaled by last year's trend z-score, the market factor and the budget ratio.
 
-    The trend is the 30-day mean demand of the same day a year earlier
-    (leap-day rule); its z-score is taken against the year before the origin.
+    The trend is that of the decomposed demand up to the origin, on the same day
+    a year earlier (leap-day rule); its z-score is taken against the year before
+    the origin.
     """
     ctx = Context(spark, data_dir)
     origin = as_date(origin)
-    spine = ctx.spine().select("variant_id", "day")
-    base = spine.join(ctx.panel().select("variant_id", "day", "mean_30"), ["variant_id", "day"], "left").select(
-        "variant_id", "day", F.coalesce("mean_30", F.lit(0.0)).alias("mean_30"))
-    trend = base.select("variant_id", "day", pnl.lag_one_year("mean_30").alias("trend_ly"),
+    naive = _naive(ctx, origin)
+    spine = ctx.spine().select("variant_id", "day").join(
+        _routing(ctx, origin).where("segment = 'naive'").select("variant_id"), "variant_id", "left_semi")
+    known = ctx.panel().where(F.col("day") <= F.lit(origin)).select("variant_id", "day", "mean_7").join(
+        spine.select("variant_id").distinct(), "variant_id", "left_semi")
+    base = spine.join(decompose.stl_decompose(known, "mean_7").select("variant_id", "day", "trend"), ["variant_id", "day"], "left")
+    trend = base.select("variant_id", "day", pnl.lag_one_year("trend").alias("trend_ly"),
                         ((F.col("day") > F.lit(origin - dt.timedelta(days=365)))
                          & (F.col("day") <= F.lit(origin))).alias("_in_year"))
     ratios = plan.budget_ratio(ctx.t.sales_plan, ctx.catalog(), ctx.panel(), origin)
-    return reports.adjusted_forecast(_naive(ctx, origin), trend, ratios, ctx.catalog())
+    return reports.adjusted_forecast(naive, trend, ratios, ctx.catalog())
 
 
 def roas_timeline(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
     """Historic and forecast return on ad spend per category and day with plan lines.
 
-    History: panel revenue over social spend (by ad attribution) plus search
-    spend (by product item). Forecast: median naive revenue over the plan's
+    History: panel revenue over social spend (attributed, and its category's
+    share of the rest) plus search spend (by product item). Forecast: median naive revenue over the plan's
     daily social and search budget. Target: daily sales target over the daily
-    budget; capacity: the top-quantile forecast revenue over the budget.
+    budget; capacity: 0.7 of the top-quantile forecast revenue over the budget.
+    All returns are in percent of the spend.
     """
     ctx = Context(spark, data_dir)
     origin = as_date(origin)
@@ -354,12 +405,13 @@ def roas_timeline(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFram
         F.sum(F.when(F.col("quantile") == 3, F.col("value") * F.col("list_price"))).alias("revenue"),
         F.sum(F.when(F.col("quantile") == 6, F.col("value") * F.col("list_price"))).alias("_cap_rev"))
     revenue = hist_rev.unionByName(fc_rev.select("category", "day", "revenue"))
-    social = dedupe_ad_days(ctx.t.ad_insights).select("ad_id", F.col("date_start").alias("day"), "spend").join(
-        attribute_ads_to_category(ctx.t.ad_insights, ctx.catalog()), "ad_id").where(F.col("category") != "Rest")
+    demand = ctx.panel().groupBy("category", "day").agg(F.sum("mean_7").alias("demand"))
+    social = allocate_shared_spend(ctx.t.ad_insights, attribute_ads_to_category(ctx.t.ad_insights, ctx.catalog()), demand).select(
+        "category", "day", F.col("total").alias("spend"))
     search = dedupe_search_rows(ctx.t.search_ad_stats).where(F.col("segments_product_item_id").isNotNull()).select(
         plain_key("segments_product_item_id").alias("sku_key"), F.col("segments_date").alias("day"),
         (F.col("metrics_cost_micros") / 1e6).alias("spend")).join(
-        cat.select("sku_key", "category").dropDuplicates(["sku_key"]), "sku_key")
+        cat.groupBy("sku_key").agg(F.min("category").alias("category")), "sku_key")
     hist_spend = social.select("category", "day", "spend").unionByName(search.select("category", "day", "spend"))
     hist_spend = hist_spend.where(F.col("day") <= F.lit(origin)).groupBy("category", "day").agg(
         F.sum("spend").alias("spend"))
@@ -373,8 +425,8 @@ def roas_timeline(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFram
     spend = hist_spend.unionByName(fc_spend)
     lines = plan_daily.join(fc_rev.select("category", "day", "_cap_rev"), ["category", "day"], "left").select(
         "category", "day",
-        F.when(F.col("_budget") > 0, F.col("sales_target") / F.col("_budget")).alias("target_roas"),
-        F.when(F.col("_budget") > 0, F.col("_cap_rev") / F.col("_budget")).alias("capacity_roas"))
+        F.when(F.col("_budget") > 0, 100.0 * F.col("sales_target") / F.col("_budget")).alias("target_roas"),
+        F.when(F.col("_budget") > 0, CAPACITY * 100.0 * F.col("_cap_rev") / F.col("_budget")).alias("capacity_roas"))
     return reports.roas_timeline(revenue, spend, lines, origin)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.sinks import SnapshotTable
+from shelfcast.sources.sinks import RunTable
 
 # Names a saved row index gets when a frame is written with its index.
 INDEX_COLUMNS = ("Unnamed: 0", "_c0", "index")
@@ -148,6 +148,6 @@ def scan_forecast_runs(spark: SparkSession, root: str, pattern: str | None = Non
 def read_segment_snapshot(spark: SparkSession, root: str, run_date: str, segment: str,
                           form: str = "full") -> DataFrame:
     """One segment's snapshot of a run date, as written by the segment export (partition-pruned)."""
-    table = SnapshotTable(spark, root).read()
-    return table.where((F.col("run_date") == F.lit(run_date).cast("date")) & (F.col("segment") == segment)
-                       & (F.col("form") == form)).drop("run_date", "segment", "form")
+    return RunTable(spark, root, "run_date").read().where(
+        (F.col("run_date") == F.lit(run_date).cast("date")) & (F.col("segment") == segment)
+        & (F.col("form") == form)).drop("run_date", "segment", "form")

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def new_version() -> str:
-    """A unique, time-ordered folder name for one write."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+def new_version(after: str | None = None) -> str:
+    """A unique folder name for one write that sorts after ``after``, whatever the clock says."""
+    number = max(time.time_ns(), int(after.split("-")[0]) + 1 if after else 0)
+    return f"{number:020d}-{uuid.uuid4().hex[:12]}"
 
 
 class SnapshotTable:
@@ -35,8 +38,10 @@ class SnapshotTable:
     def _versions(self) -> DataFrame | None:
         try:
             return self.spark.read.json(self._log, schema="version string, written_at timestamp")
-        except Exception:  # no version written yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no version written yet
 
     def current_version(self) -> str | None:
         log = self._versions()
@@ -50,7 +55,7 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current snapshot and return a reader of it."""
-        version = new_version()
+        version = new_version(self.current_version())
         path = f"{self.root}/v={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -76,6 +81,28 @@ class SnapshotTable:
         return self.spark.read.parquet(f"{self.root}/v={version}")
 
 
+class RunTable:
+    """Runs of a job side by side, each under the value of one column; storing a run again replaces it for readers."""
+
+    def __init__(self, spark: SparkSession, root: str, run: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.run = run
+
+    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the runs in ``df`` and return a reader of all stored runs."""
+        rows = df.withColumn("_stored", F.lit(new_version()))
+        rows.write.mode("append").partitionBy(self.run, "_stored", *partition_by).parquet(self.root)
+        return self.read(rows.schema).select(df.columns)
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        rows = reader.parquet(self.root)
+        # partition values only: one row a run
+        current = rows.groupBy(self.run).agg(F.max("_stored").alias("_stored"))
+        return rows.join(F.broadcast(current), [self.run, "_stored"]).drop("_stored")
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet table without rewriting what is there."""
     writer = df.write.mode("append")

@@ -25,6 +25,10 @@ RAW_TABLES = (
     "email_campaigns",
     "sales_plan",
     "bundle_components",
+    "market_feeds",
+    "calendar_entries",
+    "area_reports",
+    "policy_stringency",
 )
 
 

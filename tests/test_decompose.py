@@ -61,7 +61,7 @@ def _loop_stl(y, period):
     seasonal, trend_span, low_span = decompose.default_spans(period)
     n = len(y)
     trend = [0.0] * n
-    for _ in range(2):
+    for _ in range(5):
         d = [y[i] - trend[i] for i in range(n)]
         c = [0.0] * (n + 2 * period)
         for j in range(1, period + 1):

@@ -28,30 +28,16 @@ def _days(spark, start, end):
 
 
 def test_event_calendar_expands_ranges_and_merges_overlaps(spark):
-    events = spark.createDataFrame(
-        [("01.03.2023", "03.03.2023", "fair", 1), ("02.03.2023", "02.03.2023", "fair", 1),
-         ("03.03.2023", "04.03.2023", "parade", 0)],
-        "start string, end string, name string, important int")
-    holidays = spark.createDataFrame([(D(2023, 3, 4),), (D(2023, 3, 4),), (None,)], "day date")
-    out = calendar.event_calendar(_days(spark, "2023-02-28", "2023-03-05"), events, ["fair", "parade"], holidays)
-    rows = {r["day"]: r for r in out.collect()}
-    assert len(rows) == 6
-    assert [rows[D(2023, 3, d)]["fair"] for d in (1, 2, 3, 4)] == ["fair", "fair", "fair", ""]
-    assert rows[D(2023, 3, 3)]["parade"] == "parade"
-    assert (rows[D(2023, 3, 3)]["important_sales_event"], rows[D(2023, 3, 3)]["secondary_sales_event"]) == (1, 1)
-    assert (rows[D(2023, 3, 4)]["important_sales_event"], rows[D(2023, 3, 4)]["secondary_sales_event"]) == (0, 1)
-    assert rows[D(2023, 2, 28)]["fair"] == "" and rows[D(2023, 2, 28)]["important_sales_event"] == 0
-    assert [rows[D(2023, 3, d)]["holiday"] for d in (3, 4, 5)] == [0, 1, 0]
-
-
-def test_sales_event_lists_cover_every_named_event(spark):
-    names = calendar.event_names(calendar.IMPORTANT_SALES_EVENTS + calendar.SECONDARY_SALES_EVENTS)
-    assert names[:2] == ["black_friday", "cyber_monday"] and "carneval" in names
-    ev = calendar.sales_events(spark)
-    out = calendar.event_calendar(_days(spark, "2020-01-01", "2020-12-31"), ev, names)
-    carneval = out.where(F.col("carneval") == "carneval").agg(F.min("day"), F.max("day"), F.count("*")).first()
-    assert tuple(carneval) == (D(2020, 2, 20), D(2020, 2, 26), 7)
-    assert out.where(F.col("black_friday") != "").select("day").first()[0] == D(2020, 11, 27)
+    rows = [("marketing", "fair", None, None, "01.03.2023", "03.03.2023", True), ("marketing", "fair", None, None, "02.03.2023", "02.03.2023", True),
+            ("marketing", "parade", None, None, "03.03.2023", "01.01.9999", False), ("marketing", "never", None, None, "31.02.2023", "05.03.2023", True),
+            ("marketing", "back", None, None, "05.03.2023", "01.03.2023", True), ("marketing", "text", None, None, "2023-03-01", None, True),
+            ("holiday", "h", "de", D(2023, 3, 4), None, None, None), ("holiday", "h", "DE", D(2023, 3, 4), None, None, None),
+            ("holiday", "h", "FR", D(2023, 3, 5), None, None, None)]
+    entries = spark.createDataFrame(rows, "kind string, name string, country string, day date, start_day string, end_day string, is_important boolean")
+    first, last = D(2023, 2, 28), D(2023, 3, 5)
+    out = calendar.event_calendar(entries, _days(spark, first, last), first, last, ["DE"]).orderBy("day").collect()
+    assert [r["events"] for r in out] == [[], ["fair"], ["fair"], ["fair", "parade"], ["parade"], ["parade"]]
+    assert [tuple(r)[2:] for r in out] == [(0, 0, 0), (1, 0, 0), (1, 0, 0), (1, 1, 0), (0, 1, 1), (0, 1, 0)]
 
 
 def test_country_indicators_fill_forward_then_zero(spark):
