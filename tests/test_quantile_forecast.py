@@ -41,9 +41,9 @@ def test_values_finite_and_ordered_by_quantile(forecast):
 
 def test_fitted_models_are_recorded(spark, forecast):
     _, out = forecast
-    from shelfcast.sources.sinks import SnapshotTable
+    from shelfcast.sources.sinks import RunTable
 
-    weights = SnapshotTable(spark, f"{out}/quantile_model_weights").read()
+    weights = RunTable(spark, f"{out}/quantile_model_weights", "origin").read()
     assert weights.where(F.col("origin") != F.lit(ORIGIN)).count() == 0
     assert {r["segment"] for r in weights.select("segment").distinct().collect()} <= {"top_seller", "long_tail"}
 
