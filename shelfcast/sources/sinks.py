@@ -1,4 +1,4 @@
-"""Writers: snapshot tables, appendable tables and partitioned exports.
+"""Writers: snapshot tables, tables merged by key, appendable tables and partitioned exports.
 
 A snapshot table never overwrites a path that may be read: each write goes to a
 new immutable folder and an append-only version log names the current one. A
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.cleaning import latest_record
+
 
 def new_version(after: str | None = None) -> str:
     """A unique folder name for one write that sorts after ``after``, whatever the clock says."""
@@ -103,6 +105,66 @@ class RunTable:
         return rows.join(F.broadcast(current), [self.run, "_stored"]).drop("_stored")
 
 
+class BucketTable:
+    """A table with one row per key, kept in buckets by a hash of the key, so that a merge rewrites only those it touches.
+
+    Every merge writes the new contents of its buckets to a new folder and then
+    logs them in one file; readers take the last logged folder of each bucket. A
+    merge that stops halfway therefore changes nothing. One writer at a time.
+    ``buckets`` counts for a new table only: a bucket is rewritten by one task, so
+    choose as many as keep each at a few hundred megabytes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.new_buckets = buckets
+
+    def current(self) -> tuple[int, dict[int, str]]:
+        """The number of buckets, and the version of each one that has rows."""
+        try:
+            log = self.spark.read.json(f"{self.root}/_merges", schema="version string, bucket int, buckets int")
+            # one row a bucket
+            rows = log.groupBy("bucket", "buckets").agg(F.max("version").alias("version")).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []  # nothing merged yet
+        return rows[0]["buckets"] if rows else self.new_buckets, {r["bucket"]: r["version"] for r in rows}
+
+    def _read(self, versions: dict[int, str]) -> DataFrame:
+        paths = [f"{self.root}/v={version}/_bucket={bucket}" for bucket, version in sorted(versions.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def read(self) -> DataFrame:
+        return self._read(self.current()[1])
+
+    def merge(self, changes: DataFrame, order: Sequence[str] = ()) -> None:
+        """Put ``changes``, one row per key, into the table; the others stay as they are.
+
+        A row replaces the one with its key whole. With ``order``, the greater of
+        the two in these columns stays, so that merging a row again, or late, does
+        no harm.
+        """
+        count, versions = self.current()
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(count)).cast("int").alias("_bucket")
+        changes = changes.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).checkpoint()
+        touched = [r["_bucket"] for r in changes.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        old = self._read({b: versions[b] for b in touched if b in versions})
+        both = old.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
+        # dealt by bucket once: rows of a key meet there, and each bucket becomes one file
+        dealt = both.select("*", bucket).repartition(len(touched), "_bucket")
+        merged = latest_record(dealt, ["_bucket", self.key], [*order, "_new"], columns=self.schema.names)
+        version = new_version(max(versions.values(), default=None))
+        merged.select("_bucket", *self.schema.names).write.partitionBy("_bucket").parquet(f"{self.root}/v={version}")
+        self.spark.createDataFrame([(version, b, count) for b in touched], "version string, bucket int, buckets int"
+                                   ).coalesce(1).write.mode("append").json(f"{self.root}/_merges")
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet table without rewriting what is there."""
     writer = df.write.mode("append")

@@ -2,9 +2,9 @@
 
 Every job here keeps a target table in the cluster's shared folder and is
 safe to re-run: a second run with no new input leaves the target as it is.
-Targets are Parquet; a "merge" writes the merged table as a new immutable
-snapshot version (see :class:`shelfcast.sources.sinks.SnapshotTable`), so a
-failed run never leaves a half-written table behind.
+Targets are Parquet; a merge rewrites only the buckets that hold changed keys,
+each as a new immutable version (see :class:`shelfcast.sources.sinks.BucketTable`),
+so a failed run never leaves a half-written table behind.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfcast.operators.cleaning import latest_record
 from shelfcast.operators.orders import ORDER_ORDER
-from shelfcast.sources.sinks import SnapshotTable, append_table
+from shelfcast.sources.sinks import BucketTable, append_table
 from shelfcast.sources.tables import utc_timestamps
 
 STATE_COLUMNS = ("_airbyte_orders_hashid", "created_at", "cancelled_at", "updated_at", "currency", "total_price",
@@ -36,12 +36,12 @@ def _version_key(prefix: str = "") -> list:
 
 
 def order_state_stream(spark: SparkSession, source_path: str, state_root: str, checkpoint: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream order versions into a current-state table and return the table.
 
     The streaming aggregate keeps, per order id, the greatest (updated_at,
     emitted_at, hash) version in Spark's state store; every micro-batch emits
-    the changed orders, which replace their rows in the state table. Because
+    the changed orders, which are merged into their buckets of the state table. Because
     "greatest version" is idempotent and order-independent, any batch split,
     late versions, replays and restarts from ``checkpoint`` give the same
     final table.
@@ -56,24 +56,18 @@ def order_state_stream(spark: SparkSession, source_path: str, state_root: str, c
     stream = utc_timestamps(reader.parquet(source_path))
     best = stream.groupBy("id").agg(
         F.max_by(F.struct(*STATE_COLUMNS), F.struct(*_version_key())).alias("s"))
-    table = SnapshotTable(spark, state_root)
+    changed = best.select("id", "s.*")
+    table = BucketTable(spark, state_root, "id", changed.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("id", "s.*")
-        if table.exists():
-            current = table.read()
-            # a replayed batch may carry an older version than the table; keep the greater one
-            merged = latest_record(current.unionByName(changed), ["id"], list(ORDER_ORDER), mode="row")
-        else:
-            merged = changed
-        table.write(merged.select("id", *STATE_COLUMNS))
-
-    query = (best.writeStream.outputMode("update").foreachBatch(upsert)
+        # a replayed batch may carry an older version than the table; the greater one stays
+        table.merge(batch, ORDER_ORDER)
+
+    query = (changed.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    out = table.read() if table.exists() else spark.createDataFrame([], best.select("id", "s.*").schema)
-    return out.select("id", "_airbyte_orders_hashid", "created_at", "cancelled_at", "updated_at", "currency",
-                      "total_price", "test")
+    return table.read().select("id", "_airbyte_orders_hashid", "created_at", "cancelled_at", "updated_at", "currency",
+                               "total_price", "test")
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -123,26 +117,15 @@ def latest_line_rows(lines: DataFrame, columns: list[str]) -> DataFrame:
                                                                      "_o_updated", "_o_emitted"]).select(*columns)
 
 
-def upsert_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace target rows with the same key whole; new keys are inserted.
-
-    Updates are cast to the target's columns and types first.
-    """
-    aligned = updates.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
-    kept = target.join(aligned.select(key), key, "left_anti")
-    return kept.unionByName(aligned)
-
-
 def order_lines_upsert(spark: SparkSession, lines: DataFrame, orders: DataFrame, table_root: str,
                        split: dt.datetime, columns: list[str]) -> DataFrame:
-    """Seed the line table with lines of versions before ``split``, then merge the later ones."""
+    """Seed an empty line table with lines of versions before ``split``, then merge the later ones by line id."""
     lv = lines_with_version(lines, orders)
-    table = SnapshotTable(spark, table_root)
-    if not table.exists():
-        table.write(latest_line_rows(lv.where(F.col("_o_updated") < F.lit(split)), columns))
-    updates = latest_line_rows(lv.where(F.col("_o_updated") >= F.lit(split)), columns)
-    merged = upsert_by_key(table.read(), updates, "id")
-    return table.write(merged)
+    table = BucketTable(spark, table_root, "id", lv.select(*columns).schema)
+    if not table.current()[1]:
+        table.merge(latest_line_rows(lv.where(F.col("_o_updated") < F.lit(split)), columns))
+    table.merge(latest_line_rows(lv.where(F.col("_o_updated") >= F.lit(split)), columns))
+    return table.read()
 
 
 def extend_registry(spark: SparkSession, existing: DataFrame, current: DataFrame, registry_path: str,

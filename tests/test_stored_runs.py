@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.ranking import average_rank
 from shelfcast.operators import ads, listings, reports, segments
 from shelfcast.sources.files import read_segment_snapshot
-from shelfcast.sources.sinks import RunTable, SnapshotTable
+from shelfcast.sources.sinks import BucketTable, RunTable, SnapshotTable
 
 D = dt.date
 
@@ -26,6 +26,38 @@ def test_a_read_error_is_not_an_empty_table(spark):
         SnapshotTable(spark, "nosuchscheme://x/t").exists()
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    shape = "id long, version int, note string"
+    empty = spark.createDataFrame([], shape)
+    table = BucketTable(spark, str(tmp_path / "t"), "id", empty.schema, buckets=8)
+
+    def merged(rows, order=()):
+        before = table.current()[1]
+        table.merge(spark.createDataFrame(rows, shape), order)
+        after = table.current()[1]
+        return {b for b in after if after[b] != before.get(b)}, {r["id"]: (r["version"], r["note"]) for r in table.read().collect()}
+
+    assert table.read().count() == 0 and merged([]) == (set(), {})
+    touched, rows = merged([(i, 1, "a") for i in range(100)] + [(None, 1, "no id")])
+    assert len(touched) == 8 and len(rows) == 101 and table.read().count() == 101
+    expected = rows | {7: (0, None)}
+    touched, rows = merged([(7, 0, None)])
+    assert len(touched) == 1 and rows == expected
+    # with an order, an older row does not replace a newer one; another count of buckets does not move the rows
+    table = BucketTable(spark, str(tmp_path / "t"), "id", empty.schema, buckets=3)
+    touched, rows = merged([(8, 0, "old"), (9, 2, "new"), (None, 2, "newer")], ["version"])
+    assert len(touched) <= 3 and rows == expected | {9: (2, "new"), None: (2, "newer")}
+
+
+def test_a_merge_that_stops_before_its_log_changes_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, note string")
+    table = BucketTable(spark, str(tmp_path / "t"), "id", rows.schema, buckets=2)
+    table.merge(rows)
+    # what a stopped merge leaves: a folder that no log entry names
+    rows.withColumn("_bucket", F.lit(0)).write.partitionBy("_bucket").parquet(str(tmp_path / "t" / "v=9"))
+    assert table.read().count() == 2
+
+
 def test_runs_stay_readable_and_are_replaced_by_date(spark, tmp_path):
     root = str(tmp_path / "runs")
     table = RunTable(spark, root, "run_date")
