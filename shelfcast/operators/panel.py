@@ -1,7 +1,8 @@
 """The dense product-by-day panel and its per-series window features.
 
 The spine is variants x days; each variant's days are generated in place
-from the date parameters, so the spine needs no join. All per-series
+from the date parameters, so it needs no join. The panel is made the same way
+from the days with sales, and so stays where its variants are. All per-series
 features share one window specification (partition by series, order by day),
 so Spark sorts the panel once for all of them; the partition size per series
 is bounded by the number of days.
@@ -100,21 +101,35 @@ def lag_one_year(col: str, keys: Sequence[str] = ("variant_id",), order: str = "
     return F.coalesce(value, F.lit(0.0))
 
 
-def shop_sales_panel(spine: DataFrame, daily: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Zero-filled sales per variant and day with prices and demand features.
+def shop_sales_panel(catalog: DataFrame, daily: DataFrame, start: dt.date | str, as_of: dt.date | str) -> DataFrame:
+    """Zero-filled sales per variant and day from ``start`` to ``as_of``, with prices and demand features.
 
-    Daily sales are already one row per SKU key and day, so the left join to
-    the spine carries no skew however uneven demand is.
+    The dense frame is neither joined nor shuffled: only days with sales are
+    brought together by variant, and each of them then also gives the days
+    without sales up to the next one. One more row per variant stands for the
+    day before ``start`` and gives the days before its first sale.
     """
-    s = spine.where(F.col("day") <= F.lit(_d(as_of)))
-    sales = daily.select(
-        F.col("sku_key").alias("_k"), F.col("day").alias("_d"), "units", "net_units", "mean_price")
-    j = s.join(sales, (s.sku_key == sales._k) & (s.day == sales._d), "left")
-    base = j.select(
-        "variant_id", "product_id", "sku_key", "category", "day", "time_idx", "list_price",
-        F.coalesce("units", F.lit(0.0)).alias("units"),
-        F.coalesce("net_units", F.lit(0.0)).alias("net_units"),
-        "mean_price",
+    first, last = _d(start), _d(as_of)
+    variants = catalog.select("variant_id", "product_id", "sku_key", "category", F.col("price").alias("list_price"))
+    sales = daily.where(F.col("day").between(F.lit(first), F.lit(last))).select(
+        "sku_key", F.col("day").alias("_sold"), "units", "net_units", "mean_price")
+    before = variants.withColumn("_sold", F.lit(first - dt.timedelta(days=1)))
+    # a fixed number of partitions: the rows are few here, but each stands for many days
+    parts = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = variants.join(sales, "sku_key").unionByName(before, allowMissingColumns=True).repartition(parts, "variant_id")
+    until = F.coalesce(F.date_sub(F.lead("_sold").over(series_window(order="_sold")), 1), F.lit(last))
+    since = F.greatest("_sold", F.lit(first))
+    days = known.select("*", since.alias("_since"), until.alias("_until")).where("_since <= _until").select(
+        "*", F.explode(F.sequence("_since", "_until", F.expr("interval 1 day"))).alias("day"))
+
+    def on_the_day(c: str) -> Column:
+        return F.when(F.col("day") == F.col("_sold"), F.col(c))
+
+    base = days.select(
+        "variant_id", "product_id", "sku_key", "category", "day", time_index("day", first).alias("time_idx"), "list_price",
+        F.coalesce(on_the_day("units"), F.lit(0.0)).alias("units"),
+        F.coalesce(on_the_day("net_units"), F.lit(0.0)).alias("net_units"),
+        on_the_day("mean_price").alias("mean_price"),
     )
     mean7 = rolling_mean("net_units", 7)
     return base.select(

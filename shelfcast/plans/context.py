@@ -67,7 +67,7 @@ class Context:
         """The shop sales panel up to ``as_of`` (all spine columns plus features)."""
         as_of = as_date(as_of)
         df = self._memo(("panel", as_of), lambda: pnl.shop_sales_panel(
-            self.spine(), self._cache.get("stored_sales") or self.daily_sales(), as_of))
+            self.catalog(), self._cache.get("stored_sales") or self.daily_sales(), pnl.PANEL_START, as_of))
         if materialized:
             return self._memo(("panel_m", as_of), lambda: materialize(df))
         return df
@@ -80,8 +80,7 @@ class Context:
         """Demand, list price and 7-day mean of some days of the panel, without building the others."""
         last = min(last, AS_OF)
         start = max(pnl.PANEL_START, first - dt.timedelta(days=6))
-        spine = pnl.product_day_spine(self.catalog(), start, last, 0)
-        rows = pnl.shop_sales_panel(spine, self.stored_sales(), last)
+        rows = pnl.shop_sales_panel(self.catalog(), self.stored_sales(), start, last)
         return window(rows, first, last).select("variant_id", "day", "list_price", "net_units", "mean_7")
 
     def first_sales(self) -> DataFrame:
