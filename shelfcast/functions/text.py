@@ -120,12 +120,13 @@ def repair_number(c: Column | str) -> Column:
 
     The trimmed text parsed as a decimal; else a decimal written twice
     (``'4.994.99'``) gives one copy; else the mean of all decimals in the text
-    (``'1.5 2.5'`` gives 2.0); else null (``'x'``, ``''``, ``'None'``).
+    (``'1.5 2.5'`` gives 2.0; whole numbers beside them do not count); else null
+    (``'x'``, ``'12 EUR'``, ``''``, ``'None'``).
     """
     t = F.trim(_col(c))
     plain = F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double"))
     twice = F.regexp_extract(t, r"^(\d+\.\d+)\1$", 1)
-    found = F.regexp_extract_all(t, F.lit(r"\d+(?:\.\d+)?"), 0)
+    found = F.regexp_extract_all(t, F.lit(r"\d+\.\d+"), 0)
     nums = F.transform(found, lambda x: x.try_cast("double"))
     mean_found = F.when(
         F.size(found) > 0,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from shelfcast.plans.context import AS_OF, Context
 from shelfcast.plans.sql_common import (CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql, plain_key_sql, sku_key_sql,
                                         spine_sql)
 from shelfcast.session import work_dir
-from shelfcast.sources.sinks import append_table
+from shelfcast.sources.sinks import SnapshotTable
 
 WEB_CALENDAR = (dt.date(2021, 1, 1), dt.date(2024, 6, 30))
 SPEND_AS_OF = dt.date(2024, 3, 31)
@@ -115,9 +116,10 @@ def ordered_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def email_event_pivot(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Events per day, origin and kind on the full grid; ambiguous events go to a quarantine table."""
+    """Events per day, origin and kind on the full grid; ambiguous events go to the data folder's quarantine table."""
     events = Context(spark, data_dir).t.email_events
-    append_table(email.quarantined_events(events), quarantine or work_dir(spark, "quarantine", "email_events"))
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    SnapshotTable(spark, quarantine or work_dir(spark, "quarantine", "email_events", folder)).write(email.quarantined_events(events))
     return email.email_event_pivot(events)
 
 
@@ -142,8 +144,8 @@ def _repair_sql(expr: str) -> str:
   WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE)
   WHEN length({t}) % 2 = 0 AND {half} = right({t}, length({t}) // 2) AND regexp_full_match({half}, '\\d+\\.\\d+')
     THEN CAST({half} AS DOUBLE)
-  WHEN len(regexp_extract_all({t}, '\\d+(?:\\.\\d+)?')) > 0
-    THEN list_avg(list_transform(regexp_extract_all({t}, '\\d+(?:\\.\\d+)?'), lambda x: CAST(x AS DOUBLE)))
+  WHEN len(regexp_extract_all({t}, '\\d+\\.\\d+')) > 0
+    THEN list_avg(list_transform(regexp_extract_all({t}, '\\d+\\.\\d+'), lambda x: CAST(x AS DOUBLE)))
 END"""
 
 

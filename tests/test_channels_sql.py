@@ -2,7 +2,11 @@
 
 import pytest
 
+from shelfcast.functions.text import repair_number
+from shelfcast.operators.email import quarantined_events
 from shelfcast.plans import channels
+from shelfcast.plans.context import Context
+from shelfcast.sources.sinks import SnapshotTable
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -47,3 +51,18 @@ def test_matches_sql(spark, sf_dir, duck, name, job, sql, key):
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql, key):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql, key)
+
+
+def test_amounts_are_repaired_by_their_decimals(spark):
+    # made-up price texts
+    texts = {"5": 5.0, " 4.99 ": 4.99, "4.994.99": 4.99, "1.5 2.5": 2.0, "2 x 3.50": 3.5, "12 EUR": None, "x": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", repair_number("t").alias("n")).collect()
+    assert {r["t"]: r["n"] for r in rows} == texts
+
+
+def test_quarantine_holds_each_ambiguous_event_once(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "quarantine")
+    for _ in range(2):
+        channels.email_event_pivot(spark, sf_dir, quarantine=path)
+    expected = quarantined_events(Context(spark, sf_dir).t.email_events)
+    assert SnapshotTable(spark, path).read().count() == expected.count()
