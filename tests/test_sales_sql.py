@@ -33,7 +33,7 @@ def test_matches_sql(spark, sf_dir, duck, name, job, sql, key):
     assert_same_rows(job(spark, sf_dir), duck, sql, key)
 
 
-ODD = ["product_catalog", "shop_daily_sales", "denormalize_order_lines", "impute_tax_rate"]
+ODD = ["product_catalog", "shop_daily_sales", "shop_sales_panel", "denormalize_order_lines", "impute_tax_rate"]
 
 
 @pytest.mark.parametrize("name,job,sql,key", [c for c in CASES if c[0] in ODD], ids=ODD)
