@@ -2,9 +2,11 @@
 
 Texts are laid out in an order given by their hash, in a fixed number of bins.
 A bin is never cut, so equal texts share a shard and the list of sizes to
-partition has the same length for any corpus. The smallest capacity with which
-the bins, taken in order, fit into the shards is found by binary search; each
-try fills shards greedily.
+partition has the same length for any corpus. Large bins are dealt first, each to
+the shard that holds least. The smallest level up to which the others, taken in
+order, fit into the shards is found by binary search; each try fills shards
+greedily. A shard that a large bin lifts above the level gets nothing more, and
+the others stay equal.
 """
 
 from __future__ import annotations
@@ -14,30 +16,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BINS = 1 << 16
+#: a bin is large from this part of a shard's fair share
+LARGE = 64
 
 
-def greedy_cuts(sizes: np.ndarray, capacity: int) -> list[int]:
-    """Index at which each shard after the first starts when shards are filled in order up to ``capacity``."""
-    total = np.cumsum(sizes)
-    cuts, taken = [], 0
-    while taken + capacity < total[-1]:
-        cuts.append(int(np.searchsorted(total, taken + capacity, side="right")))
-        taken = int(total[cuts[-1] - 1]) if cuts[-1] else 0
-    return cuts
+def greedy_cuts(sizes: np.ndarray, room: np.ndarray) -> list[int]:
+    """Index at which each shard ends when shards are filled in order, each up to its ``room``."""
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    ends, taken = [], 0
+    for free in room.tolist():
+        ends.append(int(np.searchsorted(total, taken + max(0, free), side="right")) - 1)
+        taken = int(total[ends[-1]])
+    return ends
 
 
-def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
-    """The cuts of the contiguous partition whose largest part is smallest; at most ``shards - 1`` of them."""
-    if not len(sizes) or not sizes.sum():
-        return []
-    low, high = max(int(sizes.max()), -(-int(sizes.sum()) // shards)), int(sizes.sum())
+def minimax_cuts(sizes: np.ndarray, shards: int, held: np.ndarray | int = 0) -> list[int]:
+    """The ``shards - 1`` cuts of the contiguous partition whose largest part is smallest.
+
+    With ``held``, the bytes that each shard has already, parts are filled up to
+    the lowest common level instead.
+    """
+    held = np.zeros(shards, dtype=np.int64) + held
+    low, high = 0, int(sizes.sum() + held.max())
     while low < high:
         middle = (low + high) // 2
-        if len(greedy_cuts(sizes, middle)) < shards:
+        if greedy_cuts(sizes, middle - held)[-1] == len(sizes):
             high = middle
         else:
             low = middle + 1
-    return greedy_cuts(sizes, low)
+    return greedy_cuts(sizes, low - held)[:-1]
+
+
+def deal_bins(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each bin."""
+    large = np.flatnonzero(sizes > sizes.sum() / (shards * LARGE))
+    held, shard_of = np.zeros(shards, dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
+    for bin_ in large[np.argsort(-sizes[large], kind="stable")].tolist():
+        shard_of[bin_] = held.argmin()
+        held[shard_of[bin_]] += sizes[bin_]
+    small = np.ones(len(sizes), dtype=bool)
+    small[large] = False
+    cuts = minimax_cuts(np.where(small, sizes, 0), shards, held)
+    shard_of[small] = np.searchsorted(cuts, np.flatnonzero(small), side="right")
+    return shard_of
 
 
 def _position(df: DataFrame, shard: str, order: Column) -> DataFrame:
@@ -72,8 +93,7 @@ def shard_texts(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col:
     sizes = np.zeros(BINS, dtype=np.int64)
     for bin_, size in rows.groupBy("_bin").agg(F.sum("size")).collect():  # at most BINS rows
         sizes[bin_] = size
-    shard = F.lit(0)
-    for cut in minimax_cuts(sizes, shards):
-        shard = shard + (F.col("_bin") >= cut).cast("int")
-    return _position(rows.withColumn("shard", shard).drop("_bin"), "shard", F.col(id_col)).select(
+    dealt = docs.sparkSession.createDataFrame(list(enumerate(deal_bins(sizes, shards).tolist())), "_bin int, shard int")
+    placed = rows.join(F.broadcast(dealt), "_bin").drop("_bin")  # BINS rows of two numbers
+    return _position(placed, "shard", F.col(id_col)).select(
         id_col, "size", "text_crc32", "shard", "slot")

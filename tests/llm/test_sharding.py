@@ -3,7 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
-from shelfcast.llm.sharding import minimax_cuts, shard_texts
+from shelfcast.llm.sharding import deal_bins, minimax_cuts, shard_texts
 from tests.llm.texts import documents, odd_texts, sentences
 
 
@@ -33,6 +33,25 @@ def test_shards_are_balanced_gapless_and_keep_equal_texts_together(spark):
     assert all(len(s) == 1 for s in shard_of.values())
 
 
+def test_one_text_with_a_third_of_the_bytes_leaves_the_other_shards_equal(spark):
+    common = sentences(0, 30)
+    rows = [(i, common if i % 3 == 0 else sentences(i, 30)) for i in range(6000)]
+    sizes, texts = defaultdict(int), defaultdict(set)
+    for r in shard_texts(documents(spark, rows), 16).collect():
+        sizes[r["shard"]] += r["size"]
+        texts[rows[r["doc_id"]][1]].add(r["shard"])
+    assert set(sizes) == set(range(16)) and all(len(s) == 1 for s in texts.values())
+    others = [size for shard, size in sizes.items() if shard not in texts[common]]
+    assert len(others) == 15 and max(others) < 1.1 * min(others)
+
+
+def test_several_large_groups_leave_no_shard_empty():
+    sizes = np.random.default_rng(5).integers(0, 100, size=4096)
+    sizes[100:1100:100] = sizes.sum() // 10  # each a little less than a shard's share
+    parts = np.bincount(deal_bins(sizes, 16), weights=sizes, minlength=16)
+    assert parts.max() < 1.05 * parts.min()
+
+
 def test_odd_rows_and_empty_table(spark):
     found = shard_texts(documents(spark, odd_texts()), 4).collect()
     assert len(found) == len(odd_texts())
