@@ -93,10 +93,11 @@ def train(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> np.ndarray:
     """Train on a table of at most TRAIN_ROWS texts with labels 0 and 1, in one task; no rows give zero weights.
 
-    Rows with a null label are left out; a null text is an empty one.
+    Rows with a null label are left out; a null text is an empty one. The table is
+    made in parallel, and only its rows move to the training task.
     """
     rows = labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).where(
-        "label is not null").withColumn("order", F.xxhash64("text")).coalesce(1).sortWithinPartitions("order", "label")
+        "label is not null").withColumn("order", F.xxhash64("text")).repartition(1).sortWithinPartitions("order", "label")
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelfcast.llm import quality
@@ -49,6 +50,20 @@ def test_odd_rows_get_scores(spark):
     assert len({r["s"] for r in found if not (r["text"] or "").split()}) == 1
 
 
+def test_documents_are_read_in_parallel(spark):
+    tasks = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        tasks.add(TaskContext.get().partitionId())  # stays 0 if one task reads all
+        return f"text {i}"
+
+    docs = spark.range(0, 40, 1, 4).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, quality int")
+    assert quality.fit_quality(docs, labels).any()
+    assert tasks.value > 0
+
+
 def test_without_labels_or_documents(spark):
     docs, labels = documents(spark, odd_texts()), spark.createDataFrame([], "doc_id bigint, quality int")
     score = quality.scorer(quality.fit_quality(docs, labels))
