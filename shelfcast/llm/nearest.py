@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -155,22 +156,37 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & ~odd & F.exists(vector, lambda x: x != 0)
 
 
+def _square() -> Column:
+    """The squared length of ``vector``."""
+    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+
+
 def nearest_vectors(vectors: DataFrame, wanted: Column, k: int, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner product for each row that ``wanted`` selects, itself left out.
 
     Returns (query_id, rank, vec_id, score), nearest first and ties to the smaller
-    id; all others where there are fewer than ``k``. Unusable vectors, and those
-    with another length than the longest, take no part. Equal vectors are searched
-    once. Of their ids the smallest ``k + 1`` suffice, as no query can see more.
+    id; all others where there are fewer than ``k``. Unusable vectors take no part.
+    An inner product needs vectors of one length, so each length is searched on its own.
     """
     rows = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), wanted.alias("wanted"))
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size, length, count = rows.agg(F.max(F.size("vector")), F.max(F.sqrt(norm)), F.count("*")).first()
-    if not count:
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    rows = rows.where(F.size("vector") == size).withColumn("key", F.xxhash64("vector"))
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(
+        F.max(F.sqrt(_square())).alias("length"), F.count("*").alias("count"), F.max("wanted").alias("asked"))
+    # a length that no query has, or one vector only, has no results
+    found = [_search(rows.where(F.size("vector") == s["size"]), s["length"], s["count"], k)
+             for s in sizes.where("asked and count > 1").collect()]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame(
+        [], "query_id bigint, rank int, vec_id bigint, score double")
+
+
+def _search(rows: DataFrame, length: float, count: int, k: int) -> DataFrame:
+    """Search ``count`` vectors with equally many components, the longest of them ``length`` long.
+
+    Equal vectors are searched once. Of their ids the smallest ``k + 1`` suffice, as
+    no query can see more.
+    """
+    rows = rows.withColumn("key", F.xxhash64("vector"))
     first = F.row_number().over(Window.partitionBy("key", "vector").orderBy("id"))
     distinct = rows.select("id", "key", "vector").withColumn("_at", first).where(F.col("_at") <= k + 1).groupBy(
         "key", "vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
@@ -190,7 +206,7 @@ def nearest_vectors(vectors: DataFrame, wanted: Column, k: int, id_col: str = "v
 
     home = visit(asked.withColumn("bound", F.lit(float("inf")))).checkpoint()
     kth = home.groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("low"))
-    whole = F.lit(length ** 2) + norm
+    whole = F.lit(length ** 2) + _square()
     bound = F.when(F.col("n") > k, whole - 2 * F.col("low")).otherwise(F.lit(1e300))
     further = visit(asked.join(kth, "query", "left").withColumn("bound", bound))
 

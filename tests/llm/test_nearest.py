@@ -55,6 +55,14 @@ def test_many_equal_vectors(spark):
     assert found == brute_force(rows, 20, 20)
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    pairs = [(i, [float(i % 7), 1.0 + i]) for i in range(60)]
+    triples = [(i, [1.0, float(i % 5), 0.5 * i]) for i in range(100, 130)]
+    longer = [(200, [9.0, 9.0, 9.0, 9.0])]
+    found = results(nearest_vectors(spark.createDataFrame(pairs + triples + longer, SCHEMA), F.col("vec_id") % 20 == 0, 5))
+    assert found == brute_force(pairs, 5, 20) | brute_force(triples, 5, 20)
+
+
 def test_nothing_to_search(spark):
     for rows in ([], [(0, None)], [(0, [1.0, 2.0])], [(1, [1.0, 2.0]), (3, [1.0, 2.0])]):
         assert nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, 20).count() == 0
