@@ -64,7 +64,8 @@ def merge_runs(at: np.ndarray, back: int, ahead: int, first: np.ndarray) -> tupl
 def _send(find: Callable, bins: int):
     """Send each slice's windows to their bins, and the slice's documents with what is settled to a row of its own.
 
-    ``find`` gives the settled positions, and hashes, positions and further columns of the windows to send.
+    ``find`` gives the settled positions, pairs of positions of which the first shares what is decided on the
+    second, and hashes, positions and further columns of the windows to send.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -72,9 +73,10 @@ def _send(find: Callable, bins: int):
             ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
             for a, b, data, bounds in row_slices(batch.column("text"), SLICE):
                 words = find_words(data, bounds, SPACED)
-                settled, hashes, at, more = find(words, ids[a:b], batch.slice(a, b - a))
+                settled, tied, hashes, at, more = find(words, ids[a:b], batch.slice(a, b - a))
                 rows = [(-1 - number % bins, number, words.first.astype("<i8").tobytes()
-                         + keys[a:b].astype("<i8").tobytes() + settled.astype("<u4").tobytes(), b - a)]
+                         + keys[a:b].astype("<i8").tobytes() + tied.astype("<u4").tobytes() + settled.astype("<u4").tobytes(),
+                         np.array([b - a, tied.shape[1]], "<u4").tobytes())]
                 bin_ = (hashes >> np.uint64(40)) % np.uint64(bins)
                 order = np.argsort(bin_.astype(np.uint16 if bins < 1 << 16 else np.int64), kind="stable")
                 cuts = np.flatnonzero(np.diff(bin_[order], prepend=bins, append=bins))
@@ -85,7 +87,7 @@ def _send(find: Callable, bins: int):
                 number += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int64()),
-                     pa.array([rows[0][3].to_bytes(8, "little") + rows[0][2]] + [find.pack(*r[2:]) for r in rows[1:]],
+                     pa.array([rows[0][3] + rows[0][2]] + [find.pack(*r[2:]) for r in rows[1:]],
                               pa.binary())], ["bin", "slice", "payload"])
 
     return send
@@ -111,7 +113,7 @@ class Anchors:
         sent = ~again
         sent[first] = True
         sent = np.flatnonzero(sent)
-        return at[again], hashes[sent], at[sent], [block[sent].astype(np.uint8)]
+        return at[again], np.zeros((2, 0)), hashes[sent], at[sent], [block[sent].astype(np.uint8)]
 
     @staticmethod
     def pack(hashes, steps, rest) -> bytes:
@@ -144,16 +146,19 @@ class Windows:
         owner, start = ids[row[at]], (at - words.first[row[at]]).astype(np.uint32)
         order = np.lexsort((start, owner, hashes))
         lead, later = self._first(hashes[order], owner[order], start[order])
-        sent = np.sort(order[lead])
-        return np.sort(at[order[later]]), hashes[sent], at[sent], [owner[sent], start[sent]]
+        leads = lead == np.arange(len(lead))
+        # rows with one id may have equal windows at one place: the first of them is sent for all
+        tied = np.flatnonzero(~leads & ~later)
+        sent = np.sort(order[leads])
+        return (np.sort(at[order[later]]), at[order[np.stack([tied, lead[tied]])]],
+                hashes[sent], at[sent], [owner[sent], start[sent]])
 
     @staticmethod
     def _first(hashes, owner, start):
-        """For sorted windows: the first of each hash, and those that start later than it."""
+        """For each of the sorted windows: the first one of its hash, and whether it starts later than that."""
         new = np.diff(hashes, prepend=~hashes[:1]) != 0
-        lead = np.flatnonzero(new)
-        own = lead[np.cumsum(new) - 1]
-        return lead, np.flatnonzero((owner > owner[own]) | (start > start[own]))
+        lead = np.flatnonzero(new)[np.cumsum(new) - 1]
+        return lead, (owner > owner[lead]) | (start > start[lead])
 
     @staticmethod
     def pack(hashes, steps, rest) -> bytes:
@@ -165,7 +170,7 @@ class Windows:
     def decide(cls, hashes: np.ndarray, owner: np.ndarray, start: np.ndarray) -> np.ndarray:
         order = np.lexsort((start, owner, hashes))
         out = np.zeros(len(hashes), dtype=bool)
-        out[order[cls._first(hashes[order], owner[order], start[order])[1]]] = True
+        out[order] = cls._first(hashes[order], owner[order], start[order])[1]
         return out
 
 
@@ -196,9 +201,12 @@ def _collect(back: int, ahead: int):
                 own = payload
             else:
                 hits.append(np.frombuffer(payload, dtype="<u4"))
-        n = int.from_bytes(own[:8], "little")
+        n, ties = np.frombuffer(own, "<u4", 2).tolist()
         first, keys = np.frombuffer(own, "<i8", n + 1, 8), np.frombuffer(own, "<i8", n, 8 * (n + 2))
-        at = np.unique(np.concatenate([*hits, np.frombuffer(own, "<u4", -1, 8 * (2 * n + 2))])).astype(np.int64)
+        rest = np.frombuffer(own, "<u4", -1, 8 * (2 * n + 2))
+        tied, lead = rest[:2 * ties].reshape(2, -1)
+        hits = np.concatenate([*hits, rest[2 * ties:]])
+        at = np.unique(np.concatenate([hits, tied[np.isin(lead, hits)]]) if ties else hits).astype(np.int64)
         row, begin, end = merge_runs(at, back, ahead, first)
         runs = np.stack([begin, end], axis=1).astype("<i4")
         rows, cuts = np.unique(row, return_index=True)

@@ -40,6 +40,24 @@ def test_passage_shared_over_partitions_stays_once(spark):
     assert [r[2] for r in found] == [0] + [55] * 299
 
 
+def test_rows_with_one_id_lose_the_same_passages(spark):
+    rows = []
+    for i in range(0, 400, 10):
+        one, two = sentences(1000 + i, 25, 10**6), sentences(2000 + i, 25, 10**6)
+        again = f"{one} {sentences(3000 + i, 9, 10**6)} {two}"
+        rows += [(i, one), (i + 1, two), (i + 2, again), (i + 2, again), (i + 2, f"{again} and more")]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # rows spread out
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = sorted(map(tuple, drop_repeats(documents(spark, rows), 20).collect()))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == sorted(brute_force(rows, 20))
+
+
 def test_empty_table(spark):
     found = drop_repeats(documents(spark, []), 20)
     assert found.columns == ["doc_id", "n_words", "n_removed", "kept"] and found.count() == 0
