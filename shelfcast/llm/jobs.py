@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_bpe, chat_format, decontaminate, nearest, quality, repeats, secret_scan, sharding, simhash
+from shelfcast.llm import (
+    byte_bpe, chat_format, decontaminate, nearest, periodic, quality, repeats, secret_scan, sharding, simhash,
+)
 from shelfcast.sources.tables import read_stored
 
 #: documents with at least this score count as good ones
@@ -112,3 +114,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages of 20 words and more that occur earlier in the corpus."""
     kept = repeats.drop_repeats(read_stored(spark, data_dir, "documents"), 20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: the longest one, and digests of all runs and of the words left."""
+    found = docs.select("doc_id", F.inline(F.array(periodic.periodic_runs("text"))))
+    ranked = F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("order"), r["start"].alias("start"),
+                                                                 r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", F.get(ranked, F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
