@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
-    byte_bpe, chat_format, decontaminate, nearest, periodic, quality, repeats, secret_scan, sharding, simhash,
+    byte_bpe, chat_format, decontaminate, lexical, nearest, periodic, quality, repeats, secret_scan, sharding, simhash,
 )
 from shelfcast.sources.tables import read_stored
 
@@ -126,3 +126,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
         F.expr("1000 * top.length div top.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return lexical.rank_documents(read_stored(spark, data_dir, "documents"), read_stored(spark, data_dir, "benchmark"), 10)
