@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
-    byte_bpe, chat_format, decontaminate, lexical, nearest, periodic, quality, repeats, secret_scan, sharding, simhash,
+    byte_bpe, chat_format, decontaminate, lexical, nearest, periodic, personal_data, quality, repeats, secret_scan,
+    sharding, simhash,
 )
 from shelfcast.sources.tables import read_stored
 
@@ -131,3 +132,17 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, by weighted terms."""
     return lexical.rank_documents(read_stored(spark, data_dir, "documents"), read_stored(spark, data_dir, "benchmark"), 10)
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: strict matches by kind, their digest, and all spans, likely ones included."""
+    docs = read_stored(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_data.personal_spans("text", personal_data.fit(docs)).alias("found"))
+    strict = F.filter("found", lambda s: s["strict"])
+
+    def count(kind: str):
+        return F.size(F.filter(strict, lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long")
+
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(personal_data.span_list(strict), 256).alias("base_sha256"), personal_data.span_list(F.col("found")).alias("spans"))
