@@ -3,21 +3,21 @@
 One model serves every series of a segment. Each series is scaled by its own
 recent level, so series of very different volume share one set of weights:
 
-* the point model is a ``pyspark.ml`` linear regression of the scaled target
-  on scaled recent means, scaled last-year values, the horizon step and the
-  weekday of the target day;
+* the point model is a linear regression of the scaled target on scaled recent
+  means, last-year values, e-mail and web interest of late, the category's plan
+  for the target day, the horizon step and the weekday;
 * the quantiles are the empirical quantiles of its scaled residuals per
   segment and horizon band, added to the scaled point forecast and mapped
   back to units (floored at 0).
 
-Training samples are cut from many past origins (every ``stride`` days before
+Training samples are cut from many past origins (every ``STRIDE`` days before
 ``origin - horizon``), so every target day of every sample lies on or before
-the forecast origin. Features and targets are window frames over one sort of
-each series by day, and a series holds at most ``history`` plus the span of
-the training origins in days, so no task ever holds more than one bounded
-series. The fit is one distributed aggregation (normal equations) and the
-residual quantiles are mergeable sketches, so both scale with the cluster.
-The learnt model is a few dozen numbers and is broadcast to score.
+the forecast origin. A series is held as one array of running totals, from which
+the means and targets of all its origins are differences; only the origins
+are stored, and their horizon days are made while the fit reads them. The fit is
+one distributed aggregation (normal equations) and the residual quantiles are
+mergeable sketches, so both scale with the cluster. The learnt model is a few
+dozen numbers: it is kept as one table row, and any row of that form can forecast.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,226 +40,196 @@ STRIDE = 7
 YEAR_LAG = 364
 # Upper step of each horizon band that gets its own residual quantiles.
 STEP_BANDS = (7, 28, 90)
-FEATURES = ("x_m7", "x_m30", "x_m380", "x_ly_target", "x_ly_origin", "x_step",
-            "x_dow2", "x_dow3", "x_dow4", "x_dow5", "x_dow6", "x_dow7")
+# E-mail and web interest above this many times the demand counts no further.
+MOST_INTEREST = 10.0
+# Features of a series at its origin, and those of one of its horizon days.
+ORIGIN_FEATURES = ("x_m7", "x_m30", "x_m380", "x_ly_origin", "x_email", "x_carts")
+FEATURES = (*ORIGIN_FEATURES, "x_ly_target", "x_plan", "x_step", "x_dow2", "x_dow3", "x_dow4", "x_dow5", "x_dow6", "x_dow7")
+MODEL_SEGMENTS = ("top_seller", "long_tail")
+# Days that each segment's target averages: top sellers learn their daily net units, the long tail its 7-day mean.
+TARGET_DAYS = {"top_seller": 1, "long_tail": 7}
 
 
 @dataclass
 class SegmentModel:
-    """A fitted point model and its residual quantiles for one segment."""
+    """What was learnt for one segment."""
 
     segment: str
-    point: LinearRegressionModel
-    offsets: dict[int, list[float]]  # residual quantile per horizon band and quantile level
+    features: list[str]
+    coefficients: list[float]
+    intercept: float
+    spreads: list[float]  # standard deviation of each feature over the training samples
+    offsets: list[list[float]]  # residual quantiles of each horizon band
+    val_loss: float | None = None  # mean quantile loss in units on samples that it has not seen
 
 
-def _band(step: Column) -> Column:
-    out = F.lit(len(STEP_BANDS) - 1)
-    for i in reversed(range(len(STEP_BANDS) - 1)):
-        out = F.when(step <= STEP_BANDS[i], F.lit(i)).otherwise(out)
-    return out
+MODEL_SCHEMA = ("segment string, features array<string>, coefficients array<double>, intercept double, "
+                "spreads array<double>, offsets array<array<double>>, val_loss double")
+
+
+def model_table(spark: SparkSession, models: Sequence[SegmentModel]) -> DataFrame:
+    """One row per model."""
+    return spark.createDataFrame([tuple(vars(m).values()) for m in models], MODEL_SCHEMA)
+
+
+def read_models(rows: DataFrame) -> list[SegmentModel]:
+    """The models of a small table with the columns of ``model_table``."""
+    names = [part.split()[0] for part in MODEL_SCHEMA.split(", ")]
+    return [SegmentModel(*row) for row in rows.select(*names).orderBy("segment").collect()]
+
 
+def training_dates(origin: dt.date, history: int = HISTORY, horizon: int = HORIZON, stride: int = STRIDE,
+                   start: dt.date = PANEL_START) -> list[dt.date]:
+    """Past origins whose targets end by ``origin``, latest first, back to ``history`` days after ``start``."""
+    last = origin - dt.timedelta(days=horizon)
+    return [last - dt.timedelta(days=back) for back in range(0, max(0, (last - start).days - history) + 1, stride)]
 
-def series_origins(rows: DataFrame, origin: dt.date, target: Column, history: int = HISTORY,
-                   horizon: int = HORIZON, stride: int = STRIDE, start: dt.date = PANEL_START,
-                   last_day: dt.date | None = None) -> DataFrame:
-    """One row per series and sample origin with its features and future arrays.
 
-    ``rows`` are dense daily rows (variant_id, segment, day, net_units,
-    mean_7, mean_30) up to ``origin``. Training origins are
-    ``origin - horizon - k * stride`` back to ``history`` days after ``start``; the forecast origin itself is flagged
-    ``is_origin``. ``ly_target`` holds the 7-day mean 52 weeks before each of
-    the ``horizon`` following days; ``future`` the next ``horizon`` targets
-    (training origins only, unless ``last_day`` lets the origin's own
-    targets in: then the origin row is a validation sample).
+def sample_origins(rows: DataFrame, dates: Sequence[dt.date], interest: DataFrame, plans: DataFrame,
+                   horizon: int = HORIZON, history: int = HISTORY) -> DataFrame:
+    """One row per series and date with its features then, and what follows.
+
+    ``rows`` are dense daily rows (variant_id, segment, cat_key, day, net_units).
+    ``interest`` and ``plans`` hold what other tables knew on each date. ``ly_target``
+    has the 7-day mean 52 weeks before each of the next ``horizon`` days, ``future``
+    their targets; it is null where the rows end before that.
     """
-    last_train = origin - dt.timedelta(days=horizon)
-    whole = (last_train - start).days - history
-    first_train = last_train - dt.timedelta(days=max(0, whole // stride) * stride)
-    lo = first_train - dt.timedelta(days=history + YEAR_LAG)
-    w = Window.partitionBy("variant_id").orderBy("day")
-    r = rows.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(last_day or origin)))
-    r = r.select(
-        "variant_id", "segment", "day", "mean_7", "mean_30",
-        F.avg("net_units").over(w.rowsBetween(-89, 0)).alias("_m90"),
-        F.avg("net_units").over(w.rowsBetween(1 - history, 0)).alias("_m380"),
-        F.lag("mean_7", YEAR_LAG).over(w).alias("_ly_origin"),
-        F.collect_list("mean_7").over(w.rowsBetween(1 - YEAR_LAG, horizon - YEAR_LAG)).alias("ly_target"),
-        F.collect_list(target).over(w.rowsBetween(1, horizon)).alias("future"),
-    )
-    back = F.datediff(F.lit(last_train), F.col("day"))
-    is_train = (F.col("day") >= F.lit(first_train)) & (back >= 0) & (back % stride == 0)
-    is_origin = F.col("day") == F.lit(origin)
-    r = r.where(is_train | is_origin)
-    if last_day is not None:
-        r = r.where(F.size("future") == horizon)
+    first = min(dates) - dt.timedelta(days=history + YEAR_LAG)
+    by_day = Window.partitionBy("variant_id").orderBy("day")
+    series = rows.where(F.col("day") >= F.lit(first)).select(
+        "variant_id", "segment", "cat_key", "day", F.sum("net_units").over(by_day).alias("total")).groupBy("variant_id").agg(
+        F.first("segment").alias("segment"), F.first("cat_key").alias("cat_key"), F.min("day").alias("first_day"),
+        F.sort_array(F.collect_list(F.struct("day", "total"))).alias("days"))
+    series = series.select("variant_id", "segment", "cat_key", "first_day",
+                           F.concat(F.array(F.lit(0.0)), F.col("days.total")).alias("totals"))
+    # totals[n] is the demand of a series' first n days; ``n`` days are known at the date
+    at = series.select("*", F.explode(F.array(*map(F.lit, dates))).alias("sample_origin"))
+    at = at.withColumn("n", F.datediff("sample_origin", "first_day") + 1).where("n between 1 and size(totals) - 1")
+
+    def total(n: Column) -> Column:
+        return F.get("totals", F.greatest(n, F.lit(0)))
+
+    def mean(days: int, back: int = 0) -> Column:
+        end = F.col("n") - back
+        return F.coalesce(F.try_divide(total(end) - total(end - days), F.least(end, F.lit(days))), F.lit(0.0))
+
+    def means(days: Column, back: int = 0) -> Column:
+        """The mean over ``days`` days up to each horizon day, or up to the day ``back`` days before it."""
+        begin = F.col("n") + 2 - back
+        return F.when((begin > days) & (begin + horizon - 2 < F.size("totals")), F.zip_with(
+            F.slice("totals", begin, horizon), F.slice("totals", begin - days, horizon), lambda a, b: (a - b) / days))
+
+    spans = F.element_at(F.create_map(*[F.lit(x) for pair in TARGET_DAYS.items() for x in pair]), F.col("segment"))
+    m90, m380 = mean(90), mean(history)
     # scale: the 90-day mean, else the long mean, else 1 (a series that never sold)
-    scale = F.coalesce(F.when(F.col("_m90") > 0, F.col("_m90")), F.when(F.col("_m380") > 0, F.col("_m380")),
-                       F.lit(1.0))
-    return r.select(
-        "variant_id", "segment", F.col("day").alias("sample_origin"), is_origin.alias("is_origin"),
-        scale.alias("scale"),
-        (F.col("mean_7") / scale).alias("x_m7"), (F.col("mean_30") / scale).alias("x_m30"),
-        (F.col("_m380") / scale).alias("x_m380"),
-        (F.coalesce("_ly_origin", F.lit(0.0)) / scale).alias("x_ly_origin"),
-        "ly_target", "future")
-
-
-def sample_rows(origins: DataFrame, horizon: int = HORIZON, with_target: bool = True) -> DataFrame:
-    """Explode each sample origin into its ``horizon`` steps with the per-step features."""
-    step = F.col("_i") + 1
-    day = F.date_add(F.col("sample_origin"), step)
-    cols = [
-        "variant_id", "segment", "sample_origin", "scale", "x_m7", "x_m30", "x_m380", "x_ly_origin",
-        step.alias("step"), day.alias("day"),
-        (F.coalesce(F.col("_ly"), F.lit(0.0)) / F.col("scale")).alias("x_ly_target"),
-        (step.cast("double") / horizon).alias("x_step"),
-    ]
-    if with_target:
-        cols.append((F.element_at("future", F.col("_i") + 1) / F.col("scale")).alias("z"))
-    out = origins.select("*", F.posexplode("ly_target").alias("_i", "_ly")).select(*cols)
-    dow = F.dayofweek("day")
-    out = out.select("*", *[(dow == k).cast("double").alias(f"x_dow{k}") for k in range(2, 8)])
-    return out.select("*", _band(F.col("step")).alias("band"))
+    scale = F.when(m90 > 0, m90).when(m380 > 0, m380).otherwise(1.0)
+    at = at.select(
+        "variant_id", "segment", "cat_key", "sample_origin", scale.alias("scale"), mean(7).alias("m7"), mean(30).alias("m30"),
+        m380.alias("m380"), mean(7, YEAR_LAG).alias("ly"),
+        F.coalesce(means(F.lit(7), YEAR_LAG), F.array_repeat(F.lit(0.0), horizon)).alias("ly_target"),
+        means(spans).alias("future"))
+    at = at.join(interest, ["variant_id", "sample_origin"], "left").join(plans, ["cat_key", "sample_origin"], "left")
+
+    def scaled(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0.0)) / F.col("scale")
+
+    return at.select(
+        "variant_id", "segment", "sample_origin", "scale", scaled("m7").alias("x_m7"), scaled("m30").alias("x_m30"),
+        scaled("m380").alias("x_m380"), scaled("ly").alias("x_ly_origin"),
+        F.least(scaled("email_lines"), F.lit(MOST_INTEREST)).alias("x_email"),
+        F.least(scaled("carts"), F.lit(MOST_INTEREST)).alias("x_carts"),
+        "ly_target", F.coalesce("plan_ahead", F.array_repeat(F.lit(0.0), horizon)).alias("plan_ahead"), "future")
+
+
+def sample_rows(origins: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each sample origin's horizon days with the features of the day, and the scaled target ``z`` where it is known."""
+    ahead = F.arrays_zip("ly_target", "plan_ahead", F.coalesce("future", F.array().cast("array<double>")).alias("future"))
+    out = origins.select("variant_id", "segment", "sample_origin", "scale", *ORIGIN_FEATURES, F.posexplode(ahead).alias("i", "x"))
+    step, day = F.col("i") + 1, F.date_add("sample_origin", F.col("i") + 1)
+    band = sum(((step > last).cast("int") for last in STEP_BANDS[:-1]), F.lit(0))
+    return out.select(
+        "variant_id", "segment", "scale", *ORIGIN_FEATURES, step.alias("step"), day.alias("day"), band.alias("band"),
+        (F.col("x.ly_target") / F.col("scale")).alias("x_ly_target"), F.col("x.plan_ahead").alias("x_plan"),
+        (step / F.lit(float(horizon))).alias("x_step"),
+        *[(F.dayofweek(day) == k).cast("double").alias(f"x_dow{k}") for k in range(2, 8)],
+        (F.col("x.future") / F.col("scale")).alias("z"))
 
 
 def fit_segment(train: DataFrame, segment: str, quantiles: Sequence[float] = QUANTILES,
                 reg: float = 0.01, accuracy: int = 10000) -> SegmentModel:
     """Fit the point model and the residual quantiles per horizon band on ``train`` rows."""
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        train.where(F.col("z").isNotNull()))
-    lr = LinearRegression(featuresCol="features", labelCol="z", regParam=reg, elasticNetParam=0.0,
-                          solver="normal", standardization=True)
-    point = lr.fit(assembled)
-    resid = point.transform(assembled).select("band", (F.col("z") - F.col("prediction")).alias("_r"))
-    offsets = resid.groupBy("band").agg(
-        F.percentile_approx("_r", F.array(*[F.lit(q) for q in quantiles]), accuracy).alias("offsets"))
-    # one row per horizon band: a table whose size is fixed by the parameters
-    return SegmentModel(segment, point, {r["band"]: list(r["offsets"]) for r in offsets.collect()})
+    known = train.where(F.col("z").isNotNull())
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known).select("features", "z")
+    point = LinearRegression(featuresCol="features", labelCol="z", regParam=reg, elasticNetParam=0.0,
+                             solver="normal", standardization=True).fit(assembled)
+    model = SegmentModel(segment, list(FEATURES), [float(c) for c in point.coefficients], float(point.intercept), [], [])
+    left = known.select("band", (F.col("z") - predicted(model)).alias("r")).groupBy("band").agg(
+        F.percentile_approx("r", F.array(*map(F.lit, quantiles)), accuracy).alias("offsets"))
+    # one row per horizon band, and one of spreads
+    by_band = {row["band"]: sorted(row["offsets"]) for row in left.collect()}
+    model.offsets = [by_band.get(band, [0.0] * len(quantiles)) for band in range(len(STEP_BANDS))]
+    model.spreads = [float(x or 0.0) for x in known.agg(*[F.stddev_samp(c) for c in FEATURES]).first()]
+    return model
+
+
+def predicted(model: SegmentModel) -> Column:
+    """The scaled point forecast of sample rows."""
+    return sum((F.lit(w) * F.col(f) for f, w in zip(model.features, model.coefficients)), F.lit(model.intercept))
 
 
-def score_segment(model: SegmentModel, rows: DataFrame, quantiles: Sequence[float] = QUANTILES) -> DataFrame:
-    """Quantile forecasts (variant_id, day, step, quantile, value) of scored sample rows.
+def score_segment(model: SegmentModel, rows: DataFrame) -> DataFrame:
+    """Quantile forecasts (variant_id, day, step, quantile, value) of sample rows; ``z`` is passed on.
 
     Offsets are sorted within a band, so the values never decrease with the
     quantile index; the floor at 0 keeps that order.
     """
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    pred = model.point.transform(assembled)
-    offsets = rows.sparkSession.createDataFrame(sorted(model.offsets.items()), "band int, offsets array<double>")
-    # one row per horizon band: a fixed, tiny table
-    pred = pred.join(F.broadcast(offsets), "band", "left")
-    q = F.posexplode("offsets").alias("quantile", "_off")
-    out = pred.select("variant_id", "day", "step", "scale", "prediction", q)
-    value = F.greatest(F.lit(0.0), F.col("scale") * (F.col("prediction") + F.col("_off")))
-    return out.select("variant_id", "day", F.col("quantile").cast("int").alias("quantile"),
-                      F.col("step").cast("int").alias("step"), value.alias("value"))
-
-
-def model_table(spark: SparkSession, models: Sequence[SegmentModel], origin: dt.date) -> DataFrame:
-    """The learnt numbers of each segment's model as rows (coefficients and offsets per band)."""
-    point = spark.createDataFrame(
-        [(m.segment, origin, list(FEATURES), [float(c) for c in m.point.coefficients], float(m.point.intercept))
-         for m in models],
-        "segment string, origin date, features array<string>, coefficients array<double>, intercept double")
-    offsets = spark.createDataFrame(
-        [(m.segment, band, off) for m in models for band, off in sorted(m.offsets.items())],
-        "segment string, band int, offsets array<double>")
-    return point.join(offsets, "segment")
-
+    offsets = F.get(F.array(*[F.array(*map(F.lit, own)) for own in model.offsets]), F.col("band"))
+    out = rows.select("variant_id", "day", "step", "scale", "z", predicted(model).alias("point"), F.posexplode(offsets).alias("quantile", "offset"))
+    return out.select("variant_id", "day", "quantile", "step", F.greatest(
+        F.lit(0.0), F.col("scale") * (F.col("point") + F.col("offset"))).alias("value"), (F.col("z") * F.col("scale")).alias("actual"))
 
-def _segment_rows(panel: DataFrame, routing: DataFrame, segments: Sequence[str]) -> DataFrame:
-    routed = routing.where(F.col("segment").isin(*segments)).select("variant_id", "segment")
-    return panel.select("variant_id", "day", "net_units", "mean_7", "mean_30").join(routed, "variant_id")
 
+def mean_loss(scored: DataFrame, quantiles: Sequence[float] = QUANTILES) -> float | None:
+    """Mean quantile loss of scored rows whose actual is known."""
+    level, off = F.get(F.array(*map(F.lit, quantiles)), F.col("quantile")), F.col("actual") - F.col("value")
+    return scored.agg(F.avg(F.greatest(level * off, (level - 1) * off))).first()[0]
 
-def segment_target() -> Column:
-    """What a segment learns: top sellers their daily net units, the long tail its 7-day mean."""
-    return F.when(F.col("segment") == "top_seller", F.col("net_units")).otherwise(F.col("mean_7"))
 
+def fit_models(origins: DataFrame, held_out: dt.date | None, segments: Sequence[str] = MODEL_SEGMENTS,
+               regs: Sequence[float] = (0.01,)) -> list[tuple[float, SegmentModel]]:
+    """For each segment with samples and each regularisation strength, a model of all dates but ``held_out``.
 
-MODEL_SEGMENTS = ("top_seller", "long_tail")
-
+    The samples of that date give its validation loss. ``origins`` is read several times, so it should be stored.
+    """
+    learnt = origins.where(F.col("sample_origin") != F.lit(held_out)) if held_out else origins
+    present = {row["segment"] for row in learnt.where("future is not null").select("segment").distinct().collect()}
+    out = []
+    for segment in [s for s in segments if s in present]:
+        own = F.col("segment") == segment
+        for reg in regs:
+            model = fit_segment(sample_rows(learnt.where(own)), segment, reg=reg)
+            if held_out:
+                unseen = origins.where(own & (F.col("sample_origin") == F.lit(held_out)) & F.col("future").isNotNull())
+                model.val_loss = mean_loss(score_segment(model, sample_rows(unseen)))
+            out.append((reg, model))
+    return out
 
-def fit_models(panel: DataFrame, routing: DataFrame, origin: dt.date, materialize, horizon: int = HORIZON,
-               history: int = HISTORY, segments: Sequence[str] = MODEL_SEGMENTS, reg: float = 0.01,
-               ) -> tuple[list[SegmentModel], DataFrame, DataFrame]:
-    """Fit one model per segment on samples up to ``origin``.
 
-    Returns the models, the (materialised) training samples and the scoring
-    rows at the origin.
-    """
-    rows = _segment_rows(panel, routing, segments)
-    origins = series_origins(rows, origin, segment_target(), history, horizon)
-    train = materialize(sample_rows(origins.where(~F.col("is_origin")), horizon))
-    score_rows = sample_rows(origins.where(F.col("is_origin")), horizon, with_target=False)
-    present = {r["segment"] for r in train.select("segment").distinct().collect()}
-    models = [fit_segment(train.where(F.col("segment") == seg), seg, reg=reg) for seg in segments if seg in present]
-    return models, train, score_rows
-
-
-def quantile_forecast(panel: DataFrame, routing: DataFrame, naive: DataFrame, origin: dt.date,
-                      materialize, horizon: int = HORIZON, history: int = HISTORY,
-                      segments: Sequence[str] = MODEL_SEGMENTS) -> tuple[DataFrame, list[SegmentModel]]:
-    """Forecast seven quantiles for ``horizon`` days of every routed series.
-
-    Naive series take the ``naive`` forecast rows. ``materialize`` cuts the
-    lineage of the sample table (it is read by the fit and the residual
-    pass). Returns the long forecast and the fitted models.
-    """
-    models, _, score_rows = fit_models(panel, routing, origin, materialize, horizon, history, segments)
+def forecast_series(models: Sequence[SegmentModel], origins: DataFrame, naive: DataFrame) -> DataFrame:
+    """The long forecast: series of each model's segment from its model, and the ``naive`` rows as they are."""
     cols = ["variant_id", "day", "quantile", "step", "value", "model_type"]
     out = naive.select(*cols)
-    for m in models:
-        fc = score_segment(m, score_rows.where(F.col("segment") == m.segment))
-        out = out.unionByName(fc.select("*", F.lit(m.segment).alias("model_type")).select(*cols))
-    return out.select(*cols, F.lit(origin + dt.timedelta(days=1)).alias("model_date")), models
-
-
-def training_runs(panel: DataFrame, routing: DataFrame, run_date: dt.date, materialize,
-                  regs: Sequence[float] = (0.001, 0.01, 0.1, 1.0), horizon: int = HORIZON,
-                  history: int = HISTORY, segments: Sequence[str] = MODEL_SEGMENTS,
-                  quantiles: Sequence[float] = QUANTILES) -> DataFrame:
-    """Fit each segment's model once per regularisation strength and score it on a held-out horizon.
-
-    The last ``horizon`` days up to ``run_date`` are held out: models learn
-    from samples whose targets end before them and are scored on the
-    forecast made at their start. One row per segment and run with the mean
-    quantile loss (in units) as ``val_loss`` and a run name carrying the run
-    date and the loss, the way checkpoint files are named.
-    """
-    cut = run_date - dt.timedelta(days=horizon)
-    rows = _segment_rows(panel, routing, segments)
-    origins = materialize(series_origins(rows, cut, segment_target(), history, horizon, last_day=run_date))
-    train = materialize(sample_rows(origins.where(~F.col("is_origin")), horizon))
-    valid = sample_rows(origins.where(F.col("is_origin")), horizon)
-    present = {r["segment"] for r in train.select("segment").distinct().collect()}
-    levels = F.array(*[F.lit(q) for q in quantiles])
-    out = []
-    for seg in [s for s in segments if s in present]:
-        for reg in regs:
-            m = fit_segment(train.where(F.col("segment") == seg), seg, reg=reg)
-            v = valid.where(F.col("segment") == seg)
-            fc = score_segment(m, v).join(v.select("variant_id", "day", (F.col("z") * F.col("scale")).alias("y")),
-                                          ["variant_id", "day"])
-            q = F.element_at(levels, F.col("quantile") + 1)
-            loss = q * F.greatest(F.col("y") - F.col("value"), F.lit(0.0)) + (1 - q) * F.greatest(
-                F.col("value") - F.col("y"), F.lit(0.0))
-            val = fc.agg(F.avg(loss)).first()[0]
-            out.append((run_date, seg, float(reg), None if val is None else float(val)))
-    spark = panel.sparkSession
-    runs = spark.createDataFrame(out, "run_date date, segment string, reg double, val_loss double")
-    name = F.concat_ws("_", F.date_format("run_date", "yyyy-MM-dd"), "segment",
-                       F.concat(F.lit("reg"), F.col("reg").cast("string")), F.lit("val_loss="),
-                       F.format_number("val_loss", 6))
-    return runs.select("run_date", "segment", "reg", "val_loss", F.regexp_replace(name, ",", "").alias("run_name"))
+    for model in models:
+        rows = score_segment(model, sample_rows(origins.where(F.col("segment") == model.segment)))
+        out = out.unionByName(rows.withColumn("model_type", F.lit(model.segment)).select(*cols))
+    return out
 
 
 # Day spans of the mean features, for their implied weight per past day.
 FEATURE_SPANS = {"x_m7": (1, 7), "x_m30": (1, 30), "x_m380": (1, HISTORY), "x_ly_origin": (YEAR_LAG + 1, YEAR_LAG + 1)}
 
 
-def importance_weights(train: DataFrame, models: Sequence[SegmentModel], model_date: dt.date) -> DataFrame:
+def importance_weights(spark: SparkSession, models: Sequence[SegmentModel], model_date: dt.date) -> DataFrame:
     """Variable and lag weights of each segment's point model, as absolute numbers.
 
     A variable's weight is its coefficient times the feature's standard
@@ -267,16 +237,13 @@ def importance_weights(train: DataFrame, models: Sequence[SegmentModel], model_d
     trailing-mean feature evenly over the days it averages (day 0 is the
     origin), so they show how far back the model looks.
     """
-    spark = train.sparkSession
     rows = []
     for m in models:
-        sd = train.where(F.col("segment") == m.segment).agg(
-            *[F.stddev_samp(c).alias(c) for c in FEATURES]).first()
-        var = {f: abs(float(c)) * float(sd[f] or 0.0) for f, c in zip(FEATURES, m.point.coefficients)}
+        var = {f: abs(c) * sd for f, c, sd in zip(m.features, m.coefficients, m.spreads)}
         rows += [(m.segment, model_date, "variable", f, w) for f, w in var.items()]
         lags: dict[int, float] = {}
         for f, (a, b) in FEATURE_SPANS.items():
             for d in range(a, b + 1):
-                lags[d - 1] = lags.get(d - 1, 0.0) + var[f] / (b - a + 1)
+                lags[d - 1] = lags.get(d - 1, 0.0) + var.get(f, 0.0) / (b - a + 1)
         rows += [(m.segment, model_date, "lag", str(d), w) for d, w in sorted(lags.items())]
     return spark.createDataFrame(rows, "model_type string, model_date date, kind string, name string, weight double")

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import (bundles, decompose, evaluation, forecast, model_registry, plan, profiling,
-                                 quantile_model, reports, segments)
+                                 quantile_model, reports, segments, signals)
 from shelfcast.operators import panel as pnl
 from shelfcast.operators.ads import allocate_shared_spend, attribute_ads_to_category, dedupe_search_rows
 from shelfcast.operators.email import EMAIL_FEATURES, email_feature_panel
-from shelfcast.functions.text import plain_key
+from shelfcast.functions.text import norm_category, plain_key
 from shelfcast.plans.channels import EMAIL_FEATURE_PANEL_SQL
 from shelfcast.plans.context import AS_OF, ORIGIN, Context, as_date, materialize
 from shelfcast.plans.sql_common import CATALOG, CURRENT_ORDERS, DAILY_SALES, panel_sql
-from shelfcast.session import work_dir
-from shelfcast.sources.sinks import RunTable, SnapshotTable, new_version
+from shelfcast.session import result_path, work_dir
+from shelfcast.sources.sinks import RunTable, SnapshotTable, append_table, new_version, stored_or_none
 from shelfcast.sources.tables import read_stored
 
 WINDOW_START = dt.date(2023, 12, 2)
@@ -181,10 +181,10 @@ def segment_snapshots(spark: SparkSession, data_dir: str, origin=ORIGIN, out: st
     forms = F.explode(F.when(F.col("trimmed"), F.array(F.lit("full"), F.lit("trimmed"))).otherwise(
         F.array(F.lit("full")))).alias("form")
     snap = rows.select(F.lit(origin).alias("run_date"), "segment", forms, "variant_id", "day", "net_units")
-    root = out or work_dir(spark, "tables", "segment_snapshots")
-    written = RunTable(spark, root, "run_date").store(snap, ["segment"]).where(F.col("run_date") == F.lit(origin))
+    root = out or result_path(spark, data_dir, "segment_snapshots")
+    written = RunTable(spark, root, "run_date").store(snap, ["segment"], [origin]).where(F.col("run_date") == F.lit(origin))
     combined = written.where(F.col("segment").isin("top_seller", "long_tail"))
-    RunTable(spark, root + "_combined", "run_date").store(combined, ["form"])
+    RunTable(spark, root + "_combined", "run_date").store(combined, ["form"], [origin])
     return written.select("run_date", "segment", "form", "variant_id", "day", "net_units")
 
 
@@ -230,57 +230,115 @@ def naive_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFra
     return _naive(Context(spark, data_dir), as_date(origin))
 
 
+def _sample_origins(ctx: Context, routed: DataFrame, dates: Sequence[dt.date], last: dt.date) -> DataFrame:
+    """Series of the model segments at some dates, with what sales, e-mails, web traffic and the plan told on each."""
+    catalog = ctx.catalog().select("variant_id", "sku_key", norm_category("category").alias("cat_key"))
+    series = routed.where(F.col("segment").isin(*quantile_model.MODEL_SEGMENTS)).join(catalog.drop("sku_key"), "variant_id")
+    first = min(dates) - dt.timedelta(days=forecast.HISTORY + quantile_model.YEAR_LAG)
+    rows = ctx.panel_days(first, last).select("variant_id", "day", "net_units").join(series, "variant_id")
+    return quantile_model.sample_origins(
+        rows, dates, signals.interest_by_variant(catalog, ctx.t.email_events, ctx.t.web_traffic, dates),
+        signals.plan_by_category(ctx.t.sales_plan, dates, forecast.HORIZON))
+
+
+def _learn(ctx: Context, origin: dt.date, root: str) -> tuple[list[quantile_model.SegmentModel], DataFrame]:
+    """Fit a model per segment on days up to ``origin`` and store them; also returns the series at all dates used."""
+    dates = quantile_model.training_dates(origin)
+    samples = materialize(_sample_origins(ctx, routed_segments(ctx, origin), [origin, *dates], origin))
+    models = [m for _, m in quantile_model.fit_models(samples, dates[0] if len(dates) > 1 else None)]
+    rows = quantile_model.model_table(ctx.spark, models).select(F.lit(origin).alias("origin"), F.lit(new_version()).alias("version"), "*")
+    append_table(rows.coalesce(1), f"{root}/quantile_models")
+    return models, samples
+
+
+def _stored_models(spark: SparkSession, root: str, origin: dt.date) -> list[quantile_model.SegmentModel]:
+    """Per segment, the stored model of ``origin`` with the lowest validation loss."""
+    schema = f"origin date, version string, {quantile_model.MODEL_SCHEMA}"
+    rows = stored_or_none(lambda: spark.read.schema(schema).parquet(f"{root}/quantile_models"))
+    if rows is None:
+        return []
+    best = Window.partitionBy("segment").orderBy(F.asc_nulls_last("val_loss"), "version")
+    rows = rows.where(F.col("origin") == F.lit(origin)).withColumn("place", F.row_number().over(best)).where("place = 1")
+    return quantile_model.read_models(rows)
+
+
 def quantile_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN, out: str | None = None) -> DataFrame:
     """Seven demand quantiles for 90 days of every routed variant from one global model per segment.
 
-    Top sellers and the long tail are forecast by their segment's model
-    (fitted on days up to the origin only); naive series take the naive
-    forecast. Each fitted model is saved under its segment and origin, its
-    learnt numbers go to the model table, and the long forecast is written as
-    a snapshot table whose rows are returned.
+    Top sellers and the long tail are forecast by their segment's model, fitted
+    on days up to the origin only; beside past demand it knows the e-mail and web
+    interest before each day it learns from, and the sales plan for the days
+    ahead. Naive series take the naive forecast. The models are stored under the
+    origin, and the long forecast is written as a snapshot table.
     """
     ctx = Context(spark, data_dir)
     origin = as_date(origin)
-    panel = ctx.panel(materialized=True)
-    routing = materialize(segments.series_routing(panel, origin))
-    naive = forecast.naive_forecast(panel, routing, origin)
-    fc, models = quantile_model.quantile_forecast(panel, routing, naive, origin, materialize)
-    root = (out or work_dir(spark, "tables")).rstrip("/")
-    version = new_version()
-    for m in models:
-        m.point.write().save(f"{root}/quantile_models/origin={origin}/segment={m.segment}/v={version}")
-    if models:
-        RunTable(spark, f"{root}/quantile_model_weights", "origin").store(quantile_model.model_table(spark, models, origin))
-    return SnapshotTable(spark, f"{root}/quantile_forecast").write(fc)
-
-
-def select_best_model(spark: SparkSession, data_dir: str, run_date=ORIGIN, out: str | None = None) -> DataFrame:
+    root = (out or result_path(spark, data_dir, "forecasts")).rstrip("/")
+    models, samples = _learn(ctx, origin, root)
+    fc = quantile_model.forecast_series(models, samples.where(F.col("sample_origin") == F.lit(origin)), _naive(ctx, origin))
+    return SnapshotTable(spark, f"{root}/quantile_forecast").write(
+        fc.withColumn("model_date", F.lit(origin + dt.timedelta(days=1))))
+
+
+def stored_model_forecast(spark: SparkSession, data_dir: str, model_origin=dt.date(2023, 12, 31), origin=ORIGIN,
+                          out: str | None = None) -> DataFrame:
+    """Forecast from ``origin`` with the models stored for ``model_origin``, without training.
+
+    Of several stored models of a segment the one with the lowest validation loss
+    is used; models are trained first only if none is stored for that day. A
+    segment that had no series then has no model: its series take the naive
+    forecast, and the segment is kept in a table of its own. ``trained_to`` is
+    null for naive forecasts. The long forecast is written as a snapshot table.
+    """
+    ctx = Context(spark, data_dir)
+    model_origin, origin = as_date(model_origin), as_date(origin)
+    root = (out or result_path(spark, data_dir, "forecasts")).rstrip("/")
+    models = _stored_models(spark, root, model_origin)
+    if not models:
+        _learn(Context(spark, data_dir), model_origin, root)
+        models = _stored_models(spark, root, model_origin)
+    routing = _routing(ctx, origin)
+    modelled = F.col("segment").isin(*[m.segment for m in models])
+    missing = routing.where(F.col("segment").isin(*quantile_model.MODEL_SEGMENTS) & ~modelled)
+    SnapshotTable(spark, f"{root}/segments_without_model").write(
+        missing.groupBy("segment").agg(F.count("*").alias("series")).withColumn("model_origin", F.lit(model_origin)))
+    plain = routing.withColumn("segment", F.when(modelled | (F.col("segment") == "dropped"), F.col("segment")).otherwise("naive"))
+    naive = forecast.naive_forecast(_recent(ctx, origin), plain, origin)
+    series = _sample_origins(ctx, plain.select("variant_id", "segment"), [origin], origin)
+    fc = quantile_model.forecast_series(models, series, naive)
+    return SnapshotTable(spark, f"{root}/stored_model_forecast").write(fc.withColumn(
+        "trained_to", F.when(F.col("model_type") != "naive", F.lit(model_origin))))
+
+
+def select_best_model(spark: SparkSession, data_dir: str, run_date=ORIGIN, out: str | None = None,
+                      regs: Sequence[float] = (0.001, 0.01, 0.1, 1.0)) -> DataFrame:
     """Train the day's runs per segment and pick the one with the lowest validation loss.
 
     Each segment's model is trained once per regularisation strength on
     samples ending before the last 90 days up to ``run_date`` and scored on
-    those days. The runs are kept under their date, one table per data
-    folder; the best run of the day per segment is returned.
+    those days. The runs are kept under their date, named by it and their loss the
+    way checkpoint files are; the best run of the day per segment is returned.
     """
     ctx = Context(spark, data_dir)
     run_date = as_date(run_date)
-    panel = ctx.panel(materialized=True)
-    routing = segments.series_routing(panel, run_date)
-    runs = quantile_model.training_runs(panel, routing, run_date, materialize)
-    slot = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    path = (out or work_dir(spark, "tables")).rstrip("/") + f"/training_runs/{slot}"
-    best = model_registry.select_best_model(RunTable(spark, path, "run_date").store(runs), run_date)
+    cut = run_date - dt.timedelta(days=forecast.HORIZON)
+    samples = materialize(_sample_origins(
+        ctx, routed_segments(ctx, run_date), [cut, *quantile_model.training_dates(cut)], run_date))
+    runs = spark.createDataFrame(
+        [(run_date, m.segment, reg, m.val_loss, f"{run_date}_{m.segment}_reg{reg}_val_loss=_{m.val_loss:.6f}")
+         for reg, m in quantile_model.fit_models(samples, cut, regs=regs) if m.val_loss is not None],
+        "run_date date, segment string, reg double, val_loss double, run_name string")
+    table = RunTable(spark, out or result_path(spark, data_dir, "training_runs"), "run_date")
+    best = model_registry.select_best_model(table.store(runs, runs=[run_date]), run_date)
     return best.select("segment", "run_name", "run_date", "reg", "val_loss")
 
 
-def normalize_importance(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
-    """Variable and lag weights of each segment's fitted model as percentages, with model type and date."""
-    ctx = Context(spark, data_dir)
+def normalize_importance(spark: SparkSession, data_dir: str, origin=ORIGIN, out: str | None = None) -> DataFrame:
+    """Variable and lag weights of each segment's stored model as percentages; models are trained if none is stored."""
     origin = as_date(origin)
-    panel = ctx.panel(materialized=True)
-    routing = segments.series_routing(panel, origin)
-    models, train, _ = quantile_model.fit_models(panel, routing, origin, materialize)
-    weights = quantile_model.importance_weights(train, models, origin + dt.timedelta(days=1))
+    root = (out or result_path(spark, data_dir, "forecasts")).rstrip("/")
+    models = _stored_models(spark, root, origin) or _learn(Context(spark, data_dir), origin, root)[0]
+    weights = quantile_model.importance_weights(spark, models, origin + dt.timedelta(days=1))
     return model_registry.normalize_importance(weights)
 
 
@@ -299,8 +357,9 @@ def forecast_run_scores(spark: SparkSession, data_dir: str, out: str | None = No
     Runs are stored under their origin and read back. A variant's day counts
     where its actual is known and its median forecast is above 0.
     """
-    root = (out or work_dir(spark, "tables")).rstrip("/")
-    runs = RunTable(spark, f"{root}/forecast_runs", "origin").store(forecast_backtest(spark, data_dir))
+    root = (out or result_path(spark, data_dir, "backtests")).rstrip("/")
+    origins = forecast.month_starts(BACKTEST_FIRST, BACKTEST_LAST)
+    runs = RunTable(spark, f"{root}/forecast_runs", "origin").store(forecast_backtest(spark, data_dir), runs=origins)
     median = F.max(F.when(F.col("quantile") == 3, F.col("value"))).over(Window.partitionBy("origin", "variant_id", "day"))
     rows = runs.where("actual is not null").withColumn("_median", median).where("_median > 0")
     metrics = ["rows", "mae", "mse", "mape", "smape", "nd", "accuracy", "quantile_loss"]

@@ -6,6 +6,7 @@ without a zone and every "day" in this package is a UTC calendar day.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -84,3 +85,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         )
     root = root.rstrip("/")
     return "/".join([root, "shelfcast", *parts])
+
+
+def result_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps its table ``name``: results of different data folders never share one."""
+    return work_dir(spark, "tables", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12], name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,16 @@ def new_version(after: str | None = None) -> str:
     return f"{number:020d}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_or_none(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None where nothing was written yet; any other error is passed on."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class SnapshotTable:
     """A table stored as immutable snapshots plus an append-only version log."""
 
@@ -38,12 +48,7 @@ class SnapshotTable:
         return f"{self.root}/_versions"
 
     def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.json(self._log, schema="version string, written_at timestamp")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None  # no version written yet
+        return stored_or_none(lambda: self.spark.read.json(self._log, schema="version string, written_at timestamp"))
 
     def current_version(self) -> str | None:
         log = self._versions()
@@ -84,25 +89,40 @@ class SnapshotTable:
 
 
 class RunTable:
-    """Runs of a job side by side, each under the value of one column; storing a run again replaces it for readers."""
+    """Runs of a job side by side, each under the value of one column; storing a run again replaces it for readers.
+
+    A run counts once it is logged, so one that stops halfway changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str, run: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.run = run
 
-    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write the runs in ``df`` and return a reader of all stored runs."""
-        rows = df.withColumn("_stored", F.lit(new_version()))
+    def store(self, df: DataFrame, partition_by: Sequence[str] = (), runs: Sequence | None = None) -> DataFrame:
+        """Write the runs in ``df`` and return a reader of all stored runs.
+
+        ``runs`` names them; a named run without rows is stored as an empty one.
+        """
+        version = new_version()
+        rows = df.withColumn("_stored", F.lit(version))
         rows.write.mode("append").partitionBy(self.run, "_stored", *partition_by).parquet(self.root)
+        if runs is None:
+            # partition values only
+            written = self.spark.read.schema(rows.schema).parquet(self.root).where(F.col("_stored") == version)
+            named = written.select(F.col(self.run).cast("string").alias("run")).distinct()
+        else:
+            named = self.spark.createDataFrame([(str(run),) for run in runs], "run string")
+        named.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").json(f"{self.root}/_runs")
         return self.read(rows.schema).select(df.columns)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
+        log = self.spark.read.json(f"{self.root}/_runs", schema="run string, version string")
+        current = log.groupBy("run").agg(F.max("version").alias("version"))  # one row a run
         rows = reader.parquet(self.root)
-        # partition values only: one row a run
-        current = rows.groupBy(self.run).agg(F.max("_stored").alias("_stored"))
-        return rows.join(F.broadcast(current), [self.run, "_stored"]).drop("_stored")
+        stored = (F.col(self.run).cast("string") == F.col("run")) & (F.col("_stored") == F.col("version"))
+        return rows.join(F.broadcast(current), stored).drop("_stored", "run", "version")
 
 
 class BucketTable:

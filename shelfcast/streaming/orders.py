@@ -13,24 +13,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfcast.operators.cleaning import latest_record
 from shelfcast.operators.orders import ORDER_ORDER
-from shelfcast.sources.sinks import BucketTable, append_table
+from shelfcast.sources.sinks import BucketTable, append_table, stored_or_none
 from shelfcast.sources.tables import utc_timestamps
 
 STATE_COLUMNS = ("_airbyte_orders_hashid", "created_at", "cancelled_at", "updated_at", "currency", "total_price",
                  "test", "_airbyte_emitted_at")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _version_key(prefix: str = "") -> list:
     return [F.col(f"{prefix}{c}") for c in ORDER_ORDER]
 
@@ -91,10 +83,10 @@ def incremental_extract(spark: SparkSession, source: DataFrame, target_path: str
     strictly newer are appended, so re-running never duplicates rows.
     """
     src = source.select(*columns)
-    target = read_if_exists(spark, target_path)
+    target = stored_or_none(lambda: spark.read.parquet(target_path))
     if target is None:
         append_table(src.where(F.col("updated_at") <= F.lit(cut)), target_path)
-        target = read_if_exists(spark, target_path)
+        target = stored_or_none(lambda: spark.read.parquet(target_path))
     mark = high_water_mark(target)
     newer = src if mark is None else src.where(F.col("updated_at") > F.lit(mark))
     append_table(newer, target_path)
@@ -131,7 +123,7 @@ def order_lines_upsert(spark: SparkSession, lines: DataFrame, orders: DataFrame,
 def extend_registry(spark: SparkSession, existing: DataFrame, current: DataFrame, registry_path: str,
                     key: str = "variant_id") -> DataFrame:
     """Append rows whose key the registry has not seen; existing rows are never rewritten."""
-    reg = read_if_exists(spark, registry_path)
+    reg = stored_or_none(lambda: spark.read.parquet(registry_path))
     if reg is None:
         append_table(existing.withColumn("first_seen", F.lit("existing")), registry_path)
         reg = spark.read.parquet(registry_path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.ranking import average_rank
 from shelfcast.operators import ads, listings, reports, segments
+from shelfcast.session import result_path
 from shelfcast.sources.files import read_segment_snapshot
 from shelfcast.sources.sinks import BucketTable, RunTable, SnapshotTable
 
@@ -126,3 +127,17 @@ def test_listing_panel_by_hand(spark):
     out = listings.listing_sales_panel(spark.createDataFrame(rows, columns), D(2024, 1, 1), D(2024, 1, 3)).orderBy("day").collect()
     assert [tuple(r)[3:] for r in out] == [
         (0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0), (6, 4.5, 0.5, 0.5, 0.5, 0.5, 0.5), (0, 4.5, 0.5, 0.0, 0.0, 0.0, 0.0)]
+
+
+def test_an_empty_rerun_replaces_the_run_before(spark, tmp_path):
+    table = RunTable(spark, str(tmp_path / "runs"), "origin")
+    rows = spark.createDataFrame([(D(2024, 1, 1), 1.0), (D(2024, 2, 1), 2.0)], "origin date, value double")
+    assert table.store(rows).count() == 2
+    left = table.store(rows.limit(0), runs=[D(2024, 1, 1)])
+    assert [tuple(r) for r in left.collect()] == [(D(2024, 2, 1), 2.0)]
+    assert table.read().columns == ["value", "origin"]
+
+
+def test_data_folders_keep_their_own_tables(spark):
+    paths = {result_path(spark, folder, "runs") for folder in ("/data/a", "/data/a/", "/data/b")}
+    assert len(paths) == 2
