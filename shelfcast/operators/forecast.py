@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.ranking import sorted_codes
-from shelfcast.operators import segments as seg
 
 # Quantile levels forecast for every series and day, by quantile index 0..6.
 QUANTILES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
@@ -85,24 +84,21 @@ def encode_labels(rows: DataFrame, column: str, train_mask, key: str = "variant_
     return rows.join(codes, column, "left").select(key, column, F.coalesce("_c", F.lit(0)).cast("int").alias("code"))
 
 
-def naive_forecast(panel: DataFrame, routing: DataFrame, origin: dt.date, horizon: int = HORIZON,
-                   keys: Sequence[str] = ("variant_id",)) -> DataFrame:
-    """The origin day's 7-day mean repeated for every horizon day and quantile of naive series."""
-    keys = list(keys)
-    naive = routing.where(F.col("segment") == "naive").select(*keys)
-    level = panel.where(F.col("day") == F.lit(origin)).select(*keys, F.col("mean_7").alias("value"))
-    base = naive.join(level, keys)
-    return expand_horizon(base, F.lit(origin), horizon).select(
-        *keys, "day", "quantile", "step", "value", F.lit("naive").alias("model_type"),
-        F.lit(origin + dt.timedelta(days=1)).alias("model_date"))
+def naive_forecast(routed: DataFrame, last: dt.date, horizon: int = HORIZON) -> DataFrame:
+    """The 7-day mean at the origin for every horizon day and quantile of naive series, with the actual demand.
 
-
-def expand_horizon(base: DataFrame, origin, horizon: int) -> DataFrame:
-    """One row per horizon step (1..horizon) and quantile index (0..6) of each base row."""
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    qs = F.explode(F.sequence(F.lit(0), F.lit(len(QUANTILES) - 1))).alias("quantile")
-    out = base.select("*", steps).select("*", qs)
-    return out.withColumn("day", F.date_add(origin, F.col("step")))
+    ``routed`` are rows of ``route_series`` with ``ahead`` for the horizon; the
+    actual is null after ``last``, the last day that is known.
+    """
+    naive = routed.where("segment = 'naive'").select(
+        "origin", "variant_id", F.col("level").alias("value"), F.map_from_entries("ahead").alias("sold"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    day = F.date_add("origin", F.col("step"))
+    # actuals are looked up per day, before the quantiles multiply the rows
+    days = naive.select("origin", "variant_id", day.alias("day"), "step", "value", F.when(
+        day <= F.lit(last), F.coalesce(F.element_at("sold", day), F.lit(0.0))).alias("actual"))
+    quantiles = F.explode(F.sequence(F.lit(0), F.lit(len(QUANTILES) - 1))).alias("quantile")
+    return days.select("origin", "variant_id", "day", quantiles, "step", "value", "actual")
 
 
 def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
@@ -111,39 +107,3 @@ def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
         out.append(d)
         d = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     return out
-
-
-def backtest_naive(panel: DataFrame, origins: Sequence[dt.date], horizon: int = HORIZON,
-                   days: int = seg.STATS_DAYS, materialize=None, first_sale: DataFrame | None = None) -> DataFrame:
-    """Routing and the naive forecast for many origins in one job.
-
-    Each panel row is tagged with the origins whose statistics window holds it
-    (a handful per row), so all origins are routed by one grouped pass keyed
-    by (origin, variant) instead of one job per origin. ``materialize`` (e.g.
-    a reliable checkpoint) stores the narrow slice of the panel that the
-    statistics, ranks and levels all read. ``first_sale`` (variant_id,
-    first_sale) spares reading the whole panel for it.
-    """
-    lo, hi = min(origins) - dt.timedelta(days=days), max(origins)
-    rows = panel.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi))).select(
-        "variant_id", "day", "net_units", "list_price", "mean_7")
-    if materialize is not None:
-        rows = materialize(rows)
-    # each row names the origins whose window holds it; the origin list is a fixed parameter
-    holding = F.filter(F.array(*map(F.lit, origins)), lambda o: (F.col("day") <= o) & (F.col("day") >= F.date_sub(o, days)))
-    tagged = rows.select("*", F.explode(holding).alias("origin"))
-    keys = ["origin", "variant_id"]
-    stats = seg.series_statistics(tagged, keys=keys, seasonality=False)
-    imp = seg.importance_scores(tagged, keys=["variant_id"], groups=["origin"])
-    first = seg.first_sale_days(panel) if first_sale is None else first_sale
-    routed = seg.route(stats, imp, first, F.col("origin"), keys)
-    naive = routed.where(F.col("segment") == "naive").select(*keys)
-    level = tagged.where(F.col("day") == F.col("origin")).select(*keys, F.col("mean_7").alias("value"))
-    base = naive.join(level, keys)
-    # actuals join per forecast day, before the seven quantiles multiply the rows
-    steps = base.select(*keys, "value", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    steps = steps.select(*keys, "value", F.date_add(F.col("origin"), F.col("step")).alias("day"))
-    actual = panel.select("variant_id", "day", F.col("net_units").alias("actual"))
-    with_actual = steps.join(actual, ["variant_id", "day"], "left")
-    qs = F.explode(F.sequence(F.lit(0), F.lit(len(QUANTILES) - 1))).alias("quantile")
-    return with_actual.select("origin", "variant_id", "day", qs, "value", "actual")

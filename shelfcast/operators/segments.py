@@ -125,44 +125,84 @@ def importance_scores(rows: DataFrame, keys: Sequence[str] = ("variant_id",), gr
     return out.select("*", ((F.col("unit_rank") + F.col("revenue_rank")) / 2).alias("score"))
 
 
-def first_sale_days(panel: DataFrame, keys: Sequence[str] = ("variant_id",)) -> DataFrame:
-    return panel.where(F.col("net_units") > 0).groupBy(*keys).agg(F.min("day").alias("first_sale"))
+def sold_series(rows: DataFrame) -> DataFrame:
+    """One row per variant with its list price and ``sold``, the days with demand in order.
 
-
-def route(stats: DataFrame, importance: DataFrame, first_sale: DataFrame, origin_col: Column,
-          keys: Sequence[str]) -> DataFrame:
-    """Segment per series from zero share, volatility, importance and recency."""
-    keys = list(keys)
-    j = stats.join(importance.select(*keys, F.col("score").alias("importance")), keys, "left").join(
-        first_sale, [k for k in keys if k in first_sale.columns], "left")
-    recent = F.coalesce(F.date_add(F.col("first_sale"), 60) > origin_col, F.lit(False))
-    imp = F.coalesce(F.col("importance"), F.lit(0.0))
-    seg = (
-        F.when(F.col("zero_share") == 100, F.lit("dropped"))
-        .when((F.col("zero_share") > 90) | (F.col("volatility") <= 30) | (imp < 0.8) | recent, F.lit("naive"))
-        .when(F.col("zero_share") > 50, F.lit("long_tail"))
-        .otherwise(F.lit("top_seller"))
-    )
-    return j.select(*keys, "zero_share", "volatility", imp.alias("importance"), recent.alias("recent"),
-                    seg.alias("segment"))
-
-
-def series_routing(panel: DataFrame, origin: dt.date, days: int = STATS_DAYS, materialize=None,
-                   first_sale: DataFrame | None = None) -> DataFrame:
-    """Route each variant to top_seller, long_tail, naive or dropped at ``origin``.
-
-    The statistics read the last ``days`` days of every series several
-    times; ``materialize`` (e.g. a reliable checkpoint) stores that narrow
-    slice once so the panel is not rebuilt for each read. ``first_sale``
-    (variant_id, first_sale) spares reading the whole panel for it.
+    ``rows`` (variant_id, list_price, day, net_units) may leave out days without
+    demand; a variant that never sold needs one row, whose day may be null. What is
+    left out counts as 0, so statistics of any window come from these few entries.
+    """
+    entry = F.when(F.col("day").isNotNull() & (F.col("net_units") != 0), F.struct("day", F.col("net_units").alias("units")))
+    return rows.groupBy("variant_id").agg(
+        F.first("list_price", ignorenulls=True).alias("list_price"), F.sort_array(F.collect_list(entry)).alias("sold"))
+
+
+def _window_statistics(series: DataFrame, origins: Sequence[dt.date], days: int, ahead: int) -> DataFrame:
+    """Per origin and variant, what its days with demand in [origin - days, origin] tell about all of them."""
+    at = series.select("*", F.explode(F.array(*map(F.lit, origins))).alias("origin"))
+    at = at.select(
+        "origin", "variant_id", "list_price",
+        F.get(F.filter("sold", lambda x: x["units"] > 0), F.lit(0))["day"].alias("first_sale"),
+        F.filter("sold", lambda x: (x["day"] >= F.date_sub("origin", days)) & (x["day"] <= F.col("origin"))).alias("inside"),
+        F.filter("sold", lambda x: (x["day"] > F.col("origin")) & (x["day"] <= F.date_add("origin", ahead))).alias("ahead"))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    recent = F.filter("inside", lambda x: x["day"] > F.date_sub("origin", 7))
+    at = at.withColumns({
+        "units": total(F.col("inside.units")), "level": total(F.transform(recent, lambda x: x["units"])) / 7,
+        # the series is trimmed: it starts on its first day with positive demand
+        "since": F.get(F.filter("inside", lambda x: x["units"] > 0), F.lit(0))["day"]})
+    at = at.withColumns({
+        "n": F.datediff("origin", "since") + 1,
+        "values": F.array_sort(F.transform(F.filter("inside", lambda x: x["day"] >= F.col("since")), lambda x: x["units"]))})
+    at = at.withColumns({"zeros": F.col("n") - F.size("values"), "below": F.size(F.filter("values", lambda v: v < 0))})
+
+    def quartile(share: float) -> Column:
+        """The interpolated quartile of all values, the zeros between the negative and the positive ones."""
+        place = (F.col("n") - 1) * F.lit(share)
+
+        def value(k: Column) -> Column:
+            k = k.cast("int")
+            return F.when(k < F.col("below"), F.get("values", k)).when(
+                k < F.col("below") + F.col("zeros"), F.lit(0.0)).otherwise(F.get("values", k - F.col("zeros")))
+
+        low = F.floor(place)
+        return value(low) + (place - low) * (value(F.ceil(place)) - value(low))
+
+    at = at.withColumns({"q1": quartile(0.25), "q3": quartile(0.75)})
+    at = at.withColumns({"low": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "high": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
+    at = at.withColumns({
+        "kept": F.filter("values", lambda v: v.between(F.col("low"), F.col("high"))),
+        "kept_zeros": F.when(F.lit(0.0).between(F.col("low"), F.col("high")), F.col("zeros")).otherwise(0)})
+    at = at.withColumn("count", F.size("kept") + F.col("kept_zeros")).withColumn("mean", F.try_divide(total(F.col("kept")), F.col("count")))
+    squares = total(F.transform("kept", lambda v: (v - F.col("mean")) ** 2)) + F.col("kept_zeros") * F.col("mean") ** 2
+    return at.select(
+        "origin", "variant_id", "list_price", "first_sale", "ahead", "units", "level",
+        F.coalesce(100.0 * F.try_divide(F.col("zeros"), F.col("n")), F.lit(100.0)).alias("zero_share"),
+        F.coalesce(_volatility(F.col("mean"), F.sqrt(F.try_divide(squares, F.col("count") - 1)), F.col("count")), F.lit(0.0)).alias("volatility"))
+
+
+def route_series(series: DataFrame, origins: Sequence[dt.date], days: int = STATS_DAYS, ahead: int = 0) -> DataFrame:
+    """Route each variant to top_seller, long_tail, naive or dropped, at every origin at once.
+
+    ``series`` are those of ``sold_series`` up to the last origin or beyond.
+    ``level`` is the mean demand of the 7 days up to the origin, and ``ahead`` has the
+    days with demand among the next ``ahead`` ones.
     """
-    rows = window_rows(panel, origin - dt.timedelta(days=days), origin).select(
-        "variant_id", "day", "net_units", "list_price")
-    if materialize is not None:
-        rows = materialize(rows)
-    stats = series_statistics(rows, seasonality=False)
-    imp = importance_scores(rows)
-    return route(stats, imp, first_sale_days(panel) if first_sale is None else first_sale, F.lit(origin), ["variant_id"])
+    stats = _window_statistics(series, origins, days, ahead)
+    ranks = importance_scores(stats.select("origin", "variant_id", F.col("units").alias("net_units"), "list_price"), groups=["origin"])
+    j = stats.join(ranks.select("origin", "variant_id", F.col("score").alias("importance")), ["origin", "variant_id"])
+    recent = F.coalesce(F.date_add("first_sale", 60) > F.col("origin"), F.lit(False))
+    importance = F.coalesce("importance", F.lit(0.0))
+    segment = (
+        F.when(F.col("zero_share") == 100, "dropped")
+        .when((F.col("zero_share") > 90) | (F.col("volatility") <= 30) | (importance < 0.8) | recent, "naive")
+        .when(F.col("zero_share") > 50, "long_tail")
+        .otherwise("top_seller"))
+    return j.select("origin", "variant_id", "zero_share", "volatility", importance.alias("importance"), recent.alias("recent"),
+                    segment.alias("segment"), "level", "ahead")
 
 
 def demand_statistics(panel: DataFrame, origin: dt.date, days: int = STATS_DAYS) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import catalog as cat
 from shelfcast.operators import orders as ords
 from shelfcast.operators import panel as pnl
+from shelfcast.operators.segments import sold_series
 from shelfcast.session import checkpoint_dir
 from shelfcast.sources.tables import Tables
 
@@ -83,11 +84,19 @@ class Context:
         rows = pnl.shop_sales_panel(self.catalog(), self.stored_sales(), start, last)
         return window(rows, first, last).select("variant_id", "day", "list_price", "net_units", "mean_7")
 
+    def sold_series(self) -> DataFrame:
+        """Each variant's list price and days with demand up to ``AS_OF``, stored once."""
+        return self._memo("sold", lambda: self._sold_series())
+
+    def _sold_series(self) -> DataFrame:
+        sales = window(self._cache.get("stored_sales") or self.daily_sales(), pnl.PANEL_START, AS_OF)
+        variants = self.catalog().select("variant_id", "sku_key", F.col("price").alias("list_price"))
+        return materialize(sold_series(variants.join(sales.select("sku_key", "day", "net_units"), "sku_key", "left")))
+
     def first_sales(self) -> DataFrame:
-        """First panel day with demand of each variant that has one, from the daily sales alone."""
-        sold = window(self.stored_sales(), pnl.PANEL_START, AS_OF).where(F.col("net_units") > 0)
-        first = sold.groupBy("sku_key").agg(F.min("day").alias("first_sale"))
-        return self.catalog().select("variant_id", "sku_key").join(first, "sku_key").select("variant_id", "first_sale")
+        """First panel day with demand of each variant that has one."""
+        sold = F.get(F.filter("sold", lambda x: x["units"] > 0), F.lit(0))
+        return self.sold_series().select("variant_id", sold["day"].alias("first_sale")).where("first_sale is not null")
 
     def denormalized_lines(self) -> DataFrame:
         return self._memo("denorm", lambda: ords.denormalize_order_lines(self.t.order_lines, self.t.shop_orders))

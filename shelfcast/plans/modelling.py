@@ -31,15 +31,14 @@ CAPACITY = 0.7
 PANEL_REQUIRED = ("variant_id", "day", "time_idx", *pnl.PANEL_COLUMNS[2:])
 
 
-def _recent(ctx: Context, origin: dt.date) -> DataFrame:
-    """The days that routing and the naive forecast look at, stored once for all that read them."""
-    return ctx._memo(("recent", origin), lambda: materialize(
-        ctx.panel_days(origin - dt.timedelta(days=segments.STATS_DAYS), origin)))
+def _routed(ctx: Context, origin: dt.date) -> DataFrame:
+    """Every variant's segment at the origin, its level then and its days with demand over the horizon."""
+    return ctx._memo(("routed", origin), lambda: materialize(
+        segments.route_series(ctx.sold_series(), [origin], ahead=forecast.HORIZON)))
 
 
 def _routing(ctx: Context, origin: dt.date) -> DataFrame:
-    return ctx._memo(("routing", origin), lambda: segments.series_routing(
-        _recent(ctx, origin), origin, first_sale=ctx.first_sales()))
+    return _routed(ctx, origin).drop("origin", "level", "ahead")
 
 
 def routed_segments(ctx: Context, origin: dt.date) -> DataFrame:
@@ -47,17 +46,20 @@ def routed_segments(ctx: Context, origin: dt.date) -> DataFrame:
     return _routing(ctx, origin).where(F.col("segment") != "dropped").select("variant_id", "segment")
 
 
+def _naive_rows(routed: DataFrame, origin: dt.date) -> DataFrame:
+    return forecast.naive_forecast(routed, AS_OF).select(
+        "variant_id", "day", "quantile", "step", "value", F.lit("naive").alias("model_type"),
+        F.lit(origin + dt.timedelta(days=1)).alias("model_date"))
+
+
 def _naive(ctx: Context, origin: dt.date) -> DataFrame:
-    return ctx._memo(("naive", origin), lambda: forecast.naive_forecast(
-        _recent(ctx, origin), _routing(ctx, origin), origin))
+    return _naive_rows(_routed(ctx, origin), origin)
 
 
 def _pairs(ctx: Context, origin: dt.date) -> DataFrame:
     """Naive forecast rows with the actual net units of their day (y) and the forecast (p)."""
-    ahead = ctx.panel_days(origin + dt.timedelta(days=1), origin + dt.timedelta(days=forecast.HORIZON))
-    y = ahead.select("variant_id", "day", F.col("net_units").alias("y"))
-    return _naive(ctx, origin).join(y, ["variant_id", "day"]).select(
-        "variant_id", "day", "quantile", "y", F.col("value").alias("p"))
+    return forecast.naive_forecast(_routed(ctx, origin), AS_OF).where("actual is not null").select(
+        "variant_id", "day", "quantile", F.col("actual").alias("y"), F.col("value").alias("p"))
 
 
 # quality
@@ -157,6 +159,7 @@ def training_windows(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataF
     """Sliding training samples of top-seller and long-tail series, last horizon for validation."""
     ctx = Context(spark, data_dir)
     origin = as_date(origin)
+    ctx.stored_sales()
     routed = _routing(ctx, origin).where(F.col("segment").isin("top_seller", "long_tail")).select("variant_id")
     series = ctx.panel().where(F.col("day") <= F.lit(origin)).join(routed, "variant_id", "left_semi")
     return forecast.training_windows(series.select("variant_id", "day", "net_units"))
@@ -170,6 +173,7 @@ def segment_snapshots(spark: SparkSession, data_dir: str, origin=ORIGIN, out: st
     """
     ctx = Context(spark, data_dir)
     origin = as_date(origin)
+    ctx.stored_sales()
     routed = routed_segments(ctx, origin)
     end = origin + dt.timedelta(days=200)
     future = ctx.spine().where((F.col("day") > F.lit(AS_OF)) & (F.col("day") <= F.lit(end))).select(
@@ -243,6 +247,7 @@ def _sample_origins(ctx: Context, routed: DataFrame, dates: Sequence[dt.date], l
 
 def _learn(ctx: Context, origin: dt.date, root: str) -> tuple[list[quantile_model.SegmentModel], DataFrame]:
     """Fit a model per segment on days up to ``origin`` and store them; also returns the series at all dates used."""
+    ctx.stored_sales()
     dates = quantile_model.training_dates(origin)
     samples = materialize(_sample_origins(ctx, routed_segments(ctx, origin), [origin, *dates], origin))
     models = [m for _, m in quantile_model.fit_models(samples, dates[0] if len(dates) > 1 else None)]
@@ -297,13 +302,14 @@ def stored_model_forecast(spark: SparkSession, data_dir: str, model_origin=dt.da
     if not models:
         _learn(Context(spark, data_dir), model_origin, root)
         models = _stored_models(spark, root, model_origin)
-    routing = _routing(ctx, origin)
+    ctx.stored_sales()
+    routing = _routed(ctx, origin)
     modelled = F.col("segment").isin(*[m.segment for m in models])
     missing = routing.where(F.col("segment").isin(*quantile_model.MODEL_SEGMENTS) & ~modelled)
     SnapshotTable(spark, f"{root}/segments_without_model").write(
         missing.groupBy("segment").agg(F.count("*").alias("series")).withColumn("model_origin", F.lit(model_origin)))
     plain = routing.withColumn("segment", F.when(modelled | (F.col("segment") == "dropped"), F.col("segment")).otherwise("naive"))
-    naive = forecast.naive_forecast(_recent(ctx, origin), plain, origin)
+    naive = _naive_rows(plain, origin)
     series = _sample_origins(ctx, plain.select("variant_id", "segment"), [origin], origin)
     fc = quantile_model.forecast_series(models, series, naive)
     return SnapshotTable(spark, f"{root}/stored_model_forecast").write(fc.withColumn(
@@ -321,6 +327,7 @@ def select_best_model(spark: SparkSession, data_dir: str, run_date=ORIGIN, out:
     """
     ctx = Context(spark, data_dir)
     run_date = as_date(run_date)
+    ctx.stored_sales()
     cut = run_date - dt.timedelta(days=forecast.HORIZON)
     samples = materialize(_sample_origins(
         ctx, routed_segments(ctx, run_date), [cut, *quantile_model.training_dates(cut)], run_date))
@@ -344,11 +351,9 @@ def normalize_importance(spark: SparkSession, data_dir: str, origin=ORIGIN, out:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive forecasts from every month start 2022-01 to 2024-03, with actuals, in one job."""
-    ctx = Context(spark, data_dir)
     origins = forecast.month_starts(BACKTEST_FIRST, BACKTEST_LAST)
-    rows = materialize(ctx.panel_days(min(origins) - dt.timedelta(days=segments.STATS_DAYS),
-                                      max(origins) + dt.timedelta(days=forecast.HORIZON)))
-    return forecast.backtest_naive(rows, origins, first_sale=ctx.first_sales())
+    routed = segments.route_series(Context(spark, data_dir).sold_series(), origins, ahead=forecast.HORIZON)
+    return forecast.naive_forecast(routed, AS_OF).drop("step")
 
 
 def forecast_run_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -419,8 +424,8 @@ def weekly_category_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN)
 def forecast_with_history(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
     """Panel with actual and per-quantile forecast revenue side by side."""
     ctx = Context(spark, data_dir)
-    naive = _naive(ctx, as_date(origin))  # first, so that the panel uses the stored sales
-    return reports.forecast_with_history(ctx.panel(), naive, ctx.catalog(), AS_OF)
+    ctx.stored_sales()  # first, so that all parts use them
+    return reports.forecast_with_history(ctx.panel(), _naive(ctx, as_date(origin)), ctx.catalog(), AS_OF)
 
 
 def adjusted_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
@@ -432,6 +437,7 @@ def adjusted_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN) -> Data
     """
     ctx = Context(spark, data_dir)
     origin = as_date(origin)
+    ctx.stored_sales()
     naive = _naive(ctx, origin)
     spine = ctx.spine().select("variant_id", "day").join(
         _routing(ctx, origin).where("segment = 'naive'").select("variant_id"), "variant_id", "left_semi")
