@@ -6,11 +6,11 @@ country (or city) and metric, the wide form the modelling table joins by day.
 
 Fill rules, as the features were defined:
 
-* country indicators are carried forward per country over missing values,
-  then 0; days without a row are 0;
+* country indicators are carried forward over missing values and days, then 0;
 * regional series are averaged per country and day, carried forward, then 0;
   a day without a row takes the next day that has one (the day table was
-  walked from the latest day back), and days after the last row are 0.
+  walked from the latest day back), and days after the last row are 0. With
+  ``forward`` such a day takes the latest earlier one instead.
 
 Pivots name their values explicitly, so the output schema never depends on
 the data and Spark does not need an extra pass to find the pivot values.
@@ -27,10 +27,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-# Countries and cities the features were built for.
-COUNTRIES = ("de", "at", "ch")
-CITIES = ("Berlin", "Hamburg", "Munich", "Vienna", "Zurich")
-
 # Country indicators kept from the pandemic data, plus the derived hospital load.
 COUNTRY_METRICS = (
     "new_cases_smoothed_per_million", "new_deaths_smoothed_per_million", "people_vaccinated_per_hundred",
@@ -76,56 +72,55 @@ def _carry_forward_per_key(df: DataFrame, key: str, day: str, metrics: Sequence[
                                  for m in metrics])
 
 
-def country_indicators(df: DataFrame, days: DataFrame, countries: Sequence[str] = COUNTRIES,
+def country_indicators(df: DataFrame, days: DataFrame, countries: Sequence[str],
                        metrics: Sequence[str] = COUNTRY_METRICS, country: str = "country",
                        day: str = "day") -> DataFrame:
     """Country indicators per day, one column ``{country}_{metric}``.
 
     ``df`` is long: one row per country and day with the raw metrics, plus
     ``hosp_patients_per_million`` and ``hospital_beds_per_thousand`` from
-    which ``hosp_beds_capacity_per_million`` is derived. Values are carried
-    forward per country, then 0; days of ``days`` without a row are 0.
+    which ``hosp_beds_capacity_per_million`` is derived. Missing values, and days
+    of ``days`` without a row, keep the country's latest earlier value, else 0.
     """
     raw = df.where(F.col(country).isin(*countries))
     derived = {"hosp_beds_capacity_per_million": hospital_load(
         F.col("hosp_patients_per_million"), F.col("hospital_beds_per_thousand"))}
     long = raw.select(country, F.to_date(day).alias(day),
                       *[(derived[m] if m in derived else F.col(m)).cast("double").alias(m) for m in metrics])
-    filled = _carry_forward_per_key(long, country, day, metrics)
-    wide = _pivot_wide(filled, country, countries, metrics, day)
-    out = days.select(day).distinct().join(wide, day, "left")
-    cols = [c for c in wide.columns if c != day]
-    return out.select(day, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
+    return _fill_days(_pivot_wide(long, country, countries, metrics, day), days, day, forward=True)
 
 
-def _fill_from_next_day(wide: DataFrame, days: DataFrame, day: str) -> DataFrame:
-    """Left-join ``wide`` onto the days; a missing day takes the next day with a row, else 0."""
-    out = days.select(day).distinct().join(wide, day, "left")
-    cols = [c for c in wide.columns if c != day]
-    # one row per day of the day table: a global window over a table bounded by the date range
-    w = Window.orderBy(day).rowsBetween(0, Window.unboundedFollowing)
-    return out.select(day, *[F.coalesce(F.first(c, ignorenulls=True).over(w), F.lit(0.0)).alias(c)
-                             for c in cols])
+def _fill_days(wide: DataFrame, days: DataFrame, day: str, forward: bool) -> DataFrame:
+    """``wide`` on the days of ``days``; a gap takes the latest earlier value, or the next later one, else 0."""
+    wanted = days.select(day, F.lit(True).alias("_wanted")).distinct()
+    out = wanted.join(wide, day, "full")  # rows outside the days count for the first and last of them
+    # one row per day: a global window over a table bounded by the date range
+    w = Window.orderBy(day)
+    w = w.rowsBetween(Window.unboundedPreceding, 0) if forward else w.rowsBetween(0, Window.unboundedFollowing)
+    pick = F.last if forward else F.first
+    filled = out.select(day, "_wanted", *[
+        F.coalesce(pick(c, ignorenulls=True).over(w), F.lit(0.0)).alias(c) for c in wide.columns if c != day])
+    return filled.where("_wanted").drop("_wanted")
 
 
-def regional_daily_mean(df: DataFrame, days: DataFrame, countries: Sequence[str] = COUNTRIES,
+def regional_daily_mean(df: DataFrame, days: DataFrame, countries: Sequence[str],
                         metrics: Sequence[str] = MOBILITY_METRICS, country: str = "country",
-                        day: str = "day") -> DataFrame:
+                        day: str = "day", forward: bool = False) -> DataFrame:
     """Regions averaged per country and day, one column ``{country}_{metric}``.
 
     Per country the daily means are carried forward, then 0. A day of
-    ``days`` without a row takes the next day that has one; days after the
-    data ends are 0.
+    ``days`` without a row takes the next day that has one, and days after the
+    data ends are 0; with ``forward`` it takes the latest earlier one.
     """
     means = df.where(F.col(country).isin(*countries)).groupBy(country, F.to_date(day).alias(day)).agg(
         *[F.avg(F.col(m).cast("double")).alias(m) for m in metrics])
     filled = _carry_forward_per_key(means, country, day, metrics)
-    return _fill_from_next_day(_pivot_wide(filled, country, countries, metrics, day), days, day)
+    return _fill_days(_pivot_wide(filled, country, countries, metrics, day), days, day, forward)
 
 
 def unpivot_date_columns(df: DataFrame, days: DataFrame, id_col: str, date_cols: Sequence[str],
                          value_name: str, ids: Sequence[str], date_format: str = "ddMMMyyyy",
-                         day: str = "day") -> DataFrame:
+                         day: str = "day", forward: bool = False) -> DataFrame:
     """A table with one column per date becomes a daily series per id, one column ``{id}_{value_name}``.
 
     Values are carried forward per id, then 0; days without a value take the
@@ -135,10 +130,10 @@ def unpivot_date_columns(df: DataFrame, days: DataFrame, id_col: str, date_cols:
     long = long.select(id_col, F.to_date(F.col("_date"), date_format).alias(day),
                        F.col(value_name).cast("double").alias(value_name))
     filled = _carry_forward_per_key(long, id_col, day, [value_name])
-    return _fill_from_next_day(_pivot_wide(filled, id_col, ids, [value_name], day), days, day)
+    return _fill_days(_pivot_wide(filled, id_col, ids, [value_name], day), days, day, forward)
 
 
-def weather_by_city(payloads: DataFrame, days: DataFrame, cities: Sequence[str] = CITIES,
+def weather_by_city(payloads: DataFrame, days: DataFrame, cities: Sequence[str],
                     city: str = "city", payload: str = "payload", day: str = "day") -> DataFrame:
     """Humidity, rain and minimum and maximum temperature per city and day as ``{city}_{field}`` columns.
 

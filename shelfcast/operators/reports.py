@@ -79,6 +79,21 @@ def adjusted_forecast(forecast: DataFrame, trend: DataFrame, ratios: DataFrame,
                     (F.col("value") * zc * F.lit(market_factor) * br).alias("adjusted"))
 
 
+def plan_lines(planned: DataFrame, sold: DataFrame, spend: DataFrame, ahead: DataFrame, capacity: float) -> DataFrame:
+    """The return that the plan asks for and the most that stock and staff can serve, in percent.
+
+    ``planned`` holds (category, day, sales_target in units, list_price, budget).
+    Units count at the day's mean price in ``sold``, or the list price where nothing
+    is known yet. The target is set against the day's ``spend``, the capacity, a share
+    of the highest forecast revenue ``most``, against the budget.
+    """
+    keys = ["category", "day"]
+    j = planned.join(sold.select(*keys, "price"), keys, "left").join(spend, keys, "left").join(ahead.select(*keys, "most"), keys, "left")
+    return j.select(
+        *keys, F.when(F.col("spend") > 0, 100.0 * F.col("sales_target") * F.coalesce("price", "list_price") / F.col("spend")).alias("target_roas"),
+        F.when(F.col("budget") > 0, 100.0 * capacity * F.col("most") / F.col("budget")).alias("capacity_roas"))
+
+
 def roas_timeline(revenue: DataFrame, spend: DataFrame, plan_daily: DataFrame, as_of: dt.date) -> DataFrame:
     """Return on ad spend per category and day, historic up to ``as_of`` and forecast after.
 

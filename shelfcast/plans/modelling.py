@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import (bundles, decompose, evaluation, forecast, model_registry, plan, profiling,
                                  quantile_model, reports, segments, signals)
 from shelfcast.operators import panel as pnl
-from shelfcast.operators.ads import allocate_shared_spend, attribute_ads_to_category, dedupe_search_rows
+from shelfcast.operators.ads import attribute_ads_to_category, dedupe_ad_days, dedupe_search_rows, split_by_demand
 from shelfcast.operators.email import EMAIL_FEATURES, email_feature_panel
 from shelfcast.functions.text import norm_category, plain_key
 from shelfcast.plans.channels import EMAIL_FEATURE_PANEL_SQL
@@ -285,6 +285,21 @@ def quantile_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN, out: st
         fc.withColumn("model_date", F.lit(origin + dt.timedelta(days=1))))
 
 
+def _forecast_with_stored(ctx: Context, model_origin: dt.date, origin: dt.date, root: str) -> tuple[DataFrame, DataFrame]:
+    """The forecast of all routed series with the models of ``model_origin``, and the segments that lack one."""
+    models = _stored_models(ctx.spark, root, model_origin)
+    if not models:
+        _learn(ctx, model_origin, root)
+        models = _stored_models(ctx.spark, root, model_origin)
+    routing = _routed(ctx, origin)
+    modelled = F.col("segment").isin(*[m.segment for m in models])
+    missing = routing.where(F.col("segment").isin(*quantile_model.MODEL_SEGMENTS) & ~modelled).groupBy("segment").agg(
+        F.count("*").alias("series")).withColumn("model_origin", F.lit(model_origin))
+    plain = routing.withColumn("segment", F.when(modelled | (F.col("segment") == "dropped"), F.col("segment")).otherwise("naive"))
+    series = _sample_origins(ctx, plain.select("variant_id", "segment"), [origin], origin)
+    return quantile_model.forecast_series(models, series, _naive_rows(plain, origin)), missing
+
+
 def stored_model_forecast(spark: SparkSession, data_dir: str, model_origin=dt.date(2023, 12, 31), origin=ORIGIN,
                           out: str | None = None) -> DataFrame:
     """Forecast from ``origin`` with the models stored for ``model_origin``, without training.
@@ -298,20 +313,9 @@ def stored_model_forecast(spark: SparkSession, data_dir: str, model_origin=dt.da
     ctx = Context(spark, data_dir)
     model_origin, origin = as_date(model_origin), as_date(origin)
     root = (out or result_path(spark, data_dir, "forecasts")).rstrip("/")
-    models = _stored_models(spark, root, model_origin)
-    if not models:
-        _learn(Context(spark, data_dir), model_origin, root)
-        models = _stored_models(spark, root, model_origin)
     ctx.stored_sales()
-    routing = _routed(ctx, origin)
-    modelled = F.col("segment").isin(*[m.segment for m in models])
-    missing = routing.where(F.col("segment").isin(*quantile_model.MODEL_SEGMENTS) & ~modelled)
-    SnapshotTable(spark, f"{root}/segments_without_model").write(
-        missing.groupBy("segment").agg(F.count("*").alias("series")).withColumn("model_origin", F.lit(model_origin)))
-    plain = routing.withColumn("segment", F.when(modelled | (F.col("segment") == "dropped"), F.col("segment")).otherwise("naive"))
-    naive = _naive_rows(plain, origin)
-    series = _sample_origins(ctx, plain.select("variant_id", "segment"), [origin], origin)
-    fc = quantile_model.forecast_series(models, series, naive)
+    fc, missing = _forecast_with_stored(ctx, model_origin, origin, root)
+    SnapshotTable(spark, f"{root}/segments_without_model").write(missing)
     return SnapshotTable(spark, f"{root}/stored_model_forecast").write(fc.withColumn(
         "trained_to", F.when(F.col("model_type") != "naive", F.lit(model_origin))))
 
@@ -451,47 +455,47 @@ def adjusted_forecast(spark: SparkSession, data_dir: str, origin=ORIGIN) -> Data
     return reports.adjusted_forecast(naive, trend, ratios, ctx.catalog())
 
 
-def roas_timeline(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataFrame:
+def roas_timeline(spark: SparkSession, data_dir: str, origin=ORIGIN, out: str | None = None) -> DataFrame:
     """Historic and forecast return on ad spend per category and day with plan lines.
 
-    History: panel revenue over social spend (attributed, and its category's
-    share of the rest) plus search spend (by product item). Forecast: median naive revenue over the plan's
-    daily social and search budget. Target: daily sales target over the daily
-    budget; capacity: 0.7 of the top-quantile forecast revenue over the budget.
-    All returns are in percent of the spend.
+    History: panel revenue over social spend (attributed by ad names) plus search
+    spend (by product item); what belongs to no category is split by the day's
+    demand. Forecast: median revenue of all routed series, from the models stored
+    for the origin or trained now, over the plan's daily social and search budget.
+    Target: the plan's daily units at the category's mean price over the day's
+    spend or budget; capacity: 0.7 of the top-quantile forecast revenue over the
+    budget. All returns are in percent of the spend.
     """
     ctx = Context(spark, data_dir)
     origin = as_date(origin)
+    ctx.stored_sales()
+    known = F.col("day") <= F.lit(origin)
     cat = ctx.catalog().select("variant_id", "category", "sku_key", F.col("price").alias("list_price"))
-    hist_rev = ctx.panel().where(F.col("day") <= F.lit(origin)).groupBy("category", "day").agg(
-        F.sum(F.col("net_units") * F.col("price")).alias("revenue"))
-    fc = _naive(ctx, origin).join(cat, "variant_id")
-    fc_rev = fc.groupBy("category", "day").agg(
-        F.sum(F.when(F.col("quantile") == 3, F.col("value") * F.col("list_price"))).alias("revenue"),
-        F.sum(F.when(F.col("quantile") == 6, F.col("value") * F.col("list_price"))).alias("_cap_rev"))
-    revenue = hist_rev.unionByName(fc_rev.select("category", "day", "revenue"))
-    demand = ctx.panel().groupBy("category", "day").agg(F.sum("mean_7").alias("demand"))
-    social = allocate_shared_spend(ctx.t.ad_insights, attribute_ads_to_category(ctx.t.ad_insights, ctx.catalog()), demand).select(
-        "category", "day", F.col("total").alias("spend"))
-    search = dedupe_search_rows(ctx.t.search_ad_stats).where(F.col("segments_product_item_id").isNotNull()).select(
+    sold = materialize(ctx.panel().where(known).groupBy("category", "day").agg(
+        F.sum(F.col("net_units") * F.col("price")).alias("revenue"), F.avg("price").alias("price"), F.sum("mean_7").alias("demand")))
+    root = (out or result_path(spark, data_dir, "forecasts")).rstrip("/")
+    fc = _forecast_with_stored(ctx, origin, origin, root)[0].where("quantile in (3, 6)").join(cat, "variant_id")
+    worth = F.col("value") * F.col("list_price")
+    ahead = materialize(fc.groupBy("category", "day").agg(
+        F.sum(F.when(F.col("quantile") == 3, worth)).alias("revenue"), F.sum(F.when(F.col("quantile") == 6, worth)).alias("most")))
+
+    social = dedupe_ad_days(ctx.t.ad_insights).join(attribute_ads_to_category(ctx.t.ad_insights, ctx.catalog()), "ad_id", "left").select(
+        "category", F.col("date_start").alias("day"), "spend")
+    items = cat.groupBy("sku_key").agg(F.min("category").alias("category"))
+    search = dedupe_search_rows(ctx.t.search_ad_stats).select(
         plain_key("segments_product_item_id").alias("sku_key"), F.col("segments_date").alias("day"),
-        (F.col("metrics_cost_micros") / 1e6).alias("spend")).join(
-        cat.groupBy("sku_key").agg(F.min("category").alias("category")), "sku_key")
-    hist_spend = social.select("category", "day", "spend").unionByName(search.select("category", "day", "spend"))
-    hist_spend = hist_spend.where(F.col("day") <= F.lit(origin)).groupBy("category", "day").agg(
-        F.sum("spend").alias("spend"))
-    daily = plan.daily_category_plan(ctx.t.sales_plan, dt.date(1900, 1, 1), dt.date(9999, 12, 31))
-    budget = F.coalesce(F.col("social_budget"), F.lit(0.0)) + F.coalesce(F.col("search_budget"), F.lit(0.0))
-    names = ctx.catalog().where(F.col("category").isNotNull()).select(
-        "category", F.lower(F.trim("category")).alias("cat_key")).distinct()
-    plan_daily = daily.join(names, "cat_key").select("category", "day", budget.alias("_budget"), "sales_target")
-    fc_spend = plan_daily.where(F.col("day") > F.lit(origin)).select(
-        "category", "day", F.col("_budget").alias("spend"))
-    spend = hist_spend.unionByName(fc_spend)
-    lines = plan_daily.join(fc_rev.select("category", "day", "_cap_rev"), ["category", "day"], "left").select(
-        "category", "day",
-        F.when(F.col("_budget") > 0, 100.0 * F.col("sales_target") / F.col("_budget")).alias("target_roas"),
-        F.when(F.col("_budget") > 0, CAPACITY * 100.0 * F.col("_cap_rev") / F.col("_budget")).alias("capacity_roas"))
+        (F.col("metrics_cost_micros") / 1e6).alias("spend")).join(items, "sku_key", "left").select("category", "day", "spend")
+    spent = split_by_demand(social.unionByName(search).where(known).withColumn("category", F.coalesce("category", F.lit("Rest"))), sold)
+
+    names = cat.where("category is not null").groupBy("category").agg(F.avg("list_price").alias("list_price")).withColumn(
+        "cat_key", norm_category("category"))
+    budget = F.coalesce("social_budget", F.lit(0.0)) + F.coalesce("search_budget", F.lit(0.0))
+    planned = plan.daily_category_plan(ctx.t.sales_plan).join(names, "cat_key").select(
+        "category", "day", "list_price", "sales_target", budget.alias("budget"))
+    spend = spent.select("category", "day", F.col("total").alias("spend")).unionByName(
+        planned.where(~known).select("category", "day", F.col("budget").alias("spend")))
+    lines = reports.plan_lines(planned, sold, spend, ahead, CAPACITY)
+    revenue = sold.select("category", "day", "revenue").unionByName(ahead.select("category", "day", "revenue"))
     return reports.roas_timeline(revenue, spend, lines, origin)
 
 

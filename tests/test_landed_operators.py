@@ -58,8 +58,9 @@ def test_country_indicators_fill_forward_then_zero(spark):
     # missing values are carried forward within the country
     assert got[D(2021, 1, 3)]["de_new_cases_smoothed_per_million"] == 1.0
     assert got[D(2021, 1, 3)]["de_hosp_beds_capacity_per_million"] == pytest.approx(10.0 / 5000)
-    # a day without a row is 0; zero beds give no load, so the last load is carried
-    assert got[D(2021, 1, 4)]["de_new_cases_smoothed_per_million"] == 0.0
+    # and over days without a row; zero beds give no load, so the last load is carried
+    assert got[D(2021, 1, 4)]["de_new_cases_smoothed_per_million"] == 1.0
+    assert got[D(2021, 1, 6)]["de_new_cases_smoothed_per_million"] == 3.0
     assert got[D(2021, 1, 5)]["de_hosp_beds_capacity_per_million"] == pytest.approx(10.0 / 5000)
     assert got[D(2021, 1, 3)]["at_new_cases_smoothed_per_million"] == 0.0
     assert got[D(2021, 1, 3)]["at_hosp_beds_capacity_per_million"] == pytest.approx(6.0 / 2000)
@@ -77,6 +78,9 @@ def test_regional_mean_takes_next_day_and_zero_after_end(spark):
     # day 1 has no row: next day (2nd, mean 15); day 3 takes day 4, which carries 15 forward
     assert [de[D(2021, 1, d)] for d in range(1, 8)] == [15.0, 15.0, 15.0, 15.0, 40.0, 0.0, 0.0]
     assert [at[D(2021, 1, d)] for d in range(1, 8)] == [7.0, 7.0, 7.0, 0.0, 0.0, 0.0, 0.0]
+    # forward, a day takes the latest earlier value, from before the first day too
+    late = covariates.regional_daily_mean(df, _days(spark, "2021-01-03", "2021-01-07"), ("de", "at"), ("parks",), forward=True)
+    assert sorted(tuple(r)[1:] for r in late.collect()) == [(15.0, 7.0), (15.0, 7.0), (40.0, 7.0), (40.0, 7.0), (40.0, 7.0)]
 
 
 def test_unpivot_date_columns(spark):
