@@ -108,32 +108,47 @@ def namespace_columns(df: DataFrame, prefix: str = "", suffix: str = "",
     return df.select(*[F.col(f"`{k}`") for k in keep], *[F.col(f"`{c}`").alias(n) for c, n in rest])
 
 
-_DEFAULTS = {"string": "", "boolean": False}
+# How text must look to be read as a type; other text does not fit, whatever a cast would make of it.
+TEXT_FORMS = {
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$",
+    "bigint": r"^[+-]?[0-9]+$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$",
+}
+START = "2020-01-01"
+
+
+def fill_defaults(df: DataFrame, columns: Sequence[str] | None = None, start: str = START) -> DataFrame:
+    """What is missing becomes '', 0, false or the collection start, by type; other types stay null."""
+    out = {}
+    for name, kind in df.dtypes:
+        value = {"string": "", "boolean": False, "date": start, "timestamp": start}.get(kind, 0)
+        if (columns is None or name in columns) and not kind.startswith(("array", "struct", "map", "binary")):
+            out[name] = F.coalesce(F.col(f"`{name}`"), F.lit(value).cast(kind))
+    return df.withColumns(out)
 
 
-def conform_schema(df: DataFrame, spec: dict[str, str], fill: bool = True,
-                   date_default: str = "2020-01-01") -> DataFrame:
-    """Cast columns to declared types, with safe casts and type defaults.
+def conform_schema(df: DataFrame, spec: dict[str, str], fill: bool = True, failed: str | None = None,
+                   forms: dict[str, str] = TEXT_FORMS) -> DataFrame:
+    """Cast columns to declared types; what doesn't fit is missing, and missing values take their type's default.
 
-    Defaults when ``fill``: numbers 0, text ``""``, booleans false, dates and
-    timestamps the collection start. Columns not in ``spec`` pass unchanged.
+    Text fits if it has its type's form in ``forms``, or can be cast where a type has
+    none. ``failed`` names a column that lists, sorted, the columns of each row whose
+    value didn't fit, after those it may list already. Columns not in ``spec`` pass.
     """
-    out = []
-    for c in df.columns:
-        if c not in spec:
-            out.append(F.col(c))
-            continue
-        typ = spec[c]
-        cast = F.col(c).try_cast(typ)
-        if fill:
-            if typ in _DEFAULTS:
-                cast = F.coalesce(cast, F.lit(_DEFAULTS[typ]))
-            elif typ in ("date", "timestamp"):
-                cast = F.coalesce(cast, F.lit(date_default).cast(typ))
-            else:
-                cast = F.coalesce(cast, F.lit(0).cast(typ))
-        out.append(cast.alias(c))
-    return df.select(*out)
+    kinds, casts, misfits = dict(df.dtypes), {}, []
+    for name, kind in spec.items():
+        c = F.col(f"`{name}`")
+        value = c.try_cast(kind)
+        if kinds[name] == "string" and kind in forms:
+            value = F.when(c.rlike(forms[kind]), value)
+        casts[name] = value
+        misfits.append(F.when(c.isNotNull() & value.isNull(), F.lit(name)))
+    if failed:
+        before = F.col(failed) if failed in df.columns else F.array().cast("array<string>")
+        casts[failed] = F.array_sort(F.array_union(before, F.array_compact(F.array(*misfits))))
+    out = df.withColumns(casts)
+    return fill_defaults(out, list(spec)) if fill else out
 
 
 def apply_fill_rules(df: DataFrame, rules: Sequence[tuple[str, str, str, object]]) -> DataFrame:
@@ -159,13 +174,49 @@ def apply_fill_rules(df: DataFrame, rules: Sequence[tuple[str, str, str, object]
     return df
 
 
-def one_hot(df: DataFrame, col: str, values: Sequence[str], other: bool = True) -> DataFrame:
-    """One boolean column per listed value, plus ``<col>_other`` for the rest."""
-    c = F.col(col)
-    flags = [(c.eqNullSafe(v)).alias(f"{col}_{v}") for v in values]
+def one_hot(df: DataFrame, col: str, names: dict[str, str], other: str | None = None) -> DataFrame:
+    """A 0/1 column for each value in ``names``, under its name, and ``other`` for all other values and null."""
+    c = F.col(f"`{col}`")
+    flags = {name: c.eqNullSafe(F.lit(value)).cast("int") for value, name in names.items()}
     if other:
-        flags.append((~c.isin(list(values)) | c.isNull()).alias(f"{col}_other"))
-    return df.select("*", *flags)
+        flags[other] = (~F.coalesce(c.isin(list(names)), F.lit(False))).cast("int")
+    return df.withColumns(flags)
+
+
+def clean_by_rules(df: DataFrame, rules: Sequence[tuple[str, str, str]], failed: str = "failed") -> DataFrame:
+    """Apply (column, rule, value) rules in order and list the columns whose values didn't fit their type in ``failed``.
+
+    ``missing``: text that equals the value after trimming is missing. ``type``: see
+    ``conform_schema``. ``fill_from``: what is missing comes from another column.
+    ``required``: the job fails if something is missing. ``drop``: rows with the value
+    go. ``default``: see ``fill_defaults``. ``flag``: ``value>column`` gives a 0/1 column, and
+    ``*>column`` one for all values without a flag. ``keep``: only such columns stay, in
+    their order. Missing values and defaults take the column ``*`` for all.
+    """
+    df = df.withColumn(failed, F.array().cast("array<string>"))
+    kept = [column for column, rule, _ in rules if rule == "keep"]
+    for column, rule, value in rules:
+        wanted = [c for c in df.columns if c != failed] if column == "*" else [column]
+        if rule == "missing":
+            text = [c for c, kind in df.dtypes if kind == "string" and c in wanted]
+            df = df.withColumns({c: F.when(F.trim(f"`{c}`") != F.lit(value), F.col(f"`{c}`")) for c in text})
+        elif rule == "type":
+            df = conform_schema(df, {column: value}, fill=False, failed=failed)
+        elif rule == "fill_from":
+            df = apply_fill_rules(df, [(column, "null", "column", value)])
+        elif rule == "required":
+            df = apply_fill_rules(df, [(column, "null", "fail", None)])
+        elif rule == "drop":
+            df = filter_by_rules(df, [(column, "!=", value)])
+        elif rule == "default":
+            df = fill_defaults(df, wanted)
+        elif rule == "flag":
+            flags = dict(v.split(">") for c, r, v in rules if (c, r) == (column, "flag"))
+            if value.split(">")[1] not in df.columns:  # the first flag brings all of its column
+                df = one_hot(df, column, {v: name for v, name in flags.items() if v != "*"}, flags.get("*"))
+        elif rule != "keep":
+            raise ValueError(f"unknown rule {rule!r}")
+    return df.select(*[f"`{c}`" for c in kept or df.columns if c != failed], failed)
 
 
 def recode_values(c: Column | str, mapping: dict[str, str], default: str | None = None,

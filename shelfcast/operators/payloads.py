@@ -19,7 +19,7 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def flatten_nested(df: DataFrame, sep: str = "_", explode: Sequence[str] = ()) -> DataFrame:
+def flatten_nested(df: DataFrame, sep: str = "_", explode: Sequence[str] | None = ()) -> DataFrame:
     """Expand structs into prefixed columns and lists into rows until nothing is nested.
 
     A struct column ``a`` with field ``b`` becomes ``a{sep}b``; a list column
@@ -28,10 +28,10 @@ def flatten_nested(df: DataFrame, sep: str = "_", explode: Sequence[str] = ()) -
     When one row holds several lists side by side, exploding them all would
     pair every item of one with every item of the other; ``explode`` then
     names the lists to expand (one after another, for lists nested in each
-    other) and the remaining lists are kept as JSON text. Maps become JSON
+    other) and the remaining lists are kept as JSON text. With ``explode`` None
+    they are all expanded, one row for each combination. Maps become JSON
     text. Dots in names become ``sep``.
     """
-    wanted = set(explode)
     while True:
         fields = df.schema.fields
         structs = [f for f in fields if isinstance(f.dataType, StructType)]
@@ -53,7 +53,7 @@ def flatten_nested(df: DataFrame, sep: str = "_", explode: Sequence[str] = ()) -
             continue
         if not lists:
             return df
-        chosen = lists if len(lists) == 1 else [n for n in lists if n in wanted]
+        chosen = lists if len(lists) == 1 else [n for n in lists if explode is None or n in explode]
         target = chosen[0] if chosen else None
         # side-by-side lists not chosen for expansion stay as JSON text
         as_text = [n for n in lists if n not in chosen]

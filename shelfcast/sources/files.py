@@ -9,12 +9,14 @@ their rows.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.cleaning import TEXT_FORMS, conform_schema
 from shelfcast.sources.sinks import RunTable
 
 # Names a saved row index gets when a frame is written with its index.
@@ -92,6 +94,36 @@ def scan_folder(spark: SparkSession, folder: str, prefix: str = "", sep: str = "
     return out
 
 
+def scan_reports(spark: SparkSession, folder: str, prefix: str, fields: dict[str, str], sep: str = ",",
+                 encoding: str = "UTF-8") -> DataFrame:
+    """Exported CSV reports whose columns changed over time, as one table with the columns in ``fields`` (name: type).
+
+    Files are grouped by their header line, so columns are found by name: one that
+    a file lacks is null, and one that isn't wanted is left out. Quoted text may hold
+    line breaks, which is why a file is read by one task. ``file`` is the file's name.
+    ``broken`` is null for a good line; for one with a wrong number of fields, or a value
+    that doesn't fit its type, it has the line's text. Empty text is null.
+    """
+    layouts: dict[str, list[str]] = {}
+    for path in list_files(spark, folder, prefix):
+        layouts.setdefault(_first_line(spark, path, encoding), []).append(path)
+    found = spark.createDataFrame([], ", ".join(f"`{name}` {kind}" for name, kind in [("file", "string"), *fields.items(), ("broken", "string")]))
+    for header, paths in layouts.items():
+        names = [name if name in fields else f"_{i}" for i, name in enumerate(next(csv.reader([header], delimiter=sep), []))]
+        rows = (spark.read.schema(", ".join(f"`{n}` string" for n in [*names, "_line"]))
+                .option("header", True).option("sep", sep).option("encoding", encoding).option("multiLine", True).option("escape", '"')
+                .option("columnNameOfCorruptRecord", "_line").option("columnPruning", False).csv(paths))
+        here = {name: kind for name, kind in fields.items() if name in names}
+        # the line as written, for values that don't fit
+        text = F.to_csv(F.struct(*[f"`{n}`" for n in names]), {"sep": sep, "escape": '"'})
+        rows = rows.select(F.col("_metadata.file_name").alias("file"), "_line", text.alias("_text"), *[
+            F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`")).alias(name) for name in here])
+        rows = conform_schema(rows, here, fill=False, failed="_failed", forms={k: v for k, v in TEXT_FORMS.items() if k != "double"})
+        broken = F.coalesce("_line", F.when(F.size("_failed") > 0, F.col("_text")))
+        found = found.unionByName(rows.select("file", *here, broken.alias("broken")), allowMissingColumns=True)
+    return found
+
+
 def scan_jdbc_table(spark: SparkSession, url: str, table: str, columns: Sequence[str] | None = None,
                     partition_by: str | None = None, bounds: tuple[int, int] | None = None,
                     num_partitions: int = 64, properties: dict | None = None,

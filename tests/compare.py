@@ -100,3 +100,13 @@ def assert_same_rows(spark_df, con, sql: str, key, rel=1e-6, abs_=1e-6, columns=
             raise AssertionError(
                 f"column {c}: {len(np.where(~ok)[0])} mismatches, e.g. "
                 + "; ".join(f"key={got['_k'][i]} got={g[i]!r} expected={e[i]!r}" for i in idx))
+
+
+def assert_same_bag(spark_df, con, sql: str, folder: str):
+    """Spark result and SQL result hold the same rows equally often, whether or not the rows have a key."""
+    spark_df.write.parquet(folder)
+    cols = ", ".join(f'"{c}"' for c in spark_df.columns)
+    got, exp = f"SELECT {cols} FROM read_parquet('{folder}/*.parquet')", f"SELECT {cols} FROM ({sql})"
+    for name, one, other in (("missing", exp, got), ("unexpected", got, exp)):
+        rows = con.execute(f"SELECT * FROM ({one} EXCEPT ALL {other}) LIMIT 3").fetchall()
+        assert not rows, f"{name} rows, e.g. {rows}"
