@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.lookup import spread_lookup
 from shelfcast.functions.text import sku_key
 from shelfcast.operators.cleaning import latest_record
 
@@ -89,7 +90,8 @@ DENORMALIZED_COLUMNS = (
 def backfill_keys(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fill a missing SKU key through the variant id, then missing ids through the SKU key.
 
-    0 and null both mean missing; present values are never replaced.
+    0 and null both mean missing; present values are never replaced. Bestsellers, and
+    lines without a key, hold many of the rows, so both lookups deal them out.
     """
     ls = lines.dropDuplicates(["_airbyte_line_items_hashid"]).select(
         F.col("_airbyte_line_items_hashid").alias("line_hashid"),
@@ -98,14 +100,14 @@ def backfill_keys(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         F.nullif(F.col("product_id"), F.lit(0)).alias("product_id"),
     )
     by_variant = catalog.select(F.col("variant_id").alias("_vid"), F.col("sku_key").alias("_vkey"))
-    step1 = ls.join(by_variant, ls.variant_id == by_variant._vid, "left").select(
+    step1 = spread_lookup(ls, by_variant, F.col("variant_id"), "_vid", "line_hashid").select(
         "line_hashid", F.coalesce("own_key", "_vkey").alias("sku_key"), "variant_id", "product_id")
     # a SKU key may (rarely) map to several variants; take one deterministic row
     by_key = latest_record(
         catalog.select("sku_key", "variant_id", "product_id"), ["sku_key"],
         [F.col("variant_id") * -1], mode="row",
-    ).select(F.col("sku_key").alias("_key"), F.col("variant_id").alias("_kvid"), F.col("product_id").alias("_kpid"))
-    return step1.join(by_key, step1.sku_key == by_key._key, "left").select(
+    ).select(F.col("sku_key").alias("_skey"), F.col("variant_id").alias("_kvid"), F.col("product_id").alias("_kpid"))
+    return spread_lookup(step1, by_key, F.col("sku_key"), "_skey", "line_hashid").select(
         "line_hashid", "sku_key",
         F.coalesce("variant_id", "_kvid").alias("variant_id"),
         F.coalesce("product_id", "_kpid").alias("product_id"),
@@ -175,9 +177,9 @@ def impute_group_mode(df: DataFrame, value: str, by: str) -> DataFrame:
 def impute_tax_rate(denorm: DataFrame) -> DataFrame:
     """Fill a missing tax rate with the locale's most common rate, then the included tax."""
     d = denorm.select("line_id", "price", "quantity", "tax_rate", locale2().alias("locale2"))
-    modes = impute_group_mode(d, "tax_rate", "locale2").withColumnRenamed("locale2", "_loc")
+    modes = impute_group_mode(d, "tax_rate", "locale2").withColumn("locale2", F.coalesce("locale2", F.lit("")))
     gross = F.col("price") * F.col("quantity")
-    joined = d.join(modes, d.locale2.eqNullSafe(modes._loc), "left")
+    joined = spread_lookup(d, modes, F.coalesce("locale2", F.lit("")), "locale2", "line_id")
     rate = F.coalesce(F.col("tax_rate"), F.col("mode"), F.lit(0.0))
     return joined.select(
         "line_id", "locale2", rate.alias("rate"), F.col("tax_rate").isNull().alias("imputed"),

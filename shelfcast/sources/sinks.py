@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -128,38 +128,49 @@ class RunTable:
 class BucketTable:
     """A table with one row per key, kept in buckets by a hash of the key, so that a merge rewrites only those it touches.
 
-    Every merge writes the new contents of its buckets to a new folder and then
-    logs them in one file; readers take the last logged folder of each bucket. A
-    merge that stops halfway therefore changes nothing. One writer at a time.
-    ``buckets`` counts for a new table only: a bucket is rewritten by one task, so
-    choose as many as keep each at a few hundred megabytes.
+    A bucket holds the keys whose hash ends in certain bits. One that would
+    outgrow ``bucket_rows``, what one task rewrites, is split by further bits, so
+    the table starts with few buckets and gets more as it grows. Every merge writes
+    the new contents of its buckets to a new folder and then logs them in one file;
+    readers take the last logged folder of each bucket. A merge that stops halfway
+    therefore changes nothing. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, bucket_rows: int = 2_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
-        self.new_buckets = buckets
-
-    def current(self) -> tuple[int, dict[int, str]]:
-        """The number of buckets, and the version of each one that has rows."""
-        try:
-            log = self.spark.read.json(f"{self.root}/_merges", schema="version string, bucket int, buckets int")
-            # one row a bucket
-            rows = log.groupBy("bucket", "buckets").agg(F.max("version").alias("version")).collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            rows = []  # nothing merged yet
-        return rows[0]["buckets"] if rows else self.new_buckets, {r["bucket"]: r["version"] for r in rows}
-
-    def _read(self, versions: dict[int, str]) -> DataFrame:
-        paths = [f"{self.root}/v={version}/_bucket={bucket}" for bucket, version in sorted(versions.items())]
+        self.bucket_rows = bucket_rows
+
+    def current(self) -> dict[tuple[int, int], tuple[str, int]]:
+        """(bits, bucket): (version, rows) of every bucket; one bucket of no bits before the first merge."""
+        log = stored_or_none(lambda: self.spark.read.json(
+            f"{self.root}/_merges", schema="version string, bits int, bucket long, rows long"))
+        if log is None:
+            return {(0, 0): ("", 0)}
+        last = log.groupBy("bits", "bucket").agg(F.max(F.struct("version", "rows")).alias("last")).collect()  # one row a bucket
+        found = {(r["bits"], r["bucket"]): (r["last"]["version"], r["last"]["rows"]) for r in last}
+        split = {(fewer, bucket % (1 << fewer)) for bits, bucket in found for fewer in range(bits)}
+        return {bucket: found[bucket] for bucket in found if bucket not in split}
+
+    def is_empty(self) -> bool:
+        return not any(rows for _, rows in self.current().values())
+
+    def _read(self, buckets: dict[tuple[int, int], tuple[str, int]]) -> DataFrame:
+        paths = [f"{self.root}/v={version}/_bits={bits}/_bucket={bucket}" for (bits, bucket), (version, rows) in sorted(buckets.items()) if rows]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
-        return self._read(self.current()[1])
+        return self._read(self.current())
+
+    def _place(self, rows: DataFrame, buckets: Iterable[tuple[int, int]]) -> DataFrame:
+        """``rows`` with ``_bits`` and ``_bucket``, the one of ``buckets`` that their key belongs to."""
+        table = self.spark.createDataFrame(list(buckets), "_bits int, _bucket long")  # one row a bucket
+        levels = F.array(*[F.lit(bits) for bits in sorted({bits for bits, _ in buckets})])
+        own = rows.withColumn("_bits", F.explode(levels)).withColumn(
+            "_bucket", F.expr(f"xxhash64(`{self.key}`) & (shiftleft(1L, _bits) - 1)"))
+        return own.join(F.broadcast(table), ["_bits", "_bucket"])
 
     def merge(self, changes: DataFrame, order: Sequence[str] = ()) -> None:
         """Put ``changes``, one row per key, into the table; the others stay as they are.
@@ -168,21 +179,28 @@ class BucketTable:
         the two in these columns stays, so that merging a row again, or late, does
         no harm.
         """
-        count, versions = self.current()
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(count)).cast("int").alias("_bucket")
+        buckets = self.current()
         changes = changes.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).checkpoint()
-        touched = [r["_bucket"] for r in changes.select(bucket).distinct().collect()]
-        if not touched:
+        counts = self._place(changes, buckets).groupBy("_bits", "_bucket").count().collect()  # one row a bucket
+        if not counts:
             return
-        old = self._read({b: versions[b] for b in touched if b in versions})
-        both = old.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
+        touched, parts = {}, []
+        for bits, bucket, new in counts:
+            touched[bits, bucket] = buckets[bits, bucket]
+            more = 0
+            while (buckets[bits, bucket][1] + new) > self.bucket_rows << more:
+                more += 1
+            parts += [(bits + more, bucket + (part << bits)) for part in range(1 << more)]
+        both = self._read(touched).withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
         # dealt by bucket once: rows of a key meet there, and each bucket becomes one file
-        dealt = both.select("*", bucket).repartition(len(touched), "_bucket")
-        merged = latest_record(dealt, ["_bucket", self.key], [*order, "_new"], columns=self.schema.names)
-        version = new_version(max(versions.values(), default=None))
-        merged.select("_bucket", *self.schema.names).write.partitionBy("_bucket").parquet(f"{self.root}/v={version}")
-        self.spark.createDataFrame([(version, b, count) for b in touched], "version string, bucket int, buckets int"
-                                   ).coalesce(1).write.mode("append").json(f"{self.root}/_merges")
+        dealt = self._place(both, parts).repartition(len(parts), "_bits", "_bucket")
+        merged = latest_record(dealt, ["_bits", "_bucket", self.key], [*order, "_new"], columns=self.schema.names)
+        version = new_version(max(v for v, _ in buckets.values()) or None)
+        merged.select("_bits", "_bucket", *self.schema.names).write.partitionBy("_bits", "_bucket").parquet(f"{self.root}/v={version}")
+        written = self.spark.read.schema("_bits int, _bucket long").parquet(f"{self.root}/v={version}").groupBy("_bits", "_bucket").count()
+        rows = {(r["_bits"], r["_bucket"]): r["count"] for r in written.collect()}
+        self.spark.createDataFrame([(version, *part, rows.get(part, 0)) for part in parts],
+                                   "version string, bits int, bucket long, rows long").coalesce(1).write.mode("append").json(f"{self.root}/_merges")
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -114,7 +114,7 @@ def order_lines_upsert(spark: SparkSession, lines: DataFrame, orders: DataFrame,
     """Seed an empty line table with lines of versions before ``split``, then merge the later ones by line id."""
     lv = lines_with_version(lines, orders)
     table = BucketTable(spark, table_root, "id", lv.select(*columns).schema)
-    if not table.current()[1]:
+    if table.is_empty():
         table.merge(latest_line_rows(lv.where(F.col("_o_updated") < F.lit(split)), columns))
     table.merge(latest_line_rows(lv.where(F.col("_o_updated") >= F.lit(split)), columns))
     return table.read()

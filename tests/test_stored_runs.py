@@ -27,35 +27,39 @@ def test_a_read_error_is_not_an_empty_table(spark):
         SnapshotTable(spark, "nosuchscheme://x/t").exists()
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+def test_buckets_split_as_the_table_grows_and_a_merge_rewrites_only_those_it_touches(spark, tmp_path):
     shape = "id long, version int, note string"
     empty = spark.createDataFrame([], shape)
-    table = BucketTable(spark, str(tmp_path / "t"), "id", empty.schema, buckets=8)
+    table = BucketTable(spark, str(tmp_path / "t"), "id", empty.schema, bucket_rows=30)
 
     def merged(rows, order=()):
-        before = table.current()[1]
+        before = table.current()
         table.merge(spark.createDataFrame(rows, shape), order)
-        after = table.current()[1]
+        after = table.current()
         return {b for b in after if after[b] != before.get(b)}, {r["id"]: (r["version"], r["note"]) for r in table.read().collect()}
 
     assert table.read().count() == 0 and merged([]) == (set(), {})
     touched, rows = merged([(i, 1, "a") for i in range(100)] + [(None, 1, "no id")])
-    assert len(touched) == 8 and len(rows) == 101 and table.read().count() == 101
+    assert len(touched) == 4 and len(rows) == 101 and table.read().count() == 101
     expected = rows | {7: (0, None)}
     touched, rows = merged([(7, 0, None)])
     assert len(touched) == 1 and rows == expected
-    # with an order, an older row does not replace a newer one; another count of buckets does not move the rows
-    table = BucketTable(spark, str(tmp_path / "t"), "id", empty.schema, buckets=3)
+    # with an order, an older row does not replace a newer one; a full bucket among the three splits
     touched, rows = merged([(8, 0, "old"), (9, 2, "new"), (None, 2, "newer")], ["version"])
-    assert len(touched) <= 3 and rows == expected | {9: (2, "new"), None: (2, "newer")}
+    assert len(touched) <= 4 and rows == expected | {9: (2, "new"), None: (2, "newer")}
+    touched, rows = merged([(i, 1, "b") for i in range(100, 1000)])
+    assert len(table.current()) >= 30 and len(rows) == 1001 == table.read().count() and rows[9] == (2, "new") and rows[999] == (1, "b")
+    assert sum(n for _, n in table.current().values()) == 1001
+    touched, rows = merged([(500, 2, "c")])
+    assert len(touched) <= 2 and len(rows) == 1001 and rows[500] == (2, "c")
 
 
 def test_a_merge_that_stops_before_its_log_changes_nothing(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, note string")
-    table = BucketTable(spark, str(tmp_path / "t"), "id", rows.schema, buckets=2)
+    table = BucketTable(spark, str(tmp_path / "t"), "id", rows.schema)
     table.merge(rows)
     # what a stopped merge leaves: a folder that no log entry names
-    rows.withColumn("_bucket", F.lit(0)).write.partitionBy("_bucket").parquet(str(tmp_path / "t" / "v=9"))
+    rows.withColumns({"_bits": F.lit(0), "_bucket": F.lit(0)}).write.partitionBy("_bits", "_bucket").parquet(str(tmp_path / "t" / "v=9"))
     assert table.read().count() == 2
 
 
