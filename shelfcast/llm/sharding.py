@@ -1,63 +1,72 @@
 """Cut a corpus into a fixed number of shards of nearly equal bytes, equal texts staying together.
 
-Texts are laid out in an order given by their hash, in a fixed number of bins.
-A bin is never cut, so equal texts share a shard and the list of sizes to
-partition has the same length for any corpus. Large bins are dealt first, each to
-the shard that holds least. The smallest level up to which the others, taken in
-order, fit into the shards is found by binary search; each try fills shards
-greedily. A shard that a large bin lifts above the level gets nothing more, and
-the others stay equal.
+Texts are gathered by their hash in a fixed number of bins. A bin is never cut, so
+equal texts share a shard and the list of sizes to partition has the same length for
+any corpus. The order of the bins is free: they are laid out so that the large ones
+are spread evenly and small ones lie between them. The smallest capacity with which
+shards, filled one after the other, hold all bins in that order is found by binary
+search, and the shards are cut there. A bin above a shard's fair share has a shard to
+itself.
 """
 
 from __future__ import annotations
 
+from heapq import heapify, heapreplace
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BINS = 1 << 16
-#: a bin is large from this part of a shard's fair share
-LARGE = 64
 
 
-def greedy_cuts(sizes: np.ndarray, room: np.ndarray) -> list[int]:
-    """Index at which each shard ends when shards are filled in order, each up to its ``room``."""
+def greedy_cuts(sizes: np.ndarray, shards: int, capacity: int) -> list[int]:
+    """Index at which each shard ends when shards are filled in order, each up to ``capacity``."""
     total = np.concatenate([[0], np.cumsum(sizes)])
     ends, taken = [], 0
-    for free in room.tolist():
-        ends.append(int(np.searchsorted(total, taken + max(0, free), side="right")) - 1)
+    for _ in range(shards):
+        ends.append(int(np.searchsorted(total, taken + capacity, side="right")) - 1)
         taken = int(total[ends[-1]])
     return ends
 
 
-def minimax_cuts(sizes: np.ndarray, shards: int, held: np.ndarray | int = 0) -> list[int]:
-    """The ``shards - 1`` cuts of the contiguous partition whose largest part is smallest.
-
-    With ``held``, the bytes that each shard has already, parts are filled up to
-    the lowest common level instead.
-    """
-    held = np.zeros(shards, dtype=np.int64) + held
-    low, high = 0, int(sizes.sum() + held.max())
+def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
+    """The ``shards - 1`` cuts of the contiguous partition whose largest part is smallest."""
+    low, high = 0, int(sizes.sum())
     while low < high:
         middle = (low + high) // 2
-        if greedy_cuts(sizes, middle - held)[-1] == len(sizes):
+        if greedy_cuts(sizes, shards, middle)[-1] == len(sizes):
             high = middle
         else:
             low = middle + 1
-    return greedy_cuts(sizes, low - held)[:-1]
+    return greedy_cuts(sizes, shards, low)[:-1]
+
+
+def spread(sizes: np.ndarray, stretches: int) -> np.ndarray:
+    """An order of the bins in which ``stretches`` equal stretches hold about as much each.
+
+    The largest bin comes first; each further one joins the stretch that holds least.
+    """
+    held = [(0, stretch) for stretch in range(stretches)]
+    heapify(held)
+    stretch_of = np.zeros(len(sizes), dtype=np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    for bin_, size in zip(order.tolist(), sizes[order].tolist()):
+        total, stretch_of[bin_] = held[0]
+        heapreplace(held, (total + size, held[0][1]))
+    return order[np.argsort(stretch_of[order], kind="stable")]
 
 
 def deal_bins(sizes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each bin."""
-    large = np.flatnonzero(sizes > sizes.sum() / (shards * LARGE))
-    held, shard_of = np.zeros(shards, dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
-    for bin_ in large[np.argsort(-sizes[large], kind="stable")].tolist():
-        shard_of[bin_] = held.argmin()
-        held[shard_of[bin_]] += sizes[bin_]
-    small = np.ones(len(sizes), dtype=bool)
-    small[large] = False
-    cuts = minimax_cuts(np.where(small, sizes, 0), shards, held)
-    shard_of[small] = np.searchsorted(cuts, np.flatnonzero(small), side="right")
+    shard_of, rest, left = np.zeros(len(sizes), dtype=np.int64), sizes.copy(), shards
+    while left > 1 and rest.max() * left > rest.sum():
+        left -= 1
+        shard_of[rest.argmax()] = left
+        rest[rest.argmax()] = 0
+    own = shard_of == 0
+    order = np.flatnonzero(own)[spread(rest[own], left)]
+    shard_of[order] = np.searchsorted(minimax_cuts(rest[order], left), np.arange(len(order)), side="right")
     return shard_of
 
 

@@ -58,3 +58,12 @@ def test_odd_rows_and_empty_table(spark):
     assert len({(r["shard"], r["slot"]) for r in found}) == len(found)
     assert {r["size"] for r in found if r["doc_id"] in (1, 2)} == {1}
     assert shard_texts(documents(spark, []), 4).count() == 0
+
+
+def test_few_and_many_texts_are_cut_alike():
+    draw = np.random.default_rng(8)
+    for groups, close in ((200, 1.05), (10_000, 1.01)):
+        sizes = np.zeros(1 << 16, dtype=np.int64)
+        sizes[draw.choice(len(sizes), groups, replace=False)] = draw.lognormal(8, 1, groups)
+        parts = np.bincount(deal_bins(sizes, 16), weights=sizes, minlength=16)
+        assert parts.max() < close * parts.min()
