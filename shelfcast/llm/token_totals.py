@@ -2,22 +2,21 @@
 
 Totals only ever add up: a new document counts plus its tokens, a deleted one
 minus, a recounted one the difference. A batch of changes is summed first and
-stored as a few rows; reading adds the batches up. A batch has an id, and counts
-once however often it is committed, so a job that failed halfway can simply run
-again.
+added to the stored totals, which are a few rows; reading takes them as they are. A
+batch has an id, and counts once however often it is committed, so a job that failed
+halfway can simply run again.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.sources.sinks import new_version, stored_or_none
+
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, n_documents bigint, n_tokens bigint"
-_LOG = "batch string, folder string, committed_at timestamp"
+_LOG = "batch string, version string"
 
 
 def signed(changes: DataFrame) -> DataFrame:
@@ -36,40 +35,36 @@ def signed(changes: DataFrame) -> DataFrame:
 
 
 class TokenTotals:
-    """Totals stored in a folder that all executors reach."""
+    """Totals stored in a folder that all executors reach, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _committed(self) -> DataFrame:
-        """The folder that counts for each batch: the first one committed."""
-        try:
-            log = self.spark.read.schema(_LOG).json(f"{self.root}/commits")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            log = self.spark.createDataFrame([], _LOG)
-        return log.groupBy("batch").agg(F.min_by("folder", F.struct("committed_at", "folder")).alias("folder"))
+    def _commits(self) -> DataFrame:
+        """The id of each batch and the version of the totals that it led to."""
+        log = stored_or_none(lambda: self.spark.read.schema(_LOG).json(f"{self.root}/commits"))
+        return self.spark.createDataFrame([], _LOG) if log is None else log
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Add a batch of changes; False, and nothing done, if a batch with this id is committed already.
 
-        The sums are written whole before the commit names them. Should two runs
-        commit one batch at the same time, the first entry counts.
+        The new totals are written whole before the commit names them.
         """
-        if not self._committed().where(F.col("batch") == batch).isEmpty():
+        commits = self._commits()
+        last, known = commits.agg(F.max("version"), F.coalesce(F.max(F.col("batch") == batch), F.lit(False))).first()
+        if known:
             return False
-        folder = f"changes/{uuid.uuid4().hex}"
-        signed(changes).write.parquet(f"{self.root}/{folder}")
-        self.spark.createDataFrame([(batch, folder)], "batch string, folder string").withColumn(
-            "committed_at", F.current_timestamp()).coalesce(1).write.mode("append").json(f"{self.root}/commits")
+        version = new_version(last)
+        totals = self._stored(last).unionByName(signed(changes)).groupBy(*KEYS).agg(
+            F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
+        totals.write.parquet(f"{self.root}/totals/{version}")
+        self.spark.createDataFrame([(batch, version)], _LOG).coalesce(1).write.mode("append").json(f"{self.root}/commits")
         return True
 
+    def _stored(self, version: str | None) -> DataFrame:
+        rows = self.spark.read.schema(TOTALS)
+        return rows.parquet(f"{self.root}/totals/{version}") if version else self.spark.createDataFrame([], TOTALS)
+
     def read(self) -> DataFrame:
         """The totals over all committed batches; groups that have come to nothing are left out."""
-        folders = [f"{self.root}/{row['folder']}" for row in self._committed().collect()]  # one row a batch
-        if not folders:
-            return self.spark.createDataFrame([], TOTALS)
-        return self.spark.read.schema(TOTALS).parquet(*folders).groupBy(*KEYS).agg(
-            F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).where(
-            "n_documents != 0 or n_tokens != 0")
+        return self._stored(self._commits().agg(F.max("version")).first()[0]).where("n_documents != 0 or n_tokens != 0")

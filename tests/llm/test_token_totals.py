@@ -50,13 +50,20 @@ def test_batches_equal_a_recount(spark, totals):
 def test_a_batch_committed_twice_at_once_counts_once(spark, totals):
     """Two runs pass the check before either has committed."""
     changes = spark.createDataFrame([("s", "en", "v1", "insert", 5, 0)], CHANGES)
-    committed = totals._committed
-    totals._committed = lambda: spark.createDataFrame([], "batch string, folder string")
+    commits = totals._commits
+    totals._commits = lambda: spark.createDataFrame([], "batch string, version string")
     assert totals.commit("b", changes) and totals.commit("b", changes)
-    totals._committed = committed
+    totals._commits = commits
     assert read(totals) == {("s", "en", "v1"): (1, 5)}
 
 
+def test_reading_opens_the_last_totals_only(spark, totals):
+    for number in range(4):
+        totals.commit(f"b{number}", spark.createDataFrame([("s", "en", "v1", "insert", 5, 0)], CHANGES))
+    folders = {path.rsplit("/", 2)[1] for path in totals.read().inputFiles()}
+    assert len(folders) == 1 and read(totals) == {("s", "en", "v1"): (4, 20)}
+
+
 def test_odd_changes_and_no_changes(spark, totals):
     assert read(totals) == {}
     assert totals.commit("none", spark.createDataFrame([], CHANGES)) and read(totals) == {}
