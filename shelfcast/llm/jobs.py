@@ -27,15 +27,15 @@ def rank_file(folder: str | None = None) -> str:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document and decode it again: token count and digests of the ids and of the decoded bytes."""
+    """Encode every document and decode it again: token count and digests of the ids, the decoded bytes and the tokens' places."""
     model = byte_bpe.merge_model(byte_bpe.read_ranks(rank_file()))
     coded = read_stored(spark, data_dir, "documents").select(
-        "doc_id", byte_bpe.encode("text", model, offsets=False).alias("coded"))
-    return coded.select("doc_id", F.col("coded.ids").alias("ids")).select(
+        "doc_id", byte_bpe.encode("text", model).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", model), 256).alias("decoded_sha256"))
+        F.sha2(byte_bpe.decode("ids", model), 256).alias("decoded_sha256"), F.sha2("spans", 256).alias("spans_sha256"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
