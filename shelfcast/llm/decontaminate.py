@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.skew import deal_anew
+from shelfcast.llm.skew import deal_anew, whole_rows
 from shelfcast.llm.words import Words, byte_table, find_words, hash_columns, ramp, row_slices
 
 #: words are runs of digits, letters and anything beyond ASCII, compared without case from A to Z
@@ -160,7 +160,6 @@ def contamination(docs: DataFrame, items: DataFrame, size: int, id_col: str = "d
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int, text_col: str = "text") -> DataFrame:
     """The documents in which no benchmark passage occurs, as they are."""
     benchmark = Benchmark(items, size)
-    searched = docs.withColumn("_found", benchmark.search(text_col)["found"])
-    suspects = searched.where(F.size("_found") > 0).select(F.struct(*docs.columns).alias("doc"), "_found")
-    return searched.where(F.size("_found") == 0).select(docs.columns).unionByName(
-        benchmark.confirm(suspects, "_found").where("n_hit = 0").select("doc.*"))
+    searched = whole_rows(docs, benchmark.search(f"`{text_col}`")["found"].alias("found"))
+    clean = benchmark.confirm(searched.where(F.size("found") > 0)).where("n_hit = 0")
+    return searched.where(F.size("found") == 0).select("doc.*").union(clean.select("doc.*"))

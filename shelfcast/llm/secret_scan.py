@@ -3,7 +3,7 @@
 Patterns alone cannot tell a live credential from one that every tutorial
 copies. Each candidate's digest is therefore counted over the whole corpus by
 distinct repositories and owners: held by one or two owners it looks live, held
-by more it is an example. Strings that merely look random are reported only
+by more, or copied into very many repositories, it is an example. Strings that merely look random are reported only
 when that count speaks for them; matches of the strict patterns always are.
 Secrets themselves never leave the scan, only positions and digests do.
 """
@@ -11,13 +11,15 @@ Secrets themselves never leave the scan, only positions and digests do.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.skew import deal_anew
+from shelfcast.llm.skew import deal_anew, whole_rows
 
 #: kinds in the order in which spans with one start are listed
 KINDS = ("assign", "access", "hex", "random")
@@ -28,6 +30,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 #: more owners than this make a candidate a copied example
 LIVE_OWNERS = 2
+#: and so do more repositories than this, whoever owns them
+LIVE_REPOSITORIES = 100
 
 _FOUND = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("digest", pa.int64())]))
 
@@ -41,10 +45,13 @@ def find_spans(text: str) -> list[tuple[int, int, int, int]]:
     found = [(m.start(), 0, m.end(), _digest(m[1])) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [(m.start(), 1, m.end(), _digest(m[0])) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end(), _digest(m[0])) for m in HEX.finditer(text)]
-    strict = list(found)
+    # how far strict matches reach that start before a place: one look tells whether any of them overlaps
+    strict = sorted(found)
+    starts, reach = [span[0] for span in strict], list(accumulate((span[2] for span in strict), max))
     for m in RANDOM.finditer(text):
         mixed = re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])
-        if mixed and not any(a < m.end() and m.start() < b for a, _, b, _ in strict):
+        before = bisect_left(starts, m.end())
+        if mixed and not (before and reach[before - 1] > m.start()):
             found.append((m.start(), 3, m.end(), _digest(m[0])))
     return sorted(found)
 
@@ -73,8 +80,9 @@ def judge(rows: DataFrame, repository: Column, owner: Column, found: str = "foun
     spans = rows.select("_row", "_repository", "_owner", F.inline(found))
     held = spans.groupBy("digest").agg(F.countDistinct("_repository").cast("int").alias("repositories"),
                                        F.countDistinct("_owner").cast("int").alias("owners"))
-    span = F.struct("start", "kind", "end", "repositories", "owners", (F.col("owners") <= LIVE_OWNERS).alias("live"))
-    secrets = (spans.join(deal_anew(held, "digest"), "digest").where((F.col("kind") < KINDS.index("random")) | (F.col("owners") <= LIVE_OWNERS))
+    live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
+    span = F.struct("start", "kind", "end", "repositories", "owners", live.alias("live"))
+    secrets = (spans.join(deal_anew(held, "digest"), "digest").where((F.col("kind") < KINDS.index("random")) | live)
                .groupBy("_row").agg(F.array_sort(F.collect_list(span)).alias("_secrets")))
     none = F.array().cast(secrets.schema["_secrets"].dataType)
     return (rows.join(secrets, "_row", "left").withColumn("secrets", F.coalesce("_secrets", none))
@@ -107,8 +115,7 @@ def mask(text: Column | str, secrets: Column | str) -> Column:
 
 def mask_secrets(docs: DataFrame, repository: str, owner: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the secrets in its texts masked; texts without candidates, and nulls, pass as they are."""
-    found = docs.withColumn("_found", candidates(text_col))
-    suspects = found.where(F.size("_found") > 0).select(F.struct(*docs.columns).alias("doc"), "_found")
-    hit = judge(suspects, F.col(f"doc.{repository}"), F.col(f"doc.{owner}"), "_found")
-    masked = hit.select(F.col("doc").withField(text_col, mask(f"doc.{text_col}", "secrets")).alias("doc")).select("doc.*")
-    return found.where(F.size("_found") == 0).select(docs.columns).unionByName(masked)
+    found = whole_rows(docs, candidates(f"`{text_col}`").alias("found"))
+    hit = judge(found.where(F.size("found") > 0), F.col("doc")[repository], F.col("doc")[owner])
+    masked = hit.select(F.col("doc").withField(f"`{text_col}`", mask(F.col("doc")[text_col], F.col("secrets"))).alias("doc"))
+    return found.where(F.size("found") == 0).select("doc.*").union(masked.select("doc.*"))

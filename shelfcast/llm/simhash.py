@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, label_nodes
-from shelfcast.llm.skew import deal_anew
+from shelfcast.llm.skew import deal_anew, whole_rows
 from shelfcast.llm.words import ramp
 
 BITS = 64
@@ -223,7 +223,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int, radius: int, id_col: str
     Rows with a null id cannot be told apart, so all of them stay.
     """
     classes = near_duplicates(docs, shingle, radius, id_col, text_col)
-    gone = classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    again = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))  # on the join's own order
-    return docs.join(gone, id_col, "left_anti").withColumn("_again", again).where(
-        (F.col("_again") == 1) | F.col(id_col).isNull()).select(docs.columns)
+    gone = classes.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).cast("string").alias("key"))
+    # a row without an id gets a key of its own, so such rows neither meet nor go
+    key = F.coalesce(F.col(f"`{id_col}`").cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string")))
+    again = F.row_number().over(Window.partitionBy("key").orderBy("key"))  # on the join's own order
+    return whole_rows(docs, key.alias("key")).join(gone, "key", "left_anti").withColumn("again", again).where("again = 1").select("doc.*")

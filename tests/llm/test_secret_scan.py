@@ -1,6 +1,8 @@
 """All credentials in these tests are made up."""
 
+import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -57,3 +59,21 @@ def test_odd_rows_stay_and_clashing_columns_do_no_harm(spark):
 
 def test_empty_table(spark):
     assert scan(documents(spark, [])) == []
+
+
+def test_a_text_full_of_matches_is_scanned_in_one_pass():
+    text = f"{LIVE} {KEY} " * 80_000  # 4 MB
+    start = time.process_time()
+    found = secret_scan.find_spans(text)
+    assert len(found) == 160_000 and time.process_time() - start < 30
+
+
+def test_random_strings_over_strict_matches_are_left_out():
+    draw = random.Random(3)
+    for _ in range(200):
+        text = " ".join(draw.choice([LIVE, KEY, f"token={LIVE}", f"{KEY}/{LIVE}", "0123456789abcdef", "word"]) for _ in range(8))
+        found = secret_scan.find_spans(text)
+        strict = [s for s in found if s[1] < 3]
+        mixed = [m for m in re.finditer("[A-Za-z0-9+/_-]{20,}", text) if all(re.search(c, m[0]) for c in ("[0-9]", "[a-z]", "[A-Z]"))]
+        expected = [m.span() for m in mixed if not any(a < m.end() and m.start() < b for a, _, b, _ in strict)]
+        assert [(s[0], s[2]) for s in found if s[1] == 3] == expected
