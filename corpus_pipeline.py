@@ -41,12 +41,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids (packed unsigned 32-bit integers) of each document, and whether they decode to its text."""
+    """Token ids and the tokens' characters (packed unsigned 32-bit integers) of each document, and whether the ids decode to its text."""
     model = byte_bpe.merge_model(byte_bpe.read_ranks(jobs.rank_file()))
     coded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"),
-                        byte_bpe.encode("text", model, offsets=False)["ids"].alias("ids"))
+                        byte_bpe.encode("text", model).alias("coded")).select("doc_id", "lang", "source", "text", "coded.*")
     return coded.select("doc_id", "lang", "source", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
-                        "ids", (byte_bpe.decode("ids", model) == F.col("text").cast("binary")).alias("lossless"))
+                        "ids", "spans", (byte_bpe.decode("ids", model) == F.col("text").cast("binary")).alias("lossless"))
 
 
 STAGES = [
