@@ -12,6 +12,7 @@ by the chi-square law, a nearer vector would almost surely have been met.
 from __future__ import annotations
 
 import math
+from collections import deque
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,8 +25,9 @@ from shelfcast.llm.skew import deal_anew
 
 #: projected dimensions (even), and the chance that the stopping test keeps a true neighbour
 DIMENSIONS, CONFIDENCE = 8, 0.9
-#: vectors that the tree is built on at most, and vectors wanted in a leaf
-SAMPLE, LEAF = 16384, 4096
+#: vectors wanted in a leaf; leaves of the tree at most, and sampled vectors for each of them. A leaf that still holds
+#: far more vectors than wanted is dealt into parts, which a query visits all
+LEAF, LEAVES, SAMPLE = 4096, 16384, 16
 #: queries that one task takes into a leaf at most, about
 QUERIES = 16384
 #: vectors verified between two stopping tests
@@ -56,12 +58,16 @@ class Tree:
     high: np.ndarray
 
     @classmethod
-    def build(cls, sample: np.ndarray, length: float, leaves: int) -> Tree:
-        projection = np.random.default_rng(7).standard_normal((sample.shape[1] + 1, DIMENSIONS))
-        tree = cls(length, projection, np.zeros(0), np.zeros(0))
-        boxes = [(tree.project(sample), np.full(DIMENSIONS, -np.inf), np.full(DIMENSIONS, np.inf))]
+    def empty(cls, size: int, length: float) -> Tree:
+        """A tree for vectors of ``size`` components, without leaves yet."""
+        projection = np.random.default_rng(7).standard_normal((size + 1, DIMENSIONS))
+        return cls(length, projection, np.zeros(0), np.zeros(0))
+
+    def grow(self, points: np.ndarray, leaves: int) -> Tree:
+        """Cut the space into leaves that hold about as many of the projected ``points`` each."""
+        boxes = deque([(points, np.full(DIMENSIONS, -np.inf), np.full(DIMENSIONS, np.inf))])
         while len(boxes) < leaves:
-            points, low, high = boxes.pop(0)
+            points, low, high = boxes.popleft()
             axis = int(np.argmax(np.ptp(points, axis=0)))
             cut = float(np.median(points[:, axis]))
             left = points[:, axis] < cut
@@ -70,8 +76,8 @@ class Tree:
                 break
             edge = np.arange(DIMENSIONS) == axis
             boxes += [(points[left], low, np.where(edge, cut, high)), (points[~left], np.where(edge, cut, low), high)]
-        tree.low, tree.high = np.array([b[1] for b in boxes]), np.array([b[2] for b in boxes])
-        return tree
+        self.low, self.high = np.array([b[1] for b in boxes]), np.array([b[2] for b in boxes])
+        return self
 
     def project(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, self.length ** 2 - (vectors ** 2).sum(axis=1)))
@@ -98,9 +104,10 @@ def _leaves(tree: Tree, k: int, query: bool):
             return pa.array([], pa.list_(pa.int32()))
         x, bound = _matrix(vectors), bounds.to_numpy(zero_copy_only=False)
         out = []
-        for at in range(0, len(x), 1024):
-            far = tree.squared_distances(tree.project(x[at: at + 1024], query))
-            for row, best, own in zip(far, bound[at: at + 1024], far.argmin(axis=1)):
+        step = max(1, (1 << 18) // max(1, len(tree.low)))  # the distances to all leaves take a few dozen megabytes
+        for at in range(0, len(x), step):
+            far = tree.squared_distances(tree.project(x[at: at + step], query))
+            for row, best, own in zip(far, bound[at: at + step], far.argmin(axis=1)):
                 rest = np.flatnonzero(row <= limit * best) if np.isfinite(best) else [own]
                 out.append([int(leaf) for leaf in rest if leaf != own or not np.isfinite(best)] if query else [int(own)])
         return pa.array(out, pa.list_(pa.int32()))
@@ -174,14 +181,14 @@ def nearest_vectors(vectors: DataFrame, wanted: Column, k: int, id_col: str = "v
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(
         F.max(F.sqrt(_square())).alias("length"), F.count("*").alias("count"), F.max("wanted").alias("asked"))
     # a length that no query has, or one vector only, has no results
-    found = [_search(rows.where(F.size("vector") == s["size"]), s["length"], s["count"], k)
+    found = [_search(rows.where(F.size("vector") == s["size"]), s["size"], s["length"], s["count"], k)
              for s in sizes.where("asked and count > 1").collect()]
     return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame(
         [], "query_id bigint, rank int, vec_id bigint, score double")
 
 
-def _search(rows: DataFrame, length: float, count: int, k: int) -> DataFrame:
-    """Search ``count`` vectors with equally many components, the longest of them ``length`` long.
+def _search(rows: DataFrame, size: int, length: float, count: int, k: int) -> DataFrame:
+    """Search ``count`` vectors of ``size`` components, the longest of them ``length`` long.
 
     Equal vectors are searched once. Of their ids the smallest ``k + 1`` suffice, as
     no query can see more.
@@ -192,17 +199,39 @@ def _search(rows: DataFrame, length: float, count: int, k: int) -> DataFrame:
         "key", "vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     asked = rows.where("wanted").groupBy("key", "vector").agg(F.min("id").alias("query")).checkpoint()
 
-    sample = distinct.select("key", "vector").orderBy("key").limit(SAMPLE).select("vector").toArrow()
-    tree = Tree.build(_matrix(sample["vector"]), length, max(1, min(SAMPLE // 16, count // LEAF)))
-    parts = -(-asked.count() // QUERIES)
+    tree = Tree.empty(size, length)
+    leaves = max(1, min(LEAVES, count // LEAF))
+
+    def projected(vectors: pa.Array) -> pa.Array:
+        points = tree.project(_matrix(vectors)) if len(vectors) else np.zeros((0, DIMENSIONS))
+        return pa.FixedSizeListArray.from_arrays(pa.array(points.ravel()), DIMENSIONS).cast(pa.list_(pa.float64()))
+
+    # only a few numbers of each sampled vector come to the driver
+    share = min(1.0, 1.25 * SAMPLE * max(64, leaves) / count)
+    sampled = distinct.where(F.pmod("key", F.lit(1 << 20)) <= int(share * (1 << 20))).limit(2 * SAMPLE * max(64, leaves))
+    tree.grow(_matrix(sampled.select(F.arrow_udf(projected, "array<double>")("vector").alias("point")).toArrow()["point"]), leaves)
     place = _leaves(tree, k, query=False)("vector", F.lit(float("inf")))
-    held = distinct.withColumn("leaf", F.get(place, F.lit(0))).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(max(0, parts - 1))))).drop("key").checkpoint()
+    held = distinct.withColumn("leaf", F.get(place, F.lit(0))).checkpoint()
+
+    def parts(of: DataFrame, size: int, name: str) -> DataFrame:
+        """Into how many parts each leaf's rows are dealt so that each has about ``size``; one row a leaf."""
+        return F.broadcast(of.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias(name)))
+
+    vectors = parts(held, 4 * LEAF, "vector_parts")
 
     def visit(queries: DataFrame) -> DataFrame:
-        going = queries.select("query", F.col("vector").alias("sought"), "bound", F.pmod(F.xxhash64("query"), F.lit(max(1, parts))).cast("int").alias("part"),
-                               F.explode(_leaves(tree, k, query=True)("vector", "bound")).alias("leaf"))
-        return held.groupBy("leaf", "part").cogroup(going.groupBy("leaf", "part")).applyInArrow(_verify(tree, k + 1), FOUND)
+        asking = queries.select("query", F.col("vector").alias("sought"), "bound", _leaves(tree, k, query=True)("vector", "bound").alias("leaves")).checkpoint()
+        going = asking.select("query", "sought", "bound", F.explode("leaves").alias("leaf"))
+        groups = parts(going.select("leaf"), QUERIES, "query_parts")
+        # a leaf's vectors are repeated only where its queries are too many for one task
+        there = held.join(vectors, "leaf").join(groups, "leaf").select(
+            "leaf", F.pmod("key", F.col("vector_parts")).cast("int").alias("part"),
+            F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)).alias("turn"), "vector", "ids")
+        asked = going.join(vectors, "leaf").join(groups, "leaf").select(
+            "leaf", F.explode(F.sequence(F.lit(0), F.col("vector_parts") - 1)).alias("part"),
+            F.pmod(F.xxhash64("query"), F.col("query_parts")).cast("int").alias("turn"), "query", "sought", "bound")
+        keys = ["leaf", "part", "turn"]
+        return there.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_verify(tree, k + 1), FOUND)
 
     home = visit(asked.withColumn("bound", F.lit(float("inf")))).checkpoint()
     kth = home.groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("low"))

@@ -1,6 +1,8 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import nearest
 from shelfcast.llm.nearest import nearest_vectors
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -25,7 +27,10 @@ def results(found):
     return out
 
 
-def test_recall_against_brute_force(spark):
+@pytest.mark.parametrize("limits", [{}, {"LEAF": 32, "LEAVES": 16, "QUERIES": 20}], ids=["whole leaves", "leaves in parts"])
+def test_recall_against_brute_force(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(nearest, name, value)
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((40, 32))
     x = centres[draw.integers(0, 40, 12_000)] + 0.5 * draw.standard_normal((12_000, 32))
