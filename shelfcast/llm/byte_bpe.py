@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +79,7 @@ class Encoder:
         self.splitter = pre_tokenizers.Split(Regex(PATTERN), "isolated")
         self.characters = dict(enumerate(byte_characters()))
         self.offsets = offsets
-        self.ids: dict[str, bytes] = {}
-        self.spans: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         if _BEYOND_LATIN.search(text):
@@ -87,37 +87,47 @@ class Encoder:
         return _LATIN_PATTERN.findall(text)
 
     def _learn(self, piece: str) -> None:
+        """Remember a piece's token ids; for offsets also how far each token moves on and how many characters it touches."""
         tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
-        self.ids[piece] = array("I", [t.id for t in tokens]).tobytes()
-        if self.offsets:
+        if not self.offsets:
+            ids = [t.id for t in tokens]
+        elif len(tokens) == 1:
+            ids = [tokens[0].id, len(piece), len(piece)]
+        elif piece.isascii():
+            ids = [x for t in tokens for x in (t.id, len(t.value), len(t.value))]
+        else:
             # a token's characters are those that hold its first and its last byte
             holder = [i for i, c in enumerate(piece) for _ in c.encode()]
-            ends = np.cumsum([len(t.value) for t in tokens]).tolist()
-            spans = [x for a, b in zip([0, *ends], ends) for x in (holder[a], holder[b - 1] + 1)]
-            self.spans[piece] = array("I", spans).tobytes()
+            ends = list(accumulate(len(t.value) for t in tokens))
+            starts = [holder[a] for a in [0, *ends[:-1]]]
+            ids = [x for token, start, after, end in zip(tokens, starts, [*starts[1:], len(piece)], ends)
+                   for x in (token.id, after - start, holder[end - 1] + 1 - start)]
+        self.known[piece] = array("I", ids).tobytes()
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes] | None]:
         """For each text its ids and, if asked for, the (start, end) character of each token, as packed uint32."""
         pieces = [self.split(text) for text in texts]
         met = set().union(*pieces)
-        if len(self.ids) + len(met) > KEPT_PIECES:
-            self.ids, self.spans = {}, {}
-        for piece in met.difference(self.ids):
+        if len(self.known) + len(met) > KEPT_PIECES:
+            self.known = {}
+        for piece in met.difference(self.known):
             self._learn(piece)
-        ids = [b"".join(map(self.ids.__getitem__, own)) for own in pieces]
-        spans = [self._text_spans(own) for own in pieces] if self.offsets else None
+        packed = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
         for piece in met:
             if len(piece) > KEPT_LENGTH:
-                del self.ids[piece]
-                self.spans.pop(piece, None)
+                del self.known[piece]
+        return self._places(packed) if self.offsets else (packed, None)
+
+    @staticmethod
+    def _places(packed: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+        ids, spans = [], []
+        for own in packed:
+            token, move, width = np.frombuffer(own, dtype="<u4").reshape(-1, 3).T
+            start = np.cumsum(move) - move
+            ids.append(token.tobytes())
+            spans.append(np.column_stack([start, start + width]).astype("<u4").tobytes())
         return ids, spans
 
-    def _text_spans(self, pieces: list[str]) -> bytes:
-        parts = [self.spans[piece] for piece in pieces]
-        spans = np.frombuffer(b"".join(parts), dtype="<u4").reshape(-1, 2)
-        starts = np.cumsum([0, *map(len, pieces)])[:-1]
-        return (spans + np.repeat(starts, [len(p) // 8 for p in parts])[:, None]).astype("<u4").tobytes()
-
 
 @lru_cache(maxsize=2)
 def encoder_of(model: str, offsets: bool) -> Encoder:
@@ -149,14 +159,10 @@ def encode(text: Column | str, model: str, offsets: bool = True) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(model, offsets)
         for texts in batches:
-            ids: list[bytes] = []
-            spans: list[bytes | None] = []
-            for group in _groups(texts):
-                own, where = encoder.encode(group)
-                ids += own
-                spans += where or [None] * len(own)
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(spans, pa.binary())],
-                                             ["ids", "spans"])
+            for group in _groups(texts):  # each goes out at once, so a batch's tokens are never held together
+                ids, spans = encoder.encode(group)
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array(spans or [None] * len(ids), pa.binary())], ["ids", "spans"])
 
     return encoded(text)
 
