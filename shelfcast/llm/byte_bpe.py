@@ -163,6 +163,9 @@ def encode(text: Column | str, model: str, offsets: bool = True) -> Column:
                 ids, spans = encoder.encode(group)
                 yield pa.StructArray.from_arrays(
                     [pa.array(ids, pa.binary()), pa.array(spans or [None] * len(ids), pa.binary())], ["ids", "spans"])
+        # the worker lives on and may do other work next
+        encoder.known = {}
+        pa.default_memory_pool().release_unused()
 
     return encoded(text)
 
