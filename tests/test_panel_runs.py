@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from shelfcast.operators.forecast import naive_forecast
 from shelfcast.operators.panel import run_days, shop_sales_panel, shop_sales_runs
 
 D = dt.date
@@ -35,3 +36,10 @@ def test_days_are_made_after_the_windows(spark):
     plan = shop_sales_panel(*args)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan[:plan.index("Generate")]
     assert run_days(shop_sales_runs(*args)).count() == 2 * 427
+
+
+def test_each_forecast_row_knows_its_median(spark):
+    routed = spark.createDataFrame([(D(2024, 1, 1), 1, "naive", 2.5, [])],
+                                   "origin date, variant_id long, segment string, level double, ahead array<struct<day: date, units: double>>")
+    rows = naive_forecast(routed, D(2024, 6, 30), 2)
+    assert rows.count() == 14 and rows.where("median = 2.5").count() == 14
