@@ -176,15 +176,15 @@ def segment_snapshots(spark: SparkSession, data_dir: str, origin=ORIGIN, out: st
     ctx.stored_sales()
     routed = routed_segments(ctx, origin)
     end = origin + dt.timedelta(days=200)
-    future = ctx.spine().where((F.col("day") > F.lit(AS_OF)) & (F.col("day") <= F.lit(end))).select(
-        "variant_id", "day", F.lit(0.0).alias("net_units"))
-    rows = ctx.panel().where(F.col("day") <= F.lit(end)).select("variant_id", "day", "net_units").unionByName(future)
-    rows = rows.join(routed, "variant_id")
-    rows = rows.join(ctx.first_sales(), "variant_id", "left").withColumn(
-        "trimmed", F.coalesce(F.col("day") >= F.col("first_sale"), F.lit(False)))
+    # all is settled on runs of days; the first sale starts a run
+    rows = pnl.cut_runs(ctx.runs().select("variant_id", "since", "until", "net_units"), end, AS_OF, ["net_units"]).na.fill(0.0)
+    rows = rows.join(routed, "variant_id").join(ctx.first_sales(), "variant_id", "left").withColumn(
+        "trimmed", F.coalesce(F.col("since") >= F.col("first_sale"), F.lit(False)))
     forms = F.explode(F.when(F.col("trimmed"), F.array(F.lit("full"), F.lit("trimmed"))).otherwise(
         F.array(F.lit("full")))).alias("form")
-    snap = rows.select(F.lit(origin).alias("run_date"), "segment", forms, "variant_id", "day", "net_units")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = pnl.run_days(rows.select("segment", forms, "variant_id", "since", "until", "net_units").repartition(parts, "variant_id", "form"))
+    snap = rows.select(F.lit(origin).alias("run_date"), "segment", "form", "variant_id", "day", "net_units")
     root = out or result_path(spark, data_dir, "segment_snapshots")
     written = RunTable(spark, root, "run_date").store(snap, ["segment"], [origin]).where(F.col("run_date") == F.lit(origin))
     combined = written.where(F.col("segment").isin("top_seller", "long_tail"))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shelfcast.operators.forecast import naive_forecast
-from shelfcast.operators.panel import run_days, shop_sales_panel, shop_sales_runs
+from shelfcast.operators.panel import cut_runs, run_days, shop_sales_panel, shop_sales_runs
 
 D = dt.date
 
@@ -38,6 +38,13 @@ def test_days_are_made_after_the_windows(spark):
     assert run_days(shop_sales_runs(*args)).count() == 2 * 427
 
 
+def test_runs_are_prolonged_and_cut(spark):
+    runs = shop_sales_runs(*_inputs(spark), D(2020, 1, 1), D(2020, 3, 10)).select("variant_id", "since", "until", "net_units")
+    longer = run_days(cut_runs(runs, D(2020, 3, 20), D(2020, 3, 10), ["net_units"]))
+    assert longer.count() == 2 * 80 and longer.where("net_units is null").count() == 2 * 10
+    assert run_days(cut_runs(runs, D(2020, 2, 10), D(2020, 3, 10), ["net_units"])).count() == 2 * 41
+
+
 def test_each_forecast_row_knows_its_median(spark):
     routed = spark.createDataFrame([(D(2024, 1, 1), 1, "naive", 2.5, [])],
                                    "origin date, variant_id long, segment string, level double, ahead array<struct<day: date, units: double>>")
