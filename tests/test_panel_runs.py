@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.forecast import naive_forecast
 from shelfcast.operators.panel import cut_runs, run_days, shop_sales_panel, shop_sales_runs
@@ -45,6 +46,13 @@ def test_runs_are_prolonged_and_cut(spark):
     assert run_days(cut_runs(runs, D(2020, 2, 10), D(2020, 3, 10), ["net_units"])).count() == 2 * 41
 
 
+def test_quartiles_of_runs_are_those_of_their_days(spark):
+    runs = shop_sales_runs(*_inputs(spark), D(2020, 1, 1), D(2020, 3, 10))
+    by_run = runs.groupBy("variant_id").agg(F.percentile("mean_30", [0.25, 0.5, 0.75], F.datediff("until", "since") + 1).alias("q"))
+    by_day = run_days(runs).groupBy("variant_id").agg(F.percentile("mean_30", [0.25, 0.5, 0.75]).alias("q"))
+    assert {r["variant_id"]: r["q"] for r in by_run.collect()} == {r["variant_id"]: r["q"] for r in by_day.collect()}
+
+
 def test_each_forecast_row_knows_its_median(spark):
     routed = spark.createDataFrame([(D(2024, 1, 1), 1, "naive", 2.5, [])],
                                    "origin date, variant_id long, segment string, level double, ahead array<struct<day: date, units: double>>")
