@@ -127,3 +127,13 @@ def test_spark_job_parts_add_up(spark):
     row = pdf[pdf["day"] == dt.date(2023, 6, 15)].iloc[0]
     assert row["trend_ly"] == pytest.approx(ly[dt.date(2022, 6, 15)])
     assert pdf[pdf["day"] == dt.date(2022, 3, 1)].iloc[0]["season_ly"] == 0
+
+
+def test_series_side_by_side_give_what_each_gives_alone():
+    from shelfcast.operators import decompose
+
+    series = np.random.default_rng(5).random((200, 3))
+    together = decompose.stl(series, 30)
+    for i in range(3):
+        for whole, alone in zip(together, decompose.stl(series[:, i], 30)):
+            assert np.allclose(whole[:, i], alone)
