@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.forecast import naive_forecast
-from shelfcast.operators.panel import cut_runs, run_days, shop_sales_panel, shop_sales_runs
+from shelfcast.operators.panel import cut_runs, run_days, shop_sales_panel, shop_sales_runs, split_runs
 
 D = dt.date
 
@@ -58,3 +58,12 @@ def test_each_forecast_row_knows_its_median(spark):
                                    "origin date, variant_id long, segment string, level double, ahead array<struct<day: date, units: double>>")
     rows = naive_forecast(routed, D(2024, 6, 30), 2)
     assert rows.count() == 14 and rows.where("median = 2.5").count() == 14
+
+
+def test_figures_of_single_days_split_the_runs(spark):
+    runs = spark.createDataFrame([(1, D(2020, 1, 1), D(2020, 1, 9), 5.0)], "variant_id long, since date, until date, price double")
+    opened = spark.createDataFrame([(1, D(2020, 1, 4), 2), (1, D(2020, 1, 5), 3), (1, D(2020, 2, 1), 4), (2, D(2020, 1, 4), 5)],
+                                   "variant_id long, day date, mails long")
+    rows = split_runs(runs, opened).orderBy("since").collect()
+    assert [(r["since"].day, r["until"].day, r["price"], r["mails"]) for r in rows] == [
+        (1, 3, 5.0, None), (4, 4, 5.0, 2), (5, 5, 5.0, 3), (6, 9, 5.0, None)]
