@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.forecast import naive_forecast
-from shelfcast.operators.panel import cut_runs, run_days, shop_sales_panel, shop_sales_runs, split_runs
+from shelfcast.operators.panel import cut_runs, demand_runs, run_days, shop_sales_panel, shop_sales_runs, split_runs
 
 D = dt.date
 
@@ -67,3 +67,14 @@ def test_figures_of_single_days_split_the_runs(spark):
     rows = split_runs(runs, opened).orderBy("since").collect()
     assert [(r["since"].day, r["until"].day, r["price"], r["mails"]) for r in rows] == [
         (1, 3, 5.0, None), (4, 4, 5.0, 2), (5, 5, 5.0, 3), (6, 9, 5.0, None)]
+
+
+def test_demand_runs_by_hand(spark):
+    sold = [("a", D(2024, 1, 1), 0.0), ("a", D(2024, 1, 2), 2.0), ("a", D(2024, 1, 3), 4.0), ("a", D(2024, 2, 20), -1.0), ("b", D(2024, 1, 5), 0.0)]
+    runs = demand_runs(spark.createDataFrame(sold, "id string, day date, units double"), D(2024, 4, 30), ["id"])
+    assert runs.count() < 40
+    days = {r["day"]: r for r in run_days(runs).collect()}
+    assert len(days) == 120 and min(days) == D(2024, 1, 2)
+    assert [days[D(2024, 1, n)]["mean_7"] for n in (2, 3, 4, 8, 9, 10)] == pytest.approx([2, 3, 2, 6 / 7, 4 / 7, 0])
+    assert [days[d]["mean_30"] for d in (D(2024, 1, 31), D(2024, 2, 1), D(2024, 2, 2), D(2024, 3, 20), D(2024, 3, 21))] == pytest.approx(
+        [6 / 30, 4 / 30, 0, -1 / 30, 0])
