@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.text import repair_number
 from shelfcast.operators.cleaning import latest_record, normalize_missing
 from shelfcast.operators.marketplace import iso_utc
-from shelfcast.operators.panel import carry_forward
+from shelfcast.operators.panel import carry_forward, run_days, split_runs
 
 #: item conditions by the number that the listing feed gives, from 1
 CONDITIONS = ("USED_LIKE_NEW", "USED_VERY_GOOD", "USED_GOOD", "USED_ACCEPTABLE", "COLLECTIBLE_LIKE_NEW",
@@ -60,7 +60,8 @@ def listing_sales_panel(lines: DataFrame, first: dt.date, last: dt.date) -> Data
     """Units, mean price and shares of item kinds for each listing and day from ``first`` to ``last``.
 
     Items count in their latest version unless cancelled. Days without items have
-    0 units; price and the share in euros keep the listing's latest value.
+    0 units; price and the share in euros keep the listing's latest value. All is
+    settled on runs of days without items, whose days are made last.
     """
     columns = ["lineitem_asin", "lineitem_seller_sku", "order_purchase_date", "order_order_status", "order_fulfillment_channel",
                "order_is_business_order", "order_is_prime", "lineitem_quantity_ordered", "lineitem_item_price_amount",
@@ -81,8 +82,9 @@ def listing_sales_panel(lines: DataFrame, first: dt.date, last: dt.date) -> Data
     daily = items.groupBy(*keys, "day").agg(
         F.sum("units").alias("units"), F.avg("price").alias("price"),
         *[F.avg(F.coalesce(c, F.lit(False)).cast("double")).alias(c) for c in SHARES])
-    spine = daily.select(*keys).distinct().select(*keys, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    dense = spine.join(daily, [*keys, "day"], "left")
-    kept = [F.coalesce(carry_forward(c, keys), F.lit(0.0)).alias(c) for c in ("price", "eur_share")]
-    return dense.select(*keys, "day", F.coalesce("units", F.lit(0)).cast("long").alias("units"), *kept,
-                        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in SHARES[1:]])
+    whole = daily.select(*keys).distinct().select(*keys, F.lit(first).alias("since"), F.lit(last).alias("until"))
+    runs = split_runs(whole, daily.where(F.col("day").between(F.lit(first), F.lit(last))), keys)
+    kept = [F.coalesce(carry_forward(c, keys, "since"), F.lit(0.0)).alias(c) for c in ("price", "eur_share")]
+    filled = runs.select(*keys, "since", "until", F.coalesce("units", F.lit(0)).cast("long").alias("units"), *kept,
+                         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in SHARES[1:]])
+    return run_days(filled).select(*keys, "day", "units", "price", *SHARES)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.forecast import naive_forecast
+from shelfcast.operators.listings import listing_sales_panel
 from shelfcast.operators.panel import cut_runs, demand_runs, run_days, shop_sales_panel, shop_sales_runs, split_runs
 
 D = dt.date
@@ -78,3 +79,16 @@ def test_demand_runs_by_hand(spark):
     assert [days[D(2024, 1, n)]["mean_7"] for n in (2, 3, 4, 8, 9, 10)] == pytest.approx([2, 3, 2, 6 / 7, 4 / 7, 0])
     assert [days[d]["mean_30"] for d in (D(2024, 1, 31), D(2024, 2, 1), D(2024, 2, 2), D(2024, 3, 20), D(2024, 3, 21))] == pytest.approx(
         [6 / 30, 4 / 30, 0, -1 / 30, 0])
+
+
+def test_listing_days_are_made_last(spark):
+    columns = ["lineitem_order_item_id", "lineitem_asin", "lineitem_seller_sku", "order_purchase_date", "order_order_status",
+               "order_fulfillment_channel", "order_last_update_date", "lineitem_item_price_amount", "lineitem_item_price_currency_code",
+               "lineitem_condition_id"]
+    item = ("1", "B1", "S1", "2024-01-02T10:00:00Z", "Shipped", "AFN", "2024-01-02T10:00:00Z", "5.00", "EUR", "New")
+    lines = spark.createDataFrame([(*item, 2, False, False)], ", ".join(f"{c} string" for c in columns)
+                                  + ", lineitem_quantity_ordered long, order_is_business_order boolean, order_is_prime boolean")
+    panel = listing_sales_panel(lines, D(2024, 1, 1), D(2024, 1, 9))
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan[:plan.index("Generate")]
+    assert [(r["units"], r["price"]) for r in panel.orderBy("day").collect()] == [(0, 0.0), (2, 5.0)] + [(0, 5.0)] * 7
