@@ -65,14 +65,15 @@ def feature_coverage(frames: Sequence[tuple[DataFrame, Sequence[str]]], day: str
     """First and last day each feature is non-zero, and how many features share those two days.
 
     ``frames`` pairs a frame with its feature columns; each frame is scanned
-    once. The result has one row per feature, so the grouping window is small.
+    once and has one row per day, or runs of days (``since`` and ``until``). The result has one row per feature, so the grouping window is small.
     """
     parts = []
     for df, features in frames:
         aggs = []
+        since, until = ("since", "until") if "since" in df.columns else (day, day)
         for f in features:
-            hit = F.when(F.col(f).isNotNull() & (F.col(f) != 0), F.col(day))
-            aggs += [F.min(hit).alias(f"{f}__first"), F.max(hit).alias(f"{f}__last")]
+            hit = F.col(f).isNotNull() & (F.col(f) != 0)
+            aggs += [F.min(F.when(hit, F.col(since))).alias(f"{f}__first"), F.max(F.when(hit, F.col(until))).alias(f"{f}__last")]
         stats = df.agg(*aggs)
         rows = [F.struct(F.lit(f).alias("feature"), F.col(f"{f}__first").alias("first_day"),
                          F.col(f"{f}__last").alias("last_day")) for f in features]
@@ -92,23 +93,32 @@ def validate_panel(panel: DataFrame, required: Sequence[str], keys: Sequence[str
                    strict: bool = False) -> DataFrame:
     """Violations per rule: missing columns, nulls, duplicate keys, time index on the origin day.
 
-    All counts come from one aggregate over the panel. In strict mode any
+    The panel has one row per day, or runs of days (``since`` and ``until``, with the
+    time index of the first), which count as their days: a day is repeated as far as
+    an earlier run of its series reaches. In strict mode any
     violation raises :class:`PanelContractError`.
     """
+    if "since" not in panel.columns:
+        panel = panel.withColumns({"since": F.col("day"), "until": F.col("day")})
+    else:
+        panel = panel.withColumn("day", F.col("since"))
     missing = [c for c in required if c not in panel.columns]
     present = [c for c in required if c in panel.columns]
+    days = F.coalesce(F.datediff("until", "since") + 1, F.lit(1))
     null_cells = sum((F.col(c).isNull().cast("long") for c in present), F.lit(0).cast("long"))
-    stats = panel.agg(
-        F.sum(null_cells).alias("nulls"),
-        F.count("*").alias("rows"),
-        F.countDistinct(F.struct(*keys)).alias("keys"),
-        F.countDistinct(F.when(F.col("day") == F.lit(origin), F.col("time_idx"))).alias("origin_idx"),
+    before = Window.partitionBy(*[k for k in keys if k != "day"]).orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = F.greatest(F.datediff(F.least("until", F.max("until").over(before)), "since") + 1, F.lit(0))
+    on_origin = F.lit(origin).between(F.col("since"), F.col("until"))
+    stats = panel.select("*", F.when(F.max("until").over(before).isNotNull(), repeated).otherwise(0).alias("_repeated")).agg(
+        F.sum(null_cells * days).alias("nulls"),
+        F.coalesce(F.sum("_repeated"), F.lit(0)).alias("repeated"),
+        F.countDistinct(F.when(on_origin, F.col("time_idx") + F.datediff(F.lit(origin), "since"))).alias("origin_idx"),
     )
     rows = F.array(
         F.struct(F.lit("missing_columns").alias("rule"), F.lit(len(missing)).cast("bigint").alias("violations")),
         F.struct(F.lit("null_values").alias("rule"),
                  F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("violations")),
-        F.struct(F.lit("duplicate_keys").alias("rule"), (F.col("rows") - F.col("keys")).cast("bigint").alias("violations")),
+        F.struct(F.lit("duplicate_keys").alias("rule"), F.col("repeated").cast("bigint").alias("violations")),
         F.struct(F.lit("origin_index").alias("rule"), F.abs(F.col("origin_idx") - 1).cast("bigint").alias("violations")),
     )
     out = stats.select(F.inline(rows)).select("rule", "violations", (F.col("violations") == 0).alias("ok"))

@@ -78,7 +78,7 @@ def feature_coverage(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     """First and last non-zero day of every sales and e-mail panel feature."""
     ctx = Context(spark, data_dir)
     as_of = as_date(as_of)
-    p = ctx.panel(as_of)
+    p = ctx.runs(as_of)
     e = email_feature_panel(ctx.whole_runs(as_of), ctx.t.email_events, ctx.t.email_campaigns)
     return profiling.feature_coverage([(p, list(pnl.PANEL_COLUMNS[2:])), (e, list(EMAIL_FEATURES))])
 
