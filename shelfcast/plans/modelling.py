@@ -85,7 +85,7 @@ def feature_coverage(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
 
 def validate_panel(spark: SparkSession, data_dir: str, strict: bool = False, origin=ORIGIN) -> DataFrame:
     """Violations of the panel contract per rule; strict mode raises on any."""
-    p = Context(spark, data_dir).panel()
+    p = Context(spark, data_dir).runs()
     return profiling.validate_panel(p, PANEL_REQUIRED, ["variant_id", "day"], as_date(origin), strict=strict)
 
 
