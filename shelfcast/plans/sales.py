@@ -109,7 +109,8 @@ def identifier_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downcast_numerics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Narrowest safe type per numeric column of the sales panel."""
-    p = Context(spark, data_dir).panel(as_date(as_of)).select(*pnl.PANEL_COLUMNS)
+    # runs of days without a change hold the same values as their days
+    p = Context(spark, data_dir).runs(as_date(as_of)).select(*[c for c in pnl.PANEL_COLUMNS if c != "day"])
     return downcast_plan(p)
 
 
