@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.panel import run_days, split_runs
+
 
 def components(bom: DataFrame) -> DataFrame:
     """One row per bundle and component (repeated rows of the bill of material are copies)."""
@@ -33,10 +35,15 @@ def bundle_flags(bom: DataFrame) -> DataFrame:
 
 
 def unbundle_sales(panel: DataFrame, bom: DataFrame) -> DataFrame:
-    """Own net units plus units sold inside bundles per panel variant and day."""
-    own = panel.select("variant_id", "day", F.col("net_units").alias("own"))
-    inside = pass_to_components(own, bom, "own", ["day"])
-    j = own.join(inside, ["variant_id", "day"], "left").join(bundle_flags(bom), "variant_id", "left")
+    """Own net units plus units sold inside bundles per panel variant and day.
+
+    The panel has one row per day, or runs of days (``since`` and ``until``) on which
+    each day with sales is a run of its own. Bundles' sales split the runs of their components.
+    """
+    ends = ("since", "until") if "since" in panel.columns else ("day", "day")
+    own = panel.select("variant_id", F.col(ends[0]).alias("since"), F.col(ends[1]).alias("until"), F.col("net_units").alias("own"))
+    inside = pass_to_components(own.where("own != 0").withColumnRenamed("since", "day"), bom, "own", ["day"])
+    j = run_days(split_runs(own, inside).join(bundle_flags(bom), "variant_id", "left"))
     bu = F.coalesce("bundle_value", F.lit(0.0))
     return j.select("variant_id", "day", "own", bu.alias("bundle_units"), (F.col("own") + bu).alias("total"),
                     F.coalesce("is_bundle", F.lit(False)).alias("is_bundle"))

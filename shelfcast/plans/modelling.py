@@ -401,7 +401,7 @@ def directional_symmetry(spark: SparkSession, data_dir: str, origin=ORIGIN) -> D
 def unbundle_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own units plus units sold inside bundles per variant and day."""
     ctx = Context(spark, data_dir)
-    return bundles.unbundle_sales(ctx.panel(), ctx.t.bundle_components)
+    return bundles.unbundle_sales(ctx.runs(), ctx.t.bundle_components)
 
 
 def _unbundled(ctx: Context, origin: dt.date) -> DataFrame:

@@ -5,9 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators.bundles import unbundle_sales
+from shelfcast.operators.email import email_feature_panel
 from shelfcast.operators.forecast import naive_forecast
 from shelfcast.operators.listings import listing_sales_panel
 from shelfcast.operators.panel import cut_runs, demand_runs, run_days, shop_sales_panel, shop_sales_runs, split_runs
+from shelfcast.operators.profiling import feature_coverage, validate_panel
 
 D = dt.date
 
@@ -92,3 +95,31 @@ def test_listing_days_are_made_last(spark):
     plan = panel._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Window" not in plan[:plan.index("Generate")]
     assert [(r["units"], r["price"]) for r in panel.orderBy("day").collect()] == [(0, 0.0), (2, 5.0)] + [(0, 5.0)] * 7
+
+
+def test_runs_are_checked_as_their_days(spark):
+    runs = spark.createDataFrame([(1, D(2020, 1, 1), D(2020, 1, 9), 0, 5.0), (1, D(2020, 1, 8), D(2020, 1, 12), 7, None), (2, D(2020, 1, 1), D(2020, 1, 9), 0, 0.0)],
+                                 "variant_id long, since date, until date, time_idx int, price double")
+    for rows in (runs, run_days(runs).withColumn("time_idx", F.datediff("day", F.lit(D(2020, 1, 1))))):
+        found = validate_panel(rows, ["variant_id", "day", "time_idx", "price"], ["variant_id", "day"], D(2020, 1, 5)).collect()
+        assert {r["rule"]: r["violations"] for r in found} == {"missing_columns": 0, "null_values": 5, "duplicate_keys": 2, "origin_index": 0}
+        first, last = feature_coverage([(rows, ["price"])]).select("first_day", "last_day").first()
+        assert (first, last) == (D(2020, 1, 1), D(2020, 1, 9))
+
+
+def test_bundle_sales_split_the_runs_of_components(spark):
+    runs = spark.createDataFrame([(1, D(2020, 1, 1), D(2020, 1, 9), 0.0), (2, D(2020, 1, 1), D(2020, 1, 3), 0.0), (2, D(2020, 1, 4), D(2020, 1, 4), 3.0),
+                                  (2, D(2020, 1, 5), D(2020, 1, 9), 0.0)], "variant_id long, since date, until date, net_units double")
+    bom = spark.createDataFrame([(2, 1, 2)], "bundle_variant_id long, component_variant_id long, units long")
+    rows = unbundle_sales(runs, bom).collect()
+    assert len(rows) == 18 and {(r["variant_id"], r["day"], r["total"]) for r in rows if r["total"]} == {(1, D(2020, 1, 4), 6.0), (2, D(2020, 1, 4), 3.0)}
+
+
+def test_mails_meet_runs_before_their_days_are_made(spark):
+    runs = spark.createDataFrame([(1, "A", D(2020, 1, 1), D(2020, 1, 9))], "variant_id long, sku_key string, since date, until date")
+    # an event made up for the test
+    events = spark.createDataFrame([("Ordered Product", dt.datetime(2020, 1, 4, 12), '{"SKU": "A", "Quantity": 2}')],
+                                   "event_name string, datetime timestamp, event_properties string")
+    campaigns = spark.createDataFrame([("sent", dt.datetime(2020, 1, 5, 12), 7)], "status string, sent_at timestamp, num_recipients long")
+    rows = email_feature_panel(runs, events, campaigns).orderBy("day").collect()
+    assert [r["ordered_units"] for r in rows] == [0, 0, 0, 2, 0, 0, 0, 0, 0] and [r["recipients"] for r in rows] == [0, 0, 0, 0, 7, 0, 0, 0, 0]
