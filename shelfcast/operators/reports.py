@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import norm_category
@@ -56,23 +56,34 @@ def forecast_with_history(panel: DataFrame, forecast: DataFrame, catalog: DataFr
           for n in range(len(QUANTILES))])
 
 
-def adjusted_forecast(forecast: DataFrame, trend: DataFrame, ratios: DataFrame, catalog: DataFrame,
+def adjusted_forecast(forecast: DataFrame, trend: DataFrame, ratios: DataFrame, catalog: DataFrame, origin: dt.date,
                       market_factor: float = MARKET_FACTOR) -> DataFrame:
     """Each quantile scaled by the day's last-year trend z-score, the market factor and the budget ratio.
 
-    ``trend`` holds (variant_id, day, trend_ly) over the year before the
-    origin and the horizon; the z-score of a horizon day standardises its
+    ``trend`` has one row per variant with ``days`` (since 1970, without gaps) and their
+    ``trend_ly``, over the year up to ``origin`` and the horizon; the z-score of a horizon day standardises its
     trend_ly by the variant's mean and standard deviation over that year.
     Undefined z-scores (flat trend) leave the factor at 1.
+
+    What is known of a variant meets its forecast in one join, which shuffles no forecast
+    row if the forecast is partitioned by variant.
     """
-    t = trend.select("variant_id", "day", "trend_ly", "_in_year")
-    stats = t.where("_in_year").groupBy("variant_id").agg(
-        F.avg("trend_ly").alias("_avg"), F.stddev_samp("trend_ly").alias("_sd"))
-    z = F.try_divide(F.col("trend_ly") - F.col("_avg"), F.col("_sd"))
-    cat = catalog.select("variant_id", "category")
-    j = (forecast.join(t.select("variant_id", "day", "trend_ly"), ["variant_id", "day"], "left")
-         .join(stats, "variant_id", "left").join(cat, "variant_id", "left")
-         .join(ratios.select("category", F.col("ratio").alias("budget_ratio")), "category", "left"))
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    start = F.lit((origin - dt.date(1970, 1, 1)).days + 1)
+    known = F.greatest(start - F.get("days", F.lit(0)), F.lit(0))
+    t = trend.select("variant_id", F.slice("trend_ly", F.lit(1), known).alias("year"),
+                     F.slice("trend_ly", known + 1, F.size("trend_ly")).alias("ahead"))
+    # distances from the first value: those of a flat trend are exactly 0
+    t = t.withColumns({"base": F.get("year", F.lit(0)), "n": F.size("year")})
+    t = t.withColumn("_avg", F.col("base") + F.try_divide(total(F.transform("year", lambda x: x - F.col("base"))), F.col("n")))
+    squares = total(F.transform("year", lambda x: (x - F.col("_avg")) ** 2))
+    t = t.select("variant_id", "ahead", "_avg", F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("_sd"))
+    known_of = catalog.select("variant_id", "category").join(
+        ratios.select("category", F.col("ratio").alias("budget_ratio")), "category", "left").drop("category").join(t, "variant_id", "full")
+    j = forecast.join(known_of.hint("shuffle_hash"), "variant_id", "left")
+    z = F.try_divide(F.get("ahead", F.unix_date("day") - start) - F.col("_avg"), F.col("_sd"))
     zc = F.coalesce(z, F.lit(1.0))
     br = F.coalesce(F.col("budget_ratio"), F.lit(1.0))
     return j.select("variant_id", "day", "quantile", "value", zc.alias("trend_z"), br.alias("budget_ratio"),

@@ -137,3 +137,44 @@ def test_series_side_by_side_give_what_each_gives_alone():
     for i in range(3):
         for whole, alone in zip(together, decompose.stl(series[:, i], 30)):
             assert np.allclose(whole[:, i], alone)
+
+
+def test_runs_of_days_give_what_their_days_give_also_a_year_after_them(spark):
+    import datetime as dt
+
+    first, lengths = dt.date(2022, 1, 1), [3, 200, 1, 150, 30, 16]
+    runs, day = [], first
+    for i, n in enumerate(lengths):
+        runs.append((1, day, day + dt.timedelta(days=n - 1), float(i * i % 7)))
+        day += dt.timedelta(days=n)
+    runs = spark.createDataFrame(runs, "variant_id bigint, since date, until date, mean_7 double")
+    days = runs.select("variant_id", F.explode(F.sequence("since", "until")).alias("day"), "mean_7")
+    whole = {r["day"]: r for r in decompose.stl_decompose(days, "mean_7").collect()}
+    assert {r["day"]: r for r in decompose.stl_decompose(runs, "mean_7").collect()} == whole
+    span = (day - dt.timedelta(days=10), day + dt.timedelta(days=20))
+    row = decompose.decomposed_series(runs, "mean_7", figures=["trend_ly"], span=span).first()
+    assert row["days"] == [(span[0] - dt.date(1970, 1, 1)).days + i for i in range(31)]
+    assert row["trend_ly"] == [whole[span[0] + dt.timedelta(days=i - 365)]["trend"] for i in range(31)]
+
+
+def test_forecast_is_scaled_by_last_years_trend_without_being_shuffled(spark):
+    import datetime as dt
+
+    from shelfcast.operators import reports
+
+    origin = dt.date(2024, 3, 31)
+    start = (origin - dt.date(1970, 1, 1)).days - 2
+    trend = spark.createDataFrame([(1, list(range(start, start + 5)), [1.0, 2.0, 3.0, 4.0, 0.0]), (2, list(range(start, start + 5)), [0.1] * 5)],
+                                  "variant_id bigint, days array<int>, trend_ly array<double>")
+    ratios = spark.createDataFrame([("a", 2.0)], "category string, ratio double")
+    catalog = spark.createDataFrame([(1, "a"), (2, None), (3, "a")], "variant_id bigint, category string")
+    days = spark.range(1, 4).withColumnRenamed("id", "variant_id").repartition(8, "variant_id").select(
+        "variant_id", F.explode(F.array(*[F.lit(origin + dt.timedelta(days=i)) for i in (1, 2, 3)])).alias("day"), F.lit(3).alias("quantile"), F.lit(10.0).alias("value"))
+    out = reports.adjusted_forecast(days, trend, ratios, catalog, origin)
+    found = {(r["variant_id"], (r["day"] - origin).days): (r["trend_z"], r["adjusted"]) for r in out.collect()}
+    # the year's trend 1, 2, 3 has mean 2 and deviation 1; a flat trend, or none, changes nothing
+    assert found == {k: pytest.approx(v) for k, v in {
+        (1, 1): (2.0, 26.0), (1, 2): (-2.0, -26.0), (1, 3): (1.0, 13.0), (2, 1): (1.0, 6.5), (2, 2): (1.0, 6.5), (2, 3): (1.0, 6.5),
+        (3, 1): (1.0, 13.0), (3, 2): (1.0, 13.0), (3, 3): (1.0, 13.0)}.items()}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("ShuffledHashJoin")[1].split("Generate")[0]
