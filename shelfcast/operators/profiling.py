@@ -43,22 +43,24 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def candidate_keys(df: DataFrame) -> DataFrame:
     """Exact distinct non-null count per column and whether the column is a key.
 
-    The distinct counts of all columns are computed in one aggregation
-    (Spark expands the rows once per column and deduplicates each in a shuffle).
+    Values are told apart as pairs of column and value, so what a task holds of each is
+    that value alone, however wide the table is. Columns of one type share a scan.
     """
     fields = df.schema.fields
-    aggs = [F.count("*").alias("__rows")]
+    alike: dict[str, list[int]] = {}
     for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.countDistinct(c).alias(f"d{i}"))
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-    stats = df.agg(*aggs)
-    rows = [F.struct(F.lit(f.name).alias("column"), F.col(f"d{i}").alias("distinct"), F.col(f"n{i}").alias("nulls"))
-            for i, f in enumerate(fields)]
-    long = stats.select("__rows", _long_rows(rows))
-    return long.select(
-        F.col("r.column").alias("column"), F.col("r.distinct").alias("distinct"),
-        ((F.col("r.distinct") == F.col("__rows")) & (F.col("r.nulls") == 0)).alias("is_key"))
+        alike.setdefault(f.dataType.simpleString(), []).append(i)
+    counts = None
+    for places in alike.values():
+        cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("place"), F.col(f"`{fields[i].name}`").alias("value")) for i in places])))
+        own = cells.where(F.col("value").isNotNull()).distinct().groupBy("place").agg(F.count("*").alias("distinct"))
+        counts = own if counts is None else counts.unionByName(own)
+    stats = df.agg(F.count("*").alias("__rows"), *[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"n{i}") for i, f in enumerate(fields)])
+    rows = [F.struct(F.lit(i).alias("place"), F.lit(f.name).alias("column"), F.col(f"n{i}").alias("nulls")) for i, f in enumerate(fields)]
+    long = stats.select("__rows", _long_rows(rows)).select("__rows", "r.*").join(
+        F.broadcast(counts), "place", "left")  # one row per column
+    distinct = F.coalesce("distinct", F.lit(0)).cast("bigint")
+    return long.select("column", distinct.alias("distinct"), ((distinct == F.col("__rows")) & (F.col("nulls") == 0)).alias("is_key"))
 
 
 def feature_coverage(frames: Sequence[tuple[DataFrame, Sequence[str]]], day: str = "day") -> DataFrame:
