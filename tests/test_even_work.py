@@ -1,8 +1,21 @@
 """Few rows that each become many are dealt out first, and ids and stored runs are told apart without joins."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shelfcast.operators.identity import detect_join_key, id_set_sizes
+from shelfcast.operators.panel import product_day_spine
+
+D = dt.date
+
+
+def test_all_tasks_make_days_of_the_spine(spark):
+    catalog = spark.range(40).selectExpr("id as variant_id", "id as product_id", "string(id) as sku_key", "'Mats' as category", "5.0D as price")
+    grouped = catalog.groupBy("variant_id").agg(*[F.max(c).alias(c) for c in catalog.columns[1:]])
+    spine = product_day_spine(grouped, D(2024, 1, 1), D(2024, 1, 2), 1)
+    sizes = spine.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and sum(r["count"] for r in sizes) == 40 * 3
 
 
 def test_ids_are_counted_in_one_grouping(spark):
