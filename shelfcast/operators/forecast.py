@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.ranking import sorted_codes
+from shelfcast.operators.panel import spread_evenly
 
 # Quantile levels forecast for every series and day, by quantile index 0..6.
 QUANTILES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
@@ -90,7 +91,8 @@ def naive_forecast(routed: DataFrame, last: dt.date, horizon: int = HORIZON) ->
     actual is null after ``last``, the last day that is known. ``median`` repeats the
     day's middle quantile on each row, so that days can be chosen by it without meeting.
     """
-    naive = routed.where("segment = 'naive'").select(
+    series = spread_evenly(routed.where("segment = 'naive'").select("origin", "variant_id", "level", "ahead"))
+    naive = series.select(
         "origin", "variant_id", F.col("level").alias("value"), F.map_from_entries("ahead").alias("sold"),
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     day = F.date_add("origin", F.col("step"))

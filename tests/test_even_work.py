@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shelfcast.operators.forecast import naive_forecast
 from shelfcast.operators.identity import detect_join_key, id_set_sizes
 from shelfcast.operators.panel import product_day_spine
 
@@ -18,6 +19,14 @@ def test_all_tasks_make_days_of_the_spine(spark):
     assert len(sizes) == 8 and sum(r["count"] for r in sizes) == 40 * 3
 
 
+def test_all_tasks_make_days_of_the_forecast(spark):
+    routed = spark.range(80).selectExpr("date'2024-01-31' as origin", "id as variant_id", "'naive' as segment", "1.5D as level").groupBy(
+        "origin", "variant_id").agg(F.max("segment").alias("segment"), F.max("level").alias("level")).withColumn(
+        "ahead", F.array(F.struct(F.lit(D(2024, 2, 1)).alias("day"), F.lit(2.0).alias("units"))))
+    sizes = naive_forecast(routed, D(2024, 2, 1), 3).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and sum(r["count"] for r in sizes) == 80 * 3 * 7
+
+
 def test_ids_are_counted_in_one_grouping(spark):
     def ids(*values):
         return spark.createDataFrame([(v,) for v in values], "id string")
