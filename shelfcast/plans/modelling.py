@@ -200,7 +200,8 @@ def segment_changes(spark: SparkSession, data_dir: str, first=dt.date(2023, 12,
 
     def exported(origin, name: str) -> DataFrame:
         rows = exports.where((F.col("run_date") == F.lit(as_date(origin))) & (F.col("form") == "full"))
-        return rows.groupBy("variant_id").agg(F.first("segment").alias(name))
+        # a variant has one segment in an export; pairs are told apart by hash, where F.first would sort all days
+        return rows.select("variant_id", F.col("segment").alias(name)).distinct()
 
     both = exported(first, "first_segment").join(exported(second, "second_segment"), "variant_id", "full")
     return both.select("*", (~F.col("first_segment").eqNullSafe(F.col("second_segment"))).alias("changed"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.forecast import naive_forecast
 from shelfcast.operators.identity import detect_join_key, id_set_sizes
 from shelfcast.operators.panel import product_day_spine
+from shelfcast.sources.sinks import RunTable
 
 D = dt.date
 
@@ -38,3 +39,12 @@ def test_ids_are_counted_in_one_grouping(spark):
         (0, 4, 2, 1, "1,1"), (1, 4, 2, 1, "0,0"), (2, 4, 0, 0, "0,0")}
     assert "Join" not in sizes._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in detect_join_key(source, channels).collect()] == [("sku", 40.0 + 25.0 + 25.0, True), ("barcode", 40.0, False), ("asin", 0.0, False)]
+
+
+def test_a_stored_run_is_read_by_its_folders(spark, tmp_path):
+    table = RunTable(spark, str(tmp_path / "runs"), "day")
+    rows = spark.createDataFrame([(D(2024, 1, 1), 1), (D(2024, 1, 2), 2)], "day date, n int")
+    table.store(rows)
+    read = table.store(rows.where("n = 2").withColumn("n", F.lit(3)))
+    assert {tuple(r) for r in read.collect()} == {(D(2024, 1, 1), 1), (D(2024, 1, 2), 3)}
+    assert "Join" not in read._jdf.queryExecution().executedPlan().toString()
