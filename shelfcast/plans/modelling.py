segment_changes: exports share their daily sales, and runs of days are moved once

Symptom: comparing two dated exports shuffled 586 MB for 0.07 GB of input tables.
Evidence: each export worked out daily sales and series anew (about 165 MB each). Filling missing figures also rewrote the variant id, so runs already dealt out by variant were shuffled for the joins (37 MB) and again before writing (58 MB).
Fix: both exports use one set of derived tables. Only the demand is filled, and runs are joined and written where they were made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2596 -> 2317 s, shuffle 5.49 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 12524 -> 9800 s, shuffle 35.71 -> 13.78 GB, spill 2.92 -> 1.47 GB, read 7.34 -> 4.53 GB, longest task 247 -> 196 s, peak JVM execution memory of a task 6209 -> 5974 MB; with hot keys, at 1 GB of input CPU 2558 -> 1931 s, shuffle 5.48 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.82 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -164,25 +164,27 @@ def training_windows(spark: SparkSession, data_dir: str, origin=ORIGIN) -> DataF
     return forecast.training_windows(series.select("variant_id", "day", "net_units"))
 
 
-def segment_snapshots(spark: SparkSession, data_dir: str, origin=ORIGIN, out: str | None = None) -> DataFrame:
+def segment_snapshots(spark: SparkSession, data_dir: str, origin=ORIGIN, out: str | None = None,
+                      ctx: Context | None = None) -> DataFrame:
     """Panel rows per segment, full and trimmed, written as one folder per run date and segment.
 
     Also writes the combined top-seller plus long-tail set used for one
-    shared model. Returns the rows written.
+    shared model. Returns the rows written. Exports of several dates can share a
+    ``ctx`` of the folder, so that its daily sales are worked out once.
     """
-    ctx = Context(spark, data_dir)
+    ctx = ctx or Context(spark, data_dir)
     origin = as_date(origin)
     ctx.stored_sales()
     routed = routed_segments(ctx, origin)
     end = origin + dt.timedelta(days=200)
-    # all is settled on runs of days; the first sale starts a run
-    rows = pnl.cut_runs(ctx.runs().select("variant_id", "since", "until", "net_units"), end, AS_OF, ["net_units"]).na.fill(0.0)
-    rows = rows.join(routed, "variant_id").join(ctx.first_sales(), "variant_id", "left").withColumn(
+    # all is settled on runs of days; the first sale starts a run. They come dealt out and sorted by variant, and
+    # the joins and the files take them as they are
+    runs = ctx.runs().select("variant_id", "since", "until", "net_units").join(routed, "variant_id").join(ctx.first_sales(), "variant_id", "left")
+    rows = pnl.cut_runs(runs, end, AS_OF, ["net_units"]).na.fill(0.0, ["net_units"]).withColumn(
         "trimmed", F.coalesce(F.col("since") >= F.col("first_sale"), F.lit(False)))
     forms = F.explode(F.when(F.col("trimmed"), F.array(F.lit("full"), F.lit("trimmed"))).otherwise(
         F.array(F.lit("full")))).alias("form")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = pnl.run_days(rows.select("segment", forms, "variant_id", "since", "until", "net_units").repartition(parts, "variant_id", "form"))
+    rows = pnl.run_days(rows.select("segment", forms, "variant_id", "since", "until", "net_units"))
     snap = rows.select(F.lit(origin).alias("run_date"), "segment", "form", "variant_id", "day", "net_units")
     root = out or result_path(spark, data_dir, "segment_snapshots")
     written = RunTable(spark, root, "run_date").store(snap, ["segment"], [origin]).where(F.col("run_date") == F.lit(origin))
@@ -194,8 +196,9 @@ def segment_snapshots(spark: SparkSession, data_dir: str, origin=ORIGIN, out: st
 def segment_changes(spark: SparkSession, data_dir: str, first=dt.date(2023, 12, 31), second=ORIGIN, out: str | None = None) -> DataFrame:
     """Each variant's segment in two dated exports, read back by their run dates, and whether it changed."""
     root = out or work_dir(spark, "tables", "segment_exports", uuid.uuid4().hex)
+    ctx = Context(spark, data_dir)
     for origin in (first, second):
-        segment_snapshots(spark, data_dir, origin, root)
+        segment_snapshots(spark, data_dir, origin, root, ctx)
     exports = RunTable(spark, root, "run_date").read()
 
     def exported(origin, name: str) -> DataFrame:
