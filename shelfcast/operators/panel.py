product_day_spine: the spine is returned without reading its table back

Symptom: the job read 11 million rows to return 11 million (sf0.1), nearly all of them rows it had just written.
Evidence: the result was a scan of the whole table written, 1,661 days for each variant, while the catalogue behind it has 5,988 rows.
Fix: the variants, dealt out evenly, are stored once. The table and the result both make their days from them; the table is written in full as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1971 -> 1887 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 0.06 GB, longest task 40 -> 7 s, peak JVM execution memory of a task 52 -> 52 MB; at 6 GB of input CPU 11349 -> 9731 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 18.94 -> 0.34 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 2114 -> 1795 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 0.06 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 52 -> 52 MB.

@@ -11,7 +11,7 @@ size per series is bounded by the number of days.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ def spread_evenly(rows: DataFrame) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def product_day_spine(catalog: DataFrame, start: dt.date | str, as_of: dt.date | str,
-                      days_ahead: int = 200) -> DataFrame:
+def product_day_spine(catalog: DataFrame, start: dt.date | str, as_of: dt.date | str, days_ahead: int = 200,
+                      store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Dense variant x day frame with catalogue attributes and a shared time index.
 
     ``catalog`` has one row per variant already. Each variant's days are
@@ -54,9 +54,11 @@ def product_day_spine(catalog: DataFrame, start: dt.date | str, as_of: dt.date |
     needs no join and is written by the tasks that hold the catalogue rows.
     Its length per variant is fixed by the date parameters. The output multiplies
     each catalogue row by the number of days, so the catalogue is spread evenly first.
+    A spine that is used several times can ``store`` these few rows before their days are made.
     """
     first, last = _d(start), _d(as_of) + dt.timedelta(days=days_ahead)
     prods = spread_evenly(catalog.select("variant_id", "product_id", "sku_key", "category", F.col("price").alias("list_price")))
+    prods = store(prods) if store else prods
     day = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))).alias("day")
     return prods.select("variant_id", "product_id", "sku_key", "category", day, "list_price").select(
         "variant_id", "product_id", "sku_key", "category", "day", "list_price",

@@ -60,9 +60,10 @@ class Context:
         return self._memo("daily", lambda: ords.shop_daily_sales(self.t.order_lines, self.t.shop_orders,
                                                                   self.catalog()))
 
-    def spine(self, as_of=AS_OF, days_ahead: int = SPINE_DAYS_AHEAD) -> DataFrame:
-        return self._memo(("spine", as_date(as_of), days_ahead), lambda: pnl.product_day_spine(
-            self.catalog(), pnl.PANEL_START, as_date(as_of), days_ahead))
+    def spine(self, as_of=AS_OF, days_ahead: int = SPINE_DAYS_AHEAD, stored: bool = False) -> DataFrame:
+        """Every variant and day; ``stored`` keeps its variants, for jobs that use it several times."""
+        return self._memo(("spine", as_date(as_of), days_ahead, stored), lambda: pnl.product_day_spine(
+            self.catalog(), pnl.PANEL_START, as_date(as_of), days_ahead, materialize if stored else None))
 
     def runs(self, as_of=AS_OF) -> DataFrame:
         """The shop sales panel up to ``as_of`` as runs of days without a change."""

@@ -23,11 +23,16 @@ def product_catalog(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def product_day_spine(spark: SparkSession, data_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
-    """Variant x day spine from 2020-01-01 to as_of + 200 days; written for the panel jobs."""
+    """Variant x day spine from 2020-01-01 to as_of + 200 days; written for the panel jobs.
+
+    The rows returned are made from the same stored variants as the table: that
+    takes less than reading all of their days back.
+    """
     ctx = Context(spark, data_dir)
-    spine = ctx.spine(as_of).select("variant_id", "product_id", "sku_key", "category", "day", "list_price",
-                                    "time_idx")
-    return SnapshotTable(spark, out or work_dir(spark, "tables", "product_day_spine")).write(spine)
+    spine = ctx.spine(as_of, stored=True).select("variant_id", "product_id", "sku_key", "category", "day", "list_price",
+                                                 "time_idx")
+    SnapshotTable(spark, out or work_dir(spark, "tables", "product_day_spine")).write(spine)
+    return spine
 
 
 def shop_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

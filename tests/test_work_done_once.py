@@ -1,8 +1,12 @@
 """Jobs work out once what several of their parts need, and move rows no more often than they have to."""
 
+import datetime as dt
+
 from shelfcast.operators import orders
-from shelfcast.plans import modelling
-from shelfcast.sources.sinks import RunTable
+from shelfcast.plans import modelling, sales
+from shelfcast.sources.sinks import RunTable, SnapshotTable
+
+D = dt.date
 
 
 def plan_of(df):
@@ -21,3 +25,11 @@ def test_exports_share_daily_sales_and_deal_runs_out_once(spark, sf_dir, tmp_pat
     for df in exports:
         # the runs are made above the first exchange, so nothing moves them afterwards
         assert "Window" in plan_of(df).partition("Exchange")[0]
+
+
+def test_spine_is_returned_as_written_without_reading_it_back(spark, sf_dir, tmp_path):
+    spine = sales.product_day_spine(spark, sf_dir, as_of=D(2020, 1, 3), out=str(tmp_path / "spine"))
+    assert "FileScan" not in plan_of(spine)
+    table = SnapshotTable(spark, str(tmp_path / "spine")).read()
+    assert table.columns == spine.columns
+    assert table.exceptAll(spine).isEmpty() and spine.exceptAll(table).isEmpty() and table.count() > 0
