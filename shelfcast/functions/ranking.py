@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 
 def average_rank(df: DataFrame, value: str, groups: Sequence[str] = (), out: str = "rank",
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, count: str | None = None) -> DataFrame:
     """Ascending 1-based rank of ``value`` within ``groups``; ties get the mean of their positions.
 
     Returns ``df`` with column ``out`` added. Values 10, 10, 30 rank 1.5, 1.5, 3.
+    ``count`` names a column that says how many equal rows each row stands for.
     """
     groups = list(groups)
-    counts = df.groupBy(*groups, value).agg(F.count("*").alias("_cnt"))
+    counts = df.groupBy(*groups, value).agg((F.sum(count) if count else F.count("*")).alias("_cnt"))
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(n_parts, *groups, value).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)

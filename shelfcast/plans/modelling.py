@@ -358,7 +358,7 @@ def normalize_importance(spark: SparkSession, data_dir: str, origin=ORIGIN, out:
 
 def _backtest(ctx: Context) -> DataFrame:
     origins = forecast.month_starts(BACKTEST_FIRST, BACKTEST_LAST)
-    routed = segments.route_series(ctx.sold_series(), origins, ahead=forecast.HORIZON)
+    routed = segments.route_series(ctx.sold_series(), origins, ahead=forecast.HORIZON, unsold=False)
     return forecast.naive_forecast(routed, AS_OF).drop("step")
 
 
